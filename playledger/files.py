@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from contextlib import closing
 
@@ -34,6 +35,8 @@ class Folder:
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        if not self.exists(name):
+            raise FileNotFoundError(f"no such file: {self / name}")
         with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
@@ -54,3 +57,9 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(self / name)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small UTF-8 file."""
+    folder, name = posixpath.split(location)
+    return Folder(spark, folder or ".").read_text(name)

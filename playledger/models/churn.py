@@ -7,8 +7,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import day_of
@@ -71,22 +70,27 @@ def score_churn(events: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     everyone gets their churn rate.
     """
     visits = checkpoint(daily_visits(events))
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
     earlier = (cutoff - dt.timedelta(days=ABSENCE_DAYS, weeks=n) for n in range(TRAINING_CUTOFFS))
     history = reduce(DataFrame.union, (snapshot(visits, day) for day in earlier))
     examples, seen = checkpoint_and_measure(
         history.select(*FEATURES, F.col("churned").cast("double").alias("label")),
         churn_rate=F.coalesce(F.avg("label"), F.lit(0.0)),
     )
-
-    users, chance = snapshot(visits, cutoff), F.lit(seen["churn_rate"])
-    if 0 < seen["churn_rate"] < 1:
-        model = LogisticRegression(regParam=0.01, maxIter=25).fit(assemble(examples))
-        users, chance = model.transform(assemble(users)), vector_to_array("probability")[1]
-    # Digits beyond the sixth depend on the order in which tasks were added up.
-    return users.select("user_id", "churned", F.round(chance, 6).alias("churn_score"))
+    chance = _learn_chance(examples) if 0 < seen["churn_rate"] < 1 else F.lit(seen["churn_rate"])
+    # The last digits depend on the order in which tasks were added up.
+    score = F.round(chance, 6).alias("churn_score")
+    return snapshot(visits, cutoff).select("user_id", "churned", score)
 
 
 def predict_listener_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the recently active users by their risk of staying away for the next two weeks."""
     return score_churn(Dataset(spark, data_dir).events)
+
+
+def _learn_chance(examples: DataFrame) -> Column:
+    """Fit the regression, and state it as a plain expression over the feature columns."""
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=0.01, maxIter=25).fit(vectors)
+    weights = zip(FEATURES, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(name).cast("double") * weight for name, weight in weights), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.events import is_dated_listen
-from playledger.session import checkpoint_and_count, run_concurrently
+from playledger.session import checkpoint, checkpoint_and_count, run_concurrently
 from playledger.sources.dataset import Dataset
 
 # The four six-hour parts of the UTC day, from midnight.
@@ -32,14 +32,20 @@ def daypart_shares(events: DataFrame, min_plays: int = 10) -> DataFrame:
 
 def segment_listeners(shares: DataFrame, segments: int = 4, restarts: int = 3) -> DataFrame:
     """Add ``segment`` by k-means. One run can settle badly, so the tightest of several is kept."""
-    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    listeners, count = checkpoint_and_count(assembler.transform(shares))
-    if not count:
-        return listeners.drop("features").withColumn("segment", F.lit(0))
-    runs = (KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(restarts))
-    models = run_concurrently(shares.sparkSession, [partial(run.fit, listeners) for run in runs])
+    shares = checkpoint(shares)
+    habits, habit_count = checkpoint_and_count(shares.groupBy(*SHARES).count())
+    if habit_count < 2:
+        return shares.withColumn("segment", F.lit(0))
+
+    vectorise = VectorAssembler(inputCols=SHARES, outputCol="features").transform
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
+        return means.fit(vectorise(habits))
+
+    models = run_concurrently(shares.sparkSession, [partial(fit, seed) for seed in range(restarts)])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(listeners).drop("features")
+    return tightest.transform(vectorise(shares)).drop("features")
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

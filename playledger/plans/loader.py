@@ -34,7 +34,7 @@ class Sources:
         Manifest.from_json(self.manifest).check_fits(STAGING_EVENTS)
         for root in (self.log_root, self.song_root):
             if not Folder(spark, root).exists(""):
-                raise FileNotFoundError(root)
+                raise FileNotFoundError(f"no such folder: {root}")
 
 
 class Loader:

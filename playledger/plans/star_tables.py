@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import wall_time
@@ -63,7 +63,7 @@ def summarise_artists(warehouse: Warehouse) -> DataFrame:
     Each table is reduced to one row per artist before the joins, so no count inflates another.
     """
 
-    def per_artist(spec: TableSpec, *aggregates) -> DataFrame:
+    def per_artist(spec: TableSpec, *aggregates: Column) -> DataFrame:
         return read_colocated(warehouse, spec.name).groupBy("artist_id").agg(*aggregates)
 
     artists = per_artist(ARTISTS, F.count("*").alias("artist_rows"))
@@ -76,43 +76,36 @@ def summarise_artists(warehouse: Warehouse) -> DataFrame:
     return artists.join(songs, "artist_id", "left").join(plays, "artist_id", "left").fillna(0)
 
 
-def stored_star(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
-    """A new warehouse that holds the given star tables, filled from a dataset's staging."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    Loader(warehouse).fill_star(data.events, data.songs, tables)
-    return warehouse
-
-
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole star, then count rows, nulls and distinct values of every stored column."""
-    warehouse = stored_star(spark, data_dir, *STAR_TABLES)
+    warehouse = _stored_star(spark, data_dir, *STAR_TABLES)
     stored = {spec.name: warehouse.read(spec.name) for spec in STAR_TABLES}
     return profile_columns(stored).drop("empty_count", "max_bytes")
 
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table: plays matched to the catalogue, numbered from 0."""
-    return stored_star(spark, data_dir, SONGPLAYS).read(SONGPLAYS.name)
+    return _stored_star(spark, data_dir, SONGPLAYS).read(SONGPLAYS.name)
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the user dimension: distinct user attributes over all events."""
-    return stored_star(spark, data_dir, USERS).read(USERS.name)
+    return _stored_star(spark, data_dir, USERS).read(USERS.name)
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the song dimension: one row per catalogue record."""
-    return stored_star(spark, data_dir, SONGS).read(SONGS.name)
+    return _stored_star(spark, data_dir, SONGS).read(SONGS.name)
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the artist dimension: distinct artist attributes over the catalogue."""
-    return stored_star(spark, data_dir, ARTISTS).read(ARTISTS.name)
+    return _stored_star(spark, data_dir, ARTISTS).read(ARTISTS.name)
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the time dimension: calendar fields of every event."""
-    return stored_star(spark, data_dir, TIME).read(TIME.name)
+    return _stored_star(spark, data_dir, TIME).read(TIME.name)
 
 
 def plays_in_time_range(
@@ -122,10 +115,17 @@ def plays_in_time_range(
     end: dt.datetime = HOLIDAYS_END,
 ) -> DataFrame:
     """Store the facts in time order, and read back those of one period."""
-    warehouse = stored_star(spark, data_dir, SONGPLAYS)
+    warehouse = _stored_star(spark, data_dir, SONGPLAYS)
     return plays_between(warehouse, start, end).drop(SONGPLAYS.identity)
 
 
 def colocated_artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts, songs and artists in matching buckets, and summarise each artist."""
-    return summarise_artists(stored_star(spark, data_dir, SONGPLAYS, SONGS, ARTISTS))
+    return summarise_artists(_stored_star(spark, data_dir, SONGPLAYS, SONGS, ARTISTS))
+
+
+def _stored_star(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
+    """A new warehouse that holds the given star tables, filled from a dataset's staging."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    Loader(warehouse).fill_star(data.events, data.songs, tables)
+    return warehouse
