@@ -1,71 +1,101 @@
-"""Strict conversion of JSON text to column values, on top of Spark's variant type."""
+"""Strict conversion of JSON text to column values, on top of Spark's JSON functions.
+
+A record is parsed once, into the text of its members. That text settles nearly every value. For
+the few that it cannot, such as whether ``true`` was quoted, the record is looked at again as a
+variant, which keeps JSON's types but is several times slower.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from playledger.functions.dates import from_epoch_millis
 
+SEAL = "playledger:seal"
+PARSE_ERROR = "parse_error"
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": PARSE_ERROR,
+}
+
 # Number spellings that a load accepts. Spark's casts would also take "NaN", "1d" or " 7 ".
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# The variant type of an integer that is too long for 64 bits.
-LONG_INTEGER_KIND = r"\ADECIMAL\((19|[23][0-9]),0\)\z"
+# How Spark renders objects, arrays, booleans and fractions when it is asked for text.
+MAYBE_NOT_TEXT_PATTERN = r'\A([{\[]|true\z|false\z|-?[0-9]+\.[0-9]|"-?Infinity"\z)'
 
+# Doubles hold every whole number below this.
+EXACT_DOUBLE_LIMIT = 2**53
 
-def parse_sealed(text: Column) -> Column:
-    """Parse ``text`` as the first element of an array that ends in the text's own hash.
+
+def parse_sealed(text: Column, keys: list[str] | None = None) -> Column:
+    """Parse ``text`` in an array that ends with the text's own hash; see :func:`sole_object`.
 
     Spark's parser stops after one value and ignores what follows, so two records glued together
     would load as the first. Within an array, anything left over breaks the syntax or displaces
-    the hash. Pass the result to :func:`sole_object`.
+    the hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    members = MapType(StringType(), StringType())
+    if keys is not None:
+        members = StructType([StructField(key, StringType()) for key in [*keys, SEAL]])
+    schema = StructType().add(SEAL, ArrayType(members)).add(PARSE_ERROR, StringType())
+    seal = F.concat(F.lit(f',{{"{SEAL}":'), _hash_text(text), F.lit("}"))
+    return F.from_json(F.concat(F.lit(f'{{"{SEAL}":['), text, seal, F.lit("]}")), schema, STRICT_JSON)
 
 
 def sole_object(text: Column, sealed: Column) -> Column:
-    """The record as a variant if ``text`` is exactly one JSON object, else null."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact & text.rlike(r"\A\s*\{"), F.variant_get(sealed, "$[0]", "variant"))
+    """The members' texts if ``text`` is exactly one JSON object, and otherwise null.
+
+    They are a struct that starts with the keys given to :func:`parse_sealed`, or else a map.
+    """
+    intact = sealed[PARSE_ERROR].isNull() & (F.get(sealed[SEAL], 1)[SEAL] == _hash_text(text))
+    return F.when(intact, F.get(sealed[SEAL], 0))
 
 
-def json_kind(document: Column, path: str) -> Column:
-    """Variant type name of the value at ``path``, such as ``STRING`` or ``BIGINT``."""
-    return F.schema_of_variant(F.variant_get(document, path, "variant"))
+def value_at(text: Column, path: str) -> Column:
+    """The value at a JSON path of a record, as a variant."""
+    return F.variant_get(F.try_parse_json(text), path, "variant")
 
 
-def json_text(document: Column, path: str) -> Column:
-    """The value at ``path`` as text; null for a missing key and for JSON null."""
-    return F.variant_get(document, path, "string")
+def is_text(text: Column, value: Column) -> Column:
+    """Whether a JSON value, given as ``text`` and as a variant, is a string or an integer."""
+    return ~text.rlike(MAYBE_NOT_TEXT_PATTERN) | (F.schema_of_variant(value) == "STRING")
 
 
-def convert(kind: Column, text: Column, data_type: str) -> Column:
-    """A JSON value as ``data_type``, or null if a column of that type cannot take it.
+def convert(text: Column, value: Column, data_type: str) -> Column:
+    """A JSON value, given as ``text`` and as a variant, as ``data_type``; null if it is not one.
 
-    Text columns take strings and integers. Number columns take finite numbers, quoted or not;
-    ``bigint`` takes only whole ones, and a timestamp takes whole epoch milliseconds.
+    ``double`` takes finite numbers, quoted or not. ``bigint`` takes only whole ones, and a
+    timestamp takes whole epoch milliseconds.
     """
     if data_type == "string":
-        return F.when(kind.isin("STRING", "BIGINT") | kind.rlike(LONG_INTEGER_KIND), text)
+        return text
     if data_type == "double":
-        return _finite_number(text)
+        number = text.try_cast("double")
+        return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
     if data_type == "bigint":
-        return _whole_number(text)
+        return _whole_number(text, value)
     if data_type == "timestamp_ntz":
-        return from_epoch_millis(_whole_number(text))
+        return from_epoch_millis(_whole_number(text, value))
     raise ValueError(f"JSON values cannot be loaded into a {data_type} column")
 
 
-def _finite_number(text: Column) -> Column:
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
+def _hash_text(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _whole_number(text: Column) -> Column:
-    decimal = text.try_cast("decimal(38,19)")
-    whole = decimal.try_cast("bigint")
-    is_whole = text.rlike(NUMBER_PATTERN) & (whole == decimal) & (whole == text.try_cast("double"))
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).when(is_whole, whole)
+def _whole_number(text: Column, value: Column) -> Column:
+    def if_whole(number: Column) -> Column:
+        return F.when(number % 1 == 0, number.try_cast("bigint"))
+
+    number = text.try_cast("double")
+    return (
+        F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+        .when(text.isNull() | ~text.rlike(NUMBER_PATTERN), None)
+        .when(F.abs(number) < EXACT_DOUBLE_LIMIT, if_whole(number))
+        .otherwise(if_whole(value.try_cast("decimal(38,19)")))
+    )

@@ -62,18 +62,18 @@ def audit_log_files(log_lines: DataFrame) -> DataFrame:
 
 def count_json_keys(log_lines: DataFrame, manifest: Manifest = EVENT_MANIFEST) -> DataFrame:
     """Per arrival date and top-level key: the objects that have it, have it null, or lack it."""
-    members = F.map_entries(F.col("document").cast("map<string,variant>"))
-    # The extra null entry counts the object itself, so totals need no second parse.
-    entries = F.array_append(members, F.lit(None))
+    null_keys = F.map_keys(F.map_filter("members", lambda _, value: value.isNull()))
+    # The extra null key counts the object itself, so totals need no second parse.
+    keys_and_object = F.array_append(F.array_distinct(F.map_keys("members")), F.lit(None))
     counts = checkpoint(
-        records.with_document(log_lines)
-        .select(file_date().alias("file_date"), entries.alias("entries"))
-        .select("file_date", F.posexplode_outer("entries"))
-        .where(F.isnotnull("pos"))
-        .groupBy("file_date", F.col("col.key").alias("json_key"))
+        records.with_members(log_lines)
+        .select(file_date(), null_keys, keys_and_object)
+        .toDF("file_date", "null_keys", "keys")
+        .withColumn("json_key", F.explode("keys"))
+        .groupBy("file_date", "json_key")
         .agg(
             F.count("*").alias("present_count"),
-            F.count_if(F.is_variant_null("col.value")).alias("null_count"),
+            F.count_if(F.array_contains("null_keys", F.col("json_key"))).alias("null_count"),
         )
     )
     totals = counts.where(F.isnull("json_key")).select(

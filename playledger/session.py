@@ -57,9 +57,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, save them in the shared folder and forget how they were made."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, write them to the shared folder, and go on from those files.
+
+    ``DataFrame.checkpoint`` would carry the planner's size guess forward, however wrong. A written
+    table has a measured size, so nothing large is broadcast on the strength of an old guess.
+    """
+    spark = rows.sparkSession
+    location = scratch_folder(spark, "checkpoint")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

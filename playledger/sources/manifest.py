@@ -39,6 +39,12 @@ class ManifestError(ValueError):
     """The manifest is not well formed, or does not fit its table."""
 
 
+def plain_key(path: str) -> str | None:
+    """The top-level key that a path names, or ``None`` if it goes deeper."""
+    step = re.fullmatch(rf"\$(?:{PATH_STEP})", path)
+    return step[step.lastindex] if step and step.lastindex else None
+
+
 @dataclass(frozen=True)
 class Manifest:
     """JSON paths such as ``$['userId']``. Path number i fills column number i."""
@@ -71,9 +77,9 @@ class Manifest:
 
     @property
     def top_level_keys(self) -> list[str]:
-        """The record keys that the manifest reads from."""
-        first_steps = (re.match(rf"\$(?:{PATH_STEP})", path) for path in self.paths)
-        return [key for step in first_steps for key in step.groups() if key]
+        """The distinct record keys that the manifest reads from."""
+        first_steps = (re.match(rf"\$(?:{PATH_STEP})", path)[0] for path in self.paths)
+        return list(dict.fromkeys(filter(None, map(plain_key, first_steps))))
 
     def check_fits(self, spec: TableSpec) -> None:
         if len(self.paths) != len(spec.fields):

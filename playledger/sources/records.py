@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import json_values
-from playledger.sources.manifest import EVENT_MANIFEST, Manifest
+from playledger.sources.manifest import EVENT_MANIFEST, Manifest, plain_key
 from playledger.tables import STAGING_EVENTS, STAGING_SONGS
 from playledger.warehouse.spec import TableSpec
 from playledger.warehouse.writer import REJECTION, rejection
@@ -21,48 +21,46 @@ def is_blank() -> Column:
     return F.trim("raw_text") == ""
 
 
-def with_document(raw: DataFrame) -> DataFrame:
-    """Add ``document``: the record as a variant, or null unless it is exactly one JSON object."""
+def with_members(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add ``members``: a record's top-level values as text, or null unless it is one JSON object.
+
+    It is a struct of the given ``keys``, or a map of all. A key that repeats keeps its last value.
+    """
     text = F.col("raw_text")
-    parsed = raw.withColumn("_sealed", json_values.parse_sealed(text))
-    document = json_values.sole_object(text, F.col("_sealed"))
-    return parsed.withColumn("document", document).drop("_sealed")
+    parsed = raw.withColumn("_sealed", json_values.parse_sealed(text, keys))
+    members = json_values.sole_object(text, F.col("_sealed"))
+    return parsed.select(*raw.columns, _once(members).alias("members"))
 
 
 def type_records(raw: DataFrame, spec: TableSpec, manifest: Manifest) -> DataFrame:
     """One row per non-blank record: ``file_path``, the table's columns and ``rejection``.
 
     ``rejection`` is null for a sound record. Otherwise its reason is ``malformed`` (not one JSON
-    object, or an object that repeats a key) or ``bad_value``, with the first column that cannot
-    take its value. Missing keys and JSON nulls give nulls, and other keys are ignored.
+    object) or ``bad_value``, with the first column that cannot take its value. Missing keys and
+    JSON nulls give nulls, and other keys are ignored.
     """
     manifest.check_fits(spec)
-    document = F.col("document")
-    paths = dict(zip(spec.columns, manifest.paths))
-    extracted = with_document(raw.where(~is_blank())).select(
-        "file_path",
-        "raw_text",
-        document.isNull().alias("_malformed"),
-        *(json_values.json_kind(document, paths[name]).alias(f"_kind_{name}") for name in paths),
-        *(json_values.json_text(document, paths[name]).alias(f"_text_{name}") for name in paths),
+    raw_text, columns, faults = F.col("raw_text"), {}, []
+    for (name, data_type, _), path in zip(spec.fields, manifest.paths):
+        key, value = plain_key(path), json_values.value_at(raw_text, path)
+        text = F.col("members")[key] if key else value.cast("string")
+        columns[name] = json_values.convert(text, value, data_type)
+        fits = json_values.is_text(text, value) if data_type == "string" else F.isnotnull(name)
+        faults.append(F.when(text.isNotNull() & ~fits, name))
+
+    # With coalesce, all checks would be generated into one method too large for the JVM to compile.
+    first_fault = F.get(F.array_compact(F.array(*faults)), 0)
+    checked = (
+        with_members(raw.where(~is_blank()), manifest.top_level_keys)
+        .withColumns(columns)
+        .withColumn("_bad_column", first_fault)
     )
-    typed = extracted.withColumns(
-        {
-            name: json_values.convert(F.col(f"_kind_{name}"), F.col(f"_text_{name}"), data_type)
-            for name, data_type, _ in spec.fields
-        }
-    )
-    lost_values = [F.when(F.isnotnull(f"_text_{name}") & F.isnull(name), name) for name in paths]
-    checked = typed.withColumn("_bad_column", F.coalesce(*lost_values))
-
-    origin = F.col("file_path"), F.col("raw_text")
-    verdict = F.when(F.col("_malformed"), rejection("malformed", None, *origin)).when(
+    origin = F.col("file_path"), raw_text
+    verdict = F.when(F.isnull("members"), rejection("malformed", None, *origin)).when(
         F.isnotnull("_bad_column"), rejection("bad_value", F.col("_bad_column"), *origin)
     )
-    # Filters cannot move below a generator. Without one here, a later filter on these columns
-    # would be rewritten in terms of raw_text, and parse the record again for every column.
-    record = F.struct(*spec.columns, verdict.alias(REJECTION))
-    return checked.select("file_path", F.inline(F.array(record)))
+    record = _once(F.struct(*spec.columns, verdict.alias(REJECTION)))
+    return checked.select("file_path", record.alias("record")).select("file_path", "record.*")
 
 
 def type_log_lines(raw: DataFrame, manifest: Manifest = EVENT_MANIFEST) -> DataFrame:
@@ -83,3 +81,12 @@ def accepted(typed: DataFrame) -> DataFrame:
 def rejected(typed: DataFrame) -> DataFrame:
     """``reason``, ``column_name``, ``file_path`` and ``raw_text`` of the faulty records."""
     return typed.where(F.col(REJECTION).isNotNull()).select(f"{REJECTION}.*")
+
+
+def _once(value: Column) -> Column:
+    """``value`` behind a one-row generator, which later filters cannot be moved below.
+
+    Spark would otherwise rewrite such a filter in terms of the raw text, and parse the record
+    again for each column that it mentions.
+    """
+    return F.explode_outer(F.array(value))

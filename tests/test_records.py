@@ -22,6 +22,10 @@ ACCEPTED = {
     '{"text": ""}': {"text": ""},
     '{"text": " \\"caf\\u00e9\\" 😀\\\\"}': {"text": ' "café" 😀\\'},
     '{"text": "null"}': {"text": "null"},
+    '{"text": "true"}': {"text": "true"},
+    '{"text": "1.5"}': {"text": "1.5"},
+    '{"text": "[Live]"}': {"text": "[Live]"},
+    '{"text": "a", "text": "b"}': {"text": "b"},
     '{"text": -12}': {"text": "-12"},
     '{"text": 123456789012345678901234}': {"text": "123456789012345678901234"},
     '{\n  "real": 1\n}\n': {"real": 1.0},
@@ -39,6 +43,8 @@ ACCEPTED = {
 BAD_VALUES = {
     '{"text": true}': "text",
     '{"text": 1.5}': "text",
+    '{"text": 12.0}': "text",
+    '{"text": 1e999}': "text",
     '{"text": ["a"]}': "text",
     '{"text": {}}': "text",
     '{"real": "abc"}': "real",
@@ -50,6 +56,7 @@ BAD_VALUES = {
     '{"whole": 12.5}': "whole",
     '{"whole": "12.5"}': "whole",
     '{"whole": 1e-30}': "whole",
+    '{"whole": 9007199254740993.5}': "whole",
     '{"whole": 9223372036854775808}': "whole",
     '{"whole": [1]}': "whole",
     '{"at": "2024-01-01"}': "at",
@@ -73,7 +80,11 @@ MALFORMED = [
     '{"text": "a"}, {"text": "b"}',
     '{"text": "a"}]',
     '{"text": "a"}, 1]',
-    '{"text": "a", "text": "b"}',
+    '{"text": "a"}], "more": [{}',
+    '{"other": [1,], "text": "a"}',
+    '{"other": "bad \\x escape", "text": "a"}',
+    '{"text": "bad \\x escape"}',
+    '{"whole": 007}',
 ]
 
 
@@ -136,4 +147,4 @@ def test_manifest_survives_being_written_and_read():
 def test_record_is_parsed_once_however_it_is_filtered(spark):
     lines = spark.range(3).selectExpr("'f' AS file_path", "concat('{\"ts\":', id, '}') AS raw_text")
     events = records.accepted(records.type_log_lines(lines)).where("ts IS NOT NULL OR page = 'Home'")
-    assert executed_plan(events).count("parseJson") == 1
+    assert executed_plan(events).count("from_json") == 1
