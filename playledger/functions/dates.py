@@ -15,6 +15,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "1970-01-01"
+
 # Epoch milliseconds of 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999.
 FIRST_MILLISECOND = -62_135_596_800_000
 LAST_MILLISECOND = 253_402_300_799_999
@@ -28,9 +30,12 @@ def _column(value: Column | str) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     """UTC wall time of an epoch offset; null outside the years 1 to 9999."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     in_range = millis.between(FIRST_MILLISECOND, LAST_MILLISECOND)
-    return F.when(in_range, F.timestamp_add("MILLISECOND", millis, epoch))
+    return F.when(in_range, F.timestamp_add("MILLISECOND", millis, wall_time(EPOCH)))
+
+
+def to_epoch_micros(ts: Column | str) -> Column:
+    return ((_column(ts) - wall_time(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
 def wall_time(moment: dt.date | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import wall_time
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import exploded, skew_join
 from playledger.operators.numbering import number_rows
 from playledger.operators.ranking import top_per_group
 from playledger.session import checkpoint, checkpoint_and_measure
@@ -75,9 +75,8 @@ def recommend(interests: DataFrame, model: TasteModel, choices: int = 10) -> Dat
     shortlist = _fit_listeners(interests, model).select(
         "user_id", F.explode(F.sequence(first_place, first_place + places - 1)).alias("place")
     )
-    unheard = skew_join(
-        skew_join(shortlist, ranking, "place"), interests, ["user_id", "artist_id"], "left_anti"
-    )
+    offered = skew_join(exploded(shortlist), ranking, "place")
+    unheard = skew_join(offered, interests, ["user_id", "artist_id"], "left_anti")
     best = top_per_group(unheard, ["user_id"], ["place"], choices, "choice_no")
     return best.select("user_id", "choice_no", "artist_id", "score")
 

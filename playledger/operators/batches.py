@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import day_of
 from playledger.session import checkpoint
 
-# Eight bytes each, so at most 16 MB of keys are ever sent to every executor.
+# Eight bytes each, so a broadcast never holds more than 16 MB of keys.
 MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -30,7 +30,9 @@ class Batch:
         per_day = dict(saved.groupBy(day_of(time_column)).count().collect())
         return cls(saved, sum(per_day.values()), frozenset(per_day))
 
-    def thin_out(self, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    def thin_out(
+        self, history: DataFrame, on: Sequence[str], history_on: Sequence[str] | None = None
+    ) -> DataFrame:
         """A superset of the ``history`` rows that share their keys with the batch.
 
         If the batch is small enough, its key hashes are broadcast and unrelated history never
@@ -39,4 +41,5 @@ class Batch:
         if self.size > MAX_BROADCAST_HASHES:
             return history
         hashes = F.broadcast(self.rows.select(F.xxhash64(*on).alias("_batch_hash")))
-        return history.join(hashes, F.xxhash64(*on) == F.col("_batch_hash"), "left_semi")
+        in_batch = F.xxhash64(*(history_on or on)) == F.col("_batch_hash")
+        return history.join(hashes, in_batch, "left_semi")

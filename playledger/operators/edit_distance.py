@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import exploded, skew_join
 from playledger.session import checkpoint, checkpoint_and_count
 
 CROWDED_BLOCK = 128
@@ -92,7 +92,7 @@ def _blocks_above(texts: DataFrame, size: int) -> DataFrame:
 
 def _compare(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
     met = skew_join(
-        probes.select("block", "group", F.col("text").alias("probe")),
+        exploded(probes.select("block", "group", F.col("text").alias("probe"))),
         targets.select("block", "group", F.col("text").alias("target")),
         ["block", "group"],
     )

@@ -44,9 +44,12 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(KEY_HASH, *twins.values())
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def exploded(rows: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting ``rows``: the planner sizes them as before their explosion."""
+    return rows.hint("merge")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
     Adaptive execution judges a partition by its input, so it misses a key whose output is large.
@@ -62,4 +65,4 @@ def tiled_join(
     repeated = skew_join(left, crowded, on, "left").select(
         *left.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile")
     )
-    return skew_join(repeated, dealt, [on, "_tile"]).drop("_tile")
+    return skew_join(exploded(repeated), dealt, [on, "_tile"]).drop("_tile")

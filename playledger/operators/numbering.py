@@ -25,14 +25,16 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name``: ``start``, ``start + step``, ... in the rows' present order.
 
-    If ``only`` is given, rows that fail it get null and use up no number.
+    Rows that fail the condition ``only`` stay out of that sequence: they get distinct numbers
+    from before its start.
     """
     counted = F.lit(True) if only is None else only
     if only is not None:
         rows = rows.sortWithinPartitions(only.desc())
     placed = checkpoint(with_position(rows))
     ordinal, _ = ordinals(placed.where(counted))
-    return placed.withColumn(name, F.when(counted, start + ordinal * step)).drop(POSITION)
+    place = F.when(counted, ordinal).otherwise(-1 - F.col(POSITION))
+    return placed.withColumn(name, start + place * step).drop(POSITION)
 
 
 def number_in_order(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.geo import cartesian_km, chord_km, distance_km
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import exploded, skew_join
 from playledger.session import checkpoint, checkpoint_and_count
 
 AXES = ("x", "y", "z")
@@ -95,7 +95,7 @@ def _compare_points(visits: DataFrame, members: DataFrame, radius_km: float) ->
     km = distance_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
     is_other = F.col("other_label") != F.col("label")
     return (
-        skew_join(visits, others, "cell")
+        skew_join(exploded(visits), others, "cell")
         .withColumn("km", km)
         .where(F.col("km") <= radius_km)
         .select(
@@ -114,7 +114,7 @@ def _judge_cells(visits: DataFrame, crowded: DataFrame, reach: float) -> DataFra
     farthest = _length([F.least(low, high) for low, high in zip(below, above)])
     nearest_at_most = F.min("farthest").over(Window.partitionBy("label"))
     return (
-        skew_join(visits, crowded, "cell")
+        skew_join(exploded(visits), crowded, "cell")
         .withColumns({"closest": closest - SLACK_KM, "farthest": farthest + SLACK_KM})
         .where(F.col("closest") <= reach)
         .select(

@@ -21,6 +21,7 @@ from playledger.sources.dataset import Dataset
 from playledger.star.facts import (
     CATALOG_IDS,
     MATCH_KEY,
+    batch_of_plays,
     songplay_rows,
     storable_plays,
     storable_songs,
@@ -71,7 +72,8 @@ def catch_up_facts(warehouse: Warehouse) -> DataFrame:
         raise ValueError(f"{SONGPLAYS.name} was not filled from this warehouse's staging")
     seen_version = facts.marks.get(STAGING_MARK, staging.created_in)
     new_events = warehouse.read_appended(STAGING_EVENTS.name, seen_version)
-    new_facts = songplay_rows(new_events, warehouse.read(STAGING_SONGS.name))
+    plays, catalog = batch_of_plays(new_events, warehouse.read(STAGING_SONGS.name))
+    new_facts = songplay_rows(plays.rows, catalog)
     warehouse.append(SONGPLAYS.name, new_facts, marks={STAGING_MARK: staging.version})
     return warehouse.read_appended(SONGPLAYS.name, facts.version)
 

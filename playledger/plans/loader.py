@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.files import Folder
 from playledger.session import run_concurrently
 from playledger.sources import folders, records
+from playledger.sources.dataset import Dataset
 from playledger.sources.manifest import EVENT_MANIFEST, Manifest
 from playledger.star.dimensions import star_rows
 from playledger.tables import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
@@ -138,6 +139,13 @@ class Loader:
         return [report for report in reports if report]
 
 
+def scratch_star(data: Dataset, *tables: TableSpec) -> Warehouse:
+    """A new warehouse that holds the given star tables, filled from a dataset's staging."""
+    warehouse = Warehouse.scratch(data.spark)
+    Loader(warehouse).fill_star(data.events, data.songs, tables)
+    return warehouse
+
+
 def load_progress(warehouse: Warehouse, load_id: str) -> dict[str, int]:
     """The tables that a named load has committed, each with the attempt that did it."""
     mark = _load_mark(load_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import wall_time
 from playledger.plans.lifecycle import row_counts
-from playledger.plans.loader import Loader
+from playledger.plans.loader import Loader, scratch_star
 from playledger.quality.profile import profile_columns
 from playledger.session import run_concurrently
 from playledger.sources.dataset import Dataset
@@ -78,34 +78,34 @@ def summarise_artists(warehouse: Warehouse) -> DataFrame:
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole star, then count rows, nulls and distinct values of every stored column."""
-    warehouse = _stored_star(spark, data_dir, *STAR_TABLES)
+    warehouse = scratch_star(Dataset(spark, data_dir), *STAR_TABLES)
     stored = {spec.name: warehouse.read(spec.name) for spec in STAR_TABLES}
     return profile_columns(stored).drop("empty_count", "max_bytes")
 
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table: plays matched to the catalogue, numbered from 0."""
-    return _stored_star(spark, data_dir, SONGPLAYS).read(SONGPLAYS.name)
+    return scratch_star(Dataset(spark, data_dir), SONGPLAYS).read(SONGPLAYS.name)
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the user dimension: distinct user attributes over all events."""
-    return _stored_star(spark, data_dir, USERS).read(USERS.name)
+    return scratch_star(Dataset(spark, data_dir), USERS).read(USERS.name)
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the song dimension: one row per catalogue record."""
-    return _stored_star(spark, data_dir, SONGS).read(SONGS.name)
+    return scratch_star(Dataset(spark, data_dir), SONGS).read(SONGS.name)
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the artist dimension: distinct artist attributes over the catalogue."""
-    return _stored_star(spark, data_dir, ARTISTS).read(ARTISTS.name)
+    return scratch_star(Dataset(spark, data_dir), ARTISTS).read(ARTISTS.name)
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the time dimension: calendar fields of every event."""
-    return _stored_star(spark, data_dir, TIME).read(TIME.name)
+    return scratch_star(Dataset(spark, data_dir), TIME).read(TIME.name)
 
 
 def plays_in_time_range(
@@ -115,17 +115,10 @@ def plays_in_time_range(
     end: dt.datetime = HOLIDAYS_END,
 ) -> DataFrame:
     """Store the facts in time order, and read back those of one period."""
-    warehouse = _stored_star(spark, data_dir, SONGPLAYS)
+    warehouse = scratch_star(Dataset(spark, data_dir), SONGPLAYS)
     return plays_between(warehouse, start, end).drop(SONGPLAYS.identity)
 
 
 def colocated_artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts, songs and artists in matching buckets, and summarise each artist."""
-    return summarise_artists(_stored_star(spark, data_dir, SONGPLAYS, SONGS, ARTISTS))
-
-
-def _stored_star(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
-    """A new warehouse that holds the given star tables, filled from a dataset's staging."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    Loader(warehouse).fill_star(data.events, data.songs, tables)
-    return warehouse
+    return summarise_artists(scratch_star(Dataset(spark, data_dir), SONGPLAYS, SONGS, ARTISTS))

@@ -12,6 +12,7 @@ from playledger.sources import records
 from playledger.sources.dataset import Dataset
 from playledger.sources.folders import file_date
 from playledger.sources.manifest import EVENT_MANIFEST, Manifest
+from playledger.tables import STAGING_EVENTS
 from playledger.warehouse import Field, TableSpec, Warehouse
 from playledger.warehouse.writer import REJECTION
 
@@ -34,18 +35,18 @@ def faulty_records(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     return logs.union(songs).select(*QUARANTINE.columns)
 
 
-def audit_log_files(log_lines: DataFrame) -> DataFrame:
-    """Per file: how many lines are blank, rejected and loaded, and when the loaded ones happened."""
-    typed = records.type_log_lines(log_lines).select(
-        "file_path",
-        F.when(F.col(REJECTION).isNull(), "loaded").otherwise("rejected").alias("fate"),
-        F.when(F.col(REJECTION).isNull(), F.col("ts")).alias("ts"),
-    )
-    blank = log_lines.where(records.is_blank()).select("file_path", F.lit("blank"), F.lit(None))
-    fate = F.col("fate")
+def audit_log_files(log_lines: DataFrame, manifest: Manifest = EVENT_MANIFEST) -> DataFrame:
+    """Per file: its blank, rejected and loaded lines, and when the loaded ones happened."""
+    loaded, fate = F.col(REJECTION).isNull(), F.col("fate")
+    blank = records.is_blank(F.col(REJECTION)["raw_text"])
     return (
-        typed.union(blank)
-        .withColumn("file_date", file_date())
+        records.type_records(log_lines, STAGING_EVENTS, manifest, keep_blank=True)
+        .select(
+            "file_path",
+            file_date().alias("file_date"),
+            F.when(loaded, "loaded").when(blank, "blank").otherwise("rejected").alias("fate"),
+            F.when(loaded, F.col("ts")).alias("ts"),
+        )
         .groupBy("file_path", "file_date")
         .agg(
             F.count("*").alias("line_count"),

@@ -21,34 +21,26 @@ ACTIVITY_PERIODS = (1, 7, 28)
 
 def profile_listeners(facts: Facts) -> DataFrame:
     """Volume, breadth, paid share and favourite artist of each listener."""
-    artist_plays = facts.of_listeners.groupBy("user_id", "artist_id").agg(
+    breakdowns = ["session_id", "song_id", "artist_id"]
+    parts = facts.of_listeners.groupingSets(
+        [["user_id", column] for column in breakdowns], "user_id", *breakdowns
+    ).agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("level") == "paid").alias("paid_plays"),
         F.min("start_time").alias("first_play"),
         F.max("start_time").alias("last_play"),
     )
-    volume = artist_plays.groupBy("user_id").agg(
-        F.sum("plays").alias("songplay_count"),
-        F.count("*").alias("artist_count"),
+    by_artist = all_present("artist_id")
+    most_played_first = F.when(by_artist, F.struct(-F.col("plays"), "artist_id"))
+    return parts.groupBy("user_id").agg(
+        F.sum(F.when(by_artist, F.col("plays"))).alias("songplay_count"),
+        F.count("session_id").alias("session_count"),
+        F.count("song_id").alias("song_count"),
+        F.count("artist_id").alias("artist_count"),
         F.min("first_play").alias("first_play"),
         F.max("last_play").alias("last_play"),
         (F.sum("paid_plays") / F.sum("plays")).alias("paid_share"),
-        F.min_by("artist_id", F.struct(-F.col("plays"), "artist_id")).alias("top_artist_id"),
-    )
-    breadth = facts.of_listeners.groupBy("user_id").agg(
-        F.count_distinct("session_id").alias("session_count"),
-        F.count_distinct("song_id").alias("song_count"),
-    )
-    return volume.join(breadth, "user_id").select(
-        "user_id",
-        "songplay_count",
-        "session_count",
-        "song_count",
-        "artist_count",
-        "first_play",
-        "last_play",
-        "paid_share",
-        "top_artist_id",
+        F.min_by("artist_id", most_played_first).alias("top_artist_id"),
     )
 
 
@@ -125,31 +117,30 @@ def follow_upgrades(events: DataFrame) -> DataFrame:
     grouped by the week of their first free play.
     """
     dated = events.where(is_listener() & all_present("ts"))
-    page, level = F.col("page"), F.col("level")
-    later_steps = [page == "Upgrade", page == "ConfirmUpgrade", is_play() & (level == "paid")]
-
-    reached = checkpoint(
-        dated.where(is_play() & (level == "free"))
+    ts, level = F.col("ts"), F.col("level")
+    users = (
+        dated.where(is_play())
         .groupBy("userid")
-        .agg(F.min("ts").alias("entered"), F.min("ts").alias("reached"))
-    )
-    progress = reached.withColumn("step", F.lit(1))
-    for step_no, is_step in enumerate(later_steps, start=2):
-        reached = checkpoint(
-            skew_join(dated.where(is_step).select("userid", "ts"), reached, "userid")
-            .where(F.col("ts") > F.col("reached"))
-            .groupBy("userid", "entered")
-            .agg(F.min("ts").alias("reached"))
+        .agg(
+            F.min(F.when(level == "free", ts)).alias("entered"),
+            F.max(F.when(level == "paid", ts)).alias("last_paid_play"),
         )
-        progress = progress.union(reached.withColumn("step", F.lit(step_no)))
-
-    step, hours_taken = F.col("step"), seconds_between("entered", "reached") / 3600
-    return progress.groupBy(week_start("entered").alias("cohort_week")).agg(
-        F.count_if(step == 1).alias("free_count"),
-        F.count_if(step == 2).alias("viewed_count"),
-        F.count_if(step == 3).alias("confirmed_count"),
-        F.count_if(step == 4).alias("paid_count"),
-        F.avg(F.when(step == 3, hours_taken)).alias("mean_hours_to_confirm"),
+        .where(all_present("entered"))
+    )
+    previous_step = "entered"
+    for step, page in (("viewed", "Upgrade"), ("confirmed", "ConfirmUpgrade")):
+        users = checkpoint(users)
+        visits = dated.where(F.col("page") == page).select("userid", "ts")
+        later = skew_join(visits, users, "userid").where(ts > F.col(previous_step))
+        users = users.join(later.groupBy("userid").agg(F.min(ts).alias(step)), "userid", "left")
+        previous_step = step
+
+    return users.groupBy(week_start("entered").alias("cohort_week")).agg(
+        F.count("entered").alias("free_count"),
+        F.count("viewed").alias("viewed_count"),
+        F.count("confirmed").alias("confirmed_count"),
+        F.count_if(F.col("last_paid_play") > F.col("confirmed")).alias("paid_count"),
+        F.avg(seconds_between("entered", "confirmed") / 3600).alias("mean_hours_to_confirm"),
     )
 
 

@@ -10,9 +10,8 @@ from playledger.functions.events import all_present, listener
 from playledger.operators.joins import skew_join
 from playledger.operators.numbering import number_rows
 from playledger.sources.dataset import Dataset
-from playledger.star.dimensions import artist_rows, time_rows
 from playledger.star.facts import CATALOG_IDS, Facts
-from playledger.tables import SONGPLAYS
+from playledger.tables import ARTISTS, SONGPLAYS, TIME
 
 SATURDAY = 6
 
@@ -123,7 +122,7 @@ def reach_by_decade(facts: Facts, songs: DataFrame) -> DataFrame:
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All played artists by their number of plays, most played first."""
     data = Dataset(spark, data_dir)
-    return rank_artists(data.facts, artist_rows(data.songs))
+    return rank_artists(data.facts, data.dimension(ARTISTS))
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +131,12 @@ def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_on_weekday(spark: SparkSession, data_dir: str, weekday: int = SATURDAY) -> DataFrame:
-    """The plays of one weekday, joined to the time dimension. Only those facts are numbered."""
+    """The plays of one weekday, joined to the time dimension."""
     data = Dataset(spark, data_dir)
     facts = data.facts.rows.where(weekday_text("start_time") == str(weekday))
-    return join_weekday(number_rows(facts, SONGPLAYS.identity), time_rows(data.events), weekday)
+    if SONGPLAYS.identity not in facts.columns:
+        facts = number_rows(facts, SONGPLAYS.identity)
+    return join_weekday(facts, data.dimension(TIME), weekday)
 
 
 def listening_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

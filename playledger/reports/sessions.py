@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import hour_start, seconds_between
+from playledger.functions.dates import hour_start, to_epoch_micros
 from playledger.functions.events import SESSION, all_present, in_listener_session, is_play
 from playledger.operators.joins import skew_join
 from playledger.operators.sequences import SlicedWindow
@@ -66,17 +66,17 @@ def measure_skips(events: DataFrame, heard_share: float = 0.5) -> DataFrame:
 
     The logs record no stops, so the last play of a session cannot be judged.
     """
-    plays = events.where(is_play() & in_listener_session())
-    backwards = SlicedWindow(SESSION, ["ts"], hour_start("ts"), descending=True)
-    followed = backwards.with_previous(plays.select(*SESSION, "ts").distinct(), "ts", "next_ts")
-    judged = (
-        plays.where(all_present("artist", "song") & (F.col("length") > 0))
+    plays = (
+        events.where(is_play() & in_listener_session())
         .select(*SESSION, "ts", "artist", "song", "length")
         .distinct()
+        .withColumn("start", to_epoch_micros("ts"))
     )
-    skipped = seconds_between("ts", "next_ts") < F.col("length") * heard_share
+    backwards = SlicedWindow(SESSION, ["start"], hour_start("ts"), descending=True)
+    skipped = (F.col("next_start") - F.col("start")) / 1e6 < F.col("length") * heard_share
     return (
-        skew_join(judged, followed.where(all_present("next_ts")), [*SESSION, "ts"])
+        backwards.with_previous_distinct(plays, "next_start")
+        .where(all_present("next_start", "artist", "song") & (F.col("length") > 0))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("judged_count"), F.count_if(skipped).alias("skipped_count"))
         .withColumn("skip_rate", F.col("skipped_count") / F.col("judged_count"))

@@ -16,12 +16,13 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Adaptive execution is what splits hot join keys and hot output buckets. These are Spark's
-# defaults, stated here because the jobs count on them.
 SESSION_SETTINGS = {
+    # Spark's defaults, stated because they are what splits hot join keys and hot output buckets.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Recording a call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

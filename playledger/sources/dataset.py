@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.sources import records
+from playledger.star.dimensions import star_rows
 from playledger.star.facts import Facts, StagedFacts
 from playledger.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playledger.warehouse import TableSpec, Warehouse
@@ -35,9 +36,15 @@ class Dataset:
     def facts(self) -> Facts:
         """The stored fact table if there is one, else the facts that staging would give."""
         if self._warehouse.exists(SONGPLAYS.name):
-            return Facts(self._warehouse.read(SONGPLAYS.name).drop(SONGPLAYS.identity))
+            return Facts(self._warehouse.read(SONGPLAYS.name))
         return StagedFacts(self.events, self.songs)
 
+    def dimension(self, spec: TableSpec) -> DataFrame:
+        """A stored dimension if there is one, else the rows that a load would store in it."""
+        if self._warehouse.exists(spec.name):
+            return self._warehouse.read(spec.name)
+        return star_rows(spec.name, self.events, self.songs).dropna(subset=spec.required_inputs)
+
     @cached_property
     def log_lines(self) -> DataFrame:
         """``file_path``, ``line_no`` and ``raw_text`` of the delivered logs."""

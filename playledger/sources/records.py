@@ -16,9 +16,9 @@ from playledger.warehouse.spec import TableSpec
 from playledger.warehouse.writer import REJECTION, rejection
 
 
-def is_blank() -> Column:
+def is_blank(text: Column) -> Column:
     """A record that is empty or only spaces. Loads skip these without complaint."""
-    return F.trim("raw_text") == ""
+    return F.trim(text) == ""
 
 
 def with_members(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -32,12 +32,15 @@ def with_members(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return parsed.select(*raw.columns, _once(members).alias("members"))
 
 
-def type_records(raw: DataFrame, spec: TableSpec, manifest: Manifest) -> DataFrame:
-    """One row per non-blank record: ``file_path``, the table's columns and ``rejection``.
+def type_records(
+    raw: DataFrame, spec: TableSpec, manifest: Manifest, *, keep_blank: bool = False
+) -> DataFrame:
+    """One row per record: ``file_path``, the table's columns and ``rejection``.
 
     ``rejection`` is null for a sound record. Otherwise its reason is ``malformed`` (not one JSON
     object) or ``bad_value``, with the first column that cannot take its value. Missing keys and
-    JSON nulls give nulls, and other keys are ignored.
+    JSON nulls give nulls, and other keys are ignored. Blank records are left out, unless
+    ``keep_blank`` asks for them; they then count as malformed.
     """
     manifest.check_fits(spec)
     raw_text, columns, faults = F.col("raw_text"), {}, []
@@ -51,7 +54,7 @@ def type_records(raw: DataFrame, spec: TableSpec, manifest: Manifest) -> DataFra
     # With coalesce, all checks would be generated into one method too large for the JVM to compile.
     first_fault = F.get(F.array_compact(F.array(*faults)), 0)
     checked = (
-        with_members(raw.where(~is_blank()), manifest.top_level_keys)
+        with_members(raw if keep_blank else raw.where(~is_blank(raw_text)), manifest.top_level_keys)
         .withColumns(columns)
         .withColumn("_bad_column", first_fault)
     )

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import hour_start
 from playledger.functions.events import all_present, is_listener, is_play
+from playledger.operators.batches import Batch
 from playledger.operators.joins import skew_join
 from playledger.operators.sequences import SlicedWindow
 from playledger.tables import SONGPLAYS
 
+# The event columns that facts are made from.
+FACT_INPUTS = "page ts userid level sessionid location useragent artist song".split()
+
 MATCH_KEY = ["title", "artist_name"]
 CATALOG_IDS = ["song_id", "artist_id"]
 REQUIRED_OF_PLAY = [name for name in SONGPLAYS.required_inputs if name not in CATALOG_IDS]
@@ -53,6 +57,12 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     return play_side(events).join(catalog, MATCH_KEY).select(*SONGPLAYS.input_columns)
 
 
+def batch_of_plays(events: DataFrame, songs: DataFrame) -> tuple[Batch, DataFrame]:
+    """The plays among a batch of events, and the part of the catalogue that they can match."""
+    plays = Batch.of(events.where(is_play()).select(*FACT_INPUTS))
+    return plays, plays.thin_out(songs, ["song", "artist"], MATCH_KEY)
+
+
 class Facts:
     """The song plays that a report works on."""
 
@@ -65,7 +75,7 @@ class Facts:
         return self.rows.where(is_listener("user_id"))
 
     def count_by(self, *columns: str, **derived: Column) -> DataFrame:
-        """``songplay_count`` per combination of fact columns and of values derived from the play."""
+        """``songplay_count`` per combination of fact columns and values derived from the play."""
         keys = [*columns, *(value.alias(name) for name, value in derived.items())]
         return self.rows.groupBy(*keys).agg(F.count("*").alias("songplay_count"))
 

@@ -14,8 +14,7 @@ from playledger.operators.batches import Batch
 from playledger.reports.charts import chart
 from playledger.session import checkpoint
 from playledger.sources.dataset import Dataset
-from playledger.star.facts import StagedFacts
-from playledger.streaming.ingest import FACT_INPUTS
+from playledger.star.facts import FACT_INPUTS, StagedFacts, batch_of_plays
 from playledger.streaming.replay import replay
 from playledger.streaming.sink import MicroBatch, table_writer
 from playledger.tables import STAGING_EVENTS
@@ -68,16 +67,16 @@ def count_artist_panes(
     """Keep each artist's facts per six-hour pane, from which :func:`sliding_chart` is read."""
 
     def add(batch: MicroBatch) -> None:
+        plays, catalog = batch_of_plays(batch.rows, songs)
         pane_start = slot_start("start_time", PANE_HOURS * 60)
-        counts = StagedFacts(batch.rows, songs).count_by("artist_id", pane_start=pane_start)
-        gains = Batch.of(counts.withColumn("play_date", day_of("pane_start")), "play_date")
+        gains = StagedFacts(plays.rows, catalog).count_by("artist_id", pane_start=pane_start)
         totals = (
-            warehouse.read(ARTIST_PANES.name, gains.days)
-            .unionByName(gains.rows)
+            warehouse.read(ARTIST_PANES.name, plays.days)
+            .unionByName(gains.withColumn("play_date", day_of("pane_start")))
             .groupBy("play_date", *ARTIST_PANES.key)
             .agg(F.sum("songplay_count").alias("songplay_count"))
         )
-        warehouse.replace_partitions(ARTIST_PANES.name, totals, gains.days, marks=batch.marks)
+        warehouse.replace_partitions(ARTIST_PANES.name, totals, plays.days, marks=batch.marks)
 
     return table_writer(events.select(*FACT_INPUTS), warehouse, ARTIST_PANES, add)
 

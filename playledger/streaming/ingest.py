@@ -16,14 +16,13 @@ from playledger.session import scratch_folder
 from playledger.sources import folders, records
 from playledger.sources.dataset import Dataset
 from playledger.sources.manifest import EVENT_MANIFEST, Manifest
-from playledger.star.facts import songplay_rows
+from playledger.star.facts import FACT_INPUTS, batch_of_plays, songplay_rows
 from playledger.star.keyed import latest_sighting, user_sightings
 from playledger.streaming.replay import WAVES, replay
 from playledger.streaming.sink import MicroBatch, drain, table_writer
 from playledger.tables import SONGPLAYS, STAGING_EVENTS, USERS
 from playledger.warehouse import Field, TableSpec, Warehouse
 
-FACT_INPUTS = "page ts userid level sessionid location useragent artist song".split()
 USER_INPUTS = "ts userid firstname lastname gender level".split()
 
 LANDED_EVENTS = TableSpec(
@@ -54,7 +53,8 @@ def feed_songplays(events: DataFrame, warehouse: Warehouse, songs: DataFrame) ->
     """Append the facts of each batch, with ids that continue those already stored."""
 
     def append(batch: MicroBatch) -> None:
-        warehouse.append(SONGPLAYS.name, songplay_rows(batch.rows, songs), marks=batch.marks)
+        plays, catalog = batch_of_plays(batch.rows, songs)
+        warehouse.append(SONGPLAYS.name, songplay_rows(plays.rows, catalog), marks=batch.marks)
 
     return table_writer(events.select(*FACT_INPUTS), warehouse, SONGPLAYS, append)
 

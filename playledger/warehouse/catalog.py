@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.warehouse.commits import Commit
@@ -26,13 +26,16 @@ def publish(warehouse: Warehouse, database: str) -> None:
 
     Each name is a view that is switched in one step, so call this again after a load.
     """
+    sql = warehouse.spark.sql
+    sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for table in warehouse.tables(dropped=True):
+        sql(f"DROP VIEW IF EXISTS `{database}`.`{table}`")
     for table in warehouse.tables():
         state = warehouse.state(table)
         columns = ", ".join(f"`{name}`" for name in state.spec.columns)
         entry = _register(warehouse, state, database)
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT {columns} FROM {entry}"
-        )
+        sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT {columns} FROM {entry}")
+        _forget_older_versions(warehouse, state, database)
 
 
 def read_colocated(
@@ -48,16 +51,19 @@ def read_colocated(
     largest, total = (size or 0 for size in sizes.first())
     if largest > max(hot_bucket_bytes, HOT_BUCKET_FACTOR * total / state.buckets):
         return warehouse.read(table)
-    entry = _register(warehouse, state, f"playledger_{_digest(warehouse.root.location)}")
+    entry = _register(warehouse, state, warehouse.spark.catalog.currentDatabase())
     return warehouse.spark.table(entry).select(*state.spec.columns)
 
 
+def bucket_of_file(path: str) -> Column:
+    return F.regexp_extract(path, BUCKET_NUMBER_PATTERN, 1).cast("int")
+
+
 def bucket_sizes(warehouse: Warehouse, table: str) -> DataFrame:
     """``bucket``, ``files`` and ``bytes`` of a distributed table, from file listings alone."""
     paths = [warehouse.root / f"{table}/{folder}" for folder in warehouse.state(table).folders]
     files = warehouse.spark.read.format("binaryFile").load(paths)
-    bucket = F.regexp_extract("path", BUCKET_NUMBER_PATTERN, 1).cast("int")
-    return files.groupBy(bucket.alias("bucket")).agg(
+    return files.groupBy(bucket_of_file("path").alias("bucket")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 
@@ -66,7 +72,7 @@ def _register(warehouse: Warehouse, state: Commit, database: str) -> str:
     """Declare one version of a table, with a catalog partition for each of its folders."""
     spec, sql = state.spec, warehouse.spark.sql
     home = warehouse.root / spec.name
-    entry = f"`{database}`.`{spec.name}_{_digest(home)}_v{state.version}`"
+    entry = f"`{database}`.`{_entry_prefix(warehouse, state)}{state.version}`"
     columns = ", ".join(
         f"`{field.name}` {field.data_type}{' NOT NULL' if field.required else ''}"
         for field in spec.fields
@@ -77,7 +83,6 @@ def _register(warehouse: Warehouse, state: Commit, database: str) -> str:
         layout = (
             f"CLUSTERED BY ({spec.distribute_by}) SORTED BY ({order}) INTO {state.buckets} BUCKETS"
         )
-    sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(warehouse.root / '_sql')}")
     sql(
         f"CREATE TABLE IF NOT EXISTS {entry} ({columns}, folder_no int) USING parquet "
         f"PARTITIONED BY (folder_no) {layout} LOCATION {_quoted(home)} "
@@ -92,8 +97,16 @@ def _register(warehouse: Warehouse, state: Commit, database: str) -> str:
     return entry
 
 
-def _digest(location: str) -> str:
-    return hashlib.sha256(location.encode("utf-8")).hexdigest()[:12]
+def _forget_older_versions(warehouse: Warehouse, state: Commit, database: str) -> None:
+    prefix = _entry_prefix(warehouse, state)
+    for entry in warehouse.spark.catalog.listTables(database, f"{prefix}*"):
+        if entry.name != f"{prefix}{state.version}":
+            warehouse.spark.sql(f"DROP TABLE `{database}`.`{entry.name}`")
+
+
+def _entry_prefix(warehouse: Warehouse, state: Commit) -> str:
+    digest = hashlib.sha256(warehouse.root.location.encode("utf-8")).hexdigest()[:12]
+    return f"playledger_{state.spec.name}_{digest}_v"
 
 
 def _quoted(text: str) -> str:

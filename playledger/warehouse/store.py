@@ -52,8 +52,10 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def tables(self) -> list[str]:
-        return [name for name in self.root.children("") if self.exists(name)]
+    def tables(self, *, dropped: bool = False) -> list[str]:
+        """Names of the tables that exist, or of those that have been dropped."""
+        known = (name for name in self.root.children("") if self._log(name).latest())
+        return [name for name in known if self.exists(name) != dropped]
 
     def exists(self, table: str) -> bool:
         commit = self._log(table).latest()

@@ -93,9 +93,9 @@ def write_files(
 
     Both come from the same job, so the source is read once and they can be committed together.
     """
-    laid_out = _distribute(rows.withColumn(PART, _part(spec)), spec, buckets)
     if spec.identity and spec.identity not in rows.columns:
-        laid_out = number_rows(laid_out, spec.identity, first_id, only=F.col(REJECTION).isNull())
+        rows = number_rows(rows, spec.identity, first_id, only=F.col(REJECTION).isNull())
+    laid_out = _distribute(rows.withColumn(PART, _part(spec)), spec, buckets)
 
     fault = F.concat_ws(" in ", f"{REJECTION}.reason", f"{REJECTION}.column_name")
     audit = Observation()
@@ -123,9 +123,13 @@ def _part(spec: TableSpec) -> Column:
 def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     """Gather the rows of each bucket or partition, so that tasks write few and large files.
 
-    Unlike ``repartition``, a rebalance cuts an oversized group into several tasks: the bucket of
-    the most popular artist is written in parallel like any other data.
+    A plain ``repartition`` would give the most popular artist's whole bucket to one task. Ranges
+    cut it into equal stretches of the sort key, which also lets filters skip whole files. Without
+    an identity to tell copies apart, a rebalance cuts oversized groups instead.
     """
+    if spec.distribute_by and spec.identity:
+        bucket = F.pmod(F.hash(spec.distribute_by), F.lit(buckets))
+        return rows.repartitionByRange(bucket, *spec.sort_by, spec.identity)
     if spec.distribute_by:
         return rows.hint("rebalance", buckets, spec.distribute_by)
     if spec.partition_by:

@@ -8,10 +8,11 @@ import pytest
 from playledger import cli
 from playledger.plans import lifecycle, star_tables
 from playledger.plans.loader import Loader, Sources, load_progress
+from playledger.quality.star import measure_buckets
 from playledger.reports import plays
 from playledger.sources.manifest import EVENT_KEYS, Manifest, ManifestError
 from playledger.star import keyed
-from playledger.tables import ALL_TABLES
+from playledger.tables import ALL_TABLES, ARTISTS, SONGPLAYS
 from playledger.warehouse import RefusedWriteError, Warehouse
 from tests.support import (
     Stopped,
@@ -89,7 +90,7 @@ def test_reports_run_on_a_stored_warehouse(spark, loaded):
     root = loaded.root.location
     top = plays.top_artists(spark, root)
     assert tuples(top) == [("Ann", 2), ("Ann", 1), ("Bo", 1), ("Bo feat. Cy", 1)]
-    assert not any("staging_events" in name for name in top.inputFiles())
+    assert not any("staging_" in name for name in top.inputFiles())
     assert dict(tuples(plays.plays_by_level(spark, root))) == {"free": 3, "paid": 1}
     assert plays.plays_on_weekday(spark, root).count() == 4
     assert plays.join_weekday(loaded.read("songplays"), keyed.time_by_key(spark, root), 6).count() == 2
@@ -108,6 +109,19 @@ def test_artist_summary_joins_three_tables_without_a_shuffle(loaded, as_if_large
     assert bag(summary) == bag([("AR1", 1, 2, 2, 2), ("AR2", 2, 2, 1, 1), ("AR3", 1, 1, 1, 1)])
 
 
+def test_bucket_balance_finds_each_artist_in_its_hash_bucket(loaded):
+    buckets = loaded.state("songplays").buckets
+    for spec in (SONGPLAYS, ARTISTS):
+        rows = loaded.read(spec.name).selectExpr(f"pmod(hash(artist_id), {buckets})", "artist_id")
+        held = {}
+        for (bucket, artist), size in sorted(bag(rows).items()):
+            held.setdefault(bucket, {})[artist] = size
+        assert bag(measure_buckets(loaded, spec)) == bag(
+            (spec.name, bucket, sum(n.values()), len(n), max(n, key=n.get), max(n.values()))
+            for bucket, n in held.items()
+        )
+
+
 def test_appending_compounds_and_replacing_repeats(warehouse, sources):
     for _ in range(2):
         Loader(warehouse, "append").run(sources)

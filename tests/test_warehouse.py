@@ -193,5 +193,8 @@ def test_published_tables_show_committed_rows_to_sql(spark, warehouse):
     assert spark.table("published.tickets").columns == TICKETS.columns
 
     warehouse.replace("notes", notes(spark, ("b", 2)))
+    warehouse.drop("diary")
     publish(warehouse, "published")
     assert tuples(spark.table("published.notes")) == [("b", 2)]
+    assert len(spark.catalog.listTables("published", "playledger_notes_*")) == 1
+    assert not spark.catalog.tableExists("published.diary")
