@@ -34,6 +34,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """Total bytes of the files in the subfolder ``name``."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         if not self.exists(name):
             raise FileNotFoundError(f"no such file: {self / name}")

@@ -44,7 +44,8 @@ def parse_sealed(text: Column, keys: list[str] | None = None) -> Column:
         members = StructType([StructField(key, StringType()) for key in [*keys, SEAL]])
     schema = StructType().add(SEAL, ArrayType(members)).add(PARSE_ERROR, StringType())
     seal = F.concat(F.lit(f',{{"{SEAL}":'), _hash_text(text), F.lit("}"))
-    return F.from_json(F.concat(F.lit(f'{{"{SEAL}":['), text, seal, F.lit("]}")), schema, STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{SEAL}":['), text, seal, F.lit("]}"))
+    return F.from_json(wrapped, schema, STRICT_JSON)
 
 
 def sole_object(text: Column, sealed: Column) -> Column:

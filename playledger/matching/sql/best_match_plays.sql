@@ -1,4 +1,6 @@
-WITH plays AS (SELECT *, row_number() OVER () AS play_no FROM staging_events WHERE page = 'NextSong')
+WITH plays AS (
+    SELECT *, row_number() OVER () AS play_no FROM staging_events WHERE page = 'NextSong'
+)
 SELECT ts, userid, sessionid, artist, song, song_id, artist_id,
        CASE WHEN song_id IS NULL THEN 'none'
             WHEN title = song AND artist_name = artist THEN 'exact' ELSE 'loose' END AS match_kind

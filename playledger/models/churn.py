@@ -92,5 +92,5 @@ def _learn_chance(examples: DataFrame) -> Column:
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
     model = LogisticRegression(regParam=0.01, maxIter=25).fit(vectors)
     weights = zip(FEATURES, model.coefficients.toArray().tolist())
-    log_odds = sum((F.col(name).cast("double") * weight for name, weight in weights), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    effects = sum(F.col(name).cast("double") * weight for name, weight in weights)
+    return 1 / (1 + F.exp(-(model.intercept + effects)))

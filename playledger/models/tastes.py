@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import wall_time
@@ -33,11 +33,23 @@ EVIDENCE_DISCOUNT = 0.5
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``artists`` has each ``artist_id`` with ``chances``: its probability under each taste."""
+    """An artist's probability under a taste is its mass there divided by the taste's total.
 
-    artists: DataFrame
-    artist_count: int
-    tastes: int
+    Attributes:
+        masses: ``artist_id`` and one column per taste.
+        totals: The sum of each of those columns, by name.
+    """
+
+    masses: DataFrame
+    totals: dict[str, float]
+
+    def log_chances(self) -> DataFrame:
+        logs = (f"ln({taste} / {total!r}D) AS {taste}" for taste, total in self.totals.items())
+        return self.masses.selectExpr("artist_id", *logs)
+
+    def each(self, template: str) -> list[str]:
+        """A SQL expression per taste, named after it; ``{0}`` stands for the taste's column."""
+        return [f"{template.format(taste)} AS {taste}" for taste in self.totals]
 
 
 def listener_interests(facts: Facts, before: dt.datetime) -> DataFrame:
@@ -50,14 +62,13 @@ def listener_interests(facts: Facts, before: dt.datetime) -> DataFrame:
 def learn_tastes(
     interests: DataFrame, tastes: int = 20, iterations: int = 8, seed: int = 0
 ) -> TasteModel:
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(tastes)),
-        lambda taste: (F.pmod(F.xxhash64("artist_id", taste, F.lit(seed)), 1000) + 1000) / 1000,
-    )
-    start = interests.select("artist_id").distinct().withColumn("chances", noise)
-    model = TasteModel(start, 0, tastes)
+    """Fit the mixture, starting from tastes that differ only by noise."""
+    names = [f"taste_{number}" for number in range(tastes)]
+    noise = (f"999 + pmod(xxhash64(artist_id, '{name}', {seed}), 999) AS {name}" for name in names)
+    start = interests.select("artist_id").distinct().selectExpr("artist_id", *noise)
+    model = TasteModel(start, dict.fromkeys(names, 1.0))
     for _ in range(iterations):
-        model = _estimate_tastes(interests, _fit_listeners(interests, model), tastes)
+        model = _improve(model, interests)
     return model
 
 
@@ -67,18 +78,19 @@ def recommend(interests: DataFrame, model: TasteModel, choices: int = 10) -> Dat
     Each taste ranks all artists once. A listener who has heard ``n`` artists is sure to find their
     choices in the first ``n + choices`` places, so listeners are never paired with all artists.
     """
-    odds = model.artists.select("artist_id", F.posexplode("chances").alias("taste", "score"))
-    ranking = number_rows(odds.orderBy("taste", F.desc("score"), "artist_id"), "place")
+    tastes, artist_count = F.array(*model.totals), model.masses.count()
+    scores = model.log_chances().select("artist_id", F.posexplode(tastes).alias("taste", "log"))
+    ranking = number_rows(scores.orderBy("taste", F.desc("log"), "artist_id"), "place")
 
-    first_place = (F.array_position("fits", F.array_max("fits")) - 1) * model.artist_count
-    places = F.least(F.col("artists_heard") + choices, F.lit(model.artist_count))
-    shortlist = _fit_listeners(interests, model).select(
+    first_place = (F.array_position(tastes, F.array_max(tastes)) - 1) * artist_count
+    places = F.least(F.col("artists_heard") + choices, F.lit(artist_count))
+    shortlist = _fit_listeners(model, interests).select(
         "user_id", F.explode(F.sequence(first_place, first_place + places - 1)).alias("place")
     )
     offered = skew_join(exploded(shortlist), ranking, "place")
     unheard = skew_join(offered, interests, ["user_id", "artist_id"], "left_anti")
     best = top_per_group(unheard, ["user_id"], ["place"], choices, "choice_no")
-    return best.select("user_id", "choice_no", "artist_id", "score")
+    return best.select("user_id", "choice_no", "artist_id", F.exp("log").alias("score"))
 
 
 def recommend_artists(
@@ -89,39 +101,30 @@ def recommend_artists(
     return recommend(interests, learn_tastes(interests))
 
 
-def _weighted_sums(array: str, size: int) -> Column:
-    return F.array(*(F.sum(F.col("interest") * F.col(array)[index]) for index in range(size)))
-
-
-def _fit_listeners(interests: DataFrame, model: TasteModel) -> DataFrame:
-    """``fits``: the log-likelihood of each listener's artists under each taste."""
-    logs = model.artists.select("artist_id", F.transform("chances", F.ln).alias("logs"))
+def _fit_listeners(model: TasteModel, interests: DataFrame) -> DataFrame:
+    """Per listener, the log-likelihood of their artists under each taste."""
     return (
-        skew_join(interests, logs, "artist_id")
+        skew_join(interests, model.log_chances(), "artist_id")
         .groupBy("user_id")
-        .agg(_weighted_sums("logs", model.tastes).alias("fits"), F.count("*").alias("artists_heard"))
+        .agg(F.count("*").alias("artists_heard"), *map(F.expr, model.each("sum(interest * {0})")))
     )
 
 
-def _estimate_tastes(interests: DataFrame, listeners: DataFrame, tastes: int) -> TasteModel:
-    def total(array: str) -> Column:
-        return F.aggregate(array, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def likelihood(fit: Column) -> Column:
-        return F.exp(EVIDENCE_DISCOUNT * (fit - F.array_max("fits")))
-
-    memberships = listeners.withColumn("odds", F.transform("fits", likelihood)).select(
-        "user_id", F.transform("odds", lambda odds: odds / total("odds")).alias("shares")
+def _improve(model: TasteModel, interests: DataFrame) -> TasteModel:
+    """One step of expectation-maximisation."""
+    memberships = (
+        _fit_listeners(model, interests)
+        .withColumn("best_fit", F.array_max(F.array(*model.totals)))
+        .selectExpr("user_id", *model.each(f"exp({EVIDENCE_DISCOUNT} * ({{0}} - best_fit))"))
+        .withColumn("all_odds", F.expr(" + ".join(model.totals)))
+        .selectExpr("user_id", *model.each("{0} / all_odds"))
     )
-    floor = SMOOTHING * F.col("audience") / tastes
-    audiences, totals = checkpoint_and_measure(
-        skew_join(interests, memberships, "user_id")
-        .groupBy("artist_id")
-        .agg(_weighted_sums("shares", tastes).alias("masses"), F.sum("interest").alias("audience"))
-        .select("artist_id", F.transform("masses", lambda mass: mass + floor).alias("masses")),
-        artists=F.count("*"),
-        masses=F.to_json(F.array(*(F.sum(F.col("masses")[taste]) for taste in range(tastes)))),
+    masses = model.each(f"sum(interest * ({{0}} + {SMOOTHING / len(model.totals)}))")
+    return TasteModel(
+        *checkpoint_and_measure(
+            skew_join(interests, memberships, "user_id")
+            .groupBy("artist_id")
+            .agg(*map(F.expr, masses)),
+            **{taste: F.expr(f"coalesce(sum({taste}), 1D)") for taste in model.totals},
+        )
     )
-    taste_masses = F.from_json(F.lit(totals["masses"]), "array<double>")
-    chances = F.zip_with("masses", taste_masses, lambda mass, whole: mass / whole)
-    return TasteModel(audiences.select("artist_id", chances.alias("chances")), totals["artists"], tastes)

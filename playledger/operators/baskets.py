@@ -10,7 +10,8 @@ from playledger.operators.joins import skew_join, tiled_join
 from playledger.operators.ranking import top_per_group
 from playledger.session import checkpoint, checkpoint_and_count
 
-SHORT_BASKET = 128
+# More distinct artists than a venue plays in a day and a night.
+SHORT_BASKET = 512
 PAIR = ["item_1", "item_2"]
 
 
@@ -35,7 +36,7 @@ class Baskets:
         )
         sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
         long_baskets, long_count = checkpoint_and_count(sizes.where(F.col("size") > short_basket))
-        self._short, self._long = frequent, None
+        self._short, self._long, self._long_count = frequent, None, long_count
         if long_count:
             self._short = skew_join(frequent, long_baskets, "basket", "left_anti")
             self._long = checkpoint(skew_join(frequent, long_baskets, "basket"))
@@ -47,9 +48,12 @@ class Baskets:
         partners by Jaccard similarity, ties going to the lesser item.
         """
         found = self._short_pairs().groupBy(*PAIR).agg(F.count("*").alias("baskets"))
-        if self._long is not None:
+        if self._long_count >= self._min_support:
             unseen = self._pairs_of_long_baskets(best).withColumn("baskets", F.lit(0))
-            found = checkpoint(_add_up(found.union(unseen)))
+            found = _add_up(found.union(unseen))
+        if self._long_count:
+            within_reach = F.col("baskets") + self._long_count >= self._min_support
+            found = checkpoint(found.where(within_reach))
             found = _add_up(found.union(self._look_up(found).select(*PAIR, F.lit(1))))
         return found.where(F.col("baskets") >= self._min_support)
 
@@ -61,7 +65,7 @@ class Baskets:
         """
         levels = [checkpoint(self.frequent_pairs())]
         occurrences = skew_join(self._short_pairs(), levels[0], PAIR, "left_semi")
-        if self._long is not None:
+        if self._long_count:
             occurrences = occurrences.unionByName(self._look_up(levels[0]))
         for size in range(3, max_size + 1):
             items = [f"item_{place}" for place in range(1, size + 1)]

@@ -44,7 +44,7 @@ def page_rank(
     The links are partitioned once, and only the scores move in each iteration. The links of a hub
     are dealt into shards that each get a copy of its score.
     """
-    links = checkpoint(links)
+    links, link_count = checkpoint_and_count(links)
     ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
     nodes, node_count = checkpoint_and_count(
         ends.groupBy("source").agg(
@@ -62,7 +62,8 @@ def page_rank(
     )
     # An empty link to itself keeps a node, and its shard count, in every iteration.
     loops = nodes.select("source", F.lit(0), "source", F.lit(0.0), "shards")
-    routes = shares.union(loops).repartition("source", "shard").persist()
+    partitions = (link_count + node_count) // LINKS_PER_SHARD + 1
+    routes = shares.union(loops).repartition(partitions, "source", "shard").persist()
 
     scores = nodes.select("source", "shards", F.lit(uniform).alias("score"))
     try:

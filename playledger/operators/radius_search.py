@@ -30,7 +30,7 @@ SLACK_KM = 1e-9
 def search_radius(
     points: DataFrame, radius_km: float, crowded_cell: int = CROWDED_CELL
 ) -> DataFrame:
-    """Search around each of the distinct points (``label``, ``latitude``, ``longitude``, ``weight``).
+    """Search around distinct points: rows of ``label``, ``latitude``, ``longitude``, ``weight``.
 
     Returns each ``label`` with ``weight_within``, its own weight included, and the
     ``nearest_label`` and ``nearest_km`` of another point in range; ties go to the least label.

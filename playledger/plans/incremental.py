@@ -32,7 +32,7 @@ from playledger.warehouse import Field, TableSpec, Warehouse
 # What makes a delivered event the same as a staged one.
 EVENT_IDENTITY = ["userid", "sessionid", "iteminsession", "ts"]
 
-# Plays without a catalogue song. Those matched by the latest backfill are flagged as recovered.
+# Plays without a catalogue song. A backfill flags those it has matched until they are facts.
 WAITING_PLAYS = TableSpec(
     "waiting_plays",
     (
@@ -107,11 +107,12 @@ def match_waiting_plays(warehouse: Warehouse, songs: DataFrame) -> None:
 
 
 def append_recovered_plays(warehouse: Warehouse) -> None:
-    """Append the plays of the latest match to the fact table, unless it already has them."""
+    """Move the plays of the latest match to the fact table, unless it already has them."""
     latest = warehouse.state(WAITING_PLAYS.name).marks.get(BACKFILL_MARK, 0)
     if warehouse.state(SONGPLAYS.name).marks.get(BACKFILL_MARK, 0) < latest:
         recovered = warehouse.read(WAITING_PLAYS.name, [True]).select(*SONGPLAYS.input_columns)
         warehouse.append(SONGPLAYS.name, recovered, marks={BACKFILL_MARK: latest})
+    warehouse.drop_partitions(WAITING_PLAYS.name, [True])
 
 
 def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

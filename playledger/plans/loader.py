@@ -88,9 +88,9 @@ class Loader:
         return self.write(STAGING_EVENTS, typed.drop("file_path"))
 
     def copy_songs(self, root: str) -> WriteReport | None:
-        """Load every song file under ``root`` into song staging, packed into few large files."""
+        """Load every song file under ``root`` into song staging, matching keys to columns."""
         typed = records.type_song_files(folders.read_song_folder(self.warehouse.spark, root))
-        return self.write(STAGING_SONGS, typed.drop("file_path").hint("rebalance"))
+        return self.write(STAGING_SONGS, typed.drop("file_path"))
 
     def stage(self, events: DataFrame, songs: DataFrame) -> list[WriteReport]:
         """Put rows that are already typed into the staging tables."""
@@ -106,11 +106,12 @@ class Loader:
         marks: Mapping[str, int] | None = None,
     ) -> list[WriteReport]:
         """Fill star tables from the given staging rows. None of them depends on another."""
-        return self._each(
-            [partial(self.write, spec, star_rows(spec.name, events, songs), marks) for spec in tables]
-        )
+        offers = {spec: star_rows(spec.name, events, songs) for spec in tables}
+        return self._each([partial(self.write, spec, rows, marks) for spec, rows in offers.items()])
 
-    def fill_star_from_staging(self, tables: Sequence[TableSpec] = STAR_TABLES) -> list[WriteReport]:
+    def fill_star_from_staging(
+        self, tables: Sequence[TableSpec] = STAR_TABLES
+    ) -> list[WriteReport]:
         """Fill star tables from the stored staging tables."""
         marks = {STAGING_MARK: self.warehouse.state(STAGING_EVENTS.name).version}
         events = self.warehouse.read(STAGING_EVENTS.name)

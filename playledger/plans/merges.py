@@ -46,8 +46,9 @@ def upsert_artists(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
     """
 
     def choose(column: str, is_informative: Column) -> Column:
-        use_new = F.col("old").isNull() | is_informative
-        return F.when(use_new, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+        old, new = F.col("old"), F.col("new")
+        chosen = F.when(old.isNull() | is_informative, new[column]).otherwise(old[column])
+        return chosen.alias(column)
 
     stored = _open(warehouse, CURRENT_ARTISTS)
     located = all_present("new.latitude", "new.longitude")

@@ -30,8 +30,10 @@ QUARANTINE = TableSpec(
 
 def faulty_records(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """Every raw record that staging cannot take, unchanged and with the reason."""
-    logs = records.rejected(records.type_log_lines(log_lines)).withColumn("source", F.lit("log"))
-    songs = records.rejected(records.type_song_files(song_files)).withColumn("source", F.lit("song"))
+    typed = {"log": records.type_log_lines(log_lines), "song": records.type_song_files(song_files)}
+    logs, songs = (
+        records.rejected(rows).withColumn("source", F.lit(source)) for source, rows in typed.items()
+    )
     return logs.union(songs).select(*QUARANTINE.columns)
 
 

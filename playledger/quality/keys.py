@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import timestamp_text
-from playledger.functions.events import all_present
+from playledger.functions.events import SESSION, all_present
 from playledger.operators.sequences import SlicedWindow
 from playledger.sources.dataset import Dataset
 from playledger.star.dimensions import star_rows
@@ -34,7 +34,7 @@ def key_violations(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def find_item_gaps(events: DataFrame) -> DataFrame:
     """Runs of item numbers that are absent between two that a session does have."""
-    numbered = all_present("userid", "sessionid") & F.col("iteminsession").rlike(ITEM_NUMBER_PATTERN)
+    numbered = all_present(*SESSION) & F.col("iteminsession").rlike(ITEM_NUMBER_PATTERN)
     items = events.where(numbered).select(
         F.col("userid").alias("user_id"),
         F.col("sessionid").alias("session_id"),

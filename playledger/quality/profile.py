@@ -60,7 +60,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile both staging tables, to judge them before the star is loaded."""
+    """Profile both staging tables, as a check before the star is loaded."""
     data = Dataset(spark, data_dir)
     return profile_columns({STAGING_EVENTS.name: data.events, STAGING_SONGS.name: data.songs})
 

@@ -71,7 +71,9 @@ def reconcile_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 def find_unmatched(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Played songs without a catalogue row, with the reason and the size of their audience."""
     played = count_plays(
-        events, F.count_distinct(listener()).alias("listener_count"), F.max("ts").alias("last_played")
+        events,
+        F.count_distinct(listener()).alias("listener_count"),
+        F.max("ts").alias("last_played"),
     )
     artists = as_played(songs).select("artist", F.lit(True).alias("is_known")).distinct()
     reason = (

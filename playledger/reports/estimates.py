@@ -102,8 +102,9 @@ def estimate_heavy_songs(
         F.sum("plays").alias("total_plays"),
     )
     name = F.from_json("item", "array<string>")
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {most_listed})")
     return (
-        merged.select("total_plays", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")))
+        merged.select("total_plays", F.inline(heaviest))
         .where(F.col("count") >= (min_share - error_share) * F.col("total_plays"))
         .select(
             name[0].alias("artist"),

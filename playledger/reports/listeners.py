@@ -53,7 +53,7 @@ def count_active_users(events: DataFrame, periods: tuple[int, ...] = ACTIVITY_PE
     longest = max(periods)
     next_visit = F.lead("visit").over(Window.partitionBy("userid").orderBy("visit"))
     standing = F.least(F.datediff(next_visit, "visit"), F.lit(longest))
-    age = F.col("age")
+    age, visits = F.col("age"), F.col("count")
     return (
         events.where(is_listener() & all_present("ts"))
         .select("userid", day_of("ts").alias("visit"))
@@ -65,7 +65,7 @@ def count_active_users(events: DataFrame, periods: tuple[int, ...] = ACTIVITY_PE
         .groupBy(F.date_add("visit", age).alias("activity_date"))
         .agg(
             F.min(age).alias("days_quiet"),
-            *(F.sum(F.when(age < days, F.col("count"))).alias(f"users_{days}d") for days in periods),
+            *(F.sum(F.when(age < days, visits)).alias(f"users_{days}d") for days in periods),
         )
         .where(F.col("days_quiet") == 0)
         .drop("days_quiet")

@@ -66,9 +66,9 @@ def calendar_rollup(facts: Facts) -> DataFrame:
     no_id = F.lit(None).cast("string")
     members = F.stack(
         F.lit(2), listener("user_id"), no_id, F.lit(0), no_id, F.col("song_id"), F.lit(1)
-    )
+    ).alias("user", "song", "plays")
     daily = (
-        facts.rows.select(day_of("start_time").alias("date"), members.alias("user", "song", "plays"))
+        facts.rows.select(day_of("start_time").alias("date"), members)
         .groupBy("date", "user", "song")
         .agg(F.sum("plays").alias("plays"))
         .withColumns(calendar_parts("date"))

@@ -1,6 +1,6 @@
 WITH dated AS (
-    SELECT *, CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
-           CAST(day(start_time) AS INTEGER) AS day
+    SELECT *, CAST(year(start_time) AS INTEGER) AS year,
+           CAST(month(start_time) AS INTEGER) AS month, CAST(day(start_time) AS INTEGER) AS day
     FROM {{facts}}
 )
 SELECT CASE grouping(year, month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'year'

@@ -17,7 +17,8 @@ step_4 AS (
     FROM step_3 s
 )
 SELECT CAST(date_trunc('week', entered) AS DATE) AS cohort_week, count(*) AS free_count,
-       count(viewed) AS viewed_count, count(confirmed) AS confirmed_count, count(paid) AS paid_count,
+       count(viewed) AS viewed_count, count(confirmed) AS confirmed_count,
+       count(paid) AS paid_count,
        avg((epoch_us(confirmed) - epoch_us(entered)) / 3.6e9) AS mean_hours_to_confirm
 FROM step_4
 GROUP BY cohort_week

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.files import Folder
+from playledger.session import task_count
 
 # The date that starts a log's file name, as in 2025/01/2025-01-26-events.json.
 FILE_DATE_PATTERN = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
@@ -37,8 +38,13 @@ def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_song_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One raw record per file under ``root``, at any depth."""
-    return _raw_records(spark.read.text(root, wholetext=True, recursiveFileLookup=True), root)
+    """One raw record per file under ``root``, at any depth.
+
+    Spark would start a task for every 32 of these tiny files, and a write would then leave as many
+    tiny outputs, so the tasks are merged.
+    """
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    return _raw_records(files, root).coalesce(task_count(spark))
 
 
 def stream_log_folder(
@@ -72,9 +78,7 @@ def unpack_log_lines(
 
 def unpack_song_files(song_files: DataFrame, root: str) -> None:
     """Write rows of ``file_path`` and ``raw_text`` as one file each under ``root``."""
-    chunks = song_files.select(
-        F.col("file_path").alias("path"), F.lit(0).alias("position"), F.col("raw_text").alias("text")
-    )
+    chunks = song_files.select("file_path", F.lit(0), "raw_text").toDF("path", "position", "text")
     _write_chunks(chunks, root)
 
 
@@ -118,7 +122,7 @@ def _write_chunks(chunks: DataFrame, root: str) -> None:
         yield pa.record_batch({"files": [written]})
 
     (
-        chunks.repartition("path")
+        chunks.repartition(task_count(chunks.sparkSession), "path")
         .sortWithinPartitions("path", "position")
         .select("path", F.col("text").cast("binary"))
         .mapInArrow(write_files, "files bigint")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playledger.warehouse import TableSpec, Warehouse
 
 BATCH_MARK = "stream_batch"
+BATCHES_PER_COMPACTION = 50
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ def table_writer(
 
     ``apply`` must commit that table last, with the batch's marks. The stream's checkpoint lives
     with the table, so a restart resumes, and a table that was dropped and created starts afresh.
-    The caller picks a trigger and starts the writer.
+    Small appends are compacted now and then. The caller picks a trigger and starts the writer.
     """
     warehouse.create(spec)
     folder = f"{spec.name}/_stream-{warehouse.state(spec.name).created_in}"
@@ -46,6 +47,8 @@ def table_writer(
         batch = MicroBatch(rows, number, warehouse)
         if batch.is_new_to(spec):
             apply(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            warehouse.compact(spec.name)
 
     writer = stream.writeStream.option("checkpointLocation", warehouse.root / folder)
     return writer.foreachBatch(apply_once)

@@ -80,8 +80,9 @@ def _merge_batch(batch: MicroBatch) -> None:
     pieces = Batch.of(slot_pieces(batch.rows), "last_play")
     dates = pieces.days | _end_dates_near(warehouse.read(SPELLS.name), sorted(pieces.days))
     stored = warehouse.read(SPELLS.name, dates).drop("end_date")
-    spells = join_pieces(stored.unionByName(pieces.rows)).withColumn("end_date", day_of("last_play"))
-    warehouse.replace_partitions(SPELLS.name, spells, dates, marks=batch.marks)
+    spells = join_pieces(stored.unionByName(pieces.rows))
+    dated = spells.withColumn("end_date", day_of("last_play"))
+    warehouse.replace_partitions(SPELLS.name, dated, dates, marks=batch.marks)
 
 
 def _end_dates_near(spells: DataFrame, days: list[dt.date]) -> set[dt.date]:

@@ -1,6 +1,7 @@
 WITH windowed AS (
     SELECT artist_id,
-           time_bucket(INTERVAL 6 HOUR, start_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+           time_bucket(INTERVAL 6 HOUR, start_time)
+               - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM {{facts}}
 )
 SELECT window_start,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
+import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from itertools import pairwise
 
@@ -24,6 +26,8 @@ from playledger.warehouse.writer import (
     write_files,
 )
 
+SMALL_FILE_BYTES = 64 * 1024 * 1024
+
 
 class MissingTableError(LookupError):
     """The table was never created, or has been dropped."""
@@ -104,8 +108,7 @@ class Warehouse:
     def rejects(self, table: str) -> DataFrame:
         """Rows that were offered but not stored, with a ``rejection`` struct that says why."""
         state = self.state(table)
-        schema = f"{state.spec.ddl}, {REJECTION} {REJECTION_TYPE}"
-        rows = self._scan(table, state.reject_folders, schema)
+        rows = self._scan(table, state.reject_folders, _file_schema(state.spec))
         return rows.select(*state.spec.input_columns, REJECTION)
 
     def append(
@@ -177,25 +180,36 @@ class Warehouse:
         """Swap the rows of some partition values in one commit; other files are not touched."""
         state = self.state(table)
         report, folders, rejects = self._write(state, conform(rows, state.spec), state.next_id)
-        if folders != _holding(folders, partitions):
+        if _not_holding(folders, partitions):
             raise ValueError(f"rows offered to {table} lie outside the partitions to replace")
-        outdated = set(_holding(state.folders, partitions))
         self._commit(
             state,
             "replace",
-            folders=[folder for folder in state.folders if folder not in outdated] + folders,
+            folders=_not_holding(state.folders, partitions) + folders,
             reject_folders=state.reject_folders + rejects,
             next_id=state.next_id + report.stored_rows,
             marks={**state.marks, **(marks or {})},
         )
         return report
 
-    def compact(self, table: str) -> None:
-        """Rewrite the files of many small appends as few large ones. Rows and ids stay."""
+    def drop_partitions(self, table: str, partitions: Collection[object]) -> None:
+        """Take the rows of some partition values out of the table."""
+        state = self.state(table)
+        if _holding(state.folders, partitions):
+            self._commit(state, "replace", folders=_not_holding(state.folders, partitions))
+
+    def compact(self, table: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Rewrite many small appends as one. Large ones are left alone, and rows and ids stay."""
         state = self.state(table)
-        rows = self._scan(table, state.folders, f"{state.spec.ddl}, {REJECTION} {REJECTION_TYPE}")
-        _, folders, _ = self._write(state, rows, state.next_id)
-        self._commit(state, "compact", folders=folders)
+        limit = small_file_bytes * (state.buckets if state.spec.distribute_by else 1)
+        small = [name for name in state.folders if self.root.size(f"{table}/{name}") < limit]
+        per_partition = Counter(map(posixpath.basename, small))
+        scattered = {name for name in small if per_partition[posixpath.basename(name)] > 1}
+        if scattered:
+            rows = self._scan(table, sorted(scattered), _file_schema(state.spec))
+            _, folders, _ = self._write(state, rows, state.next_id)
+            kept = [name for name in state.folders if name not in scattered]
+            self._commit(state, "compact", folders=kept + folders)
 
     def retired_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses: replaced, dropped, refused or unfinished.
@@ -228,8 +242,7 @@ class Warehouse:
         if strict and report.rejected_rows:
             raise RefusedWriteError(report)
         folders = [f"{write}/{part}" for part in self.root.children(f"{table}/{write}")]
-        rejects = _holding(folders, [REJECTED_PART])
-        return report, [folder for folder in folders if folder not in rejects], rejects
+        return report, _not_holding(folders, [REJECTED_PART]), _holding(folders, [REJECTED_PART])
 
     def _commit(self, state: Commit, operation: str, **changes: object) -> None:
         commit = dataclasses.replace(
@@ -238,6 +251,15 @@ class Warehouse:
         self._log(state.spec.name).add(commit)
 
 
+def _file_schema(spec: TableSpec) -> str:
+    return f"{spec.ddl}, {REJECTION} {REJECTION_TYPE}"
+
+
 def _holding(folders: Sequence[str], partitions: Collection[object]) -> list[str]:
     wanted = {part_folder(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+    return [folder for folder in folders if posixpath.basename(folder) in wanted]
+
+
+def _not_holding(folders: Sequence[str], partitions: Collection[object]) -> list[str]:
+    held = set(_holding(folders, partitions))
+    return [folder for folder in folders if folder not in held]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playledger.operators.numbering import number_rows
-from playledger.warehouse.spec import TableSpec
+from playledger.warehouse.spec import Field, TableSpec
 
 # Null on rows that are stored; on the others it says why they are not.
 REJECTION = "rejection"
@@ -75,15 +75,17 @@ def conform(rows: DataFrame, spec: TableSpec, columns: Sequence[str] | None = No
     if len(set(targets)) != len(values) or not set(targets) <= set(spec.input_columns):
         raise ValueError(f"{len(values)} values cannot fill the columns {targets} of {spec.name}")
     source = {target: F.col(value) for target, value in zip(targets, values, strict=True)}
+    if REJECTION in rows.columns:
+        source[REJECTION] = F.col(REJECTION)
+    fields = [*spec.input_fields, Field(REJECTION, REJECTION_TYPE)]
     typed = rows.select(
-        *(source.get(f.name, F.lit(None)).cast(f.data_type).alias(f.name) for f in spec.input_fields),
-        (F.col(REJECTION) if REJECTION in rows.columns else F.lit(None)).alias(REJECTION),
+        *(source.get(name, F.lit(None)).cast(kind).alias(name) for name, kind, _ in fields)
     )
     missing = [
         F.when(F.col(name).isNull(), rejection("required_null", F.lit(name)))
         for name in spec.required_inputs
     ]
-    return typed.withColumn(REJECTION, F.coalesce(F.col(REJECTION).cast(REJECTION_TYPE), *missing))
+    return typed.withColumn(REJECTION, F.coalesce(REJECTION, *missing))
 
 
 def write_files(

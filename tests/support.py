@@ -90,7 +90,8 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write the four input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for spec in INPUT_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 
 
@@ -146,7 +147,7 @@ class Stopped(Exception):
 
 
 def stop_before_commit(warehouse: Warehouse, table: str) -> Warehouse:
-    """The same warehouse, for a job that dies after writing a table's files and before the commit."""
+    """The same warehouse, for a job that dies between writing a table and committing it."""
 
     class Doomed(Warehouse):
         def _commit(self, state, operation, **changes):

@@ -31,7 +31,8 @@ PLAYS = {
 def assigned(spark):
     columns = ("artist_id", "artist_name", "title", "artist_location")
     songs = songs_frame(spark, [song(**dict(zip(columns, row))) for row in CATALOG])
-    plays = [event(artist=artist, song=title) for artist, title in [*PLAYS, (None, None), (" ", "x")]]
+    nameless = [(None, None), (" ", "Alpha")]
+    plays = [event(artist=artist, song=title) for artist, title in [*PLAYS, *nameless]]
     return assign_acts(events_frame(spark, plays), songs)
 
 

@@ -19,7 +19,7 @@ from tests.support import (
 
 
 def fact_songs(warehouse):
-    return tuples(warehouse.read("songplays").orderBy("songplay_id").select("songplay_id", "song_id"))
+    return sorted(tuples(warehouse.read("songplays").select("songplay_id", "song_id")))
 
 
 @pytest.mark.parametrize(
@@ -29,7 +29,11 @@ def fact_songs(warehouse):
             merges.upsert_users,
             events_frame,
             [event(), event(userid="2")],
-            [event(ts=at(days=-1), level="paid"), event(userid="2", level="paid"), event(userid="3")],
+            [
+                event(ts=at(days=-1), level="paid"),
+                event(userid="2", level="paid"),
+                event(userid="3"),
+            ],
             [
                 ("1", None, None, None, "free", at(), "kept"),
                 ("2", None, None, None, "paid", at(), "updated"),
@@ -41,7 +45,10 @@ def fact_songs(warehouse):
             songs_frame,
             [song(), song(song_id="SO2", year=999), song(song_id="SO2", year=2000)],
             [song(title=None, year=0), song(song_id="SO3", artist_id=None)],
-            [("SO1", None, "AR1", "0", 200.0, "updated"), ("SO2", "Alpha", "AR1", "2000", 200.0, "kept")],
+            [
+                ("SO1", None, "AR1", "0", 200.0, "updated"),
+                ("SO2", "Alpha", "AR1", "2000", 200.0, "kept"),
+            ],
         ),
         (
             merges.upsert_artists,
@@ -53,10 +60,11 @@ def fact_songs(warehouse):
     ],
     ids=["users", "songs", "artists"],
 )
-def test_merging_again_changes_nothing(spark, warehouse, upsert, build, stored, delivered, expected):
+def test_merge_can_be_repeated(spark, warehouse, upsert, build, stored, delivered, expected):
     upsert(warehouse, build(spark, stored))
     assert bag(upsert(warehouse, build(spark, delivered))) == bag(expected)
-    assert bag(upsert(warehouse, build(spark, delivered))) == bag((*r[:-1], "kept") for r in expected)
+    unchanged = [(*row[:-1], "kept") for row in expected]
+    assert bag(upsert(warehouse, build(spark, delivered))) == bag(unchanged)
 
 
 @pytest.mark.parametrize("stopped_at", ["staging_events", "songplays"])
@@ -78,7 +86,8 @@ def test_incremental_load_appends_each_play_once(spark, warehouse, stopped_at):
 
 
 def test_backfill_survives_a_stop_even_if_another_delivery_comes_next(spark, warehouse):
-    events = events_frame(spark, [event(song=title) for title in ("Alpha", "Beta", "Gamma", "Delta")])
+    titles = ("Alpha", "Beta", "Gamma", "Delta")
+    events = events_frame(spark, [event(song=title) for title in titles])
     catalog = songs_frame(spark, [song(), song(song_id=None, title="Beta")])
     Loader(warehouse).fill_star(events, catalog, [SONGPLAYS])
     incremental.park_unmatched_plays(warehouse, events, catalog)
@@ -88,6 +97,7 @@ def test_backfill_survives_a_stop_even_if_another_delivery_comes_next(spark, war
     with pytest.raises(Stopped):
         incremental.backfill(stop_before_commit(warehouse, "songplays"), first)
     assert incremental.backfill(warehouse, second).count() == 2
+    assert warehouse.read("waiting_plays").count() == 1
     assert incremental.backfill(warehouse, first.union(second)).count() == 0
     assert fact_songs(warehouse) == [(0, "SO1"), (1, "SO2"), (2, "SO3")]
     assert tuples(warehouse.read("waiting_plays").select("title")) == [("Delta",)]

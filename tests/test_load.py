@@ -93,7 +93,8 @@ def test_reports_run_on_a_stored_warehouse(spark, loaded):
     assert not any("staging_" in name for name in top.inputFiles())
     assert dict(tuples(plays.plays_by_level(spark, root))) == {"free": 3, "paid": 1}
     assert plays.plays_on_weekday(spark, root).count() == 4
-    assert plays.join_weekday(loaded.read("songplays"), keyed.time_by_key(spark, root), 6).count() == 2
+    keyed_time = keyed.time_by_key(spark, root)
+    assert plays.join_weekday(loaded.read("songplays"), keyed_time, 6).count() == 2
 
 
 def test_adjacent_time_ranges_share_nothing_and_reach_the_files(loaded):

@@ -1,5 +1,7 @@
 """Models beat simple baselines on held-out weeks, and never learn from them."""
 
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,6 +19,10 @@ def data(spark, test_data):
     return Dataset(spark, str(test_data / "sf0.1"))
 
 
+def user_artist_pairs(rows):
+    return set(zip(rows.user_id, rows.artist_id))
+
+
 def share_of_pairs_won(winners, losers):
     ranks = pd.Series([*winners, *losers]).rank()[: len(winners)]
     return (ranks.mean() - (len(winners) + 1) / 2) / len(losers)
@@ -28,15 +34,15 @@ def test_recommendations_beat_the_most_popular_artists(data):
 
     facts = data.facts.of_listeners.toArrow().to_pandas()
     is_earlier = facts.start_time < tastes.TRAINING_END
-    heard, later = (set(zip(f.user_id, f.artist_id)) for f in (facts[is_earlier], facts[~is_earlier]))
+    heard, later = user_artist_pairs(facts[is_earlier]), user_artist_pairs(facts[~is_earlier])
     audiences = facts[is_earlier].groupby("artist_id").user_id.nunique()
     popular = list(audiences.sort_values(ascending=False, kind="stable").index)
     users = {user for user, _ in heard}
-    baseline = {
-        pair for user in users for pair in [(user, a) for a in popular if (user, a) not in heard][:10]
-    }
+    baseline = set()
+    for user in users:
+        baseline.update(islice(((user, a) for a in popular if (user, a) not in heard), 10))
 
-    recommended = set(zip(found.user_id, found.artist_id))
+    recommended = user_artist_pairs(found)
     assert len(found) == len(recommended) == 10 * len(users) and not recommended & heard
     assert found.sort_values("choice_no").groupby("user_id").score.is_monotonic_decreasing.all()
     assert len(recommended & later) >= 1.8 * len(baseline & later)

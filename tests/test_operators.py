@@ -63,6 +63,15 @@ def test_sliced_window_equals_a_plain_one(spark, descending):
     assert bag(found) == bag(rows.select("*", *(function.over(plain) for function in functions)))
 
 
+def test_previous_distinct_value_looks_past_ties_and_empty_slices(spark):
+    rows = frame(spark, "key string, place bigint", [("a", n) for n in (1, 1, 2, 2, 50, 50)])
+    sliced = SlicedWindow(["key"], ["place"], F.floor(F.col("place") / 10))
+    found = sliced.reversed().with_previous_distinct(
+        sliced.with_previous_distinct(rows, "before"), "after"
+    )
+    assert bag(found) == bag([("a", 1, None, 2), ("a", 2, 1, 50), ("a", 50, 2, None)] * 2)
+
+
 @pytest.mark.parametrize(
     ("how", "nulls_equal", "expected"),
     [

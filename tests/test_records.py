@@ -12,7 +12,12 @@ from tests.support import executed_plan, frame, tuples
 
 SPEC = TableSpec(
     "sample",
-    (Field("text"), Field("real", "double"), Field("whole", "bigint"), Field("at", "timestamp_ntz")),
+    (
+        Field("text"),
+        Field("real", "double"),
+        Field("whole", "bigint"),
+        Field("at", "timestamp_ntz"),
+    ),
 )
 
 ACCEPTED = {
@@ -101,7 +106,8 @@ def typed(spark):
 
 @pytest.mark.parametrize("text", ACCEPTED)
 def test_sound_record_is_typed(typed, text):
-    assert {name: value for name, value in typed[text].items() if value is not None} == ACCEPTED[text]
+    filled = {name: value for name, value in typed[text].items() if value is not None}
+    assert filled == ACCEPTED[text]
 
 
 @pytest.mark.parametrize("text", [*BAD_VALUES, *MALFORMED])
@@ -133,7 +139,8 @@ def test_manifest_of_the_wrong_length_is_refused_before_any_job(spark):
 
 
 @pytest.mark.parametrize(
-    "document", ["", "[]", "{}", '{"jsonpaths": "$.a"}', '{"jsonpaths": ["a"]}', '{"jsonpaths": [1]}']
+    "document",
+    ["", "[]", "{}", '{"jsonpaths": "$.a"}', '{"jsonpaths": ["a"]}', '{"jsonpaths": [1]}'],
 )
 def test_ill_formed_manifest_is_refused(document):
     with pytest.raises(ManifestError):
@@ -146,5 +153,5 @@ def test_manifest_survives_being_written_and_read():
 
 def test_record_is_parsed_once_however_it_is_filtered(spark):
     lines = spark.range(3).selectExpr("'f' AS file_path", "concat('{\"ts\":', id, '}') AS raw_text")
-    events = records.accepted(records.type_log_lines(lines)).where("ts IS NOT NULL OR page = 'Home'")
-    assert executed_plan(events).count("from_json") == 1
+    events = records.accepted(records.type_log_lines(lines))
+    assert executed_plan(events.where("ts IS NOT NULL OR page = 'Home'")).count("from_json") == 1

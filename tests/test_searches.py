@@ -92,20 +92,24 @@ def test_artist_flow_rank_equals_the_plain_computation(spark, test_data):
     assert dict(tuples(artist_flow_rank(spark, data))) == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("short_basket", [6, 100])
+@pytest.mark.parametrize("short_basket", [6, 29, 100])
 def test_closest_artists_count_long_baskets_in_full(spark, baskets, short_basket):
     support = Counter(item for basket in baskets for item in basket)
     expected = []
     for item in support:
         shared = Counter(other for basket in baskets if item in basket for other in basket - {item})
-        scored = [(-n / (support[item] + support[o] - n), o, n) for o, n in shared.items() if n >= 3]
+        scored = [
+            (-both / (support[item] + support[other] - both), other, both)
+            for other, both in shared.items()
+            if both >= 3
+        ]
         best = enumerate(sorted(scored)[:4], start=1)
         expected += [(item, place, other, n, -score) for place, (score, other, n) in best]
     found = closest_artists(Baskets(members_frame(spark, baskets), 3, short_basket), neighbours=4)
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize(("short_basket", "support"), [(6, 4), (6, 6), (100, 6)])
+@pytest.mark.parametrize(("short_basket", "support"), [(6, 4), (6, 6), (12, 6), (100, 6)])
 def test_recurring_sets_count_long_baskets_in_full(spark, baskets, short_basket, support):
     subsets = (s for basket in baskets for n in (2, 3, 4) for s in combinations(sorted(basket), n))
     expected = [
@@ -176,7 +180,8 @@ def test_radius_search_in_dense_places_and_across_the_edges_of_the_map(spark, cr
     places = [(uniform(50, 50.2), uniform(8, 8.3)) for _ in range(200)]
     places += [(uniform(50.1, 50.101), uniform(8.1, 8.101)) for _ in range(40)]
     places += [(uniform(89.85, 90), uniform(-180, 180)) for _ in range(30)]
-    places += [(uniform(0, 0.1), side * uniform(179.9, 180)) for side in (1, -1) * 15] + [(0.0, 0.0)]
+    places += [(uniform(0, 0.1), side * uniform(179.9, 180)) for side in (1, -1) * 15]
+    places += [(0.0, 0.0)]
     points = [(f"p{n:03}", *place, n % 3 + 1) for n, place in enumerate(places)]
 
     schema = "label string, latitude double, longitude double, weight bigint"

@@ -34,7 +34,8 @@ def folders(test_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
     """Futures of the selected tests' results. Small jobs mostly wait, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
 
     def run(name, dataset):
         return named_queries()[name](spark, folders[dataset]).toArrow()

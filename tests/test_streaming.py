@@ -65,7 +65,8 @@ def test_log_files_are_ingested_once_with_their_rejects(spark, warehouse, tmp_pa
     line = log_line(event())
     root = write_files(tmp_path / "logs", {"2024/11/a.json": f"{line}\n{line}"})
     ingest_all(warehouse)
-    write_files(tmp_path / "logs", {"2024/12/b.json": f"made-up junk\n\n{line}", "2020/c.json": line})
+    later_files = {"2024/12/b.json": f"made-up junk\n\n{line}", "2020/c.json": line}
+    write_files(tmp_path / "logs", later_files)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         ingest_all(stop_before_commit(warehouse, "landed_events"))
     ingest_all(warehouse)
@@ -76,12 +77,14 @@ def test_log_files_are_ingested_once_with_their_rejects(spark, warehouse, tmp_pa
     assert tuples(rejects) == [("2024/12/b.json", "made-up junk")]
 
 
-def test_streamed_facts_keep_their_ids(spark, warehouse, deliver):
+def test_streamed_facts_keep_their_ids_through_compaction(spark, warehouse, deliver, monkeypatch):
+    monkeypatch.setattr("playledger.streaming.sink.BATCHES_PER_COMPACTION", 2)
     job = partial(ingest.feed_songplays, songs=songs_frame(spark, [song()]))
     deliver(job, event())
     deliver(job, event(ts=at(days=-400)), event(sessionid=None), crash_at="songplays")
     facts = warehouse.read("songplays").select("songplay_id", "start_time")
     assert bag(facts) == bag([(0, at()), (1, at(days=-400))])
+    assert len(warehouse.state("songplays").folders) == 1
 
 
 def test_late_event_counts_but_does_not_overwrite_a_user(warehouse, deliver):

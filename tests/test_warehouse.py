@@ -73,7 +73,8 @@ def test_another_process_sees_every_commit(spark, warehouse):
 
 
 def test_values_go_to_a_column_list_by_position_and_are_cast(spark, warehouse):
-    warehouse.append("notes", frame(spark, "name string, x int", [("5", 583)]), columns=["score", "name"])
+    misnamed = frame(spark, "name string, x int", [("5", 583)])
+    warehouse.append("notes", misnamed, columns=["score", "name"])
     warehouse.append("notes", frame(spark, "name string", [("alone",)]))
     assert bag(warehouse.read("notes")) == bag([("583", 5), ("alone", None)])
     for columns in (["name"], ["name", "name"], ["name", "unknown"]):
@@ -85,8 +86,8 @@ def test_rows_with_a_required_null_are_kept_apart(spark, warehouse):
     report = warehouse.append("notes", notes(spark, ("", None), (None, 2)))
     assert (report.stored_rows, report.rejected_rows) == (1, 1)
     assert tuples(warehouse.read("notes")) == [("", None)]
-    rejects = warehouse.rejects("notes").select("score", "rejection.reason", "rejection.column_name")
-    assert tuples(rejects) == [(2, "required_null", "name")]
+    rejects = warehouse.rejects("notes").select("score", "rejection.*")
+    assert tuples(rejects) == [(2, "required_null", "name", None, None)]
 
 
 def test_strict_write_names_the_fault_and_changes_nothing(spark, warehouse):
@@ -159,6 +160,21 @@ def test_replacing_partitions_leaves_the_other_files(spark, warehouse):
         warehouse.replace_partitions("diary", diary((MONDAY, "stray")), [TUESDAY])
 
 
+def test_compaction_rewrites_only_scattered_small_files(spark, warehouse):
+    schema = "day date, note string"
+    warehouse.append("diary", frame(spark, schema, [(MONDAY, str(n**9)) for n in range(2000)]))
+    warehouse.append("diary", frame(spark, schema, [(TUESDAY, "alone")]))
+    settled = set(files_of(warehouse.read("diary")))
+    for note in "abc":
+        warehouse.append("diary", frame(spark, schema, [(MONDAY, note)]))
+    before = bag(warehouse.read("diary"))
+
+    warehouse.compact("diary", small_file_bytes=20_000)
+    files = set(files_of(warehouse.read("diary")))
+    assert settled < files and len(files - settled) == 1
+    assert bag(warehouse.read("diary")) == before
+
+
 def test_files_are_bucketed_and_sorted(spark, warehouse):
     warehouse.append("tickets", tickets(spark, 2000))
     buckets_of = {}
