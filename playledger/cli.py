@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from playledger.files import read_text
 from playledger.plans import lifecycle
+from playledger.plans.incremental import append_delivery
 from playledger.plans.loader import Loader, Sources
 from playledger.queries import named_queries
-from playledger.session import build_session
-from playledger.sources.manifest import ManifestError
+from playledger.session import build_session, checkpoint
+from playledger.sources import folders, records
+from playledger.sources.manifest import EVENT_MANIFEST, Manifest, ManifestError
 from playledger.warehouse import MissingTableError, RefusedWriteError, Warehouse
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -58,6 +60,15 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     lifecycle.full_refresh(warehouse, sources, strict=args.strict).show(truncate=False)
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Add the unseen events of a further log folder to staging and the star."""
+    lines = folders.read_log_folder(spark, args.logs)
+    typed = checkpoint(records.type_log_lines(lines, Manifest.from_json(_manifest(spark, args))))
+    facts = append_delivery(_warehouse(spark, args), records.accepted(typed))
+    print(f"facts appended: {facts.count()}")
+    print(f"faulty lines left out: {records.rejected(typed).count()}")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's many small files as few large ones."""
     _warehouse(spark, args).compact(args.table)
@@ -83,9 +94,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
-    if args.manifest:
-        return Sources(args.logs, args.songs, read_text(spark, args.manifest))
-    return Sources(args.logs, args.songs)
+    return Sources(args.logs, args.songs, _manifest(spark, args))
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> str:
+    return read_text(spark, args.manifest) if args.manifest else EVENT_MANIFEST.to_json()
 
 
 def _summary(function: Callable) -> str:
@@ -97,10 +110,12 @@ def _parser() -> ArgumentParser:
     target.add_argument("--warehouse", required=True, help="root folder of the tables")
     target.add_argument("--buckets", type=int, help="bucket count of newly created tables")
 
-    files = ArgumentParser(add_help=False)
-    files.add_argument("--logs", required=True, help="root folder of the JSON log files")
+    logs = ArgumentParser(add_help=False)
+    logs.add_argument("--logs", required=True, help="root folder of the JSON log files")
+    logs.add_argument("--manifest", help='a {"jsonpaths": [...]} file for the log records')
+
+    files = ArgumentParser(add_help=False, parents=[logs])
     files.add_argument("--songs", required=True, help="root folder of the JSON song files")
-    files.add_argument("--manifest", help='a {"jsonpaths": [...]} file for the log records')
     files.add_argument("--strict", action="store_true", help="refuse tables with faulty rows")
 
     parser = ArgumentParser(prog="playledger")
@@ -118,6 +133,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--load-id", help="name under which a stopped load can be resumed")
     add(counts, target)
     add(refresh, target, files)
+    add(deliver, target, logs)
     add(compact, target).add_argument("table")
     add(retired, target).add_argument("table")
     querying = add(query)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 GUEST_MARK = r"(?:feat\.?|ft\.|featuring)\s+"
 
 # Combining accents of the Latin, Greek and Cyrillic scripts.
-ACCENTS = r"[̀-ͯ]"
+ACCENTS = r"\p{InCombiningDiacriticalMarks}"
 
 
 def loose_text(text: Column | str) -> Column:

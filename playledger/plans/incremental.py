@@ -1,11 +1,12 @@
 """Additions to the stored fact table that leave earlier facts and their ids alone.
 
-Both jobs change two tables. The first commit records the work, and the fact table then catches up
-and notes how far it got, so a stop between the two neither loses nor repeats a fact.
+Both jobs change several tables. The first commit records the work, and each other table then
+catches up and notes how far it got, so a stop in between neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from playledger.operators.joins import skew_join
 from playledger.plans.loader import STAGING_MARK, Loader
 from playledger.session import run_concurrently
 from playledger.sources.dataset import Dataset
+from playledger.star.dimensions import time_rows, user_rows
 from playledger.star.facts import (
     CATALOG_IDS,
     MATCH_KEY,
@@ -26,7 +28,7 @@ from playledger.star.facts import (
     storable_plays,
     storable_songs,
 )
-from playledger.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playledger.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playledger.warehouse import Field, TableSpec, Warehouse
 
 # What makes a delivered event the same as a staged one.
@@ -48,12 +50,24 @@ BACKFILL_MARK = "backfill"
 
 
 def append_delivery(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Add a delivery's unseen events to staging and their facts to the fact table.
+    """Add a delivery's unseen events to staging, and their rows to the star tables that exist.
 
-    Returns the facts that this call appended.
+    Returns the facts that this call appended. They come last, so no fact is ever without its
+    user and time rows.
     """
+
+    def new_users(staged: DataFrame) -> DataFrame:
+        return user_rows(staged).subtract(warehouse.read(USERS.name))
+
+    def new_facts(staged: DataFrame) -> DataFrame:
+        plays, catalog = batch_of_plays(staged, warehouse.read(STAGING_SONGS.name))
+        return songplay_rows(plays.rows, catalog)
+
     stage_unseen_events(warehouse, events)
-    return catch_up_facts(warehouse)
+    for spec, select in ((USERS, new_users), (TIME, time_rows)):
+        if warehouse.exists(spec.name):
+            catch_up(warehouse, spec, select)
+    return catch_up(warehouse, SONGPLAYS, new_facts)
 
 
 def stage_unseen_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -65,17 +79,17 @@ def stage_unseen_events(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.append(STAGING_EVENTS.name, unseen)
 
 
-def catch_up_facts(warehouse: Warehouse) -> DataFrame:
-    """Append and return the facts of events staged since the fact table was last brought level."""
-    facts, staging = warehouse.state(SONGPLAYS.name), warehouse.state(STAGING_EVENTS.name)
-    if facts.folders and STAGING_MARK not in facts.marks:
-        raise ValueError(f"{SONGPLAYS.name} was not filled from this warehouse's staging")
-    seen_version = facts.marks.get(STAGING_MARK, staging.created_in)
-    new_events = warehouse.read_appended(STAGING_EVENTS.name, seen_version)
-    plays, catalog = batch_of_plays(new_events, warehouse.read(STAGING_SONGS.name))
-    new_facts = songplay_rows(plays.rows, catalog)
-    warehouse.append(SONGPLAYS.name, new_facts, marks={STAGING_MARK: staging.version})
-    return warehouse.read_appended(SONGPLAYS.name, facts.version)
+def catch_up(
+    warehouse: Warehouse, spec: TableSpec, select: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append and return a table's rows for the events staged since it was last brought level."""
+    table, staging = warehouse.state(spec.name), warehouse.state(STAGING_EVENTS.name)
+    if table.folders and STAGING_MARK not in table.marks:
+        raise ValueError(f"{spec.name} was not filled from this warehouse's staging")
+    seen_version = table.marks.get(STAGING_MARK, staging.created_in)
+    new_rows = select(warehouse.read_appended(STAGING_EVENTS.name, seen_version))
+    warehouse.append(spec.name, new_rows, marks={STAGING_MARK: staging.version})
+    return warehouse.read_appended(spec.name, table.version)
 
 
 def park_unmatched_plays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:

@@ -93,7 +93,7 @@ def stream_play_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _attribute_batch(batch: MicroBatch) -> None:
     """Attribute the touched dates again, which is safe to repeat, then remember the new plays."""
     warehouse = batch.warehouse
-    arrived = Batch.of(batch.rows)
+    arrived = Batch.of(batch.rows.distinct())
     new_plays = arrived.rows.where(is_play()).select(*PLAY_COLUMNS)
     new_reactions = arrived.rows.where(~is_play()).select(*SESSION, "ts", "page")
 

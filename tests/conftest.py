@@ -11,10 +11,13 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session in a zone with daylight saving, which no result may depend on.
+
+    A failed task is tried once more, as it would be on a cluster.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             # Jobs this small end before the JVM's optimising compiler would pay off.

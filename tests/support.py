@@ -136,10 +136,14 @@ def _close(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan of ``rows``; once they have been fetched, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """Run ``rows`` and return the plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 class Stopped(Exception):

@@ -206,3 +206,13 @@ def test_commands_run_alone_on_the_same_warehouse(spark, sources, tmp_path, caps
     assert "staging_events: 7 stored, 1 rejected" in printed.out
     assert "|songplays |4" in printed.out and "top_artists: All played artists" in printed.out
     assert dict(tuples(spark.read.parquet(output))) == {"1": 3, "2": 1}
+
+
+def test_delivery_leaves_the_star_as_a_full_load_would(warehouse, sources, tmp_path, capsys):
+    first_logs = write_files(tmp_path / "first", {"a.json": "\n".join(map(log_line, EVENTS[:3]))})
+    Loader(warehouse).run(Sources(first_logs, sources.song_root))
+    deliver = ["deliver", "--warehouse", warehouse.root.location, "--logs", sources.log_root]
+    for new_facts in (1, 0):
+        assert cli.main(deliver) == 0
+        assert capsys.readouterr().out == f"facts appended: {new_facts}\nfaulty lines left out: 1\n"
+        assert counts(warehouse) == STAR_COUNTS

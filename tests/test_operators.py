@@ -13,8 +13,9 @@ from playledger.operators.joins import skew_join, tiled_join
 from playledger.operators.numbering import number_in_order, number_rows, running_totals
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import SlicedWindow
+from playledger.sources.dataset import Dataset
 from playledger.star.facts import songplay_rows
-from tests.support import at, bag, executed_plan, frame, tuples
+from tests.support import at, bag, executed_plan, frame, physical_plan, tuples
 
 
 @pytest.fixture
@@ -114,6 +115,14 @@ def test_fact_join_splits_the_hit_song(skewed, as_if_large):
     assert "skew=true" in executed_plan(songplay_rows(events, songs))
 
 
+def test_fact_counts_read_few_columns_and_are_taken_before_the_join(spark, test_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    plan = physical_plan(Dataset(spark, str(test_data / "sf0.01")).facts.count_by("level"))
+    scan = next(line for line in plan.splitlines() if "staging_events" in line)
+    assert "EqualTo(page,NextSong)" in scan and "useragent" not in scan
+    assert "partial_count" in plan.split("Join", 1)[1]
+
+
 def test_tiled_join_equals_a_plain_join(spark):
     left = spark.range(40).selectExpr("least(id, 9) AS key", "id AS mine")
     right = spark.range(5, 60).selectExpr("least(id, 9) AS key", "id % 20 AS theirs")

@@ -1,5 +1,6 @@
 """Every named query runs on usual, awkward and empty data, and agrees with its SQL statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,10 +8,13 @@ import pytest
 from playledger.queries import named_queries
 from playledger.statements import has_statement, statement
 from tests.awkward import write_awkward_dataset
-from tests.support import assert_same_table, run_sql, tuples, write_dataset
+from tests.support import assert_same_table, physical_plan, run_sql, tuples, write_dataset
 
 DATASETS = ["usual", "awkward", "empty"]
 
+# Joins of all pairs, Python called row by row, and a sort or window over everything in one task.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*SinglePartition"
+
 # Queries that may give any fact any id, with the statement of their other columns.
 WITH_OPEN_IDS = {
     "build_songplays": "facts",
@@ -38,7 +42,9 @@ def results(spark, folders, request):
     cases = [item.callspec.params for item in selected]
 
     def run(name, dataset):
-        return named_queries()[name](spark, folders[dataset]).toArrow()
+        rows = named_queries()[name](spark, folders[dataset])
+        assert not re.findall(UNSCALABLE_STEPS, physical_plan(rows))
+        return rows.toArrow()
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
