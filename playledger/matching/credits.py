@@ -23,11 +23,8 @@ LETTERS_PER_TYPO = 3
 UNLISTED_PREFIX = "unlisted:"
 
 
-def find_mentions(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per name in a distinct credit and title, with its catalogue ``rows`` and ``plays``.
-
-    The catalogue's artist id and home belong to the lead of a credit, not to its guests.
-    """
+def count_credits(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each distinct credit and title with its catalogue ``rows`` or its ``plays``."""
     listed = songs.groupBy(
         F.col("artist_name").alias("credit"),
         "title",
@@ -39,18 +36,42 @@ def find_mentions(events: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(F.col("artist").alias("credit"), F.col("song").alias("title"))
         .agg(F.count("*").alias("plays"))
     )
+    keys = {f"{text}_key": _or_null(name_key(text)) for text in ("credit", "title")}
+    both = listed.unionByName(played, allowMissingColumns=True)
+    return both.fillna(0, ["rows", "plays"]).withColumns(keys)
+
+
+def correct_typos(credits: DataFrame) -> DataFrame:
+    """Give an unknown credit the key of a catalogued one that is close and has the same title."""
+    catalogued = credits.where(F.col("rows") > 0).select("credit_key").distinct()
+    sightings = credits.select("title_key", "credit_key").dropna()
+    unknown, known = (
+        skew_join(sightings, catalogued, "credit_key", how).select(*sightings.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    near = near_matches(unknown, known, MAX_TYPO_EDITS)
+    plausible = near.where(F.col("edits") * LETTERS_PER_TYPO < F.length("target"))
+    fixes = least_per_key(plausible, ["probe"], ["edits", "target"]).select(
+        F.col("probe").alias("credit_key"), "target"
+    )
+    fixed = skew_join(credits, fixes, "credit_key", "left")
+    return fixed.withColumn("credit_key", F.coalesce("target", "credit_key")).drop("target")
+
+
+def split_credits(credits: DataFrame) -> DataFrame:
+    """One mention per name in a credit. Its artist id and home belong to the lead alone."""
+    keys, written = credited_names("credit_key"), credited_names("credit")
+    name = F.when(F.size(keys) == F.size(written), F.get(written, F.col("billing")))
     is_lead = F.coalesce("billing", F.lit(0)) == 0
     return (
-        listed.unionByName(played, allowMissingColumns=True)
-        .fillna(0, ["rows", "plays"])
-        .select("*", F.posexplode_outer(credited_names("credit")).alias("billing", "name"))
-        .where((F.col("name") != "") | (is_lead & all_present("artist_id")))
+        credits.select("*", F.posexplode_outer(keys).alias("billing", "name_key"))
+        .where((F.col("name_key") != "") | (is_lead & all_present("artist_id")))
         .select(
             "credit",
             "title",
-            _or_null(F.col("name")).alias("name"),
-            _or_null(name_key("name")).alias("name_key"),
-            _or_null(name_key("title")).alias("title_key"),
+            _or_null(name).alias("name"),
+            _or_null(F.col("name_key")).alias("name_key"),
+            "title_key",
             is_lead.alias("is_lead"),
             F.when(is_lead, F.col("artist_id")).alias("artist_id"),
             F.when(is_lead, _or_null(F.col("home"))).alias("home"),
@@ -66,10 +87,11 @@ def assign_acts(events: DataFrame, songs: DataFrame) -> DataFrame:
     A mention without an artist id goes to the act of that name which has the title, or failing
     that to the one with most catalogue rows.
     """
-    mentions = checkpoint(find_mentions(events, songs))
+    credits = correct_typos(checkpoint(count_credits(events, songs)))
+    mentions = checkpoint(split_credits(credits))
     with_id = mentions.where(all_present("artist_id"))
     identified = checkpoint(skew_join(with_id, _merge_ids(with_id), "artist_id"))
-    others = _correct_typos(mentions.where(F.isnull("artist_id")), identified)
+    others = mentions.where(F.isnull("artist_id"))
 
     for keys, choice in ((["name_key", "title_key"], "by_title"), (["name_key"], "by_name")):
         sizes = identified.groupBy(*keys, "act_id").agg((-F.sum("rows")).alias("fewest_rows"))
@@ -123,19 +145,5 @@ def _merge_ids(mentions: DataFrame) -> DataFrame:
     return connected_components(links).toDF("artist_id", "act_id")
 
 
-def _correct_typos(mentions: DataFrame, identified: DataFrame) -> DataFrame:
-    """Respell an unknown name as a known one that is a few edits away and has the same title."""
-    known = identified.select("title_key", "name_key").dropna()
-    leads = mentions.where("is_lead").select("title_key", "name_key").dropna()
-    unknown = skew_join(leads, identified.select("name_key").distinct(), "name_key", "left_anti")
-    near = near_matches(unknown.select(*known.columns), known, MAX_TYPO_EDITS)
-    plausible = near.where(F.col("edits") * LETTERS_PER_TYPO < F.length("target"))
-    fixes = least_per_key(plausible, ["probe"], ["edits", "target"]).select(
-        F.col("probe").alias("name_key"), "target"
-    )
-    fixed = skew_join(mentions, fixes, "name_key", "left")
-    return fixed.withColumn("name_key", F.coalesce("target", "name_key")).drop("target")
-
-
 def _or_null(text: Column) -> Column:
     return F.when(text != "", text)

@@ -2,7 +2,13 @@
 
 import pytest
 
-from playledger.matching.credits import assign_acts, summarise_acts
+from playledger.matching.credits import (
+    assign_acts,
+    correct_typos,
+    count_credits,
+    split_credits,
+    summarise_acts,
+)
 from tests.support import bag, event, events_frame, song, songs_frame, tuples
 
 CATALOG = [
@@ -51,3 +57,14 @@ def test_one_record_per_act(assigned):
         ("unlisted:newcomer", "Newcomer", 0, 0, 1, 0, 1, 0, 0),
         ("unlisted:zoe park", "Zoé Park", 0, 0, 1, 0, 0, 1, 0),
     ]
+
+
+def test_typos_are_corrected_in_guests_marks_and_unlisted_songs(spark):
+    credit = "Zoé Lark feat. Bo & Cy"
+    typos = [("Zoé Lark feat. Bo &Cy", "Duet"), ("Zoé Lark featy Bo & Cy", "Duet")]
+    unlisted_song = [(credit, "New single"), ("Zoé Lrk feat. Bo & Cy", "New single")]
+    plays = events_frame(spark, [event(artist=a, song=t) for a, t in typos + unlisted_song])
+    catalog = songs_frame(spark, [song(artist_name=credit, title="Duet")])
+    mentions = split_credits(correct_typos(count_credits(plays, catalog)))
+    totals = mentions.groupBy("name_key", "is_lead").sum("plays")
+    assert bag(totals) == bag([("zoe lark", True, 4), ("bo & cy", False, 4)])
