@@ -16,21 +16,27 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     Takes rows of ``node`` and ``link``, where a null link ties nothing, and returns ``node`` and
     ``component``. Nodes that share a link are tied to its least node rather than to each other.
-    The edges then go through alternating large-star and small-star steps (Kiveris et al., 2014),
-    which need few iterations even for long chains and never increase the number of edges.
     """
     memberships = checkpoint(memberships.distinct())
     hubs = memberships.groupBy("link").agg(F.min("node").alias("low"))
     edges = skew_join(memberships, hubs, "link").select(F.col("node").alias("high"), "low")
+    rooted = memberships.select("node").distinct().join(component_roots(edges), "node", "left")
+    return rooted.select("node", F.coalesce("root", "node").alias("component"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least node that it can reach, for every node that is not a root.
+
+    Takes rows of ``high`` and ``low``, the greater and the lesser end of an edge. They go through
+    alternating large-star and small-star steps (Kiveris et al., 2014), which need few iterations
+    even for long chains and never increase the number of edges.
+    """
     edges, fingerprint = _settle(edges)
     previous = None
-    while fingerprint != previous:
+    while fingerprint["edges"] and fingerprint != previous:
         previous = fingerprint
         edges, fingerprint = _settle(_small_star(_large_star(edges)))
-
-    nodes = memberships.select("node").distinct()
-    rooted = nodes.join(edges.withColumnRenamed("high", "node"), "node", "left")
-    return rooted.select("node", F.coalesce("low", "node").alias("component"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def page_rank(

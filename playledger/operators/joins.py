@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.session import checkpoint_and_measure
+
 KEY_HASH = "_key_hash"
 TILE_ROWS = 1024
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def skew_join(
@@ -44,6 +47,45 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(KEY_HASH, *twins.values())
 
 
+class Lookup:
+    """A narrow table, saved and measured, that wide rows can be joined to without moving them.
+
+    It is broadcast if it is within ``max_bytes``; otherwise joins go through :func:`skew_join`.
+
+    Args:
+        variable_bytes: The bytes that a row holds in strings and arrays, if it has any.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        variable_bytes: Column | None = None,
+        max_bytes: int = MAX_BROADCAST_BYTES,
+    ):
+        row_bytes = F.lit(8 * (len(table.columns) + 1))
+        if variable_bytes is not None:
+            row_bytes += F.coalesce(variable_bytes, F.lit(0))
+        self._table, measured = checkpoint_and_measure(table, size=F.sum(row_bytes))
+        self._is_small = (measured["size"] or 0) <= max_bytes
+
+    def join_to(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), on if isinstance(on, str) else list(on), how)
+        return skew_join(rows, self._table, on, how)
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    variable_bytes: Column | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(table, variable_bytes).join_to(rows, on, how)
+
+
 def exploded(rows: DataFrame) -> DataFrame:
     """Keep a join from broadcasting ``rows``: the planner sizes them as before their explosion."""
     return rows.hint("merge")
