@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.llm.abuse_grammar import (
@@ -31,30 +31,36 @@ from playledger.llm.abuse_grammar import (
 from playledger.llm.frames import Columns, id_and_text, map_chunks
 from playledger.llm.transducers import Transducer
 from playledger.llm.words import ROLLING_BASE, Words, count_words, find_words
-from playledger.operators.joins import lookup_join
+from playledger.operators.joins import lookup_join, skew_join
 from playledger.session import checkpoint, checkpoint_and_measure
 
 KNOWN_INSULTS = WORD_CLASSES[INSULT].split()
 STEM_LETTERS = 5
 MAX_TERM_LETTERS = 40
 
-# A learned term is this many times as frequent in toxic text, with this log-likelihood ratio.
-MIN_RATE_RATIO = 10.0
-MIN_SURPRISE = 12.0
-
 # Density is matched weight per hundred words, as if each text were this much longer.
 DAMPING_WORDS = 20
 
 
+class Bar(NamedTuple):
+    """How many times as frequent a term must be in toxic text, and the log-likelihood ratio."""
+
+    rate_ratio: float
+    surprise: float
+
+
+# A word becomes an insult on strong evidence of its own, or on little if its stem stands out too.
+WORD_BAR, STEM_BAR, INFLECTION_BAR = Bar(10, 12), Bar(3, 12), Bar(10, 2)
+
+
 class ToxicityModel(NamedTuple):
-    """The strength of each insult, from 0 to 1; ``stems`` serve the words that are not listed.
+    """``insults`` holds each one's strength, from 0 to 1.
 
     ``coefficients`` are those of a logistic curve: the intercept, and the factors on the logarithms
     of a text's matched weight and of its density. The defaults are a model that needs no labels.
     """
 
     insults: Mapping[str, float] = dict.fromkeys(KNOWN_INSULTS, 1.0)
-    stems: Mapping[str, float] = {}
     weights: Weights = Weights()
     coefficients: tuple[float, float, float] = (-4.0, 2.0, 1.5)
 
@@ -77,14 +83,14 @@ def fit_toxicity(
     default model.
 
     Args:
-        max_terms: Bounds the model: this many words and as many stems are tried as insults.
+        max_terms: Bounds the model: at most this many insults are learned, the surest first.
     """
     flags = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(
         F.col("doc_id").cast("long").alias("doc_id")
     )
     flags = flags.agg(F.max(F.col("toxic").cast("int")).alias("label"))
     examples = lookup_join(id_and_text(docs), flags, "doc_id").select("label", "text")
-    model = ToxicityModel(*_learn_terms(examples, max_terms), weights)
+    model = ToxicityModel(_learn_insults(examples, max_terms), weights)
     rounded = [F.round(feature, 1) for feature in _features()]
     cells = _match(examples, model).groupBy(*rounded).agg(F.sum("label"), F.count("*")).collect()
     return model._replace(coefficients=_calibrate(np.array(cells), model.coefficients))
@@ -96,10 +102,6 @@ def _tokens(texts: pa.StringArray) -> Words:
     return find_words(texts, TOKEN)
 
 
-def _stems(words: pa.StringArray) -> pa.StringArray:
-    return pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
-
-
 def _look_up(words: pa.StringArray, values: Mapping[str, float], default: float) -> np.ndarray:
     places = pc.index_in(words, pa.array(list(values), pa.string())).fill_null(len(values))
     return np.array([*values.values(), default])[places.to_numpy()]
@@ -119,7 +121,6 @@ def _match(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 def _match_clauses(tokens: Words, model: ToxicityModel, grammar: Transducer) -> Columns:
     classes = _look_up(tokens.distinct, WORD_SYMBOLS, WORD)
     strengths = _look_up(tokens.distinct, model.insults, 0.0)
-    strengths = np.where(strengths, strengths, _look_up(_stems(tokens.distinct), model.stems, 0.0))
     classes[(classes == WORD) & (strengths > 0)] = INSULT
     symbols, strengths = classes[tokens.ids], np.where(classes == INSULT, strengths, 1.0)
 
@@ -154,21 +155,26 @@ def _inside_quotation(
     return ((before - by_text[owners]) % 2 == 1) & (before < by_text[owners + 1])
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[dict, dict]:
-    """The words, and then the stems of the remaining words, that mark toxic texts.
+def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The known insults, and the other words that mark toxic texts.
 
     Plain counts pick the candidates. Each is then judged by the number of different pairs of
     neighbours that it stands between, so that copies and shared passages count once.
     """
+    insults = dict.fromkeys(KNOWN_INSULTS, 1.0)
     counts, sizes = checkpoint_and_measure(count_words(examples, _tokens), **_by_label("count"))
     if not (sizes["toxic"] and sizes["clean"]):
-        return dict.fromkeys(KNOWN_INSULTS, 1.0), {}
+        return insults
     prior = sizes["toxic"] / (sizes["toxic"] + sizes["clean"])
     word, stem = F.col("word"), F.substring("word", 1, STEM_LETTERS)
-    counts = counts.where((F.length(word) <= MAX_TERM_LETTERS) & ~word.isin(*WORD_SYMBOLS))
+    is_new = (F.length(word) <= MAX_TERM_LETTERS) & ~word.isin(*WORD_SYMBOLS)
+
+    def surest(terms: DataFrame) -> list[Row]:
+        return terms.orderBy(F.desc("surprise"), "term").limit(max_terms).collect()
+
     candidates = [
-        pa.array(_strengths(_telling(counts, term, prior).limit(max_terms)).keys(), pa.string())
-        for term in (word, stem)
+        pa.array([row.term for row in surest(_telling(counts.where(is_new), *test, prior))], "str")
+        for test in ((word, WORD_BAR), (stem, STEM_BAR))
     ]
     sightings = map_chunks(
         examples,
@@ -177,14 +183,18 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[dict, dict]:
     )
     contexts = checkpoint(sightings.distinct().groupBy("label", "word").count())
 
-    insults = _strengths(_telling(contexts, word, prior).limit(max_terms))
-    rest = contexts.join(_telling(contexts, word, prior), word == F.col("term"), "left_anti")
-    rest = rest.where(~word.isin(*WORD_SYMBOLS) & (F.length(word) >= STEM_LETTERS))
-    stems = _strengths(_telling(rest, stem, prior).limit(max_terms))
+    new = contexts.where(is_new)
+    stems = _telling(new, stem, STEM_BAR, prior)
+    inflections = skew_join(new.withColumn("term", stem), stems, "term", "left_semi").drop("term")
+    learned = _telling(new, word, WORD_BAR, prior).union(
+        _telling(inflections, word, INFLECTION_BAR, prior)
+    )
+    for term, toxic, clean, _ in surest(learned.distinct()):
+        insults[term] = toxic / (toxic + clean + 1)
     # A known insult starts at full strength, and clean uses wear it down.
-    known = _tally(contexts.where(word.isin(*KNOWN_INSULTS)), word).collect()
-    worn = {term: (toxic + 2) / (toxic + clean + 2) for term, toxic, clean in known}
-    return dict.fromkeys(KNOWN_INSULTS, 1.0) | insults | worn, stems
+    for term, toxic, clean in _tally(contexts.where(word.isin(*KNOWN_INSULTS)), word).collect():
+        insults[term] = (toxic + 2) / (toxic + clean + 2)
+    return insults
 
 
 def _by_label(amount: str) -> dict[str, Column]:
@@ -197,27 +207,22 @@ def _tally(counts: DataFrame, term: Column) -> DataFrame:
     return counts.groupBy(term.alias("term")).agg(*sums)
 
 
-def _telling(counts: DataFrame, term: Column, prior: float) -> DataFrame:
-    """The terms that are far too frequent in toxic text to be chance, the surest first."""
+def _telling(counts: DataFrame, term: Column, bar: Bar, prior: float) -> DataFrame:
+    """The terms that clear ``bar``, when toxic texts hold the share ``prior`` of all words."""
     toxic, clean = F.col("toxic"), F.col("clean")
     surprise = sum(
         F.when(part > 0, part * F.log(part / (toxic + clean) / share)).otherwise(0.0)
         for part, share in ((toxic, prior), (clean, 1 - prior))
     )
-    frequent = toxic / prior >= MIN_RATE_RATIO * clean / (1 - prior)
-    telling = _tally(counts, term).where(frequent & (surprise >= MIN_SURPRISE))
-    return telling.orderBy(surprise.desc(), "term")
-
-
-def _strengths(terms: DataFrame) -> dict[str, float]:
-    return {term: toxic / (toxic + clean + 1) for term, toxic, clean in terms.collect()}
+    frequent = _tally(counts, term).where(toxic / prior >= bar.rate_ratio * clean / (1 - prior))
+    return frequent.withColumn("surprise", surprise).where(F.col("surprise") >= bar.surprise)
 
 
 def _contexts(chunk: pa.RecordBatch, words: pa.StringArray, stems: pa.StringArray) -> Columns:
     tokens = _tokens(chunk["text"])
     listed = pc.is_in(tokens.distinct, pa.concat_arrays([words, pa.array(KNOWN_INSULTS)]))
-    wanted = pc.or_(listed, pc.is_in(_stems(tokens.distinct), stems))
-    places = np.flatnonzero(wanted.to_numpy(zero_copy_only=False)[tokens.ids])
+    inflected = pc.is_in(pc.utf8_slice_codeunits(tokens.distinct, 0, STEM_LETTERS), stems)
+    places = np.flatnonzero(pc.or_(listed, inflected).to_numpy(zero_copy_only=False)[tokens.ids])
     keys, neighbours = tokens.keys().view(np.uint64), np.zeros(len(places), np.uint64)
     for step in (-1, 1):
         beside = np.clip(places + step, 0, len(tokens.ids) - 1)
