@@ -83,17 +83,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset of each length, from the better of two sum-of-squares runs.
+    """The bin and the offset of each length, from the better of two sum-of-squares packings.
 
-    The first takes the lengths as they come and may open a bin just to stock a gap; it suits a
+    The first takes the lengths as they come and may open a bin just to stock a gap, which suits a
     narrow range of lengths. The second takes the longest first and opens a bin only if no gap is
-    large enough; it leaves no stock over when there are short pieces to finish with.
+    large enough, which leaves no stock over; it also repacks the bins that the first left unfilled.
     """
-    runs = (
-        sum_of_squares(lengths, np.arange(len(lengths)), capacity, open_freely=True),
-        sum_of_squares(lengths, np.argsort(-lengths, kind="stable"), capacity, open_freely=False),
-    )
-    return min(runs, key=lambda run: run[0].max(initial=0))
+
+    def longest_first(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return sum_of_squares(part, np.argsort(-part, kind="stable"), capacity, open_freely=False)
+
+    bins, offsets = sum_of_squares(lengths, np.arange(len(lengths)), capacity, open_freely=True)
+    loose = np.bincount(bins, lengths)[bins] < capacity
+    new_bins, offsets[loose] = longest_first(lengths[loose])
+    bins[loose] = len(lengths) + new_bins
+    packings = ((np.unique(bins, return_inverse=True)[1], offsets), longest_first(lengths))
+    return min(packings, key=lambda packing: packing[0].max(initial=0))
 
 
 def sum_of_squares(
