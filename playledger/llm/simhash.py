@@ -28,10 +28,13 @@ from playledger.llm.golay import INDEX_BITS, nearby_codewords
 from playledger.llm.words import HASH_SEED
 from playledger.operators.graphs import component_roots
 from playledger.operators.joins import lookup_join, skew_join
-from playledger.session import checkpoint
+from playledger.session import checkpoint, checkpoint_and_count
 
 MAX_DISTANCE = 3
 
+# Keys multiply the rows, so the bytes of the fingerprints say too little about a task's work.
+FINGERPRINTS_PER_TASK = 50_000
+
 # Bit fields of a fingerprint, as (lowest bit, width).
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 SECOND_HALVES = ((22, 11), (33, 10))
@@ -70,8 +73,11 @@ def link_fingerprints(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find every link only at 0 to {MAX_DISTANCE} differing bits")
     prints = checkpoint(prints.select("doc_id", "fingerprint"))
-    classes = checkpoint(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    keyed = classes.mapInArrow(_with_keys, "fingerprint long, node long, key long")
+    classes, n_classes = checkpoint_and_count(
+        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    )
+    spread = classes.repartition(n_classes // FINGERPRINTS_PER_TASK + 1)
+    keyed = spread.mapInArrow(_with_keys, "fingerprint long, node long, key long")
     blocks = deal_into_blocks(keyed, ["key"], "fingerprint", tile_rows).select(
         F.xxhash64("key", "low_tile", "high_tile").alias("block"), "fingerprint", "node"
     )
