@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import language, mixing, queries, repetition, simhash
+from playledger.llm.frames import whole_row
 from playledger.operators.joins import lookup_join
 from playledger.session import checkpoint
 
 MIN_LANGUAGE_SCORE = 0.3
 
 # The mixture repeats no document, so it has to be smaller than its input to reach its weights.
-MIXTURE_SHARE = 0.65
+MIXTURE_SHARE = 0.6
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,4 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept``; rows without an id go."""
-    return lookup_join(docs, kept.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs))
+    return lookup_join(rows, kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
