@@ -26,10 +26,22 @@ INTEGER_PATTERN = r"\A-?[0-9]+\z"
 NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # How Spark renders objects, arrays, booleans and fractions when it is asked for text.
-MAYBE_NOT_TEXT_PATTERN = r'\A([{\[]|true\z|false\z|-?[0-9]+\.[0-9]|"-?Infinity"\z)'
+MAYBE_NOT_TEXT_PATTERN = r'\A([{\[]|true\z|false\z|-?[0-9]+[.eE]|"-?Infinity"\z)'
 
-# Doubles hold every whole number below this.
-EXACT_DOUBLE_LIMIT = 2**53
+# A number that a double may not hold exactly has more than 15 digits, or an exponent.
+INEXACT_NUMBER_PATTERN = r"[0-9](?:[0-9.]{16}|[eE][+-]?[0-9]+\s*[,}\]])"
+
+# Everything up to the next number that is a value, passing over strings, and then that number.
+NEXT_NUMBER_PATTERN = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
+
+
+def with_exact_numbers(text: Column) -> Column:
+    """A record with its numbers in quotes if Spark's parser might round one; else unchanged."""
+    quoted = F.regexp_replace(text, NEXT_NUMBER_PATTERN, '$1"$2"')
+    return F.when(text.rlike(INEXACT_NUMBER_PATTERN), quoted).otherwise(text)
 
 
 def parse_sealed(text: Column, keys: list[str] | None = None) -> Column:
@@ -67,8 +79,8 @@ def is_text(text: Column, value: Column) -> Column:
     return ~text.rlike(MAYBE_NOT_TEXT_PATTERN) | (F.schema_of_variant(value) == "STRING")
 
 
-def convert(text: Column, value: Column, data_type: str) -> Column:
-    """A JSON value, given as ``text`` and as a variant, as ``data_type``; null if it is not one.
+def convert(text: Column, data_type: str) -> Column:
+    """A JSON value, given as ``text``, as ``data_type``; null if it is not one.
 
     ``double`` takes finite numbers, quoted or not. ``bigint`` takes only whole ones, and a
     timestamp takes whole epoch milliseconds.
@@ -79,9 +91,9 @@ def convert(text: Column, value: Column, data_type: str) -> Column:
         number = text.try_cast("double")
         return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
     if data_type == "bigint":
-        return _whole_number(text, value)
+        return _whole_number(text)
     if data_type == "timestamp_ntz":
-        return from_epoch_millis(_whole_number(text, value))
+        return from_epoch_millis(_whole_number(text))
     raise ValueError(f"JSON values cannot be loaded into a {data_type} column")
 
 
@@ -89,14 +101,16 @@ def _hash_text(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _whole_number(text: Column, value: Column) -> Column:
-    def if_whole(number: Column) -> Column:
-        return F.when(number % 1 == 0, number.try_cast("bigint"))
-
-    number = text.try_cast("double")
+def _whole_number(text: Column) -> Column:
+    """Judged on the digits: those after the point must be zeros, or be moved by the exponent."""
+    spelling = F.split(text, "[eE]")
+    mantissa, exponent = spelling[0], F.coalesce(F.get(spelling, 1), F.lit("0")).try_cast("double")
+    significant = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    is_whole = significant <= F.length(F.substring_index(mantissa, ".", 1)) + exponent
     return (
         F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
         .when(text.isNull() | ~text.rlike(NUMBER_PATTERN), None)
-        .when(F.abs(number) < EXACT_DOUBLE_LIMIT, if_whole(number))
-        .otherwise(if_whole(value.try_cast("decimal(38,19)")))
+        .when(~mantissa.rlike("[1-9]"), 0)
+        .when(~is_whole | (F.abs(text.try_cast("double")) > 2.0**63), None)
+        .otherwise(text.try_cast("decimal(38,0)").try_cast("bigint"))
     )

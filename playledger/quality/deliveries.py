@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import day_of
@@ -64,8 +64,17 @@ def audit_log_files(log_lines: DataFrame, manifest: Manifest = EVENT_MANIFEST) -
 
 
 def count_json_keys(log_lines: DataFrame, manifest: Manifest = EVENT_MANIFEST) -> DataFrame:
-    """Per arrival date and top-level key: the objects that have it, have it null, or lack it."""
-    null_keys = F.map_keys(F.map_filter("members", lambda _, value: value.isNull()))
+    """Per arrival date and top-level key: the objects that have it, have it null, or lack it.
+
+    As in a load, a key that an object repeats has its last value.
+    """
+
+    def ends_null(key: Column) -> Column:
+        place_from_end = F.array_position(F.reverse(F.map_keys("members")), key).cast("int")
+        return F.element_at(F.map_values("members"), -place_from_end).isNull()
+
+    ever_null = F.map_keys(F.map_filter("members", lambda _, value: value.isNull()))
+    null_keys = F.filter(ever_null, ends_null)
     # The extra null key counts the object itself, so totals need no second parse.
     keys_and_object = F.array_append(F.array_distinct(F.map_keys("members")), F.lit(None))
     counts = checkpoint(

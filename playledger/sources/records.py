@@ -26,8 +26,9 @@ def with_members(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     It is a struct of the given ``keys``, or a map of all. A key that repeats keeps its last value.
     """
-    text = F.col("raw_text")
-    parsed = raw.withColumn("_sealed", json_values.parse_sealed(text, keys))
+    text = F.col("_exact")
+    exact = raw.withColumn("_exact", json_values.with_exact_numbers(F.col("raw_text")))
+    parsed = exact.withColumn("_sealed", json_values.parse_sealed(text, keys))
     members = json_values.sole_object(text, F.col("_sealed"))
     return parsed.select(*raw.columns, _once(members).alias("members"))
 
@@ -46,8 +47,12 @@ def type_records(
     raw_text, columns, faults = F.col("raw_text"), {}, []
     for (name, data_type, _), path in zip(spec.fields, manifest.paths):
         key, value = plain_key(path), json_values.value_at(raw_text, path)
-        text = F.col("members")[key] if key else value.cast("string")
-        columns[name] = json_values.convert(text, value, data_type)
+        if key:
+            text = F.col("members")[key]
+        else:
+            text = json_values.value_at(json_values.with_exact_numbers(raw_text), path)
+            text = text.cast("string")
+        columns[name] = json_values.convert(text, data_type)
         fits = json_values.is_text(text, value) if data_type == "string" else F.isnotnull(name)
         faults.append(F.when(text.isNotNull() & ~fits, name))
 

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from playledger.quality.deliveries import count_json_keys
 from playledger.sources import records
 from playledger.sources.manifest import EVENT_KEYS, EVENT_MANIFEST, Manifest, ManifestError
 from playledger.warehouse import Field, TableSpec
@@ -38,6 +39,10 @@ ACCEPTED = {
     '{"real": 152.92036}': {"real": 152.92036},
     '{"whole": 12.0}': {"whole": 12},
     '{"whole": 1e3}': {"whole": 1000},
+    '{"whole": "1200e-2"}': {"whole": 12},
+    '{"whole": -0.0e-999}': {"whole": 0},
+    '{"whole": 2.82879384806159e17}': {"whole": 282_879_384_806_159_000},
+    '{"whole": 7.000000000000000000, "text": "1e5, \\" 2"}': {"whole": 7, "text": '1e5, " 2'},
     '{"whole": "9007199254740993"}': {"whole": 2**53 + 1},
     '{"whole": 9007199254740993.0}': {"whole": 2**53 + 1},
     '{"whole": -9223372036854775808}': {"whole": -(2**63)},
@@ -61,6 +66,11 @@ BAD_VALUES = {
     '{"whole": 12.5}': "whole",
     '{"whole": "12.5"}': "whole",
     '{"whole": 1e-30}': "whole",
+    '{"whole": 1e-400}': "whole",
+    '{"whole": 1e999999999}': "whole",
+    '{"whole": 4503599627370496.5}': "whole",
+    '{"whole": "1.00000000000000000000000000000000000000001"}': "whole",
+    '{"at": 1737849600000.0001}': "at",
     '{"whole": 9007199254740993.5}': "whole",
     '{"whole": 9223372036854775808}': "whole",
     '{"whole": [1]}': "whole",
@@ -90,6 +100,8 @@ MALFORMED = [
     '{"other": "bad \\x escape", "text": "a"}',
     '{"text": "bad \\x escape"}',
     '{"whole": 007}',
+    '{"whole": 00000000000000000007}',
+    '{"whole": 1e3, 5: 1}',
 ]
 
 
@@ -155,3 +167,9 @@ def test_record_is_parsed_once_however_it_is_filtered(spark):
     lines = spark.range(3).selectExpr("'f' AS file_path", "concat('{\"ts\":', id, '}') AS raw_text")
     events = records.accepted(records.type_log_lines(lines))
     assert executed_plan(events.where("ts IS NOT NULL OR page = 'Home'")).count("from_json") == 1
+
+
+def test_repeated_key_counts_by_its_last_value_as_in_a_load(spark):
+    lines = raw(spark, ['{"page":null,"page":"Home"}', '{"auth":"x","auth":null,"ts":null}'])
+    counts = count_json_keys(lines).select("json_key", "present_count", "null_count").collect()
+    assert sorted(counts) == [("auth", 1, 1), ("page", 1, 0), ("ts", 1, 1)]
