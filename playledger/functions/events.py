@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLAY_PAGE = "NextSong"
+CLOSING_PAGE = "CloseAccount"
 
 # Session numbers are not unique across users.
 SESSION = ["userid", "sessionid"]

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import day_of
-from playledger.functions.events import all_present, is_listener
+from playledger.functions.events import CLOSING_PAGE, all_present, is_listener
 from playledger.session import checkpoint, checkpoint_and_measure
 from playledger.sources.dataset import Dataset
 
 CUTOFF = dt.date(2025, 1, 13)
 ACTIVE_DAYS = 28
 ABSENCE_DAYS = 14
-TRAINING_CUTOFFS = 3
+TRAINING_WEEKS = 3
 
 FEATURES = [
     "days_since_visit",
@@ -39,7 +39,7 @@ def daily_visits(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             (F.count_if(F.col("level") == "paid") > 0).alias("paid"),
-            (F.count_if(F.col("page") == "CloseAccount") > 0).alias("closed"),
+            (F.count_if(F.col("page") == CLOSING_PAGE) > 0).alias("closed"),
         )
     )
 
@@ -62,15 +62,23 @@ def snapshot(visits: DataFrame, cutoff: dt.date) -> DataFrame:
     return users.where(F.col("days_since_visit") <= ACTIVE_DAYS)
 
 
-def score_churn(events: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+def score_churn(
+    events: DataFrame, cutoff: dt.date = CUTOFF, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Each active user's chance of having no event in the two weeks from ``cutoff``.
 
     A logistic regression learns from earlier weekly cutoffs whose outcomes were complete by then,
     so later events decide only the ``churned`` column. If those earlier users all behaved alike,
     everyone gets their churn rate.
+
+    Args:
+        training_weeks: How many of those cutoffs to learn from, the latest first. It bounds the
+            labelled rows at this many per user; their features still cover all earlier events.
     """
+    if training_weeks < 1:
+        raise ValueError("at least one training week is needed")
     visits = checkpoint(daily_visits(events))
-    earlier = (cutoff - dt.timedelta(days=ABSENCE_DAYS, weeks=n) for n in range(TRAINING_CUTOFFS))
+    earlier = (cutoff - dt.timedelta(days=ABSENCE_DAYS, weeks=n) for n in range(training_weeks))
     history = reduce(DataFrame.union, (snapshot(visits, day) for day in earlier))
     examples, seen = checkpoint_and_measure(
         history.select(*FEATURES, F.col("churned").cast("double").alias("label")),
@@ -82,9 +90,11 @@ def score_churn(events: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     return snapshot(visits, cutoff).select("user_id", "churned", score)
 
 
-def predict_listener_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_listener_churn(
+    spark: SparkSession, data_dir: str, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Score the recently active users by their risk of staying away for the next two weeks."""
-    return score_churn(Dataset(spark, data_dir).events)
+    return score_churn(Dataset(spark, data_dir).events, training_weeks=training_weeks)
 
 
 def _learn_chance(examples: DataFrame) -> Column:

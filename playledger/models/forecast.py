@@ -15,7 +15,12 @@ from playledger.sources.dataset import Dataset
 FORECAST_START = dt.date(2025, 1, 20)
 LEVELS = ["free", "paid"]
 WEEK_HOURS = 7 * 24
-TREND_WEEKS = 8
+
+# Each week counts this share of the one after it.
+WEEK_DECAY = 0.7
+
+# Added to the spread of the weeks, which flattens a trend that rests on only one or two.
+TREND_DAMPING = 0.25
 
 # With this many plays of history, a level's own rhythm counts as much as the smooth one.
 RHYTHM_PRIOR_PLAYS = 100_000
@@ -64,14 +69,22 @@ def forecast_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _expected_volume(counts: DataFrame) -> DataFrame:
-    """Per level, a line through the recent weekly totals, read off at week 0."""
+    """Per level, a weighted line through all earlier weekly totals, read off at week 0."""
+    week, plays = F.col("week"), F.col("plays")
+    age = F.max(week).over(Window.partitionBy("level")) - week
     weekly = (
-        counts.where(F.col("week").between(-TREND_WEEKS, -1))
+        counts.where(week < 0)
         .groupBy("level", "week")
-        .agg(F.sum("plays").alias("plays"))
+        .agg(F.sum(plays).alias("plays"))
+        .withColumn("weight", F.pow(WEEK_DECAY, age))
     )
-    trend = F.when(F.count("*") >= TREND_WEEKS / 2, F.regr_intercept("plays", "week"))
-    volume = F.greatest(F.coalesce(trend, F.max_by("plays", "week")), F.lit(0.0))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    spread = mean(week * week) - mean(week) ** 2
+    slope = (mean(week * plays) - mean(week) * mean(plays)) / (spread + TREND_DAMPING)
+    volume = F.greatest(mean(plays) - slope * mean(week), F.lit(0.0))
     return weekly.groupBy("level").agg(volume.alias("volume"))
 
 

@@ -112,6 +112,19 @@ def test_forecast_beats_repeating_last_week_and_ignores_later_plays(data):
     assert np.allclose(blind.forecast_count, found.forecast_count)
 
 
+def test_forecast_uses_weeks_of_any_age(spark):
+    plays = events_frame(spark, [event(ts=at(weeks=-week)) for week in range(3)] * 5)
+    totals = forecast.forecast_week(plays).groupBy("level").sum("forecast_count")
+    assert dict(tuples(totals)) == pytest.approx({"free": 5, "paid": 0})
+
+
+def test_churn_learns_from_as_many_weeks_as_it_is_told(spark):
+    visits = [event(userid="left")] + [event(ts=at(days=day)) for day in range(0, 70, 5)]
+    events = events_frame(spark, visits)
+    recent, longer = (churn.score_churn(events, training_weeks=n).first() for n in (1, 8))
+    assert recent.churn_score == 0 < longer.churn_score
+
+
 def test_song_contexts_weigh_by_distance_within_a_session(spark):
     catalog = [song(song_id=title, title=title) for title in "abcd"]
     plays = [event(song=title, ts=at(minutes=40 * step)) for step, title in enumerate("abc")]
@@ -133,4 +146,4 @@ def test_song_vectors_predict_new_neighbours_in_later_sessions(data):
     firsts, seconds = map(np.array, zip(*known))
     # Shuffled partners are as popular as the true ones, so popularity alone scores 0.5.
     shuffled = np.random.default_rng(0).permutation(seconds)
-    assert share_of_pairs_won((firsts * seconds).sum(1), (firsts * shuffled).sum(1)) >= 0.6
+    assert share_of_pairs_won((firsts * seconds).sum(1), (firsts * shuffled).sum(1)) >= 0.7
