@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.arrays import elements_after
-from playledger.operators.joins import skew_join, tiled_join
+from playledger.operators.joins import exploded, skew_join, tiled_join
+from playledger.operators.numbering import number_rows
 from playledger.operators.ranking import top_per_group
 from playledger.session import checkpoint, checkpoint_and_count
 
 # More distinct artists than a venue plays in a day and a night.
 SHORT_BASKET = 512
 PAIR = ["item_1", "item_2"]
+CHUNK_BITS = 64
 
 
 class Baskets:
     """Rows of ``basket`` and ``item``, prepared for finding sets in ``min_support`` baskets.
 
     Items below that support are dropped first. A short basket then lists its own pairs, at most
-    ``short_basket / 2`` per item. A long one is not expanded: candidate pairs are looked up in it,
-    so a session that runs through half the catalogue costs no more than its rows.
+    ``short_basket / 2`` per item. A long one is not expanded. Each item has a bitmap of the long
+    baskets that hold it, and a candidate pair is counted by intersecting its two bitmaps.
 
     Returned items are structs of ``support`` and ``item``, rarest first.
     """
@@ -39,7 +41,11 @@ class Baskets:
         self._short, self._long, self._long_count = frequent, None, long_count
         if long_count:
             self._short = skew_join(frequent, long_baskets, "basket", "left_anti")
-            self._long = checkpoint(skew_join(frequent, long_baskets, "basket"))
+            self._numbers = number_rows(long_baskets, "number")
+            self._long = checkpoint(skew_join(frequent, self._numbers, "basket"))
+            chunk = F.floor(F.col("number") / CHUNK_BITS).alias("chunk")
+            bits = F.bit_or(F.expr(f"shiftleft(1L, int(number % {CHUNK_BITS}))")).alias("bits")
+            self._bitmaps = checkpoint(self._long.groupBy("item", chunk).agg(bits))
 
     def frequent_pairs(self, best: int | None = None) -> DataFrame:
         """``item_1``, ``item_2`` and the number of ``baskets`` that hold both.
@@ -52,9 +58,8 @@ class Baskets:
             unseen = self._pairs_of_long_baskets(best).withColumn("baskets", F.lit(0))
             found = _add_up(found.union(unseen))
         if self._long_count:
-            within_reach = F.col("baskets") + self._long_count >= self._min_support
-            found = checkpoint(found.where(within_reach))
-            found = _add_up(found.union(self._look_up(found).select(*PAIR, F.lit(1))))
+            found = checkpoint(self._within_reach(found))
+            found = _add_up(found.union(self._count_in_long_baskets(found)))
         return found.where(F.col("baskets") >= self._min_support)
 
     def frequent_sets(self, max_size: int) -> list[DataFrame]:
@@ -66,7 +71,7 @@ class Baskets:
         levels = [checkpoint(self.frequent_pairs())]
         occurrences = skew_join(self._short_pairs(), levels[0], PAIR, "left_semi")
         if self._long_count:
-            occurrences = occurrences.unionByName(self._look_up(levels[0]))
+            occurrences = occurrences.unionByName(self._long_baskets_of(levels[0]))
         for size in range(3, max_size + 1):
             items = [f"item_{place}" for place in range(1, size + 1)]
             heads = checkpoint(occurrences.select("basket", *items[:-1]))
@@ -84,12 +89,31 @@ class Baskets:
             .select("basket", "item_1", F.explode(elements_after("items", "index")).alias("item_2"))
         )
 
-    def _look_up(self, pairs: DataFrame) -> DataFrame:
-        """The long baskets that hold each pair, found from those of its rarer item."""
-        members = self._long.select("basket", "item")
-        with_first = skew_join(pairs.select(*PAIR), members.toDF("basket", "item_1"), "item_1")
-        seconds = members.toDF("basket", "item_2")
-        return skew_join(with_first, seconds, ["basket", "item_2"], "left_semi")
+    def _within_reach(self, found: DataFrame) -> DataFrame:
+        """The pairs that the long baskets of each of their items could lift to the support."""
+        held = self._long.groupBy("item").count()
+        for item in PAIR:
+            counted = skew_join(found, held.toDF(item, "held"), item, "left")
+            found = counted.where(F.col("baskets") + F.zeroifnull("held") >= self._min_support)
+            found = found.select(*PAIR, "baskets")
+        return found
+
+    def _intersect(self, pairs: DataFrame) -> DataFrame:
+        """Per pair and ``chunk`` of long baskets, the ``bits`` of those that hold both items."""
+        firsts, seconds = (self._bitmaps.toDF(item, "chunk", f"{item}_bits") for item in PAIR)
+        with_first = skew_join(pairs.select(*PAIR), firsts, "item_1")
+        bits = F.col("item_1_bits").bitwiseAND(F.col("item_2_bits"))
+        both = skew_join(with_first, seconds, ["item_2", "chunk"]).where(bits != 0)
+        return both.select(*PAIR, "chunk", bits.alias("bits"))
+
+    def _count_in_long_baskets(self, pairs: DataFrame) -> DataFrame:
+        return self._intersect(pairs).select(*PAIR, F.bit_count("bits").alias("baskets"))
+
+    def _long_baskets_of(self, pairs: DataFrame) -> DataFrame:
+        places = F.filter(F.lit(list(range(CHUNK_BITS))), lambda n: F.bit_get("bits", n) == 1)
+        number = (F.col("chunk") * CHUNK_BITS + F.col("place")).alias("number")
+        held = self._intersect(pairs).withColumn("place", F.explode(places)).select(*PAIR, number)
+        return skew_join(exploded(held), self._numbers, "number").select("basket", *PAIR)
 
     def _pairs_of_long_baskets(self, best: int | None) -> DataFrame:
         """The pairs that reach the minimum support in long baskets alone.
@@ -137,8 +161,8 @@ class Baskets:
             .select(*PAIR)
             .distinct()
         )
-        shared = self._look_up(candidates).groupBy(*PAIR).count()
-        return checkpoint(shared.where(F.col("count") >= self._min_support).select(*PAIR))
+        shared = _add_up(self._count_in_long_baskets(candidates))
+        return checkpoint(shared.where(F.col("baskets") >= self._min_support).select(*PAIR))
 
 
 def _add_up(pairs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from playledger.operators.edit_distance import near_matches
 from playledger.operators.graphs import connected_components, page_rank
 from playledger.operators.radius_search import search_radius
 from playledger.reports.affinity import artist_flow_rank, closest_artists, recurring_sets
+from playledger.session import checkpoint
 from playledger.statements import statement
 from tests.support import bag, frame, run_sql, tuples
 
@@ -121,6 +122,17 @@ def test_recurring_sets_count_long_baskets_in_full(spark, baskets, short_basket,
     assert bag(found) == bag(expected)
 
 
+def test_pairs_meet_a_bitmap_for_every_64_long_baskets_rather_than_each_basket(spark):
+    random = Random(2)
+    sets = [set(random.sample("abcdefghij", 7)) for _ in range(70)]
+    prepared = Baskets(members_frame(spark, sets), min_support=30, short_basket=2)
+    pairs = checkpoint(prepared.frequent_pairs())
+    counts = Counter(frozenset(pair) for basket in sets for pair in combinations(basket, 2))
+    found = {frozenset([a["item"], b["item"]]): count for a, b, count in tuples(pairs)}
+    assert found == {pair: count for pair, count in counts.items() if count >= 30}
+    assert prepared._intersect(pairs).count() <= 2 * len(found)
+
+
 @pytest.mark.parametrize(("threshold", "large_set"), [(0.5, 100_000), (0.5, 20), (0.8, 100_000)])
 def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, large_set):
     monkeypatch.setattr(set_similarity, "LARGE_SET", large_set)
