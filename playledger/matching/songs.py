@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.events import all_present, is_play
 from playledger.functions.text import loose_text
 from playledger.operators.edit_distance import near_matches
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import hot_keys, salted_join, skew_join
 from playledger.operators.ranking import least_per_key
 from playledger.operators.sequences import SlicedWindow
 from playledger.quality.reconciliation import PLAYED_AS, as_played, count_plays, not_in_catalog
@@ -30,7 +30,8 @@ def match_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     plays = events.where(is_play()).select("ts", "userid", "sessionid", *REQUEST)
     requests = plays.where(all_present(*PLAYED_AS)).select(*REQUEST).distinct()
     choices = _choose_songs(requests, as_played(songs).where(all_present(*CATALOG_IDS, *PLAYED_AS)))
-    return skew_join(plays, choices, REQUEST, "left", nulls_equal=True).select(
+    (hot,) = hot_keys(plays, REQUEST)
+    return salted_join(plays, choices, REQUEST, hot, "left", nulls_equal=True).select(
         "ts",
         "userid",
         "sessionid",
@@ -102,8 +103,7 @@ def _closest_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:
         requests.select("listing", *REQUEST).unionByName(marks, allowMissingColumns=True)
     )
     upwards = SlicedWindow(["listing"], ["length", *PLAYED_AS], F.floor("length"))
-    with_shorter = upwards.with_last_known(scale, "version", "shorter")
-    with_both = upwards.reversed().with_last_known(with_shorter, "version", "longer")
+    with_both = upwards.with_nearest_known(scale, "version", "shorter", "longer")
 
     def by_gap(version: Column) -> Column:
         gap = F.abs(version["duration"] - F.col("length")).alias("gap")

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.session import checkpoint_and_measure
+from playledger.session import checkpoint_and_measure, task_count
 
 KEY_HASH = "_key_hash"
+SALT = "_salt"
+HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 100
 TILE_ROWS = 1024
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -47,6 +50,41 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(KEY_HASH, *twins.values())
 
 
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each list of key columns, the hashes of the values that hold over a task's share.
+
+    One pass over a sample finds at most a hundred each. They only steer :func:`salted_join`.
+    """
+    hashes = F.posexplode(F.array(*(F.xxhash64(*columns) for columns in keys)))
+    counts, measured = checkpoint_and_measure(
+        rows.sample(HOT_KEY_SAMPLE, seed=0).select(hashes).groupBy("pos", "col").count(),
+        total=F.coalesce(F.sum("count"), F.lit(0)),
+    )
+    fair_share = measured["total"] / len(keys) / min(task_count(rows.sparkSession), MAX_HOT_KEYS)
+    hot = counts.where(F.col("count") > fair_share).collect()
+    return [[row.col for row in hot if row.pos == place] for place in range(len(keys))]
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+    *,
+    nulls_equal: bool = False,
+) -> DataFrame:
+    """:func:`skew_join` for floods of equal rows, which compress too well for Spark to notice.
+
+    The left rows of the :func:`hot_keys` are dealt by the task that reads them, and each hand gets
+    a copy of those keys' right rows.
+    """
+    hands = F.when(F.xxhash64(*on).isin(list(hot)), task_count(left.sparkSession)).otherwise(1)
+    dealt = left.withColumn(SALT, F.spark_partition_id() % hands)
+    copied = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), hands - 1)))
+    return skew_join(dealt, copied, [*on, SALT], how, nulls_equal=nulls_equal).drop(SALT)
+
+
 class Lookup:
     """A narrow table, saved and measured, that wide rows can be joined to without moving them.
 

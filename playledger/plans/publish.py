@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.events import all_present
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import hot_keys, salted_join
 from playledger.sources.dataset import Dataset
 from playledger.star.dimensions import with_calendar
 from playledger.star.facts import CATALOG_IDS, Facts
@@ -57,9 +57,9 @@ def widen_facts(facts: Facts, events: DataFrame, songs: DataFrame) -> DataFrame:
     artists = best_artists(songs).select(
         "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location")
     )
-    wide = facts.rows
-    for lookup, key in ((users, "user_id"), (artists, "artist_id"), (titles, "song_id")):
-        wide = skew_join(wide, lookup, key, "left")
+    wide, keys = facts.rows, (["user_id"], ["artist_id"], ["song_id"])
+    for lookup, key, hot in zip((users, artists, titles), keys, hot_keys(wide, *keys)):
+        wide = salted_join(wide, lookup, key, hot, "left")
     return with_calendar(wide).select(*WIDE_PLAYS.columns)
 
 
