@@ -1,5 +1,8 @@
 """Resolving made-up artist credits into acts."""
 
+import unicodedata
+from random import Random
+
 import pytest
 
 from playledger.matching.credits import (
@@ -68,3 +71,31 @@ def test_typos_are_corrected_in_guests_marks_and_unlisted_songs(spark):
     mentions = split_credits(correct_typos(count_credits(plays, catalog)))
     totals = mentions.groupBy("name_key", "is_lead").sum("plays")
     assert bag(totals) == bag([("zoe lark", True, 4), ("bo & cy", False, 4)])
+
+
+def test_generated_spellings_find_their_known_acts(spark):
+    random = Random(4)
+
+    def word():
+        return "".join(random.choices("ba né ri to lü sa mi ko ve da".split(), k=3)).title()
+
+    def spellings(name):
+        place = random.randrange(len(name))
+        typos = (name[:place] + letter + name[place + 1 :] for letter in ("", "x"))
+        decomposed = unicodedata.normalize("NFD", name)
+        return [name.upper(), f" {name} ", decomposed, f"{name} feat. {word()}", *typos]
+
+    names = [f"{word()} {word()}" for _ in range(120)]
+    catalog, truth = [], {}
+    for number, name in enumerate(names + names[:30]):
+        act, home = f"AR{number:03}", f"Town {number}"
+        for artist_id in (act, f"{act}b"):
+            title = f"{word()} {word()}"
+            listing = {"artist_id": artist_id, "artist_name": name, "artist_location": home}
+            catalog.append(song(title=title, **listing))
+            truth |= {(credit, title): act for credit in spellings(name)}
+    plays = events_frame(spark, [event(artist=credit, song=title) for credit, title in truth])
+    leads = assign_acts(plays, songs_frame(spark, catalog)).where("is_lead AND plays > 0")
+    found = tuples(leads.select("credit", "title", "act_id"))
+    assert len(found) == len(truth)
+    assert sum(truth[credit, title] == act for credit, title, act in found) >= 0.99 * len(truth)
