@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import inspect
+import math
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
 from playledger.files import read_text
 from playledger.plans import lifecycle
-from playledger.plans.incremental import append_delivery
+from playledger.plans.incremental import apply_delivery
 from playledger.plans.loader import Loader, Sources
+from playledger.plans.upkeep import erase_accounts
 from playledger.queries import named_queries
-from playledger.session import build_session, checkpoint
-from playledger.sources import folders, records
+from playledger.session import build_session
+from playledger.sources.folders import read_log_folder, read_song_folder, warning_of_hidden_names
 from playledger.sources.manifest import EVENT_MANIFEST, Manifest, ManifestError
 from playledger.warehouse import MissingTableError, RefusedWriteError, Warehouse
+from playledger.warehouse.store import SMALL_FILE_BYTES
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -61,17 +65,28 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
-    """Add the unseen events of a further log folder to staging and the star."""
-    lines = folders.read_log_folder(spark, args.logs)
-    typed = checkpoint(records.type_log_lines(lines, Manifest.from_json(_manifest(spark, args))))
-    facts = append_delivery(_warehouse(spark, args), records.accepted(typed))
+    """Add what is new in further log and song folders to staging and the star."""
+    with ExitStack() as reading:
+        raw = []
+        for root, read in ((args.logs, read_log_folder), (args.songs, read_song_folder)):
+            raw.append(read(spark, root) if root else None)
+            if root:
+                reading.enter_context(warning_of_hidden_names(spark, root))
+        manifest = Manifest.from_json(_manifest(spark, args))
+        facts = apply_delivery(_warehouse(spark, args), *raw, manifest=manifest, strict=args.strict)
     print(f"facts appended: {facts.count()}")
-    print(f"faulty lines left out: {records.rejected(typed).count()}")
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase closed accounts from every table, and list the old folders that still hold them."""
+    for folder in erase_accounts(_warehouse(spark, args)):
+        print(f"delete to complete the erasure: {folder}")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's many small files as few large ones."""
-    _warehouse(spark, args).compact(args.table)
+    warehouse = _warehouse(spark, args)
+    warehouse.compact(args.table, math.inf if args.all else SMALL_FILE_BYTES)
 
 
 def retired(spark: SparkSession, args: Namespace) -> None:
@@ -108,15 +123,15 @@ def _summary(function: Callable) -> str:
 def _parser() -> ArgumentParser:
     target = ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the tables")
-    target.add_argument("--buckets", type=int, help="bucket count of newly created tables")
-
-    logs = ArgumentParser(add_help=False)
-    logs.add_argument("--logs", required=True, help="root folder of the JSON log files")
-    logs.add_argument("--manifest", help='a {"jsonpaths": [...]} file for the log records')
+    target.add_argument("--buckets", type=int, help="by default it follows the size of the data")
 
-    files = ArgumentParser(add_help=False, parents=[logs])
-    files.add_argument("--songs", required=True, help="root folder of the JSON song files")
-    files.add_argument("--strict", action="store_true", help="refuse tables with faulty rows")
+    def files(required: bool) -> ArgumentParser:
+        group = ArgumentParser(add_help=False)
+        group.add_argument("--logs", required=required, help="root folder of the JSON log files")
+        group.add_argument("--songs", required=required, help="root folder of the JSON song files")
+        group.add_argument("--manifest", help='a {"jsonpaths": [...]} file for the log records')
+        group.add_argument("--strict", action="store_true", help="refuse tables with faulty rows")
+        return group
 
     parser = ArgumentParser(prog="playledger")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -128,13 +143,16 @@ def _parser() -> ArgumentParser:
         return command
 
     add(reset, target)
-    loading = add(load, target, files)
+    loading = add(load, target, files(required=True))
     loading.add_argument("--mode", choices=["replace", "append"], default="replace")
     loading.add_argument("--load-id", help="name under which a stopped load can be resumed")
     add(counts, target)
-    add(refresh, target, files)
-    add(deliver, target, logs)
-    add(compact, target).add_argument("table")
+    add(refresh, target, files(required=True))
+    add(deliver, target, files(required=False))
+    add(erase, target)
+    compacting = add(compact, target)
+    compacting.add_argument("table")
+    compacting.add_argument("--all", action="store_true", help="merge large appends too")
     add(retired, target).add_argument("table")
     querying = add(query)
     querying.add_argument("name", choices=named_queries(), metavar="name")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from contextlib import closing
 
@@ -59,6 +60,22 @@ class Folder:
         if not self._fs.rename(self._path(name), target):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
+    def hidden_names(self) -> list[str]:
+        """The files and folders at any depth that Spark's readers skip for their first letter."""
+        found, levels = [], ""
+        while self._fs.globStatus(self._pattern(f"{levels}*")):
+            hidden = self._fs.globStatus(self._pattern(f"{levels}[_.]*"))
+            found += [status.getPath().toString()[len(self.location) + 1 :] for status in hidden]
+            levels += "[^_.]*/"
+        return found
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller itself has named and made."""
+        self._fs.delete(self._path(""), True)
+
+    def _pattern(self, glob: str):
+        return self._path_class(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.location) + f"/{glob}")
+
     def _path(self, name: str):
         return self._path_class(self / name)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import day_of, on_days
+from playledger.functions.dates import day_of
 from playledger.functions.events import dated_plays, listener
 from playledger.operators.batches import Batch
 from playledger.sources.dataset import Dataset
@@ -41,7 +41,7 @@ def rebuild_summary(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def refresh_summary(
-    warehouse: Warehouse, history: DataFrame, delivered: DataFrame
+    warehouse: Warehouse, history: Dataset, delivered: DataFrame
 ) -> frozenset[dt.date]:
     """Recompute the dates that have a delivered play, and return those dates.
 
@@ -49,7 +49,7 @@ def refresh_summary(
     of earlier events and the delivery together. Other dates are neither read nor written.
     """
     delivery = Batch.of(dated_plays(delivered))
-    plays = dated_plays(history).where(on_days("ts", delivery.days)).union(delivery.rows)
+    plays = dated_plays(history.events_on(delivery.days)).union(delivery.rows)
     warehouse.replace_partitions(DAILY_PLAYS.name, summarise_days(plays), delivery.days)
     return delivery.days
 

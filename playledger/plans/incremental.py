@@ -1,25 +1,29 @@
-"""Additions to the stored fact table that leave earlier facts and their ids alone.
+"""Later deliveries of logs and songs, applied to a lasting warehouse.
 
-Both jobs change several tables. The first commit records the work, and each other table then
-catches up and notes how far it got, so a stop in between neither loses nor repeats a row.
+A delivery is committed to staging first. Every other table notes which versions of staging it
+reflects and catches up from there, so a stop between any two commits neither loses nor repeats a
+row. Dimensions go before facts, so no visible fact lacks its rows, and earlier facts never change.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.dates import on_days
 from playledger.functions.events import all_present
 from playledger.operators.batches import Batch
 from playledger.operators.joins import skew_join
-from playledger.plans.loader import STAGING_MARK, Loader
-from playledger.session import run_concurrently
+from playledger.operators.ranking import greatest_per_key
+from playledger.plans.loader import Loader, follows, staging_marks
+from playledger.session import checkpoint, run_concurrently, temporary_scratch
+from playledger.sources import folders, records
 from playledger.sources.dataset import Dataset
-from playledger.star.dimensions import time_rows, user_rows
+from playledger.sources.manifest import EVENT_MANIFEST, Manifest
+from playledger.star.dimensions import artist_rows, song_rows, time_rows, user_rows
 from playledger.star.facts import (
     CATALOG_IDS,
     MATCH_KEY,
@@ -28,120 +32,218 @@ from playledger.star.facts import (
     storable_plays,
     storable_songs,
 )
-from playledger.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playledger.warehouse import Field, TableSpec, Warehouse
+from playledger.tables import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    TIME,
+    USERS,
+    WAITING_PLAYS,
+)
+from playledger.warehouse import RefusedWriteError, TableSpec, Warehouse, WriteReport
+from playledger.warehouse.writer import REJECTION
 
-# What makes a delivered event the same as a staged one.
+# What makes a delivered record the same as a stored one.
 EVENT_IDENTITY = ["userid", "sessionid", "iteminsession", "ts"]
+SONG_IDENTITY = [*CATALOG_IDS, *MATCH_KEY]
 
-# Plays without a catalogue song. A backfill flags those it has matched until they are facts.
-WAITING_PLAYS = TableSpec(
-    "waiting_plays",
-    (
-        *(Field(name, data_type) for name, data_type, _ in SONGPLAYS.input_fields),
-        *map(Field, MATCH_KEY),
-        Field("recovered", "boolean", required=True),
-    ),
-    partition_by="recovered",
-)
+LATER_LOGS_FROM = dt.date(2025, 2, 3)
 
-# Mark on both tables that identifies a backfill: the version of the waiting table it started from.
-BACKFILL_MARK = "backfill"
 
+def apply_delivery(
+    warehouse: Warehouse,
+    log_lines: DataFrame | None = None,
+    song_files: DataFrame | None = None,
+    *,
+    manifest: Manifest = EVENT_MANIFEST,
+    strict: bool = False,
+) -> DataFrame:
+    """Stage what is new in raw log lines, song files or both, and bring the star level with it.
 
-def append_delivery(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Add a delivery's unseen events to staging, and their rows to the star tables that exist.
+    Returns the facts that this call appended. Repeating a delivery, also after a stop, stores
+    nothing twice; that includes its faulty records, which are kept with their path and reason.
 
-    Returns the facts that this call appended. They come last, so no fact is ever without its
-    user and time rows.
+    Args:
+        strict: Raise :class:`RefusedWriteError` and store nothing if any record is faulty.
     """
+    first_version = warehouse.state(SONGPLAYS.name).version
+    with temporary_scratch(warehouse.spark):
+        offers = []
+        if song_files is not None:
+            typed = checkpoint(records.type_song_files(song_files))
+            offers.append((STAGING_SONGS, typed, unseen_songs))
+        if log_lines is not None:
+            typed = checkpoint(records.type_log_lines(log_lines, manifest))
+            offers.append((STAGING_EVENTS, typed, unseen_events))
+        if strict:
+            for spec, typed, _ in offers:
+                _refuse_faults(spec, typed)
+        for spec, typed, unseen in offers:
+            _stage(warehouse, spec, unseen(warehouse, records.accepted(typed)), typed)
+        update_star(warehouse)
+    return warehouse.read_appended(SONGPLAYS.name, first_version)
+
+
+def unseen_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The distinct events that staging lacks. Only the dates that they are from are opened."""
+    delivery = Batch.of(events.distinct())
+    same_days = warehouse.read(STAGING_EVENTS.name, delivery.days)
+    known = delivery.thin_out(same_days, EVENT_IDENTITY).select(*EVENT_IDENTITY).distinct()
+    return skew_join(delivery.rows, known, EVENT_IDENTITY, "left_anti", nulls_equal=True)
 
-    def new_users(staged: DataFrame) -> DataFrame:
-        return user_rows(staged).subtract(warehouse.read(USERS.name))
 
-    def new_facts(staged: DataFrame) -> DataFrame:
-        plays, catalog = batch_of_plays(staged, warehouse.read(STAGING_SONGS.name))
-        return songplay_rows(plays.rows, catalog)
+def unseen_songs(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
+    """One record for each song with both ids that staging lacks under that title and name."""
+    details = [name for name in STAGING_SONGS.columns if name not in SONG_IDENTITY]
+    delivered = greatest_per_key(songs.where(all_present(*CATALOG_IDS)), SONG_IDENTITY, details)
+    known = warehouse.read(STAGING_SONGS.name).select(*SONG_IDENTITY).distinct()
+    return skew_join(delivered, known, SONG_IDENTITY, "left_anti", nulls_equal=True)
 
-    stage_unseen_events(warehouse, events)
-    for spec, select in ((USERS, new_users), (TIME, time_rows)):
-        if warehouse.exists(spec.name):
-            catch_up(warehouse, spec, select)
-    return catch_up(warehouse, SONGPLAYS, new_facts)
 
+def update_star(warehouse: Warehouse) -> None:
+    """Bring the star tables that exist level with whatever has been appended to staging."""
 
-def stage_unseen_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Append the distinct events that staging lacks, comparing only with the days they are from."""
-    delivery = Batch.of(events.distinct())
-    same_days = warehouse.read(STAGING_EVENTS.name).where(on_days("ts", delivery.days))
-    known = delivery.thin_out(same_days, EVENT_IDENTITY).select(*EVENT_IDENTITY).distinct()
-    unseen = skew_join(delivery.rows, known, EVENT_IDENTITY, "left_anti", nulls_equal=True)
-    warehouse.append(STAGING_EVENTS.name, unseen)
+    def new_users(events: DataFrame) -> DataFrame:
+        return user_rows(events).subtract(warehouse.read(USERS.name))
 
+    def new_artists(songs: DataFrame) -> DataFrame:
+        return artist_rows(songs).subtract(warehouse.read(ARTISTS.name))
 
-def catch_up(
-    warehouse: Warehouse, spec: TableSpec, select: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append and return a table's rows for the events staged since it was last brought level."""
-    table, staging = warehouse.state(spec.name), warehouse.state(STAGING_EVENTS.name)
-    if table.folders and STAGING_MARK not in table.marks:
-        raise ValueError(f"{spec.name} was not filled from this warehouse's staging")
-    seen_version = table.marks.get(STAGING_MARK, staging.created_in)
-    new_rows = select(warehouse.read_appended(STAGING_EVENTS.name, seen_version))
-    warehouse.append(spec.name, new_rows, marks={STAGING_MARK: staging.version})
-    return warehouse.read_appended(spec.name, table.version)
+    dimensions = (
+        (USERS, STAGING_EVENTS, new_users),
+        (TIME, STAGING_EVENTS, time_rows),
+        (SONGS, STAGING_SONGS, song_rows),
+        (ARTISTS, STAGING_SONGS, new_artists),
+    )
+    stored = [dimension for dimension in dimensions if warehouse.exists(dimension[0].name)]
+    run_concurrently(warehouse.spark, [partial(_extend, warehouse, *each) for each in stored])
+    if warehouse.exists(SONGPLAYS.name):
+        _extend_facts(warehouse)
+        park_unmatched_plays(warehouse)
 
 
-def park_unmatched_plays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
-    """Add the plays that give no fact, only because their song is unknown, to the waiting table."""
-    known = storable_songs(songs).drop(*CATALOG_IDS).distinct()
-    unmatched = skew_join(storable_plays(events), known, MATCH_KEY, "left_anti")
+def park_unmatched_plays(warehouse: Warehouse) -> None:
+    """Make the waiting table hold the plays that the fact table has met without finding a song.
+
+    The first time, and after staging has been loaded anew, that takes all staged events. From then
+    on it takes only the new ones.
+    """
     warehouse.create(WAITING_PLAYS)
-    warehouse.append(WAITING_PLAYS.name, unmatched.withColumn("recovered", F.lit(False)))
-
-
-def backfill(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
-    """Turn the waiting plays that newly delivered songs match into facts, and return those."""
-    before = warehouse.state(SONGPLAYS.name).version
-    append_recovered_plays(warehouse)
-    match_waiting_plays(warehouse, songs)
-    append_recovered_plays(warehouse)
-    return warehouse.read_appended(SONGPLAYS.name, before)
-
-
-def match_waiting_plays(warehouse: Warehouse, songs: DataFrame) -> None:
-    """In one commit, split the waiting plays into recovered ones and those that wait on."""
-    waiting = warehouse.read(WAITING_PLAYS.name, [False]).drop(*CATALOG_IDS)
-    matched = skew_join(waiting, storable_songs(songs).distinct(), MATCH_KEY, "left")
-    warehouse.replace(
-        WAITING_PLAYS.name,
-        matched.withColumn("recovered", all_present(*CATALOG_IDS)),
-        marks={BACKFILL_MARK: warehouse.state(WAITING_PLAYS.name).version},
-    )
+    (events_parked, songs_parked), (events_met, songs_met) = parked, met = [
+        [_seen_version(warehouse, spec, staging) for staging in STAGING_TABLES]
+        for spec in (WAITING_PLAYS, SONGPLAYS)
+    ]
+    if parked == met:
+        return
+    store = warehouse.replace
+    if any(map(warehouse.was_rewritten, (spec.name for spec in STAGING_TABLES), parked)):
+        plays = storable_plays(warehouse.read_as_of(STAGING_EVENTS.name, events_met))
+    else:
+        new_events = warehouse.read_appended(STAGING_EVENTS.name, events_parked, events_met)
+        plays = storable_plays(new_events)
+        if songs_parked == songs_met:
+            store = warehouse.append
+        else:
+            plays = plays.unionByName(warehouse.read(WAITING_PLAYS.name))
+    catalog = storable_songs(warehouse.read_as_of(STAGING_SONGS.name, songs_met))
+    unmatched = skew_join(plays, catalog.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
+    store(WAITING_PLAYS.name, unmatched, marks=dict(zip(map(follows, STAGING_TABLES), met)))
 
 
-def append_recovered_plays(warehouse: Warehouse) -> None:
-    """Move the plays of the latest match to the fact table, unless it already has them."""
-    latest = warehouse.state(WAITING_PLAYS.name).marks.get(BACKFILL_MARK, 0)
-    if warehouse.state(SONGPLAYS.name).marks.get(BACKFILL_MARK, 0) < latest:
-        recovered = warehouse.read(WAITING_PLAYS.name, [True]).select(*SONGPLAYS.input_columns)
-        warehouse.append(SONGPLAYS.name, recovered, marks={BACKFILL_MARK: latest})
-    warehouse.drop_partitions(WAITING_PLAYS.name, [True])
+def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged facts, then append and return only those that the delivered logs add."""
+    data = Dataset(spark, data_dir)
+    return apply_delivery(loaded_copy(data, SONGPLAYS), log_lines=data.log_lines)
 
 
-def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged facts, then append and return only those that the delivery adds."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store facts and waiting plays, then return the plays that the delivered songs recover."""
+    data = Dataset(spark, data_dir)
+    warehouse = loaded_copy(data, SONGPLAYS, SONGS, ARTISTS)
+    park_unmatched_plays(warehouse)
+    return apply_delivery(warehouse, song_files=data.song_files).drop(SONGPLAYS.identity)
+
+
+def apply_deliveries(
+    spark: SparkSession, data_dir: str, later_logs_from: dt.date = LATER_LOGS_FROM
+) -> DataFrame:
+    """Load a warehouse and deliver logs, songs and later logs; each fact with its ``load_no``."""
+    data = Dataset(spark, data_dir)
+    warehouse = loaded_copy(data, *STAR_TABLES)
+    is_earlier = F.coalesce(folders.file_date() < F.lit(later_logs_from), F.lit(False))
+    deliveries = (
+        {"log_lines": data.log_lines.where(is_earlier)},
+        {"song_files": data.song_files},
+        {"log_lines": data.log_lines.where(~is_earlier)},
+    )
+    load_no = F.lit(0)
+    for delivery in deliveries:
+        first_id = warehouse.state(SONGPLAYS.name).next_id
+        load_no += (F.col(SONGPLAYS.identity) >= first_id).cast("int")
+        apply_delivery(warehouse, **delivery)
+    return warehouse.read(SONGPLAYS.name).withColumn("load_no", load_no)
+
+
+def loaded_copy(data: Dataset, *tables: TableSpec) -> Warehouse:
+    """A new warehouse with a dataset's staging, and with star ``tables`` that are level with it."""
+    warehouse = Warehouse.scratch(data.spark)
     loader = Loader(warehouse)
     loader.stage(data.events, data.songs)
-    loader.fill_star_from_staging([SONGPLAYS])
-    return append_delivery(warehouse, data.delivered_events)
+    loader.fill_star(data.events, data.songs, tables, staging_marks(warehouse))
+    return warehouse
 
 
-def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store facts and waiting plays, then return the plays that the delivered songs recover."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    store_facts = partial(Loader(warehouse).fill_star, data.events, data.songs, [SONGPLAYS])
-    store_waiting = partial(park_unmatched_plays, warehouse, data.events, data.songs)
-    run_concurrently(spark, [store_facts, store_waiting])
-    return backfill(warehouse, data.delivered_songs).drop(SONGPLAYS.identity)
+def _refuse_faults(spec: TableSpec, typed: DataFrame) -> None:
+    fault = F.concat_ws(" in ", "reason", "column_name")
+    if faults := dict(records.rejected(typed).groupBy(fault).count().collect()):
+        kinds = tuple(sorted(faults))
+        raise RefusedWriteError(WriteReport(spec.name, typed.count(), sum(faults.values()), kinds))
+
+
+def _stage(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, typed: DataFrame) -> None:
+    """Commit ``rows`` together with those faulty ``typed`` records that are not kept already."""
+    faulty = typed.where(all_present(REJECTION)).drop("file_path")
+    kept = warehouse.rejects(spec.name).select(REJECTION).distinct()
+    new_faults = skew_join(faulty, kept, REJECTION, "left_anti")
+    warehouse.append(spec.name, rows.unionByName(new_faults, allowMissingColumns=True))
+
+
+def _seen_version(warehouse: Warehouse, spec: TableSpec, staging: TableSpec) -> int:
+    table = warehouse.state(spec.name)
+    if table.folders and follows(staging) not in table.marks:
+        raise ValueError(f"{spec.name} was not filled from this warehouse's staging")
+    return table.marks.get(follows(staging), warehouse.state(staging.name).created_in)
+
+
+def _extend(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    staging: TableSpec,
+    select: Callable[[DataFrame], DataFrame],
+) -> None:
+    seen, latest = _seen_version(warehouse, spec, staging), warehouse.last_addition(staging.name)
+    if seen < latest:
+        new_rows = select(warehouse.read_appended(staging.name, seen, latest))
+        warehouse.append(spec.name, new_rows, marks={follows(staging): latest})
+
+
+def _extend_facts(warehouse: Warehouse) -> None:
+    """Match new plays to the whole catalogue and waiting plays to new songs, in one commit."""
+    marks = staging_marks(warehouse)
+    events_seen, songs_seen = (_seen_version(warehouse, SONGPLAYS, each) for each in STAGING_TABLES)
+    offers = []
+    if events_seen < marks[follows(STAGING_EVENTS)]:
+        events = warehouse.read_appended(STAGING_EVENTS.name, events_seen)
+        plays, catalog = batch_of_plays(events, warehouse.read(STAGING_SONGS.name))
+        offers.append(songplay_rows(plays.rows, catalog))
+    if songs_seen < marks[follows(STAGING_SONGS)]:
+        park_unmatched_plays(warehouse)
+        new_songs = storable_songs(warehouse.read_appended(STAGING_SONGS.name, songs_seen))
+        recovered = warehouse.read(WAITING_PLAYS.name).join(new_songs, MATCH_KEY)
+        offers.append(recovered.select(*SONGPLAYS.input_columns))
+    if offers:
+        warehouse.append(SONGPLAYS.name, reduce(DataFrame.union, offers), marks=marks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,11 +16,18 @@ from playledger.sources import folders, records
 from playledger.sources.dataset import Dataset
 from playledger.sources.manifest import EVENT_MANIFEST, Manifest
 from playledger.star.dimensions import star_rows
-from playledger.tables import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playledger.tables import (
+    ALL_TABLES,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+)
 from playledger.warehouse import TableSpec, Warehouse, WriteReport
 
-# Mark on a star table: the version of stored event staging whose rows it reflects.
-STAGING_MARK = "follows:staging_events"
+# The star gets a bucket for this much of staged events, of which the facts keep about half.
+STAGED_BYTES_PER_BUCKET = 512 * 1024 * 1024
+MAX_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -85,12 +93,14 @@ class Loader:
         """Load every log line under ``root`` into event staging, through a manifest document."""
         raw = folders.read_log_folder(self.warehouse.spark, root)
         typed = records.type_log_lines(raw, Manifest.from_json(manifest))
-        return self.write(STAGING_EVENTS, typed.drop("file_path"))
+        with folders.warning_of_hidden_names(self.warehouse.spark, root):
+            return self.write(STAGING_EVENTS, typed.drop("file_path"))
 
     def copy_songs(self, root: str) -> WriteReport | None:
         """Load every song file under ``root`` into song staging, matching keys to columns."""
         typed = records.type_song_files(folders.read_song_folder(self.warehouse.spark, root))
-        return self.write(STAGING_SONGS, typed.drop("file_path"))
+        with folders.warning_of_hidden_names(self.warehouse.spark, root):
+            return self.write(STAGING_SONGS, typed.drop("file_path"))
 
     def stage(self, events: DataFrame, songs: DataFrame) -> list[WriteReport]:
         """Put rows that are already typed into the staging tables."""
@@ -106,19 +116,24 @@ class Loader:
         marks: Mapping[str, int] | None = None,
     ) -> list[WriteReport]:
         """Fill star tables from the given staging rows. None of them depends on another."""
+        write = partial(self.write, marks=marks, min_buckets=buckets_for(events))
         offers = {spec: star_rows(spec.name, events, songs) for spec in tables}
-        return self._each([partial(self.write, spec, rows, marks) for spec, rows in offers.items()])
+        return self._each([partial(write, spec, rows) for spec, rows in offers.items()])
 
     def fill_star_from_staging(
         self, tables: Sequence[TableSpec] = STAR_TABLES
     ) -> list[WriteReport]:
         """Fill star tables from the stored staging tables."""
-        marks = {STAGING_MARK: self.warehouse.state(STAGING_EVENTS.name).version}
+        marks = staging_marks(self.warehouse)
         events = self.warehouse.read(STAGING_EVENTS.name)
         return self.fill_star(events, self.warehouse.read(STAGING_SONGS.name), tables, marks)
 
     def write(
-        self, spec: TableSpec, rows: DataFrame, marks: Mapping[str, int] | None = None
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        marks: Mapping[str, int] | None = None,
+        min_buckets: int = 1,
     ) -> WriteReport | None:
         """Store one table, filling its columns by position; ``None`` if an earlier attempt did."""
         if spec.name in self._done:
@@ -130,6 +145,7 @@ class Loader:
             columns=spec.input_columns,
             strict=self._strict,
             marks={**self._marks, **(marks or {})},
+            min_buckets=min_buckets,
         )
 
     def _each(self, writes: Sequence[Callable[[], WriteReport | None]]) -> list[WriteReport]:
@@ -140,6 +156,30 @@ class Loader:
         return [report for report in reports if report]
 
 
+def follows(staging: TableSpec) -> str:
+    """Name of the mark that says which version of a staging table another table reflects."""
+    return f"follows:{staging.name}"
+
+
+def staging_marks(warehouse: Warehouse) -> dict[str, int]:
+    """The marks of a table that is level with both staging tables."""
+    return {follows(spec): warehouse.last_addition(spec.name) for spec in STAGING_TABLES}
+
+
+def buckets_for(events: DataFrame) -> int:
+    """The power of two that suits the bytes in the files of ``events``; 1 if they have none."""
+    scans = events._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+    # Spark gives the greatest 64-bit number for a source that it cannot measure.
+    staged_bytes = sum(size for size in sizes if size < sys.maxsize)
+    return min(1 << (staged_bytes // STAGED_BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
+
+
+def stored_star(data: Dataset, *tables: TableSpec) -> Warehouse:
+    """The dataset itself, to be read only, if it stores ``tables``; else :func:`scratch_star`."""
+    return data.warehouse if data.stores(*tables) else scratch_star(data, *tables)
+
+
 def scratch_star(data: Dataset, *tables: TableSpec) -> Warehouse:
     """A new warehouse that holds the given star tables, filled from a dataset's staging."""
     warehouse = Warehouse.scratch(data.spark)

@@ -1,12 +1,3 @@
 -- What incremental_songplays appends, without the id.
-WITH unseen AS (
-    SELECT DISTINCT * FROM {{load_staging_events}} d
-    WHERE NOT EXISTS (
-        SELECT 1 FROM staging_events s
-        WHERE s.userid IS NOT DISTINCT FROM d.userid
-          AND s.sessionid IS NOT DISTINCT FROM d.sessionid
-          AND s.iteminsession IS NOT DISTINCT FROM d.iteminsession
-          AND s.ts IS NOT DISTINCT FROM d.ts
-    )
-)
+WITH unseen AS {{unseen_events}}
 SELECT * FROM (WITH staging_events AS (SELECT * FROM unseen) SELECT * FROM {{facts}})

@@ -5,18 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import wall_time
 from playledger.plans.lifecycle import row_counts
-from playledger.plans.loader import Loader, scratch_star
+from playledger.plans.loader import Loader, scratch_star, stored_star
 from playledger.quality.profile import profile_columns
 from playledger.session import run_concurrently
 from playledger.sources.dataset import Dataset
 from playledger.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from playledger.warehouse import RefusedWriteError, TableSpec, Warehouse
-from playledger.warehouse.catalog import read_colocated
+from playledger.warehouse.catalog import colocated
 
 HOLIDAYS_START = dt.datetime(2024, 12, 24, 18)
 HOLIDAYS_END = dt.datetime(2025, 1, 2, 6)
@@ -63,17 +63,15 @@ def summarise_artists(warehouse: Warehouse) -> DataFrame:
     Each table is reduced to one row per artist before the joins, so no count inflates another.
     """
 
-    def per_artist(spec: TableSpec, *aggregates: Column) -> DataFrame:
-        return read_colocated(warehouse, spec.name).groupBy("artist_id").agg(*aggregates)
+    def summarise(artists: DataFrame, songs: DataFrame, plays: DataFrame) -> DataFrame:
+        artists = artists.groupBy("artist_id").agg(F.count("*").alias("artist_rows"))
+        songs = songs.groupBy("artist_id").agg(F.count("*").alias("song_rows"))
+        plays = plays.groupBy("artist_id").agg(
+            F.count("*").alias("songplay_count"), F.count_distinct("song_id").alias("songs_played")
+        )
+        return artists.join(songs, "artist_id", "left").join(plays, "artist_id", "left").fillna(0)
 
-    artists = per_artist(ARTISTS, F.count("*").alias("artist_rows"))
-    songs = per_artist(SONGS, F.count("*").alias("song_rows"))
-    plays = per_artist(
-        SONGPLAYS,
-        F.count("*").alias("songplay_count"),
-        F.count_distinct("song_id").alias("songs_played"),
-    )
-    return artists.join(songs, "artist_id", "left").join(plays, "artist_id", "left").fillna(0)
+    return colocated(warehouse, [ARTISTS.name, SONGS.name, SONGPLAYS.name], summarise)
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +112,11 @@ def plays_in_time_range(
     start: dt.datetime = HOLIDAYS_START,
     end: dt.datetime = HOLIDAYS_END,
 ) -> DataFrame:
-    """Store the facts in time order, and read back those of one period."""
-    warehouse = scratch_star(Dataset(spark, data_dir), SONGPLAYS)
+    """The stored facts of one period; they are stored in time order first if there are none."""
+    warehouse = stored_star(Dataset(spark, data_dir), SONGPLAYS)
     return plays_between(warehouse, start, end).drop(SONGPLAYS.identity)
 
 
 def colocated_artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store facts, songs and artists in matching buckets, and summarise each artist."""
-    return summarise_artists(scratch_star(Dataset(spark, data_dir), SONGPLAYS, SONGS, ARTISTS))
+    """Summarise each artist from facts, songs and artists stored in matching buckets."""
+    return summarise_artists(stored_star(Dataset(spark, data_dir), SONGPLAYS, SONGS, ARTISTS))

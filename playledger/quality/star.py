@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.plans.loader import scratch_star
+from playledger.plans.loader import stored_star
 from playledger.sources.dataset import Dataset
 from playledger.star.facts import Facts
 from playledger.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
@@ -17,10 +17,10 @@ from playledger.warehouse.writer import REJECTION
 
 
 def count_rejects(warehouse: Warehouse) -> DataFrame:
-    """The rows that each stored table kept apart, per reason and first faulty column."""
+    """The rows that each star table kept apart, per reason and first faulty column."""
     faults = (
         warehouse.rejects(table).select(F.lit(table).alias("table_name"), f"{REJECTION}.*")
-        for table in warehouse.tables()
+        for table in (spec.name for spec in STAR_TABLES)
     )
     return (
         reduce(DataFrame.union, faults)
@@ -69,8 +69,8 @@ def measure_buckets(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
 
 
 def star_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star, and count the rows that each required column kept out of each table."""
-    return count_rejects(scratch_star(Dataset(spark, data_dir), *STAR_TABLES))
+    """Count the rows that each required column kept out of each stored star table."""
+    return count_rejects(stored_star(Dataset(spark, data_dir), *STAR_TABLES))
 
 
 def dimension_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def dimension_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tables that are distributed on artist id, and show how evenly that spreads them."""
+    """Show how evenly artist id spreads the stored tables that are distributed on it."""
     distributed = (SONGPLAYS, SONGS, ARTISTS)
-    warehouse = scratch_star(Dataset(spark, data_dir), *distributed)
+    warehouse = stored_star(Dataset(spark, data_dir), *distributed)
     return reduce(DataFrame.union, (measure_buckets(warehouse, spec) for spec in distributed))

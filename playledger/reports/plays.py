@@ -12,24 +12,21 @@ from playledger.operators.numbering import number_rows
 from playledger.sources.dataset import Dataset
 from playledger.star.facts import CATALOG_IDS, Facts
 from playledger.tables import ARTISTS, SONGPLAYS, TIME
+from playledger.warehouse.catalog import colocated
 
 SATURDAY = 6
 
 
-def rank_artists(facts: Facts, artists: DataFrame) -> DataFrame:
-    """Plays per artist id and name, most played first.
+def count_artist_plays(facts: Facts, artists: DataFrame) -> DataFrame:
+    """Plays per artist id and name.
 
     As in a plain join to the artist dimension, a play counts once for every dimension row of its
     artist. Both sides are counted first, so the pairs themselves are never built.
     """
     names = artists.groupBy("artist_id", "name").agg(F.count("*").alias("artist_rows"))
-    return (
-        skew_join(names, facts.count_by("artist_id"), "artist_id")
-        .select(
-            F.col("name").alias("artist_name"),
-            (F.col("songplay_count") * F.col("artist_rows")).alias("songplay_count"),
-        )
-        .orderBy(F.desc("songplay_count"), "artist_name")
+    return names.join(facts.count_by("artist_id"), "artist_id").select(
+        F.col("name").alias("artist_name"),
+        (F.col("songplay_count") * F.col("artist_rows")).alias("songplay_count"),
     )
 
 
@@ -122,7 +119,15 @@ def reach_by_decade(facts: Facts, songs: DataFrame) -> DataFrame:
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All played artists by their number of plays, most played first."""
     data = Dataset(spark, data_dir)
-    return rank_artists(data.facts, data.dimension(ARTISTS))
+    if data.stores(SONGPLAYS, ARTISTS):
+        counts = colocated(
+            data.warehouse,
+            [SONGPLAYS.name, ARTISTS.name],
+            lambda songplays, artists: count_artist_plays(Facts(songplays), artists),
+        )
+    else:
+        counts = count_artist_plays(data.facts, data.dimension(ARTISTS))
+    return counts.orderBy(F.desc("songplay_count"), "artist_name")
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

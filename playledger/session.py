@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.files import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,7 +68,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/playledger/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/playledger/{purpose}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the scratch folders and checkpoints that were made inside the block."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            Folder(spark, folder).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -94,5 +116,7 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side; all finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.dates import on_days
 from playledger.sources import records
 from playledger.star.dimensions import star_rows
 from playledger.star.facts import Facts, StagedFacts
@@ -22,7 +25,17 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._warehouse = Warehouse(spark, folder)
+        self.warehouse = Warehouse(spark, folder)
+
+    def stores(self, *tables: TableSpec) -> bool:
+        """Whether the folder is a warehouse that has all of ``tables``."""
+        return all(self.warehouse.exists(spec.name) for spec in tables)
+
+    def events_on(self, days: Collection[dt.date | None]) -> DataFrame:
+        """The events of some dates. Of stored staging, no other date's files are opened."""
+        if self.stores(STAGING_EVENTS):
+            return self.warehouse.read(STAGING_EVENTS.name, days).select(*STAGING_EVENTS.columns)
+        return self.events.where(on_days("ts", days))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -35,14 +48,14 @@ class Dataset:
     @cached_property
     def facts(self) -> Facts:
         """The stored fact table if there is one, else the facts that staging would give."""
-        if self._warehouse.exists(SONGPLAYS.name):
-            return Facts(self._warehouse.read(SONGPLAYS.name))
+        if self.stores(SONGPLAYS):
+            return Facts(self.warehouse.read(SONGPLAYS.name))
         return StagedFacts(self.events, self.songs)
 
     def dimension(self, spec: TableSpec) -> DataFrame:
         """A stored dimension if there is one, else the rows that a load would store in it."""
-        if self._warehouse.exists(spec.name):
-            return self._warehouse.read(spec.name)
+        if self.stores(spec):
+            return self.warehouse.read(spec.name)
         return star_rows(spec.name, self.events, self.songs).dropna(subset=spec.required_inputs)
 
     @cached_property
@@ -66,9 +79,9 @@ class Dataset:
         return records.accepted(records.type_song_files(self.song_files))
 
     def _staging(self, spec: TableSpec) -> DataFrame:
-        if self._warehouse.exists(spec.name):
-            return self._warehouse.read(spec.name)
+        if self.stores(spec):
+            return self.warehouse.read(spec.name).select(*spec.columns)
         return self._export(spec.name, spec.ddl)
 
     def _export(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._warehouse.root / f"{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.warehouse.root / f"{name}.parquet")

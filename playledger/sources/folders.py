@@ -1,12 +1,19 @@
-"""Folders of JSON files: reading them as raw records, and unpacking deliveries into them."""
+"""Folders of JSON files: reading them as raw records, and unpacking deliveries into them.
+
+Spark cannot read a file or folder whose name starts with ``_`` or ``.``; loads warn of those.
+"""
 
 from __future__ import annotations
 
 import itertools
 import posixpath
 import re
+import shutil
 import uuid
+import warnings
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,17 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.files import Folder
-from playledger.session import task_count
+from playledger.operators.joins import Lookup
+from playledger.session import scratch_folder, task_count, temporary_scratch
 
 # The date that starts a log's file name, as in 2025/01/2025-01-26-events.json.
 FILE_DATE_PATTERN = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
 
 LINES_PER_PIECE = 250_000
 
-# A log that is longer than one piece continues in files named like day.json.piece-1.
-PIECE_MARK = ".piece-"
-PIECE_PATTERN = r"\.piece-[0-9]+$"
-
 
 def file_date() -> Column:
     """The day on which a log arrived, or null if its name does not say."""
@@ -58,22 +62,40 @@ def stream_log_folder(
     return _raw_records(reader.text(root, recursiveFileLookup=True), root)
 
 
+@contextmanager
+def warning_of_hidden_names(spark: SparkSession, root: str) -> Iterator[None]:
+    """While the block reads ``root``, look for what Spark skips there, and then warn of it."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        search = pool.submit(Folder(spark, root).hidden_names)
+        yield
+        if names := search.result():
+            warnings.warn(f"{len(names)} hidden names under {root} were not read: {names[:20]}")
+
+
 def unpack_log_lines(
     log_lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
-    """Write rows of ``file_path``, ``line_no`` and ``raw_text`` as files under ``root``.
+    """Write rows of ``file_path``, ``line_no`` and ``raw_text`` as whole files under ``root``.
 
-    One file is one task's work, so a very long log is cut into pieces that are written in
-    parallel. The readers above report all pieces under the log's own path.
+    A very long log is first sorted and drafted in pieces, side by side, so that the one task that
+    writes it has only their bytes to join.
     """
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    suffix = F.when(piece > 0, F.concat(F.lit(PIECE_MARK), piece.cast("string"))).otherwise("")
-    chunks = log_lines.select(
-        F.concat("file_path", suffix).alias("path"),
-        F.col("line_no").alias("position"),
-        F.concat("raw_text", F.lit("\n")).alias("text"),
-    )
-    _write_chunks(chunks, root)
+    lines = log_lines.select("file_path", "line_no", F.concat("raw_text", F.lit("\n")))
+    lines = lines.toDF("path", "position", "text")
+    overflow = lines.where(F.col("position") > lines_per_piece).select("path")
+    if overflow.isEmpty():
+        _write_chunks(lines, root)
+        return
+    with temporary_scratch(lines.sparkSession):
+        long_logs = Lookup(overflow.distinct(), F.octet_length("path"))
+        _write_chunks(long_logs.join_to(lines, "path", "left_anti"), root)
+        piece = F.floor((F.col("position") - 1) / lines_per_piece)
+        draft = F.concat_ws("/", "path", piece)
+        long_lines = long_logs.join_to(lines, "path")
+        drafts = scratch_folder(lines.sparkSession, "drafts")
+        _write_chunks(long_lines.withColumn("path", draft), drafts)
+        pieces = long_lines.select("path", piece, draft).toDF(*lines.columns).distinct()
+        _write_chunks(pieces, root, drafts)
 
 
 def unpack_song_files(song_files: DataFrame, root: str) -> None:
@@ -87,18 +109,30 @@ def _raw_records(text: DataFrame, root: str) -> DataFrame:
     depth = len([name for name in Folder(text.sparkSession, root).location.split("/") if name])
     below_root = F.regexp_replace("_metadata.file_path", rf"^([^/]+/+){{{depth}}}", "")
     decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    file_path = F.regexp_replace(decoded, PIECE_PATTERN, "")
-    return text.select(file_path.alias("file_path"), F.col("value").alias("raw_text"))
+    return text.select(decoded.alias("file_path"), F.col("value").alias("raw_text"))
+
+
+def _url(spark: SparkSession, location: str) -> str:
+    return quote(re.sub(r"^s3a:", "s3:", Folder(spark, location).location), safe="/:@")
 
 
-def _write_chunks(chunks: DataFrame, root: str) -> None:
+def _write_chunks(chunks: DataFrame, root: str, drafts: str | None = None) -> None:
     """Write each path's texts in order. Spark's writers cannot choose file names, so tasks do.
 
     A file takes its name only when complete, and a retried task writes the same bytes.
+
+    Args:
+        drafts: If given, each text is the name of a file in this folder, and stands for its bytes.
     """
-    folder = Folder(chunks.sparkSession, root)
-    folder.create()
-    url = quote(re.sub(r"^s3a:", "s3:", folder.location), safe="/:@")
+    Folder(chunks.sparkSession, root).create()
+    url = _url(chunks.sparkSession, root)
+    drafts_url = drafts and _url(chunks.sparkSession, drafts)
+
+    def copy_drafts(names: Iterator[bytes], stream: pa.NativeFile) -> None:
+        store, base = FileSystem.from_uri(drafts_url)
+        for name in names:
+            with store.open_input_stream(f"{base}/{name.decode()}", compression=None) as piece:
+                shutil.copyfileobj(piece, stream, 1 << 22)
 
     # Nested, so that it travels with the job and executors need not have this package installed.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +150,10 @@ def _write_chunks(chunks: DataFrame, root: str) -> None:
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
             store.create_dir(posixpath.dirname(target))
             with store.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                stream.writelines(text for _, text in texts)
+                if drafts_url:
+                    copy_drafts((name for _, name in texts), stream)
+                else:
+                    stream.writelines(text for _, text in texts)
             store.move(draft, target)
             written += 1
         yield pa.record_batch({"files": [written]})

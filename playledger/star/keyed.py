@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.events import all_present, is_listener
-from playledger.operators.numbering import number_in_order
 from playledger.operators.ranking import greatest_per_key
+from playledger.operators.stretches import number_in_stretches
 from playledger.sources.dataset import Dataset
 from playledger.star.dimensions import ARTIST_NAMES, USER_NAMES, song_rows, with_calendar
 from playledger.star.facts import CATALOG_IDS, Facts
@@ -57,8 +57,9 @@ def play_times(facts: Facts) -> DataFrame:
 
 def sequence_facts(facts: Facts) -> DataFrame:
     """Number the facts from 0 in the order of their columns, time first."""
-    order = [F.asc_nulls_first(name) for name in SONGPLAYS.input_columns]
-    return number_in_order(facts.rows, order, SONGPLAYS.identity).select(*SONGPLAYS.columns)
+    time, *ties = SONGPLAYS.input_columns
+    numbered = number_in_stretches(facts.rows, F.lit(0), time, SONGPLAYS.identity, ties=ties)
+    return numbered.select(*SONGPLAYS.columns)
 
 
 def users_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

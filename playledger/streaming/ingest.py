@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.functions.dates import day_of
 from playledger.functions.events import is_play
+from playledger.plans.incremental import update_star
 from playledger.session import scratch_folder
 from playledger.sources import folders, records
 from playledger.sources.dataset import Dataset
@@ -25,10 +26,7 @@ from playledger.warehouse import Field, TableSpec, Warehouse
 
 USER_INPUTS = "ts userid firstname lastname gender level".split()
 
-LANDED_EVENTS = TableSpec(
-    "landed_events", (*STAGING_EVENTS.fields, Field("file_path", required=True))
-)
-
+# Holds a row per user and batch until they are folded; read it through `read_live_users`.
 LIVE_USERS = TableSpec(
     "live_users",
     (*USERS.fields, Field("last_seen", "timestamp_ntz"), Field("event_count", "bigint")),
@@ -40,13 +38,19 @@ LIVE_USERS = TableSpec(
 def ingest_logs(
     raw_lines: DataFrame, warehouse: Warehouse, manifest: Manifest = EVENT_MANIFEST
 ) -> DataStreamWriter:
-    """Store each sound log line once, typed and with its file; faulty ones become its rejects."""
+    """Stage each sound log line once, typed and with its file; faulty ones become rejects.
+
+    Event staging gains the column ``file_path`` for that. If the warehouse has a star, every batch
+    also reaches its dimensions, facts and waiting plays.
+    """
 
     def append(batch: MicroBatch) -> None:
-        warehouse.append(LANDED_EVENTS.name, batch.rows, marks=batch.marks)
+        warehouse.append(STAGING_EVENTS.name, batch.rows, marks=batch.marks)
 
     typed = records.type_log_lines(raw_lines, manifest)
-    return table_writer(typed, warehouse, LANDED_EVENTS, append)
+    warehouse.create(STAGING_EVENTS)
+    warehouse.widen(STAGING_EVENTS.name, "file_path")
+    return table_writer(typed, warehouse, STAGING_EVENTS, append, follow_up=update_star)
 
 
 def feed_songplays(events: DataFrame, warehouse: Warehouse, songs: DataFrame) -> DataStreamWriter:
@@ -60,17 +64,29 @@ def feed_songplays(events: DataFrame, warehouse: Warehouse, songs: DataFrame) ->
 
 
 def track_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert each user's latest attributes and running event count."""
+    """Upsert each user's latest attributes and running event count.
+
+    A batch stores only its own users. Once such changes outweigh the rest of the table they are
+    folded into it, so the rows written stay in proportion to the rows that arrive.
+    """
 
     def upsert(batch: MicroBatch) -> None:
         arrived = user_sightings(batch.rows).withColumn("event_count", F.lit(1))
-        sightings = warehouse.read(LIVE_USERS.name).unionByName(arrived)
-        merged = latest_sighting(sightings, F.sum("event_count").alias("event_count"))
-        warehouse.replace(LIVE_USERS.name, merged, marks=batch.marks)
+        sizes = list(warehouse.folder_sizes(LIVE_USERS.name).values())
+        if sizes and sum(sizes[1:]) >= sizes[0]:
+            everyone = warehouse.read(LIVE_USERS.name).unionByName(arrived)
+            warehouse.replace(LIVE_USERS.name, _fold_users(everyone), marks=batch.marks)
+        else:
+            warehouse.append(LIVE_USERS.name, _fold_users(arrived), marks=batch.marks)
 
     return table_writer(events.select(*USER_INPUTS), warehouse, LIVE_USERS, upsert)
 
 
+def read_live_users(warehouse: Warehouse) -> DataFrame:
+    """One row per user that :func:`track_users` has seen."""
+    return _fold_users(warehouse.read(LIVE_USERS.name))
+
+
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered logs some days at a time, ingest them, and summarise what was stored."""
     log_lines = Dataset(spark, data_dir).log_lines
@@ -84,7 +100,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         drain(writer)
 
     return (
-        warehouse.read(LANDED_EVENTS.name)
+        warehouse.read(STAGING_EVENTS.name)
         .groupBy("file_path", day_of("ts").alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),
@@ -104,4 +120,9 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-user dimension after all events have been upserted as a stream."""
     events = Dataset(spark, data_dir).events.select(*USER_INPUTS)
-    return replay(events, track_users).read(LIVE_USERS.name)
+    return read_live_users(replay(events, track_users))
+
+
+def _fold_users(sightings: DataFrame) -> DataFrame:
+    merged = latest_sighting(sightings, F.sum("event_count").alias("event_count"))
+    return merged.select(*LIVE_USERS.columns)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from playledger.session import temporary_scratch
 from playledger.warehouse import TableSpec, Warehouse
 
 BATCH_MARK = "stream_batch"
@@ -32,21 +33,32 @@ class MicroBatch:
 
 
 def table_writer(
-    stream: DataFrame, warehouse: Warehouse, spec: TableSpec, apply: Callable[[MicroBatch], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    apply: Callable[[MicroBatch], None],
+    follow_up: Callable[[Warehouse], None] | None = None,
 ) -> DataStreamWriter:
     """A writer that applies each batch until it has been committed to the table ``spec``.
 
     ``apply`` must commit that table last, with the batch's marks. The stream's checkpoint lives
     with the table, so a restart resumes, and a table that was dropped and created starts afresh.
-    Small appends are compacted now and then. The caller picks a trigger and starts the writer.
+    Small appends are compacted now and then, and a batch leaves no intermediate results behind.
+    The caller picks a trigger and starts the writer.
+
+    Args:
+        follow_up: A repeatable step to take once a batch is committed, also if it was before.
     """
     warehouse.create(spec)
     folder = f"{spec.name}/_stream-{warehouse.state(spec.name).created_in}"
 
     def apply_once(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number, warehouse)
-        if batch.is_new_to(spec):
-            apply(batch)
+        with temporary_scratch(warehouse.spark):
+            if batch.is_new_to(spec):
+                apply(batch)
+            if follow_up:
+                follow_up(warehouse)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             warehouse.compact(spec.name)
 

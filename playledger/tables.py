@@ -1,4 +1,4 @@
-"""The two staging tables and the star schema."""
+"""The two staging tables, the star schema, and the plays that wait to enter it."""
 
 from playledger.warehouse.spec import Field, TableSpec
 
@@ -24,6 +24,7 @@ STAGING_EVENTS = TableSpec(
         Field("useragent"),
         Field("userid"),
     ),
+    partition_by="ts",
 )
 
 STAGING_SONGS = TableSpec(
@@ -115,6 +116,15 @@ TIME = TableSpec(
     sort_by=("weekday",),
 )
 
+# Staged plays that give no fact only because the catalogue does not have their song yet.
+WAITING_PLAYS = TableSpec(
+    "waiting_plays",
+    (
+        *SONGPLAYS.pick(["start_time", "user_id", "level", "session_id", "location", "user_agent"]),
+        *STAGING_SONGS.pick(["title", "artist_name"]),
+    ),
+)
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES

@@ -6,6 +6,8 @@ Every entry is an external table or a view, so dropping one never touches the fi
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,8 @@ from pyspark.sql import functions as F
 from playledger.warehouse.commits import Commit
 from playledger.warehouse.store import Warehouse
 
-# A bucket is hot if it is both this large and this many times the average bucket.
-HOT_BUCKET_BYTES = 256 * 1024 * 1024
-HOT_BUCKET_FACTOR = 2
+# The most that one task should have to read of a table.
+HOT_BUCKET_BYTES = 1024 * 1024 * 1024
 
 # Spark ends the name of a bucket file with the bucket number, as in part-0-uuid_00007.c000.parquet.
 BUCKET_NUMBER_PATTERN = r"_([0-9]+)\.[^/]*$"
@@ -38,21 +39,32 @@ def publish(warehouse: Warehouse, database: str) -> None:
         _forget_older_versions(warehouse, state, database)
 
 
-def read_colocated(
-    warehouse: Warehouse, table: str, hot_bucket_bytes: int = HOT_BUCKET_BYTES
+def colocated(
+    warehouse: Warehouse,
+    tables: Sequence[str],
+    work: Callable[..., DataFrame],
+    hot_bucket_bytes: int = HOT_BUCKET_BYTES,
 ) -> DataFrame:
-    """A distributed table, read so that work on its distribution key needs no shuffle.
+    """Apply ``work``, which treats each distribution key on its own, to distributed ``tables``.
 
-    That gives each bucket to one task. If a bucket is hot, the table is read as plain splittable
-    files instead, and Spark shuffles as usual.
+    One task takes each bucket, so grouping and joining on the key need no shuffle. Only buckets
+    above ``hot_bucket_bytes`` are read apart, as splittable files that Spark shuffles as usual.
     """
-    state = warehouse.state(table)
-    sizes = bucket_sizes(warehouse, table).agg(F.max("bytes"), F.sum("bytes"))
-    largest, total = (size or 0 for size in sizes.first())
-    if largest > max(hot_bucket_bytes, HOT_BUCKET_FACTOR * total / state.buckets):
-        return warehouse.read(table)
-    entry = _register(warehouse, state, warehouse.spark.catalog.currentDatabase())
-    return warehouse.spark.table(entry).select(*state.spec.columns)
+    states = [warehouse.state(table) for table in tables]
+    if len({state.buckets for state in states}) > 1:
+        return work(*map(warehouse.read, tables))
+    sizes = reduce(DataFrame.union, (bucket_sizes(warehouse, table) for table in tables))
+    hot = sorted({row.bucket for row in sizes.where(F.col("bytes") > hot_bucket_bytes).collect()})
+    is_hot = bucket_of_file("_metadata.file_name").isin(hot) if hot else F.lit(False)
+
+    def in_buckets(state: Commit) -> DataFrame:
+        entry = _register(warehouse, state, warehouse.spark.catalog.currentDatabase())
+        return warehouse.spark.table(entry).where(~is_hot).select(*state.spec.columns)
+
+    result = work(*map(in_buckets, states))
+    if hot:
+        result = result.union(work(*(warehouse.read(table).where(is_hot) for table in tables)))
+    return result
 
 
 def bucket_of_file(path: str) -> Column:

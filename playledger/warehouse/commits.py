@@ -20,7 +20,7 @@ class Commit:
     """A table as one change left it.
 
     Attributes:
-        operation: ``create``, ``append``, ``replace``, ``compact`` or ``drop``.
+        operation: The name of the warehouse method that made it, such as ``append``.
         created_in: The version that created this table, which tells it from a dropped namesake.
         marks: Progress notes of the writers, such as the last stream batch. They are committed
             with the rows, so a restarted job can see exactly what it has done.

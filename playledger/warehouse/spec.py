@@ -22,7 +22,7 @@ class TableSpec:
         identity: A column that writes fill with consecutive numbers from 0.
         distribute_by: Hash-bucket column. Tables that share it join without a shuffle.
         sort_by: Order of the rows in each file, which lets filters skip Parquet pages.
-        partition_by: A date or flag column; each value can be read and replaced on its own.
+        partition_by: A date or timestamp column; each date can be read and replaced on its own.
     """
 
     name: str
@@ -56,6 +56,12 @@ class TableSpec:
     def required_inputs(self) -> list[str]:
         return [field.name for field in self.input_fields if field.required]
 
+    @property
+    def time_column(self) -> str | None:
+        """The first sort key, if it is a timestamp."""
+        leading = self.pick(self.sort_by[:1])
+        return next((field.name for field in leading if field.data_type == "timestamp_ntz"), None)
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""

@@ -6,15 +6,16 @@ import dataclasses
 import posixpath
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.files import Folder
-from playledger.session import scratch_folder
+from playledger.session import scratch_folder, temporary_scratch
 from playledger.warehouse.commits import Commit, CommitLog
-from playledger.warehouse.spec import TableSpec
+from playledger.warehouse.spec import Field, TableSpec
 from playledger.warehouse.writer import (
     REJECTED_PART,
     REJECTION,
@@ -27,6 +28,13 @@ from playledger.warehouse.writer import (
 )
 
 SMALL_FILE_BYTES = 64 * 1024 * 1024
+FILE_ROWS = 1_000_000
+
+BUCKETS_SETTING = "spark.playledger.buckets"
+MIN_BUCKETS = 8
+
+# Changes that add no row, so a job that follows the table has nothing to do about them.
+UPKEEP = ("compact", "erase", "widen")
 
 
 class MissingTableError(LookupError):
@@ -36,25 +44,26 @@ class MissingTableError(LookupError):
 class Warehouse:
     """Tables that change all or nothing, for one writer per table and any number of readers.
 
-    No method deletes a file. A DataFrame keeps showing the rows it was opened on, and
+    No change deletes a file. A DataFrame keeps showing the rows it was opened on, and
     :meth:`retired_folders` lists what a retention rule may expire.
 
     Args:
         root: Any location that all executors can reach.
-        buckets: Bucket count of the distributed tables created from now on; by default one
-            bucket per core of the cluster.
+        buckets: Bucket count of the distributed tables that are created or filled anew. By default
+            it is the setting ``spark.playledger.buckets``, or else follows the size of the data.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "0"))
         self._logs: dict[str, CommitLog] = {}
+        self._own_folders: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), buckets)
 
     def tables(self, *, dropped: bool = False) -> list[str]:
         """Names of the tables that exist, or of those that have been dropped."""
@@ -79,7 +88,15 @@ class Warehouse:
                 log = self._log(spec.name)
                 dropped = log.latest()
                 version = dropped.version + 1 if dropped else 1
-                log.add(Commit(version, "create", spec, self._buckets, created_in=version))
+                buckets = self._buckets or MIN_BUCKETS
+                log.add(Commit(version, "create", spec, buckets, created_in=version))
+
+    def widen(self, table: str, name: str, data_type: str = "string") -> None:
+        """Add a column, null in the stored rows, unless the table has it."""
+        state = self.state(table)
+        if name not in state.spec.columns:
+            fields = (*state.spec.fields, Field(name, data_type))
+            self._commit(state, "widen", spec=dataclasses.replace(state.spec, fields=fields))
 
     def drop(self, *tables: str) -> None:
         """Drop each table that exists."""
@@ -93,17 +110,40 @@ class Warehouse:
         folders = state.folders if partitions is None else _holding(state.folders, partitions)
         return self._scan(table, folders, state.spec.ddl)
 
-    def read_appended(self, table: str, after_version: int) -> DataFrame:
+    def read_as_of(self, table: str, version: int) -> DataFrame:
+        """The rows that the table had been given by a version, in their most recent files."""
+        commit, *later = self._history(table, version)
+        for commit_after in takewhile(lambda change: change.operation in UPKEEP, later):
+            commit = commit_after
+        return self._scan(table, commit.folders, commit.spec.ddl)
+
+    def read_appended(
+        self, table: str, after_version: int, until_version: int | None = None
+    ) -> DataFrame:
         """The rows appended since a version, for jobs that follow another table."""
-        state = self.state(table)
-        history = [self._log(table).read(v) for v in range(after_version, state.version + 1)]
+        if self.was_rewritten(table, after_version):
+            raise ValueError(f"{table} was rewritten after version {after_version}")
         folders = []
-        for before, commit in pairwise(history):
+        for before, commit in pairwise(self._history(table, after_version, until_version)):
             if commit.operation == "append":
                 folders += commit.folders[len(before.folders) :]
-            elif commit.operation != "compact":
-                raise ValueError(f"{table} was rewritten after version {after_version}")
-        return self._scan(table, folders, state.spec.ddl)
+        return self._scan(table, folders, self.state(table).spec.ddl)
+
+    def last_addition(self, table: str) -> int:
+        """The latest version that was more than upkeep, which is as far as followers need get."""
+        commit = self.state(table)
+        while commit.operation in UPKEEP:
+            commit = self._log(table).read(commit.version - 1)
+        return commit.version
+
+    def was_rewritten(self, table: str, after_version: int) -> bool:
+        """Whether rows were replaced since a version, so that followers have to start afresh."""
+        changes = self._history(table, after_version + 1)
+        return any(commit.operation not in ("append", *UPKEEP) for commit in changes)
+
+    def folder_sizes(self, table: str) -> dict[str, int]:
+        """The bytes in each of the folders that hold the table's rows."""
+        return {name: self.root.size(f"{table}/{name}") for name in self.state(table).folders}
 
     def rejects(self, table: str) -> DataFrame:
         """Rows that were offered but not stored, with a ``rejection`` struct that says why."""
@@ -119,6 +159,7 @@ class Warehouse:
         columns: Sequence[str] | None = None,
         strict: bool = False,
         marks: Mapping[str, int] | None = None,
+        min_buckets: int = 1,
     ) -> WriteReport:
         """Add rows. An identity column continues after its stored maximum.
 
@@ -127,8 +168,12 @@ class Warehouse:
             strict: Raise :class:`RefusedWriteError` and store nothing if any row is faulty.
                 Otherwise faulty rows go to :meth:`rejects`.
             marks: Progress notes to commit together with the rows.
+            min_buckets: The buckets that this much data needs. It counts only while the table is
+                empty, and unless the warehouse has a fixed count.
         """
         state = self.state(table)
+        if not state.folders:
+            state = self._resized(state, min_buckets)
         offered = conform(rows, state.spec, columns)
         report, folders, rejects = self._write(state, offered, state.next_id, strict)
         self._commit(
@@ -136,7 +181,7 @@ class Warehouse:
             "append",
             folders=state.folders + folders,
             reject_folders=state.reject_folders + rejects,
-            next_id=state.next_id + report.stored_rows,
+            next_id=_next_id(state.next_id, report),
             marks={**state.marks, **(marks or {})},
         )
         return report
@@ -149,16 +194,17 @@ class Warehouse:
         columns: Sequence[str] | None = None,
         strict: bool = False,
         marks: Mapping[str, int] | None = None,
+        min_buckets: int = 1,
     ) -> WriteReport:
         """Swap all rows and rejects for new ones. Takes the arguments of :meth:`append`."""
-        state = self.state(table)
+        state = self._resized(self.state(table), min_buckets)
         report, folders, rejects = self._write(state, conform(rows, state.spec, columns), 0, strict)
         self._commit(
             state,
             "replace",
             folders=folders,
             reject_folders=rejects,
-            next_id=report.stored_rows,
+            next_id=_next_id(0, report),
             marks={**state.marks, **(marks or {})},
         )
         return report
@@ -187,29 +233,35 @@ class Warehouse:
             "replace",
             folders=_not_holding(state.folders, partitions) + folders,
             reject_folders=state.reject_folders + rejects,
-            next_id=state.next_id + report.stored_rows,
+            next_id=_next_id(state.next_id, report),
             marks={**state.marks, **(marks or {})},
         )
         return report
 
-    def drop_partitions(self, table: str, partitions: Collection[object]) -> None:
-        """Take the rows of some partition values out of the table."""
-        state = self.state(table)
-        if _holding(state.folders, partitions):
-            self._commit(state, "replace", folders=_not_holding(state.folders, partitions))
-
-    def compact(self, table: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    def compact(
+        self, table: str, small_file_bytes: float = SMALL_FILE_BYTES, file_rows: int = FILE_ROWS
+    ) -> None:
         """Rewrite many small appends as one. Large ones are left alone, and rows and ids stay."""
         state = self.state(table)
         limit = small_file_bytes * (state.buckets if state.spec.distribute_by else 1)
-        small = [name for name in state.folders if self.root.size(f"{table}/{name}") < limit]
+        small = [name for name, size in self.folder_sizes(table).items() if size < limit]
         per_partition = Counter(map(posixpath.basename, small))
-        scattered = {name for name in small if per_partition[posixpath.basename(name)] > 1}
-        if scattered:
-            rows = self._scan(table, sorted(scattered), _file_schema(state.spec))
-            _, folders, _ = self._write(state, rows, state.next_id)
-            kept = [name for name in state.folders if name not in scattered]
-            self._commit(state, "compact", folders=kept + folders)
+        scattered = [name for name in small if per_partition[posixpath.basename(name)] > 1]
+        self._rewrite(state, "compact", scattered, lambda rows: rows, file_rows)
+
+    def erase(self, table: str, match: Callable[[DataFrame, str], DataFrame]) -> None:
+        """Take some rows and rejects out, rewriting only the folders that hold one.
+
+        Args:
+            match: Joins stored rows, which have a ``rejection`` column too, to whatever identifies
+                the doomed ones, by the join type that it is given.
+        """
+        state = self.state(table)
+        rows = self._scan(table, state.folders + state.reject_folders, _file_schema(state.spec))
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1)
+        doomed = match(rows.withColumn("_folder", folder), "left_semi")
+        folders = sorted(name for (name,) in doomed.select("_folder").distinct().collect())
+        self._rewrite(state, "erase", folders, lambda held: match(held, "left_anti"))
 
     def retired_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses: replaced, dropped, refused or unfinished.
@@ -225,25 +277,69 @@ class Warehouse:
             retired += [write] if unused == parts else unused
         return [self.root / f"{table}/{folder}" for folder in retired]
 
+    def free(self, table: str) -> list[str]:
+        """Delete the retired folders that this very object wrote, and return the other ones.
+
+        Those belong to other runs, whose readers only the operator knows about.
+        """
+        retired = self.retired_folders(table)
+        for folder in self._own_folders.intersection(retired):
+            Folder(self.spark, folder).remove()
+        return [folder for folder in retired if folder not in self._own_folders]
+
     def _log(self, table: str) -> CommitLog:
         return self._logs.setdefault(table, CommitLog(self.root, table))
 
+    def _history(self, table: str, first: int, last: int | None = None) -> list[Commit]:
+        versions = range(first, (last or self.state(table).version) + 1)
+        return [self._log(table).read(version) for version in versions]
+
+    def _resized(self, state: Commit, min_buckets: int) -> Commit:
+        return dataclasses.replace(state, buckets=self._buckets or max(state.buckets, min_buckets))
+
     def _scan(self, table: str, folders: Sequence[str], schema: str) -> DataFrame:
         paths = [self.root / f"{table}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, state: Commit, rows: DataFrame, first_id: int, strict: bool = False
+        self,
+        state: Commit,
+        rows: DataFrame,
+        first_id: int,
+        strict: bool = False,
+        file_rows: int | None = None,
     ) -> tuple[WriteReport, list[str], list[str]]:
         """Write uncommitted files; returns the report, the row folders and the reject folders."""
         table, write = state.spec.name, f"write-{uuid.uuid4().hex}"
         location = self.root / f"{table}/{write}"
-        report = write_files(rows, state.spec, location, state.buckets, first_id)
+        with temporary_scratch(self.spark):
+            report = write_files(rows, state.spec, location, state.buckets, first_id, file_rows)
+        folders = [f"{write}/{part}" for part in self.root.children(f"{table}/{write}")]
+        self._own_folders.update(self.root / f"{table}/{name}" for name in [write, *folders])
         if strict and report.rejected_rows:
             raise RefusedWriteError(report)
-        folders = [f"{write}/{part}" for part in self.root.children(f"{table}/{write}")]
         return report, _not_holding(folders, [REJECTED_PART]), _holding(folders, [REJECTED_PART])
 
+    def _rewrite(
+        self,
+        state: Commit,
+        operation: str,
+        old_folders: Sequence[str],
+        change: Callable[[DataFrame], DataFrame],
+        file_rows: int | None = None,
+    ) -> None:
+        if not old_folders:
+            return
+        rows = change(self._scan(state.spec.name, old_folders, _file_schema(state.spec)))
+        _, folders, rejects = self._write(state, rows, state.next_id, file_rows=file_rows)
+        old = set(old_folders)
+        self._commit(
+            state,
+            operation,
+            folders=[name for name in state.folders if name not in old] + folders,
+            reject_folders=[name for name in state.reject_folders if name not in old] + rejects,
+        )
+
     def _commit(self, state: Commit, operation: str, **changes: object) -> None:
         commit = dataclasses.replace(
             state, version=state.version + 1, operation=operation, **changes
@@ -251,6 +347,10 @@ class Warehouse:
         self._log(state.spec.name).add(commit)
 
 
+def _next_id(first_id: int, report: WriteReport) -> int:
+    return first_id if report.max_id is None else max(first_id, report.max_id + 1)
+
+
 def _file_schema(spec: TableSpec) -> str:
     return f"{spec.ddl}, {REJECTION} {REJECTION_TYPE}"
 

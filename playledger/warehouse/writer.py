@@ -6,10 +6,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.dates import day_of
 from playledger.operators.numbering import number_rows
+from playledger.operators.stretches import number_in_stretches
 from playledger.warehouse.spec import Field, TableSpec
 
 # Null on rows that are stored; on the others it says why they are not.
@@ -31,6 +33,7 @@ class WriteReport:
     offered_rows: int
     rejected_rows: int
     faults: tuple[str, ...]
+    max_id: int | None = None
 
     @property
     def stored_rows(self) -> int:
@@ -68,16 +71,18 @@ def conform(rows: DataFrame, spec: TableSpec, columns: Sequence[str] | None = No
     """Shape ``rows`` as SQL's ``INSERT INTO table (columns)`` would, and flag required nulls.
 
     Values go to ``columns`` by position, or by their own names if there is no list. They are
-    cast to the declared types, and columns that get no value are null.
+    cast to the declared types, and columns that get no value are null. The identity is left for
+    the write to fill, unless the rows bring their own.
     """
     values = [name for name in rows.columns if name != REJECTION]
     targets = list(values if columns is None else columns)
-    if len(set(targets)) != len(values) or not set(targets) <= set(spec.input_columns):
+    if len(set(targets)) != len(values) or not set(targets) <= set(spec.columns):
         raise ValueError(f"{len(values)} values cannot fill the columns {targets} of {spec.name}")
     source = {target: F.col(value) for target, value in zip(targets, values, strict=True)}
     if REJECTION in rows.columns:
         source[REJECTION] = F.col(REJECTION)
-    fields = [*spec.input_fields, Field(REJECTION, REJECTION_TYPE)]
+    offered = spec.fields if spec.identity in source else spec.input_fields
+    fields = [*offered, Field(REJECTION, REJECTION_TYPE)]
     typed = rows.select(
         *(source.get(name, F.lit(None)).cast(kind).alias(name) for name, kind, _ in fields)
     )
@@ -89,40 +94,70 @@ def conform(rows: DataFrame, spec: TableSpec, columns: Sequence[str] | None = No
 
 
 def write_files(
-    rows: DataFrame, spec: TableSpec, location: str, buckets: int, first_id: int
+    rows: DataFrame,
+    spec: TableSpec,
+    location: str,
+    buckets: int,
+    first_id: int,
+    file_rows: int | None = None,
 ) -> WriteReport:
     """Write conformed rows and their rejects under the new folder ``location``.
 
-    Both come from the same job, so the source is read once and they can be committed together.
+    Both come from the same job, so they can be committed together.
+
+    Args:
+        file_rows: For rows that are stored already, and so cheap to count: the most that a file
+            may hold. A numbered table's bucket then gets at most twice the fewest files possible.
     """
-    if spec.identity and spec.identity not in rows.columns:
-        rows = number_rows(rows, spec.identity, first_id, only=F.col(REJECTION).isNull())
-    laid_out = _distribute(rows.withColumn(PART, _part(spec)), spec, buckets)
+    rows, is_stored = rows.withColumn(PART, _part(spec)), F.col(REJECTION).isNull()
+    needs_ids = spec.identity is not None and spec.identity not in rows.columns
+    if needs_ids and spec.distribute_by and spec.time_column:
+        bucket = F.when(is_stored, _bucket(spec, buckets))
+        laid_out = number_in_stretches(rows, bucket, spec.time_column, spec.identity, first_id)
+    else:
+        if needs_ids:
+            rows = number_rows(rows, spec.identity, first_id, only=is_stored)
+        laid_out = _distribute(rows, spec, buckets, file_rows)
 
     fault = F.concat_ws(" in ", f"{REJECTION}.reason", f"{REJECTION}.column_name")
+    identity = F.col(spec.identity) if spec.identity else F.lit(None).cast("bigint")
     audit = Observation()
     audited = laid_out.select(*spec.columns, REJECTION, PART).observe(
         audit,
         F.count("*").alias("offered"),
         F.count(REJECTION).alias("rejected"),
-        F.collect_set(F.when(F.col(REJECTION).isNotNull(), fault)).alias("faults"),
+        F.collect_set(F.when(~is_stored, fault)).alias("faults"),
+        F.max(F.when(is_stored, identity)).alias("max_id"),
+        F.sum(F.when(is_stored, identity.cast("decimal(38,0)"))).alias("id_sum"),
     )
+    if not spec.distribute_by:
+        audited = audited.sortWithinPartitions(PART, *spec.sort_by)
+    writer = audited.write.partitionBy(PART).option("maxRecordsPerFile", file_rows or 0)
     if spec.distribute_by:
-        _write_buckets(audited, spec, location, buckets)
+        _write_buckets(rows.sparkSession, writer, spec, location, buckets)
     else:
-        audited.sortWithinPartitions(PART, *spec.sort_by).write.partitionBy(PART).parquet(location)
+        writer.parquet(location)
     seen = audit.get
-    return WriteReport(spec.name, seen["offered"], seen["rejected"], tuple(sorted(seen["faults"])))
+    faults = tuple(sorted(seen["faults"]))
+    report = WriteReport(spec.name, seen["offered"], seen["rejected"], faults, seen["max_id"])
+    gapless_sum = report.stored_rows * (2 * first_id + report.stored_rows - 1) // 2
+    if needs_ids and (seen["id_sum"] or 0) != gapless_sum:
+        raise RuntimeError(f"the rows offered to {spec.name} changed while they were numbered")
+    return report
 
 
 def _part(spec: TableSpec) -> Column:
     stored_part = F.lit(WHOLE_PART)
     if spec.partition_by:
-        stored_part = F.coalesce(F.col(spec.partition_by).cast("string"), F.lit(NULL_PART))
+        stored_part = F.coalesce(day_of(spec.partition_by).cast("string"), F.lit(NULL_PART))
     return F.when(F.col(REJECTION).isNull(), stored_part).otherwise(REJECTED_PART)
 
 
-def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
+def _bucket(spec: TableSpec, buckets: int) -> Column:
+    return F.pmod(F.hash(spec.distribute_by), F.lit(buckets))
+
+
+def _distribute(rows: DataFrame, spec: TableSpec, buckets: int, file_rows: int | None) -> DataFrame:
     """Gather the rows of each bucket or partition, so that tasks write few and large files.
 
     A plain ``repartition`` would give the most popular artist's whole bucket to one task. Ranges
@@ -130,8 +165,8 @@ def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     an identity to tell copies apart, a rebalance cuts oversized groups instead.
     """
     if spec.distribute_by and spec.identity:
-        bucket = F.pmod(F.hash(spec.distribute_by), F.lit(buckets))
-        return rows.repartitionByRange(bucket, *spec.sort_by, spec.identity)
+        tasks = [max(rows.count() // (2 * file_rows), 1)] if file_rows else []
+        return rows.repartitionByRange(*tasks, _bucket(spec, buckets), *spec.sort_by, spec.identity)
     if spec.distribute_by:
         return rows.hint("rebalance", buckets, spec.distribute_by)
     if spec.partition_by:
@@ -139,11 +174,13 @@ def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     return rows
 
 
-def _write_buckets(rows: DataFrame, spec: TableSpec, location: str, buckets: int) -> None:
+def _write_buckets(
+    spark: SparkSession, writer: DataFrameWriter, spec: TableSpec, location: str, buckets: int
+) -> None:
     """Spark writes buckets only through its catalog, hence the short-lived external table."""
     entry = f"playledger_{spec.name}_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").partitionBy(PART).bucketBy(buckets, spec.distribute_by)
+    writer = writer.format("parquet").bucketBy(buckets, spec.distribute_by)
     try:
         writer.sortBy(*(spec.sort_by or [spec.distribute_by])).saveAsTable(entry, path=location)
     finally:
-        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {entry}")
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")

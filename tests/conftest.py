@@ -1,7 +1,9 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from playledger.session import build_session
 from playledger.warehouse import Warehouse
@@ -9,6 +11,18 @@ from playledger.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support")
 
 
+def watch_writes(monkeypatch: pytest.MonkeyPatch, see: Callable[[DataFrame], None]) -> None:
+    def watched(write):
+        def show_and_write(writer, *args, **options):
+            see(writer._df)
+            return write(writer, *args, **options)
+
+        return show_and_write
+
+    for name in ("parquet", "save", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on.
@@ -37,6 +51,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +61,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), buckets=4)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Collects every DataFrame that is written to files from now on, checkpoints included."""
+    frames = []
+    watch_writes(monkeypatch, frames.append)
+    return frames
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,22 +1,32 @@
 """Merges and incremental loads can be repeated, and stopped between any two commits."""
 
+import json
+
 import pytest
 
-from playledger.plans import daily_summary, incremental, merges
-from playledger.plans.loader import Loader
-from playledger.tables import SONGPLAYS
+from playledger.plans import daily_summary, lifecycle, merges
+from playledger.plans.incremental import apply_delivery, park_unmatched_plays, unseen_events
+from playledger.plans.loader import Loader, staging_marks
+from playledger.sources.dataset import Dataset
+from playledger.tables import ARTISTS, SONGS, STAGING_TABLES, TIME, USERS
+from playledger.warehouse import RefusedWriteError
 from tests.support import (
     Stopped,
     at,
     bag,
     event,
     events_frame,
+    frame,
+    log_line,
     song,
     songs_frame,
     stop_before_commit,
     tuples,
+    write_dataset,
 )
 
+RAW = "file_path string, raw_text string"
+
 
 def fact_songs(warehouse):
     return sorted(tuples(warehouse.read("songplays").select("songplay_id", "song_id")))
@@ -67,46 +77,94 @@ def test_merge_can_be_repeated(spark, warehouse, upsert, build, stored, delivere
     assert bag(upsert(warehouse, build(spark, delivered))) == bag(unchanged)
 
 
-@pytest.mark.parametrize("stopped_at", ["staging_events", "songplays"])
-def test_incremental_load_appends_each_play_once(spark, warehouse, stopped_at):
-    catalog = songs_frame(spark, [song(), song(song_id="SO2", title="Beta")])
+@pytest.fixture
+def loaded(spark, warehouse):
+    """A warehouse with a fact of Alpha, an undated play, and plays of two songs that it lacks."""
+    events = [event(), event(ts=None), play_of("Beta", -1), play_of("Gamma", -2)]
     loader = Loader(warehouse)
-    loader.stage(events_frame(spark, [event(), event(ts=None)]), catalog)
-    loader.fill_star_from_staging([SONGPLAYS])
-    late = event(ts=at(days=-900), song="Beta")
-    delivery = events_frame(spark, [event(level="paid"), event(ts=None), late, late])
+    loader.stage(events_frame(spark, events), songs_frame(spark, [song()]))
+    loader.fill_star_from_staging()
+    return warehouse
 
-    with pytest.raises(Stopped):
-        incremental.append_delivery(stop_before_commit(warehouse, stopped_at), delivery)
-    assert incremental.append_delivery(warehouse, delivery).count() == 1
-    warehouse.compact("staging_events")
-    assert incremental.append_delivery(warehouse, delivery).count() == 0
-    assert fact_songs(warehouse) == [(0, "SO1"), (1, "SO2")]
-    assert warehouse.read("staging_events").count() == 3
-
-
-def test_backfill_survives_a_stop_even_if_another_delivery_comes_next(spark, warehouse):
-    titles = ("Alpha", "Beta", "Gamma", "Delta")
-    events = events_frame(spark, [event(song=title) for title in titles])
-    catalog = songs_frame(spark, [song(), song(song_id=None, title="Beta")])
-    Loader(warehouse).fill_star(events, catalog, [SONGPLAYS])
-    incremental.park_unmatched_plays(warehouse, events, catalog)
-    first = songs_frame(spark, [song(song_id="rival"), *[song(song_id="SO2", title="Beta")] * 2])
-    second = songs_frame(spark, [song(song_id="SO3", title="Gamma")])
 
+def play_of(title, day):
+    return event(song=title, artist="Bo", userid=title, ts=at(days=day))
+
+
+def log_lines(spark, *events):
+    lines = [*map(log_line, events), "made-up junk"]
+    return frame(spark, RAW, [("2024/11/a.json", line) for line in lines])
+
+
+def song_files(spark, title):
+    listing = song(song_id=title, title=title, artist_id="AR2", artist_name="Bo")
+    records = [listing, {**listing, "year": 1999}, song(), song(song_id=None), []]
+    return frame(spark, RAW, [(f"{n}.json", json.dumps(x)) for n, x in enumerate(records)])
+
+
+def assert_no_orphans(warehouse):
+    facts = warehouse.read("songplays").toArrow()
+    for spec in (USERS, SONGS, ARTISTS, TIME):
+        keys = warehouse.read(spec.name).select(*spec.key)
+        assert set(tuples(facts.select(spec.key))) <= set(tuples(keys))
+
+
+@pytest.mark.parametrize(
+    "stops", [("songplays", "artists", "waiting_plays"), ("time", "songplays", "staging_events")]
+)
+def test_logs_songs_and_logs_each_stopped_and_then_delivered_twice(spark, loaded, stops):
+    late = event(ts=at(days=-900))
+    deliveries = (
+        {"log_lines": log_lines(spark, event(level="paid"), late, late, play_of("Beta", 1))},
+        {"song_files": song_files(spark, "Beta")},
+        {"log_lines": log_lines(spark, event(ts=None), play_of("Beta", 1), play_of("Beta", 2))},
+    )
+    for delivery, stop in zip(deliveries, stops):
+        with pytest.raises(Stopped):
+            apply_delivery(stop_before_commit(loaded, stop), **delivery)
+        assert_no_orphans(loaded)
+        apply_delivery(loaded, **delivery)
+    assert apply_delivery(loaded, **deliveries[0], **deliveries[1]).isEmpty()
+
+    assert fact_songs(loaded) == list(enumerate(["SO1", "SO1", "Beta", "Beta", "Beta"]))
+    assert_no_orphans(loaded)
+    assert tuples(loaded.read("waiting_plays").select("title")) == [("Gamma",)]
+    sizes = tuples(lifecycle.table_sizes(loaded, STAGING_TABLES).drop("max_id"))
+    assert sizes == [("staging_events", 7, 1), ("staging_songs", 2, 1)]
+
+
+def test_recovered_play_is_not_recovered_again_and_none_waits_past_a_reset(spark, loaded):
+    park_unmatched_plays(loaded)
     with pytest.raises(Stopped):
-        incremental.backfill(stop_before_commit(warehouse, "songplays"), first)
-    assert incremental.backfill(warehouse, second).count() == 2
-    assert warehouse.read("waiting_plays").count() == 1
-    assert incremental.backfill(warehouse, first.union(second)).count() == 0
-    assert fact_songs(warehouse) == [(0, "SO1"), (1, "SO2"), (2, "SO3")]
-    assert tuples(warehouse.read("waiting_plays").select("title")) == [("Delta",)]
+        apply_delivery(stop_before_commit(loaded, "waiting_plays"), None, song_files(spark, "Beta"))
+    rival = json.dumps(song(song_id="rival", title="Beta", artist_name="Bo"))
+    assert apply_delivery(loaded, song_files=frame(spark, RAW, [("r.json", rival)])).isEmpty()
+    assert fact_songs(loaded) == [(0, "SO1"), (1, "Beta")]
+
+    lifecycle.reset(loaded)
+    assert "waiting_plays" not in loaded.tables()
+    assert apply_delivery(loaded, song_files=song_files(spark, "Gamma")).isEmpty()
+
+
+def test_delivery_opens_only_its_own_dates_and_can_be_strict(spark, loaded):
+    delivery = events_frame(spark, [event(), event(ts=None), event(ts=at(days=-1461))])
+    opened = [name for name in unseen_events(loaded, delivery).inputFiles() if "staging" in name]
+    assert {name.split("/")[-2] for name in opened} == {"part=2024-11-09", "part=null"}
+    one_day = Dataset(spark, loaded.root.location).events_on([at().date()])
+    assert len(one_day.inputFiles()) == 1
+
+    before = staging_marks(loaded)
+    sound_songs = song_files(spark, "Beta").where("raw_text <> '[]'")
+    with pytest.raises(RefusedWriteError, match="staging_events refused: 1 of 2 .*malformed"):
+        apply_delivery(loaded, log_lines(spark, play_of("Beta", 1)), sound_songs, strict=True)
+    assert staging_marks(loaded) == before
 
 
-def test_summary_refresh_rewrites_only_the_touched_dates(spark, warehouse):
-    history = events_frame(spark, [event(ts=at(days=day)) for day in range(3)])
+def test_summary_refresh_rewrites_only_the_touched_dates(spark, warehouse, tmp_path):
+    events = [event(ts=at(days=day)) for day in range(3)]
+    history = Dataset(spark, write_dataset(tmp_path / "history", staging_events=events))
     delivery = events_frame(spark, [event(), event(userid="2"), event(ts=at(days=5), userid="")])
-    daily_summary.rebuild_summary(warehouse, history)
+    daily_summary.rebuild_summary(warehouse, history.events)
     untouched = [at(days=1).date(), at(days=2).date()]
     files = set(warehouse.read("daily_plays", untouched).inputFiles())
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PythonException
 
+from playledger.plans.loader import Loader
 from playledger.sources import folders
 from tests.support import bag, frame, write_files
 
@@ -17,12 +18,22 @@ def test_log_lines_are_written_in_order_at_their_path(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["a.json"]
 
 
-def test_long_log_is_written_in_pieces_and_read_as_one_file(spark, tmp_path):
-    lines = [("2025/01/a.json", number, f"line {number}") for number in range(1, 11)]
-    folders.unpack_log_lines(frame(spark, LINES, lines), str(tmp_path), lines_per_piece=4)
-    assert len(list((tmp_path / "2025/01").iterdir())) == 3
-    read_back = folders.read_log_folder(spark, str(tmp_path))
-    assert bag(read_back) == bag((path, text) for path, _, text in lines)
+@pytest.mark.parametrize(("count", "options"), [(260_000, {}), (50, {"lines_per_piece": 4})])
+def test_long_log_lies_whole_at_its_path(spark, tmp_path, count, options):
+    long_log = spark.range(1, count + 1).selectExpr("'01/a.json'", "id", "string(id)")
+    lines = frame(spark, LINES, [("01/b.piece-1", 1, "short")]).union(long_log)
+    folders.unpack_log_lines(lines, str(tmp_path), **options)
+    assert sorted(path.name for path in (tmp_path / "01").iterdir()) == ["a.json", "b.piece-1"]
+    assert (tmp_path / "01/a.json").read_text().split() == list(map(str, range(1, count + 1)))
+    read_back = folders.read_log_folder(spark, str(tmp_path)).groupBy("file_path").count()
+    assert bag(read_back) == bag([("01/a.json", count), ("01/b.piece-1", 1)])
+
+
+def test_load_warns_of_the_names_that_it_cannot_read(warehouse, tmp_path):
+    names = ("a.json", "_b.json", "_x/c.json", "y/z/.d.json")
+    root = write_files(tmp_path / "songs", dict.fromkeys(names, "{}"))
+    with pytest.warns(UserWarning, match=r"3 hidden names .*'_b.json', '_x', 'y/z/.d.json'"):
+        assert Loader(warehouse).copy_songs(root).stored_rows == 1
 
 
 def test_song_files_come_back_whole_from_any_depth_and_odd_names(spark, tmp_path):

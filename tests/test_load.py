@@ -7,8 +7,8 @@ import pytest
 
 from playledger import cli
 from playledger.plans import lifecycle, star_tables
-from playledger.plans.loader import Loader, Sources, load_progress
-from playledger.quality.star import measure_buckets
+from playledger.plans.loader import Loader, Sources, buckets_for, load_progress
+from playledger.quality.star import bucket_balance, measure_buckets, star_load_rejects
 from playledger.reports import plays
 from playledger.sources.manifest import EVENT_KEYS, Manifest, ManifestError
 from playledger.star import keyed
@@ -110,6 +110,10 @@ def test_artist_summary_joins_three_tables_without_a_shuffle(loaded, as_if_large
     assert bag(summary) == bag([("AR1", 1, 2, 2, 2), ("AR2", 2, 2, 1, 1), ("AR3", 1, 1, 1, 1)])
 
 
+def test_top_artists_shuffles_a_stored_star_only_to_sort_it(spark, loaded, as_if_large):
+    assert "hashpartitioning" not in executed_plan(plays.top_artists(spark, loaded.root.location))
+
+
 def test_bucket_balance_finds_each_artist_in_its_hash_bucket(loaded):
     buckets = loaded.state("songplays").buckets
     for spec in (SONGPLAYS, ARTISTS):
@@ -123,10 +127,28 @@ def test_bucket_balance_finds_each_artist_in_its_hash_bucket(loaded):
         )
 
 
-def test_appending_compounds_and_replacing_repeats(warehouse, sources):
+def test_bucket_count_grows_with_the_staged_bytes(spark, test_data, monkeypatch):
+    monkeypatch.setattr("playledger.plans.loader.STAGED_BYTES_PER_BUCKET", 100_000)
+    path = test_data / "sf0.1/staging_events.parquet"
+    buckets = buckets_for(spark.read.parquet(str(path)))
+    assert buckets.bit_count() == 1 and buckets / 2 <= path.stat().st_size / 100_000 < buckets
+
+
+def test_appending_compounds_in_what_reports_see_and_replacing_repeats(
+    spark, sources, tmp_path, written
+):
+    root = str(tmp_path / "warehouse")
+    warehouse = Warehouse(spark, root, buckets=64)
     for _ in range(2):
         Loader(warehouse, "append").run(sources)
-    assert counts(warehouse) == {"songplays": 20, "users": 8, "songs": 15, "artists": 8, "time": 21}
+    written.clear()
+    doubled = {"songplays": 20, "users": 8, "songs": 15, "artists": 8, "time": 21}
+    assert counts(warehouse) == dict(tuples(lifecycle.table_row_counts(spark, root))) == doubled
+    assert star_tables.plays_in_time_range(spark, root, END_OF_SATURDAY, SUNDAY).count() == 10
+    assert ("AR1", 2, 6, 10, 2) in tuples(star_tables.colocated_artist_summary(spark, root))
+    assert bucket_balance(spark, root).where("bucket <> pmod(hash(heaviest_key), 64)").isEmpty()
+    assert star_load_rejects(spark, root).isEmpty() and not written
+
     Loader(warehouse).run(sources)
     assert counts(warehouse) == STAR_COUNTS
 
@@ -214,5 +236,6 @@ def test_delivery_leaves_the_star_as_a_full_load_would(warehouse, sources, tmp_p
     deliver = ["deliver", "--warehouse", warehouse.root.location, "--logs", sources.log_root]
     for new_facts in (1, 0):
         assert cli.main(deliver) == 0
-        assert capsys.readouterr().out == f"facts appended: {new_facts}\nfaulty lines left out: 1\n"
+        assert capsys.readouterr().out == f"facts appended: {new_facts}\n"
+        assert warehouse.rejects("staging_events").count() == 1
         assert counts(warehouse) == STAR_COUNTS

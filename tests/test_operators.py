@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import covering_ranges, on_days
 from playledger.operators import batches
-from playledger.operators.joins import skew_join, tiled_join
+from playledger.operators.joins import hot_keys, salted_join, skew_join, tiled_join
 from playledger.operators.numbering import number_in_order, number_rows, running_totals
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import SlicedWindow
+from playledger.operators.stretches import number_in_stretches
+from playledger.plans.star_tables import build_songplays
 from playledger.sources.dataset import Dataset
 from playledger.star.facts import songplay_rows
 from tests.support import at, bag, executed_plan, frame, physical_plan, tuples
@@ -41,6 +43,35 @@ def test_ordered_numbers_spread_equal_rows_over_tasks(skewed, as_if_large):
     assert max(size for _, size in tuples(numbered.groupBy(F.spark_partition_id()).count())) < 7000
 
 
+def test_stretches_number_in_order_and_spread_floods(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("playledger.operators.stretches.MIN_STRETCH_ROWS", 1)
+    seconds = "CASE WHEN id % 3 = 0 THEN 500 * (id % 2) WHEN id % 50 > 0 THEN id * 97 END"
+    rows = spark.range(3_000).selectExpr(
+        "int(nullif(id % 3, 2)) AS bucket",
+        f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '2024-03-09') AS ts",
+    )
+    numbered = number_in_stretches(rows, F.col("bucket"), "ts", "n", start=10)
+    found = tuples(numbered.withColumn("task", F.spark_partition_id()))
+    in_order = tuples(rows.orderBy(F.asc_nulls_last("bucket"), F.asc_nulls_last("ts")))
+    assert {n: (bucket, ts) for bucket, ts, n, _ in found} == dict(enumerate(in_order, 10))
+    assert max(bag(row[-1] for row in found).values()) < 500
+
+
+def test_facts_are_written_at_full_width_only_once(spark, test_data, written):
+    build_songplays(spark, str(test_data / "sf0.001"))
+    assert sum("user_agent" in rows.columns for rows in written) == 1
+
+
+def test_salted_join_spreads_a_flood_of_equal_rows(spark, skewed, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    flood, names = skewed.select("key"), spark.range(9).selectExpr("id AS key", "-id AS name")
+    (hot,) = hot_keys(flood, ["key"])
+    joined = salted_join(flood, names, ["key"], hot, "left")
+    found = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert bag(row[:2] for row in found) == bag(flood.join(names, "key", "left"))
+    assert len(hot) == 1 and max(bag(row[2] for row in found).values()) < 8_000
+
+
 def test_running_totals_equal_a_global_window(spark, as_if_large):
     rows = spark.range(500).selectExpr("id", "id * 7 % 13 AS amount")
     order = [F.desc("amount"), "id"]

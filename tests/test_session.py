@@ -46,6 +46,16 @@ def test_retried_tasks_neither_repeat_rows_nor_skip_ids(warehouse, flaky_rows, i
     assert set(ids) == (set(values) if identity else {None})
 
 
+def test_ids_from_the_layout_shuffle_stay_gapless_under_retries(warehouse, flaky_rows):
+    fields = (Field("id", "bigint"), Field("value", "bigint"), Field("at", "timestamp_ntz"))
+    layout = {"identity": "id", "distribute_by": "value", "sort_by": ("at",)}
+    warehouse.create(TableSpec("readings", fields, **layout))
+    moment = "timestampadd(SECOND, value, TIMESTAMP_NTZ '2024-01-01') AS at"
+    warehouse.append("readings", flaky_rows.selectExpr("value", moment))
+    ids, values, _ = zip(*tuples(warehouse.read("readings")))
+    assert sorted(ids) == sorted(values) == list(range(ROWS))
+
+
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

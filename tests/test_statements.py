@@ -8,6 +8,7 @@ import pytest
 from playledger.queries import named_queries
 from playledger.statements import has_statement, statement
 from tests.awkward import write_awkward_dataset
+from tests.conftest import watch_writes
 from tests.support import assert_same_table, physical_plan, run_sql, tuples, write_dataset
 
 DATASETS = ["usual", "awkward", "empty"]
@@ -21,11 +22,16 @@ WITH_OPEN_IDS = {
     "stream_songplays": "facts",
     "etl_files_to_star": "facts_of_delivery",
     "incremental_songplays": "facts_of_unseen_events",
+    "apply_deliveries": "facts_by_delivery",
 }
 STATED = [name for name in named_queries() if has_statement(name)]
 UNSTATED = sorted(named_queries().keys() - {*STATED, *WITH_OPEN_IDS, "plays_on_weekday"})
 
 
+def assert_scalable(rows):
+    assert not re.findall(UNSCALABLE_STEPS, physical_plan(rows))
+
+
 @pytest.fixture(scope="module")
 def folders(test_data, tmp_path_factory):
     return {
@@ -37,18 +43,23 @@ def folders(test_data, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
-    """Futures of the selected tests' results. Small jobs mostly wait, so several run at once."""
+    """Futures of the selected tests' results. Small jobs mostly wait, so several run at once.
+
+    Every plan that a query writes, checkpoints or returns is checked for unscalable steps.
+    """
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
 
     def run(name, dataset):
         rows = named_queries()[name](spark, folders[dataset])
-        assert not re.findall(UNSCALABLE_STEPS, physical_plan(rows))
+        assert_scalable(rows)
         return rows.toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        watch_writes(monkeypatch, assert_scalable)
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -1,11 +1,14 @@
 """Streams with late and resent events, and with a crash in the middle of a batch."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playledger.plans import lifecycle
+from playledger.session import shared_folder
 from playledger.sources import folders
 from playledger.streaming import counts, ingest, reactions, spells
 from playledger.streaming.sink import MicroBatch, drain, table_writer
@@ -68,15 +71,41 @@ def test_log_files_are_ingested_once_with_their_rejects(spark, warehouse, tmp_pa
     later_files = {"2024/12/b.json": f"made-up junk\n\n{line}", "2020/c.json": line}
     write_files(tmp_path / "logs", later_files)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        ingest_all(stop_before_commit(warehouse, "landed_events"))
+        ingest_all(stop_before_commit(warehouse, "staging_events"))
     ingest_all(warehouse)
 
-    stored = warehouse.read("landed_events").groupBy("file_path").count()
+    stored = warehouse.read("staging_events").groupBy("file_path").count()
     assert dict(tuples(stored)) == {"2024/11/a.json": 2, "2024/12/b.json": 1, "2020/c.json": 1}
-    rejects = warehouse.rejects("landed_events").select("file_path", "rejection.raw_text")
+    rejects = warehouse.rejects("staging_events").select("file_path", "rejection.raw_text")
     assert tuples(rejects) == [("2024/12/b.json", "made-up junk")]
 
 
+def test_streamed_lines_reach_the_star_and_leave_no_scratch(spark, warehouse, tmp_path):
+    lifecycle.reset(warehouse)
+    warehouse.append("staging_songs", songs_frame(spark, [song()]))
+    root = write_files(tmp_path / "logs", {"a.json": log_line(event())})
+    lines, scratch = folders.stream_log_folder(spark, root), Path(shared_folder(spark))
+    before = set(scratch.glob("playledger/*"))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        drain(ingest.ingest_logs(lines, stop_before_commit(warehouse, "songplays")))
+    drain(ingest.ingest_logs(lines, warehouse))
+    assert {count for _, count in tuples(lifecycle.row_counts(warehouse))} == {1}
+    assert set(scratch.glob("playledger/*")) == before
+
+
+def test_small_batch_leaves_the_other_users_files_alone(warehouse, deliver):
+    deliver(ingest.track_users, *(event(userid=str(n**3)) for n in range(3_000)))
+    files = set(warehouse.read("live_users").inputFiles())
+    deliver(ingest.track_users, event(level="paid", ts=at(days=1)))
+    assert files < set(warehouse.read("live_users").inputFiles())
+    users = tuples(ingest.read_live_users(warehouse))
+    assert len(users) == 3_000 and ("1", None, None, None, "paid", at(days=1), 2) in users
+
+    for _ in range(2):
+        deliver(ingest.track_users, *(event(userid=str(n**3)) for n in range(3_000)))
+    assert warehouse.read("live_users").count() == 3_000
+
+
 def test_streamed_facts_keep_their_ids_through_compaction(spark, warehouse, deliver, monkeypatch):
     monkeypatch.setattr("playledger.streaming.sink.BATCHES_PER_COMPACTION", 2)
     job = partial(ingest.feed_songplays, songs=songs_frame(spark, [song()]))
@@ -91,11 +120,11 @@ def test_late_event_counts_but_does_not_overwrite_a_user(warehouse, deliver):
     deliver(ingest.track_users, event(level="free"))
     deliver(ingest.track_users, event(level="paid", ts=at(days=-1)), crash_at="live_users")
     expected = [("1", None, None, None, "free", at(), 2)]
-    assert tuples(warehouse.read("live_users")) == expected
+    assert tuples(ingest.read_live_users(warehouse)) == expected
 
     warehouse.drop("live_users")
     deliver(ingest.track_users)
-    assert tuples(warehouse.read("live_users")) == expected
+    assert tuples(ingest.read_live_users(warehouse)) == expected
 
 
 @pytest.mark.parametrize("crash_at", ["hourly_plays", "counted_plays"])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.warehouse import Field, MissingTableError, RefusedWriteError, TableSpec, Warehouse
-from playledger.warehouse.catalog import bucket_sizes, publish, read_colocated
+from playledger.warehouse.catalog import bucket_sizes, colocated, publish
 from tests.support import bag, executed_plan, frame, tuples
 
 NOTES = TableSpec("notes", (Field("name", required=True), Field("score", "int")))
@@ -189,7 +189,7 @@ def test_files_are_bucketed_and_sorted(spark, warehouse):
 def test_colocated_read_needs_no_shuffle(spark, warehouse, as_if_large):
     for _ in range(2):
         warehouse.append("tickets", tickets(spark, 100))
-    counts = read_colocated(warehouse, "tickets").groupBy("owner").count()
+    counts = colocated(warehouse, ["tickets"], lambda rows: rows.groupBy("owner").count())
     assert "Exchange" not in executed_plan(counts)
     assert bag(counts) == bag((str(owner), 20) for owner in range(10))
 
@@ -198,8 +198,27 @@ def test_hot_bucket_is_written_and_read_by_several_tasks(spark, warehouse, as_if
     warehouse.append("tickets", tickets(spark, 20_000, "IF(id % 50 = 0, id, 0)"))
     hottest = bucket_sizes(warehouse, "tickets").orderBy(F.desc("bytes")).first()
     assert hottest.files > 1
-    counts = read_colocated(warehouse, "tickets", hot_bucket_bytes=0).groupBy("owner").count()
-    assert "Exchange" in executed_plan(counts)
+    parts = []
+
+    def count_owners(rows):
+        parts.append(rows.groupBy("owner").count())
+        return parts[-1]
+
+    counts = colocated(warehouse, ["tickets"], count_owners, hot_bucket_bytes=hottest.bytes - 1)
+    assert bag(counts) == bag(warehouse.read("tickets").groupBy("owner").count())
+    calm, hot = parts
+    assert "Exchange" not in executed_plan(calm) and "Exchange" in executed_plan(hot)
+    assert "0" in dict(tuples(hot)) and len(tuples(calm)) > len(tuples(hot))
+
+
+def test_buckets_follow_the_data_unless_their_count_is_fixed(spark, warehouse, tmp_path):
+    sized = Warehouse(spark, str(tmp_path / "sized"))
+    sized.create(TICKETS)
+    for store, wanted, expected in (("append", 16, 16), ("append", 64, 16), ("replace", 32, 32)):
+        getattr(sized, store)("tickets", tickets(spark, 2), min_buckets=wanted)
+        assert sized.state("tickets").buckets == expected
+    warehouse.replace("tickets", tickets(spark, 2), min_buckets=32)
+    assert warehouse.state("tickets").buckets == 4
 
 
 def test_published_tables_show_committed_rows_to_sql(spark, warehouse):
