@@ -63,3 +63,19 @@ def map_chunks(
             yield pa.RecordBatch.from_pydict(function(chunk), schema)
 
     return rows.mapInArrow(run, ddl)
+
+
+def per_text(function: Callable[[pa.StringArray], Columns], ddl: str) -> Column:
+    """A struct of the fields that ``function`` gives for each ``text``, computed in chunks.
+
+    Only the text goes to Python, so rows can be filtered on the result where they lie.
+    """
+    schema = arrow_schema(ddl)
+
+    @F.arrow_udf(ddl)
+    def run(texts: pa.Array) -> pa.Array:
+        results = (function(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
+        batches = [pa.RecordBatch.from_pydict(columns, schema) for columns in results]
+        return pa.concat_batches(batches).to_struct_array()
+
+    return run(whole_text())

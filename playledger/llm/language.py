@@ -12,10 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import Columns, id_and_text, map_chunks, whole_text
+from playledger.llm.frames import Columns, map_chunks, per_text, whole_text
 from playledger.llm.words import ROLLING_BASE, Words, count_words, find_words, ranges
 from playledger.operators.joins import lookup_join
 from playledger.session import checkpoint
@@ -82,11 +82,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     in an unknown script gets the largest language and 0. A null or empty text, one without a
     letter, and any text under a model that learned nothing get ``und`` and 0.
     """
+    return docs.select("doc_id", _language(model).alias("found")).select("doc_id", "found.*")
 
-    def identify(chunk: pa.RecordBatch) -> Columns:
-        return {"doc_id": chunk["doc_id"], **_predict(model, _letter_words(chunk["text"]))}
 
-    return map_chunks(id_and_text(docs), identify, "doc_id long, lang_pred string, score double")
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+    """The rows, with all their columns, that :func:`identify_languages` scores high enough."""
+    return docs.where(_language(model)["score"] >= min_score)
+
+
+def _language(model: LanguageModel) -> Column:
+    fields = "lang_pred string, score double"
+    return per_text(lambda texts: _predict(model, _letter_words(texts)), fields)
 
 
 def _letter_words(texts: pa.StringArray) -> Words:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import Columns, id_and_text, map_chunks
+from playledger.llm.frames import Columns, per_text
 from playledger.llm.words import ROLLING_BASE, Words, split_words
 
 SYMBOLS = b"#*$%&|<>"
@@ -53,9 +54,16 @@ FROM texts LEFT JOIN repeated USING (doc_id) LEFT JOIN lines USING (doc_id)
 """
 
 
-def measure_repetition(
-    docs: DataFrame, lengths: Sequence[int] = tuple(MAX_GRAM_COVERAGE)
-) -> DataFrame:
+class Limits(NamedTuple):
+    """The base rule on words, and the greatest coverages that a kept text may have."""
+
+    min_words: int = 10
+    max_repeat_percent: int = 20
+    max_line_coverage: float = 0.3
+    max_gram_coverage: Mapping[int, float] = MAX_GRAM_COVERAGE
+
+
+def judge_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Measure the whole text of every row, with no shuffle. A text without words has all zeros.
 
     Returns ``doc_id`` and:
@@ -65,54 +73,56 @@ def measure_repetition(
     - ``n_repeat_words``: words inside a five-word window that occurs more than once.
     - ``line_coverage`` and ``gram_coverage_<n>``: the share of word characters inside lines or
       n-grams that occur more than once. First occurrences count, and overlaps count once.
+    - ``base_failed``: it is too short, as null and empty texts are, or repeats too many words.
+    - ``kept``: it passes the base rule and no coverage is above its limit; a tie passes.
     """
+    measures = F.col("measures")
+    measured = docs.select("doc_id", _measures(limits).alias("measures"))
+    return measured.select("doc_id", "measures.*", *_verdicts(measures, limits))
+
+
+def drop_repetitive(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows, with all their columns, that :func:`judge_repetition` keeps."""
+    _, kept = _verdicts(_measures(limits), limits)
+    return docs.where(kept)
+
+
+def _measures(limits: Limits) -> Column:
+    lengths = sorted(limits.max_gram_coverage)
     shares = ["line_coverage", *(f"gram_coverage_{n}" for n in lengths)]
-    fields = [f"{name} long" for name in ("doc_id", *COUNTS)] + [f"{x} double" for x in shares]
-    return map_chunks(id_and_text(docs), lambda chunk: _measure(chunk, lengths), ", ".join(fields))
+    fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in shares]
+    return per_text(lambda texts: _measure(texts, lengths), ", ".join(fields))
 
 
-def judge_repetition(
-    docs: DataFrame,
-    min_words: int = 10,
-    max_repeat_percent: int = 20,
-    max_line_coverage: float = 0.3,
-    max_gram_coverage: Mapping[int, float] = MAX_GRAM_COVERAGE,
-) -> DataFrame:
-    """:func:`measure_repetition` with the verdicts ``base_failed`` and ``kept``.
+def _verdicts(measures: Column, limits: Limits) -> tuple[Column, Column]:
+    n_words = measures["n_words"]
+    repetitive = 100 * measures["n_repeat_words"] > limits.max_repeat_percent * n_words
+    base_failed = (n_words < limits.min_words) | repetitive
+    kept = ~base_failed & (measures["line_coverage"] <= limits.max_line_coverage)
+    for n, limit in limits.max_gram_coverage.items():
+        kept &= measures[f"gram_coverage_{n}"] <= limit
+    return base_failed.alias("base_failed"), kept.alias("kept")
 
-    The base rule fails a text that is too short, as null and empty ones are, or has too many
-    repeated words. Any other text is kept unless a coverage is above its limit; a tie passes.
-    """
-    n_words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
-    base_failed = (n_words < min_words) | repetitive
-    kept = ~base_failed & (F.col("line_coverage") <= max_line_coverage)
-    for n, limit in max_gram_coverage.items():
-        kept &= F.col(f"gram_coverage_{n}") <= limit
-    measured = measure_repetition(docs, sorted(max_gram_coverage))
-    return measured.withColumns({"base_failed": base_failed, "kept": kept})
-
-
-def _measure(chunk: pa.RecordBatch, lengths: Sequence[int]) -> Columns:
-    words = split_words(chunk["text"])
+
+def _measure(texts: pa.StringArray, lengths: Sequence[int]) -> Columns:
+    words = split_words(texts)
     chars = _word_lengths(words)
     word_chars = words.per_text(chars).astype(np.int64)
     divisor = np.maximum(word_chars, 1)
-    n_dup_lines, line_chars = _duplicated_lines(chunk["text"])
-    texts = chunk["text"].cast(pa.binary()).to_pylist()
+    n_dup_lines, line_chars = _duplicated_lines(texts)
+    encoded = texts.cast(pa.binary()).to_pylist()
     columns = {
-        "doc_id": chunk["doc_id"],
         "n_words": words.per_text(),
         "word_chars": word_chars,
-        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
+        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in encoded],
         "n_dup_lines": n_dup_lines,
         "line_coverage": line_chars / divisor,
     }
     for n, covered in _duplicated_grams(words, max([BASE_WINDOW, *lengths])):
         owners = words.owners[covered]
-        columns[f"gram_coverage_{n}"] = np.bincount(owners, chars[covered], len(chunk)) / divisor
+        columns[f"gram_coverage_{n}"] = np.bincount(owners, chars[covered], len(texts)) / divisor
         if n == BASE_WINDOW:
-            columns["n_repeat_words"] = np.bincount(owners, minlength=len(chunk))
+            columns["n_repeat_words"] = np.bincount(owners, minlength=len(texts))
     return columns
 
 

@@ -26,7 +26,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
         assert name == "packing" or docs.dtypes == first.dtypes
         ids.append([row["doc_id"] for row in records(docs.select("doc_id"))])
     dropped = [set(before) - set(after) for before, after in zip(ids, ids[1:])]
-    assert dropped[:3] == [{None, 1, 2, 3, 4, 900}, {6, 901}, {902, 903}]
+    assert dropped[:3] == [{1, 2, 3, 4, 900}, {6, 901}, {None, 902, 903}]
     assert len(ids[3]) == len(set(ids[3])) and sorted(ids[5]) == sorted(ids[4])
     assert len(ids[4]) / len(ids[3]) == pytest.approx(corpus_pipeline.MIXTURE_SHARE, abs=0.08)
     assert sum(n >= 400 for n in ids[4]) / len(ids[4]) > 0.2

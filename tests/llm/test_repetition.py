@@ -8,9 +8,14 @@ import duckdb
 import pytest
 
 from playledger.llm.queries import document_quality
-from playledger.llm.repetition import MAX_GRAM_COVERAGE, REPETITION_COUNTS_SQL, judge_repetition
+from playledger.llm.repetition import (
+    MAX_GRAM_COVERAGE,
+    REPETITION_COUNTS_SQL,
+    drop_repetitive,
+    judge_repetition,
+)
 from tests.llm.corpus import by_id, documents, odd_documents, odd_rows, prose, records
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 def split(text):
@@ -79,6 +84,13 @@ def test_verdicts(spark):
     assert verdicts == list(expected.values())
 
 
+def test_filter_measures_each_text_once_and_shuffles_nothing(spark):
+    kept = drop_repetitive(odd_documents(spark))
+    assert bag(kept.select("doc_id")) == bag([(5,), (7,), (7,), (-8,), (None,)])
+    plan = physical_plan(kept)
+    assert plan.count("run(") == 1 and "Exchange" not in plan
+
+
 def test_odd_and_empty_tables(spark):
     texts = {row[0]: row[1] for row in odd_rows()}
     found = records(judge_repetition(odd_documents(spark)))
