@@ -8,28 +8,22 @@ empty output at every stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playledger.llm import language, mixing, queries, repetition, simhash
-from playledger.llm.frames import whole_row
-from playledger.operators.joins import lookup_join
 from playledger.session import checkpoint
 
-MIN_LANGUAGE_SCORE = 0.3
-
 # The mixture repeats no document, so it has to be smaller than its input to reach its weights.
 MIXTURE_SHARE = 0.6
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters or fit none of the corpus's labelled languages."""
-    identified = language.identify_languages(docs, language.fit_language_model(docs))
-    return _only(docs, identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return language.drop_unidentified(docs, language.fit_language_model(docs))
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repeat themselves too much."""
-    return _only(docs, repetition.judge_repetition(docs).where("kept"))
+    return repetition.drop_repetitive(docs)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +57,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
-
-
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``; rows without an id go."""
-    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs))
-    return lookup_join(rows, kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
