@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.session import checkpoint_and_measure, task_count
+from playledger.session import checkpoint, checkpoint_and_measure, task_count
 
 KEY_HASH = "_key_hash"
 SALT = "_salt"
@@ -88,26 +88,21 @@ def salted_join(
 class Lookup:
     """A narrow table, saved and measured, that wide rows can be joined to without moving them.
 
-    It is broadcast if it is within ``max_bytes``; otherwise joins go through :func:`skew_join`.
+    It is broadcast up to ``MAX_BROADCAST_BYTES``; beyond that, joins go through :func:`skew_join`.
 
     Args:
         variable_bytes: The bytes that a row holds in strings and arrays, if it has any.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        variable_bytes: Column | None = None,
-        max_bytes: int = MAX_BROADCAST_BYTES,
-    ):
+    def __init__(self, table: DataFrame, variable_bytes: Column | None = None):
         row_bytes = F.lit(8 * (len(table.columns) + 1))
         if variable_bytes is not None:
             row_bytes += F.coalesce(variable_bytes, F.lit(0))
         self._table, measured = checkpoint_and_measure(table, size=F.sum(row_bytes))
-        self._is_small = (measured["size"] or 0) <= max_bytes
+        self.is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
 
     def join_to(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), on if isinstance(on, str) else list(on), how)
         return skew_join(rows, self._table, on, how)
 
@@ -119,9 +114,16 @@ def lookup_join(
     how: str = "inner",
     *,
     variable_bytes: Column | None = None,
+    reread: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
-    return Lookup(table, variable_bytes).join_to(rows, on, how)
+    """Join ``rows`` to a :class:`Lookup` that is needed only once.
+
+    Args:
+        reread: The result will be read several times, so save it if it takes a shuffle.
+    """
+    lookup = Lookup(table, variable_bytes)
+    joined = lookup.join_to(rows, on, how)
+    return checkpoint(joined) if reread and not lookup.is_small else joined
 
 
 def exploded(rows: DataFrame) -> DataFrame:

@@ -84,6 +84,12 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Make every lookup table count as too large to broadcast."""
+    monkeypatch.setattr("playledger.operators.joins.MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture
 def as_if_large(configure):
     """Make Spark treat kilobytes as it would gigabytes: no broadcasts, and skew is split."""

@@ -43,7 +43,7 @@ def test_ordered_numbers_spread_equal_rows_over_tasks(skewed, as_if_large):
     assert max(size for _, size in tuples(numbered.groupBy(F.spark_partition_id()).count())) < 7000
 
 
-def test_stretches_number_in_order_and_spread_floods(spark, monkeypatch, as_if_large):
+def test_stretches_keep_order_and_spread_floods(spark, monkeypatch, as_if_large, large_lookups):
     monkeypatch.setattr("playledger.operators.stretches.MIN_STRETCH_ROWS", 1)
     seconds = "CASE WHEN id % 3 = 0 THEN 500 * (id % 2) WHEN id % 50 > 0 THEN id * 97 END"
     rows = spark.range(3_000).selectExpr(
