@@ -89,7 +89,7 @@ def fit_toxicity(
         F.col("doc_id").cast("long").alias("doc_id")
     )
     flags = flags.agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    examples = lookup_join(id_and_text(docs), flags, "doc_id").select("label", "text")
+    examples = lookup_join(id_and_text(docs), flags, "doc_id", reread=True).select("label", "text")
     model = ToxicityModel(_learn_insults(examples, max_terms), weights)
     rounded = [F.round(feature, 1) for feature in _features()]
     cells = _match(examples, model).groupBy(*rounded).agg(F.sum("label"), F.count("*")).collect()

@@ -48,7 +48,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert (n_links <= expected).all() and sum(n_links) >= 0.98 * expected.sum()
 
 
-def test_a_crowd_of_copies_and_a_chain_agree_with_all_pairs(spark):
+def test_a_crowd_of_copies_and_a_chain_agree_with_all_pairs(spark, large_lookups):
     random = np.random.default_rng(2)
     background = units(random.standard_normal((300, 32)))
     crowd = turned(random, np.repeat(background[:1], 200, axis=0), 0.99)

@@ -69,7 +69,7 @@ def test_good_documents_score_lower_than_poor_ones(spark, data_dir):
 
 
 @pytest.mark.parametrize("target", ["doc_id > 4", "false"])
-def test_odd_rows_get_finite_scores_which_are_zero_without_a_target(spark, target):
+def test_odd_rows_get_finite_scores_which_are_zero_without_a_target(spark, large_lookups, target):
     docs = odd_documents(spark)
     found = records(cross_entropy_difference(docs, docs.where(target)))
     assert sorted(row["n_tokens"] for row in found) == [1, 1, 1, 6, 7, 31, 31, 41, 41, 60_001]

@@ -9,7 +9,7 @@ from tests.llm.corpus import DOCUMENTS, odd_rows, prose, records, rows_frame, wi
 LABELS = "doc_id long, quality int, toxic int"
 
 
-def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
+def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, large_lookups):
     clean = {100 + n: (prose(100 + n, 80), "en") for n in range(300)}
     clean |= {400 + n: (prose(n, 80, "ich und sch ge ber keit zu ach"), "de") for n in range(60)}
     planted = {900: ("1234 " * 30, "en"), 901: ("bane " * 30, "en"), 902: clean[100]}

@@ -47,7 +47,7 @@ def test_a_flood_of_copies_is_spread_over_any_number_of_shards(spark):
     assert Counter(row["shard"] for row in records(placed)) == {0: 100, 1: 100, 2: 100}
 
 
-def test_odd_rows_come_back_from_the_files(spark, tmp_path):
+def test_odd_rows_come_back_from_the_files(spark, tmp_path, large_lookups):
     docs = odd_documents(spark)
     tree = fit_kd_tree(docs, ["lang", "source", "n_chars"], shards=4)
     stored = write_shards(docs, tree, str(tmp_path / "shards"))

@@ -32,7 +32,7 @@ def test_stored_pages_give_exactly_their_article(spark, data_dir):
     assert bag(found) == bag(expected)
 
 
-def test_recurring_subtrees_go_without_any_telling_markup(spark):
+def test_recurring_subtrees_go_without_any_telling_markup(spark, large_lookups):
     def page(n, paragraphs):
         story = "".join(f"<p>{text}</p>" for text in paragraphs)
         return (

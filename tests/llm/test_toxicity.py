@@ -91,7 +91,7 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert insults["trash"] < 0.1 < 0.9 < insults["grumblewort"]
 
 
-def test_odd_rows_and_labels(spark):
+def test_odd_rows_and_labels(spark, large_lookups):
     docs = odd_documents(spark)
     labels = rows_frame(spark, LABELS, [(1, 1), (2, None), (None, 1), (5, 0), (7, 0), (7, 1)])
     scores = [row["score"] for row in records(score_toxicity(docs, fit_toxicity(docs, labels)))]
