@@ -30,6 +30,9 @@ SMOOTHING = 0.1
 # iterations from freezing a poor split.
 EVIDENCE_DISCOUNT = 0.5
 
+# A shortlist is listed in runs, so that a venue that has played everything needs no huge array.
+PLACES_PER_RUN = 1024
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -84,8 +87,12 @@ def recommend(interests: DataFrame, model: TasteModel, choices: int = 10) -> Dat
 
     first_place = (F.array_position(tastes, F.array_max(tastes)) - 1) * artist_count
     places = F.least(F.col("artists_heard") + choices, F.lit(artist_count))
-    shortlist = _fit_listeners(model, interests).select(
-        "user_id", F.explode(F.sequence(first_place, first_place + places - 1)).alias("place")
+    run_end = F.least(F.col("run") + PLACES_PER_RUN - 1, "last")
+    shortlist = (
+        _fit_listeners(model, interests)
+        .select("user_id", first_place.alias("first"), (first_place + places - 1).alias("last"))
+        .withColumn("run", F.explode(F.sequence("first", "last", F.lit(PLACES_PER_RUN))))
+        .select("user_id", F.explode(F.sequence("run", run_end)).alias("place"))
     )
     offered = skew_join(exploded(shortlist), ranking, "place")
     unheard = skew_join(offered, interests, ["user_id", "artist_id"], "left_anti")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import calendar_parts, day_of, weekday_text
 from playledger.functions.events import all_present, listener
-from playledger.operators.joins import skew_join
 from playledger.operators.numbering import number_rows
 from playledger.sources.dataset import Dataset
 from playledger.star.facts import CATALOG_IDS, Facts

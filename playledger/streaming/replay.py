@@ -15,6 +15,7 @@ from playledger.streaming.sink import drain
 from playledger.warehouse import Warehouse
 
 WAVES = 3
+MAX_WAVE_ROWS = 1_000_000_000
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -22,14 +23,14 @@ StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 def replay(events: DataFrame, job: StreamJob, waves: int = WAVES) -> Warehouse:
     """Run ``job`` over all ``events`` in their stored order, and return its new warehouse.
 
-    The events land as files in several waves. The stream stops after each wave and is started
-    again from its checkpoint for the next, like a job on a schedule.
+    The events land as files in at least ``waves`` waves of bounded size. The stream stops after
+    each and is started again from its checkpoint for the next, like a job on a schedule.
     """
     spark = events.sparkSession
     feed, warehouse = Folder(spark, scratch_folder(spark, "replay")), Warehouse.scratch(spark)
     placed = with_position(events)
     ordinal, total = ordinals(placed)
-    wave = F.floor(ordinal * waves / max(total, 1)).alias("wave")
+    wave = F.floor(ordinal / min(max(total, 1) / waves, MAX_WAVE_ROWS)).alias("wave")
     placed.select(*events.columns, wave).write.partitionBy("wave").parquet(feed / "waiting")
 
     Folder(spark, feed / "landed").create()
