@@ -2,44 +2,25 @@
 
 Every element's subtree is hashed, Spark counts the pages of a host that hold each hash, and the
 subtrees that recur are deleted. Furniture that differs from page to page, such as comments and
-rotating adverts, cannot recur; it is recognised by its markup afterwards.
+rotating adverts, cannot recur; ``article`` tells it by its markup or its place in the template.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Collection, Iterator
-from itertools import accumulate, compress
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.article import main_blocks
 from playledger.llm.frames import Columns, map_chunks, whole_text
-from playledger.llm.outline import Element, Outline, outline_page
+from playledger.llm.outline import Outline, outline_page
 from playledger.operators.joins import lookup_join, skew_join
 from playledger.session import checkpoint
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-
-# Words in a class, id or role that name something other than the article.
-FURNITURE_WORDS = frozenset(
-    """
-    ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
-    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget
-    """.split()
-)
-
-# A class such as "has-sidebar" or "tag-cookies" describes its element without naming it.
-DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def extract_main_text(
     pages: DataFrame,
@@ -99,31 +80,6 @@ def extract_main_text(
     )
 
 
-def main_blocks(
-    page: Outline, recurring: Collection[int], everywhere: Collection[int]
-) -> tuple[list[str], int]:
-    """The blocks of a page's article, and how many blocks were deleted as template."""
-    template = _blocks_in(page, [e for e in page.elements if e.subtree_hash in recurring])
-    furniture = _blocks_in(page, _furniture(page))
-    articles = _marked_articles(page, template, furniture)
-    inside = _blocks_in(page, articles or _densest_container(page, template, furniture))
-    fixed = _blocks_in(page, [e for e in page.elements if e.subtree_hash in everywhere])
-    sizes = [len(text) * (yes and not no) for text, yes, no in zip(page.blocks, inside, furniture)]
-    if 2 * sum(compress(sizes, fixed)) > sum(sizes):
-        # Most of the article is on every page, so the pages are versions of one article.
-        fixed = [False] * len(fixed)
-
-    kept, n_deleted = [], 0
-    for block, text in enumerate(page.blocks):
-        if fixed[block] if inside[block] else template[block]:
-            n_deleted += 1
-        elif not furniture[block]:
-            is_menu = 2 * page.linked[block] > len(text)
-            if inside[block] or not (articles or is_menu):
-                kept.append(text)
-    return kept, n_deleted
-
-
 def _outlines(chunk: pa.RecordBatch) -> Iterator[Outline]:
     return map(outline_page, chunk["html"].to_pylist(), chunk["host"].to_pylist())
 
@@ -148,75 +104,3 @@ def _extract(chunk: pa.RecordBatch) -> Columns:
         "text": ["\n".join(blocks) for blocks, _ in results],
         "n_template_blocks": [n_deleted for _, n_deleted in results],
     }
-
-
-def _blocks_in(page: Outline, elements: list[Element]) -> list[bool]:
-    """For each block, whether it lies in one of ``elements``, which are in page order."""
-    inside: list[bool] = []
-    for element in elements:
-        inside += [False] * (element.first - len(inside))
-        inside += [True] * (element.end - len(inside))
-    return inside + [False] * (len(page.blocks) - len(inside))
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _furniture_names(element: Element) -> set[str]:
-    names = {element.tag} & FURNITURE_TAGS
-    if attributes := element.attributes:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", labels))
-        names |= FURNITURE_WORDS.intersection(map(str.lower, words))
-        if "hidden" in attributes or INVISIBLE.search(attributes.get("style") or ""):
-            names.add("hidden")
-    return names
-
-
-def _furniture(page: Outline) -> list[Element]:
-    """The elements marked as furniture, except an article's own header and the page's wrappers."""
-    lengths = list(accumulate(map(len, page.blocks), initial=0))
-    wraps_content = [False] * len(page.elements)
-    for index, element in reversed(list(enumerate(page.elements))[1:]):
-        if wraps_content[index] or element.tag == "h1" or _is_main(element):
-            wraps_content[element.parent] = True
-    found, in_article = [], [False] * len(page.elements)
-    for index, element in enumerate(page.elements[1:], 1):
-        inherited = in_article[element.parent]
-        in_article[index] = inherited or element.tag == "article" or _is_main(element)
-        names = _furniture_names(element)
-        if names and not (inherited and names == {"header"}):
-            most_text = 2 * (lengths[element.end] - lengths[element.first]) > lengths[-1]
-            if not (most_text and wraps_content[index] and element.tag != "header"):
-                found.append(element)
-    return found
-
-
-def _marked_articles(page: Outline, template: list[bool], furniture: list[bool]) -> list[Element]:
-    """The ``article`` elements, or else the ``main`` ones, without teasers of other articles."""
-    sizes = (
-        0 if is_furniture else 1 if is_template else len(text) - linked + 1
-        for text, linked, is_template, is_furniture in zip(
-            page.blocks, page.linked, template, furniture
-        )
-    )
-    reach = list(accumulate(sizes, initial=0))
-    for is_marked in (lambda element: element.tag == "article", _is_main):
-        marked = [(e, reach[e.end] - reach[e.first]) for e in page.elements if is_marked(e)]
-        if (largest := max((size for _, size in marked), default=0)) > 0:
-            return [element for element, size in marked if 4 * size >= largest]
-    return []
-
-
-def _densest_container(page: Outline, template: list[bool], furniture: list[bool]) -> list[Element]:
-    """The element whose paragraphs hold the most text of the page's own, or else of any kind."""
-    own: Counter[int] = Counter()
-    shared: Counter[int] = Counter()
-    for block, owner in enumerate(page.owners):
-        element = page.elements[owner]
-        if not furniture[block] and (size := len(page.blocks[block]) - page.linked[block]) > 0:
-            container = element.parent if element.tag == "p" else owner
-            (shared if template[block] else own)[container] += size
-    # The page itself is no container: paragraphs right in it have the template as their siblings.
-    return [page.elements[index] for index, _ in (own or shared).most_common(1) if index or not own]

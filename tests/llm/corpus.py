@@ -20,10 +20,10 @@ CLASHING_NAMES = """
 """.split()
 
 
-def rows_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence], parts: int = 2) -> DataFrame:
+def rows_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     schema = arrow_schema(ddl)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table, ddl).coalesce(parts)
+    return spark.createDataFrame(table, ddl).coalesce(2)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], lang: str = "en") -> DataFrame:

@@ -41,7 +41,8 @@ def test_counts_are_those_of_windows_centred_on_the_query():
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     base = units(random.standard_normal((1500, 64)))
-    matrix = np.vstack([base, turned(random, base[:1000], 0.901), turned(random, base[1000:], 0.899)])
+    above, below = turned(random, base[:1000], 0.901), turned(random, base[1000:], 0.899)
+    matrix = np.vstack([base, above, below])
     vectors = rows_frame(spark, VECTORS, enumerate(matrix * random.uniform(0.1, 9, (3000, 1))))
     found = by_id(near_duplicate_vectors(vectors, cell_rows=400), "vec_id")
     n_links, expected = [found[n]["n_links"] for n in range(3000)], true_links(matrix).sum(axis=1)

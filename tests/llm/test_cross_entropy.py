@@ -64,7 +64,10 @@ def test_losses_equal_those_of_models_trained_without_the_document(spark, order)
 def test_good_documents_score_lower_than_poor_ones(spark, data_dir):
     found = by_id(document_cross_entropy(spark, data_dir))
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
-    poor, good = ([found[x["doc_id"]]["score"] for x in labels if x["quality"] == q] for q in (0, 1))
+    poor, good = (
+        [found[label["doc_id"]]["score"] for label in labels if label["quality"] == value]
+        for value in (0, 1)
+    )
     assert sum(a < b for a in good for b in poor) >= 0.85 * len(good) * len(poor)
 
 

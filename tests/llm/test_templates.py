@@ -8,13 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playledger.llm.article import main_blocks
 from playledger.llm.outline import outline_page
 from playledger.llm.queries import page_texts
-from playledger.llm.templates import extract_main_text, main_blocks
+from playledger.llm.templates import extract_main_text
 from tests.llm.corpus import by_id, prose, records, rows_frame, with_clashing_columns
 from tests.support import bag
 
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = '< > </ <![ <!-- <? &# &#x ; " = p li td a svg article 9'.split()
 
 
 def blocks_of(page):
@@ -52,6 +54,20 @@ def test_recurring_subtrees_go_without_any_telling_markup(spark, large_lookups):
     assert found[20]["text"].startswith("The Daily Example\nOffer 0")
 
 
+def test_what_fills_the_other_slots_of_a_template_goes_too(spark):
+    def page(n):
+        comments = "".join(f"<div class=q><p>{prose(100 * n + k, 30)}</div>" for k in range(4))
+        return (
+            f"<div class=w><div class=k>The Daily Example</div><h1>Title {n}</h1>"
+            f"<div class=z><p>{prose(n, 40)}<div class=j>Offer {n % 3}</div><ul><li>a{n}</ul></div>"
+            f"<div class=z><p>The end of {n}</div><div class=y>{comments}</div></div>"
+        )
+
+    rows = [(n, "http://a.example/", page(n)) for n in range(1, 13)]
+    for n, row in by_id(extract_main_text(rows_frame(spark, PAGES, rows)), "page_id").items():
+        assert row["text"].split("\n") == [f"Title {n}", prose(n, 40), f"a{n}", f"The end of {n}"]
+
+
 def test_versions_of_one_article_keep_their_text(spark):
     body = f"<article><p>{prose(1, 30)}</p><p>Edition %d</p></article>"
     rows = [(n, "http://a.example/", body % n) for n in range(12)]
@@ -84,7 +100,7 @@ def test_markup_of_a_single_page(page, expected):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <? &# &#x ; \" = p li td a svg article 9".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_text_can_be_read(parts):
     assert all(block == block.strip() != "" for block in blocks_of("".join(parts)))
 
