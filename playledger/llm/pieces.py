@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,8 +20,8 @@ SEQUENCE_LENGTH = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_LISTS = pa.list_(pa.uint32())
 
-# A task forgets the words that it has encoded once there are more than this.
-CACHED_WORDS = 1_000_000
+# An encoder forgets the words that it has encoded once there are more than this.
+CACHED_WORDS = 2_000_000
 
 # The tokenizer keeps some 100 bytes per token until a call ends.
 TEXTS_PER_CALL = 256
@@ -28,6 +29,9 @@ TEXTS_PER_CALL = 256
 # Words between every kind of ASCII white space, to try whether a tokenizer looks at it.
 SPACING_PROBE = " One two,  three\tfour\nfive\x0bsix\x0cseven\r\n8 9 "
 
+# A word that hardly any text has, to mark where the others end when they are encoded together.
+SEPARATOR = "\x02"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -49,17 +53,22 @@ def cut_pieces(
     Args:
         tokenizer_path: A ``tokenizers`` JSON file on the submitting machine.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = arrow_schema(PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A task has one core, so a pool of threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        kept = shared.value
+        encoder = kept.pop("encoder", None) or Encoder(Tokenizer.from_str(kept["definition"]))
         for chunk in chunks(batches):
-            encoder = encoder or Encoder(Tokenizer.from_str(definition.value))
             ids, lengths = encoder.encode(chunk["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             pieces = _pieces(chunk["doc_id"], ids, lengths + 1, max_length)
             yield pa.RecordBatch.from_pydict(pieces, schema)
+        kept["encoder"] = encoder
 
     return id_and_text(docs).mapInArrow(cut, PIECES)
 
@@ -72,13 +81,15 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         whole, apart = self._id_lists([SPACING_PROBE]), self._id_lists(SPACING_PROBE.split())
-        self.by_word = whole.flatten().equals(apart.flatten())
+        self._separator = self._id_lists([SEPARATOR]).flatten().to_numpy()
+        self.by_word = whole.flatten().equals(apart.flatten()) and len(self._separator) == 1
         self._forget()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_word:
-            lists = self._id_lists(texts.to_pylist())
+            calls = batched(texts.to_pylist(), TEXTS_PER_CALL)
+            lists = pa.concat_arrays(list(map(self._id_lists, calls)))
             return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         words = split_words(texts)
         lists = self._cached_id_lists(words.distinct).take(words.ids)
@@ -86,26 +97,33 @@ class Encoder:
         return lists.flatten().to_numpy(), lengths.astype(np.int64)
 
     def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._cached = pa.array([], ID_LISTS)
+        self._words, self._cached = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def _cached_id_lists(self, words: pa.StringArray) -> pa.ListArray:
-        if len(self._places) > CACHED_WORDS:
+        if len(self._words) > CACHED_WORDS:
             self._forget()
-        known = self._places
-        places = [known.setdefault(w, len(known)) for w in words.to_numpy(zero_copy_only=False)]
-        unseen = list(islice(known, len(self._cached), None))
-        self._cached = pa.concat_arrays([self._cached, self._id_lists(unseen)])
-        return self._cached.take(np.array(places, np.int64))
-
-    def _id_lists(self, texts: list[str]) -> pa.ListArray:
-        lists = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                texts[first : first + TEXTS_PER_CALL], add_special_tokens=False
-            )
-            lists.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
-        return pa.chunked_array(lists, ID_LISTS).combine_chunks()
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        calls = batched(unseen.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._cached = pa.concat_arrays([self._cached, *map(self._id_lists_of_words, calls)])
+        return self._cached.take(places)
+
+    def _id_lists_of_words(self, words: Sequence[str]) -> pa.ListArray:
+        """One long text takes half the time of many short ones."""
+        ids = self._id_lists([f" {SEPARATOR} ".join([*words, ""])]).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self._id_lists(words)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _id_lists(self, texts: Sequence[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> Columns:

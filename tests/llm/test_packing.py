@@ -37,8 +37,8 @@ def count_sequences(places, capacity):
 
 def test_documents_are_cut_exactly_and_packed_tightly(spark, data_dir, stored_documents, tokenizer):
     found = records(packed_documents(spark, data_dir))
-    digests = [[row[x] for x in ("doc_id", "piece", "start", "length", "ids_crc32")] for row in found]
-    assert sorted(digests) == sorted(
+    columns = ("doc_id", "piece", "start", "length", "ids_crc32")
+    assert sorted([row[name] for name in columns] for row in found) == sorted(
         [doc_id, n, n * 2048, len(ids) // 4, zlib.crc32(ids)]
         for doc_id, doc in stored_documents.items()
         for n, ids in enumerate(plain_pieces(tokenizer, doc["text"], 2048))
@@ -54,7 +54,8 @@ def test_encoding_by_word_is_used_only_where_it_is_exact(monkeypatch, name, by_w
     encoder = Encoder(plain)
     assert encoder.by_word == by_word
     awkward = "It's  ΟΔΟΣ ́a b\x85c   x<|endoftext|>y 'LL 12,5\r\n"
-    for texts in ([""], [awkward, "", prose(1, 50)], [prose(2, 9), awkward], [prose(2, 12)]):
+    separators = f"{prose(2, 12)} \x02 a\x02"
+    for texts in ([""], [awkward, "", prose(1, 50)], [prose(2, 9), awkward], [separators]):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         ids, lengths = encoder.encode(pa.array(texts))
         assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
