@@ -58,7 +58,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
     )
     sums = _partition_sums(placed, list(amounts.values()))
     totals = {
-        name: _sum_before(partition_sums) + F.sum(amount).over(so_far)
+        name: sum_before(partition_sums, _partition()) + F.sum(amount).over(so_far)
         for (name, amount), partition_sums in zip(amounts.items(), sums)
     }
     return placed.withColumns(totals).drop(POSITION)
@@ -72,7 +72,14 @@ def with_position(rows: DataFrame) -> DataFrame:
 def ordinals(placed: DataFrame) -> tuple[Column, int]:
     """For the result of :func:`with_position`: each row's place from 0, and the row count."""
     (sizes,) = _partition_sums(placed, [F.lit(1)])
-    return _sum_before(sizes) + F.col(POSITION).bitwiseAND((1 << ROW_BITS) - 1), sum(sizes)
+    place = F.col(POSITION).bitwiseAND((1 << ROW_BITS) - 1)
+    return sum_before(sizes, _partition()) + place, sum(sizes)
+
+
+def sum_before(amounts: list[int], index: Column) -> Column:
+    """The sum of the ``amounts`` before ``index``."""
+    offsets = json.dumps(list(accumulate(amounts, initial=0)))
+    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), index)
 
 
 def _partition() -> Column:
@@ -88,8 +95,3 @@ def _partition_sums(placed: DataFrame, amounts: Sequence[Column]) -> list[list[i
         for per_partition, value in zip(sums, values):
             per_partition[partition] = value or 0
     return sums
-
-
-def _sum_before(partition_sums: list[int]) -> Column:
-    offsets = json.dumps(list(accumulate(partition_sums, initial=0)))
-    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), _partition())

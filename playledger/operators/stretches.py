@@ -7,7 +7,6 @@ row's stretch follows from its values alone, so a retried task gets the same row
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import day_of
 from playledger.operators.joins import lookup_join
-from playledger.operators.numbering import number_in_order, running_totals
+from playledger.operators.numbering import number_in_order, running_totals, sum_before
 from playledger.session import checkpoint_and_measure, task_count
 
-MIN_STRETCH_ROWS = 20_000
+MIN_STRETCH_ROWS = 250_000
 MAX_STRETCH_ROWS = 4_000_000
 
 BUCKET, DAY, MINUTE, STRETCH, FLOOD_PLACE = "_bucket", "_day", "_minute", "_stretch", "_flood_place"
@@ -35,7 +34,7 @@ def number_in_stretches(
     start: int = 0,
     ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Number ``rows`` from ``start`` in the order of ``bucket``, ``time`` and ``ties``.
+    """Number ``rows`` from ``start`` by ``bucket`` (a small number from 0), ``time`` and ``ties``.
 
     Each partition of the result holds whole stretches of that order. ``rows`` are evaluated more
     than once and must come out the same. Only a flood, one minute of one bucket that is too much
@@ -47,31 +46,43 @@ def number_in_stretches(
         MINUTE: F.hour(time) * 60 + F.minute(time),
     }
     keyed = rows.withColumns({key: F.coalesce(value, F.lit(LAST)) for key, value in cell.items()})
-    counts, measured = checkpoint_and_measure(
-        keyed.groupBy(*cell).count(), total=F.sum("count"), largest=F.max("count")
-    )
-    total, largest = measured["total"] or 0, measured["largest"] or 0
-    size = min(max(total // task_count(rows.sparkSession) + 1, MIN_STRETCH_ROWS), MAX_STRETCH_ROWS)
-
-    begun = F.filter("_starts", lambda entry: entry["minute"] <= F.col(MINUTE))
-    located = lookup_join(
-        keyed, _starts(counts, size), [BUCKET, DAY], variable_bytes=48 * F.size("_starts")
-    ).select(*keyed.columns, F.element_at(begun, -1)["stretch"].alias(STRETCH))
+    counts, measured = checkpoint_and_measure(keyed.groupBy(*cell).count(), busiest=F.max("count"))
+    buckets = dict(sorted(counts.groupBy(BUCKET).sum("count").collect()))
+    total = sum(buckets.values())
+    task_rows = min(total // task_count(rows.sparkSession) + 1, MAX_STRETCH_ROWS)
+    size = max(task_rows, MIN_STRETCH_ROWS)
+
+    if max(buckets.values(), default=0) <= size:
+        located = keyed.withColumn(STRETCH, _whole_bucket(buckets))
+    else:
+        begun = F.filter("_starts", lambda entry: entry["minute"] <= F.col(MINUTE))
+        located = lookup_join(
+            keyed, _starts(counts, size), [BUCKET, DAY], variable_bytes=48 * F.size("_starts")
+        ).select(*keyed.columns, F.element_at(begun, -1)["stretch"].alias(STRETCH))
     order, stretch = [BUCKET, DAY, time, *ties], F.col(STRETCH)
 
     place = F.row_number().over(Window.partitionBy("_task", "_first").orderBy(*order)) - 1
     numbered = (
         located.where(~stretch["is_flood"])
-        .withColumns({"_task": (stretch["first"] / size).cast("int"), "_first": stretch["first"]})
-        .repartitionById(max(math.ceil(total / size), 1), "_task")
+        .withColumn("_first", stretch["first"])
+        .withColumn("_task", (F.col("_first") / task_rows).cast("int"))
+        .repartitionById(total // task_rows + 1, "_task")
         .select(*rows.columns, (start + F.col("_first") + place).alias(name))
     )
-    if largest <= size:
+    if (measured["busiest"] or 0) <= size:
         return numbered
     floods = number_in_order(located.where(stretch["is_flood"]), order, FLOOD_PLACE, start)
     return numbered.union(floods.select(*rows.columns, stretch["first"] + F.col(FLOOD_PLACE)))
 
 
+def _whole_bucket(sizes: dict[int, int]) -> Column:
+    """The stretch of a row when no bucket needs cutting."""
+    numbered = range(max(sizes.keys() - {LAST}, default=-1) + 1)
+    place = F.least(BUCKET, F.lit(len(numbered)))
+    first = sum_before([sizes.get(bucket, 0) for bucket in numbered], place)
+    return F.struct(first.alias("first"), F.lit(False).alias("is_flood"))
+
+
 def _starts(counts: DataFrame, size: int) -> DataFrame:
     """Per bucket and day, each stretch that reaches into it and the minute from which it does.
 

@@ -58,6 +58,6 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary of staging, then refresh the dates that the delivery touches."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     rebuild_summary(warehouse, data.events)
-    touched = refresh_summary(warehouse, data.events, data.delivered_events)
+    touched = refresh_summary(warehouse, data, data.delivered_events)
     refreshed = F.col("play_date").isin(sorted(touched))
     return warehouse.read(DAILY_PLAYS.name).withColumn("refreshed", refreshed)

@@ -192,8 +192,10 @@ def loaded_copy(data: Dataset, *tables: TableSpec) -> Warehouse:
     """A new warehouse with a dataset's staging, and with star ``tables`` that are level with it."""
     warehouse = Warehouse.scratch(data.spark)
     loader = Loader(warehouse)
-    loader.stage(data.events, data.songs)
-    loader.fill_star(data.events, data.songs, tables, staging_marks(warehouse))
+    steps = (loader.stage, partial(loader.fill_star, tables=tables))
+    run_concurrently(data.spark, [partial(step, data.events, data.songs) for step in steps])
+    for spec in tables:
+        warehouse.mark(spec.name, staging_marks(warehouse))
     return warehouse
 
 

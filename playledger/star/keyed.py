@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.dates import day_of
 from playledger.functions.events import all_present, is_listener
 from playledger.operators.ranking import greatest_per_key
 from playledger.operators.stretches import number_in_stretches
@@ -19,6 +20,9 @@ from playledger.tables import ARTISTS, SONGPLAYS, USERS
 
 USER_PRECEDENCE = ["last_seen", "first_name", "last_name", "gender", "level"]
 
+# Weeks since 1970. Facts of wrong clocks are numbered together with the first or the last.
+LAST_WEEK = 8191
+
 
 def user_sightings(events: DataFrame) -> DataFrame:
     """What each event of a known user says about them, dated by ``last_seen``."""
@@ -58,7 +62,9 @@ def play_times(facts: Facts) -> DataFrame:
 def sequence_facts(facts: Facts) -> DataFrame:
     """Number the facts from 0 in the order of their columns, time first."""
     time, *ties = SONGPLAYS.input_columns
-    numbered = number_in_stretches(facts.rows, F.lit(0), time, SONGPLAYS.identity, ties=ties)
+    week = (F.unix_date(day_of(time)) / 7).cast("int")
+    bucket = F.least(F.greatest(week, F.lit(0)), F.lit(LAST_WEEK))
+    numbered = number_in_stretches(facts.rows, bucket, time, SONGPLAYS.identity, ties=ties)
     return numbered.select(*SONGPLAYS.columns)
 
 

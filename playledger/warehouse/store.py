@@ -209,6 +209,11 @@ class Warehouse:
         )
         return report
 
+    def mark(self, table: str, marks: Mapping[str, int]) -> None:
+        """Commit progress notes without rows."""
+        state = self.state(table)
+        self._commit(state, "append", marks={**state.marks, **marks})
+
     def save(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as read back."""
         self.create(spec)
