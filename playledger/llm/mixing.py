@@ -19,7 +19,7 @@ from playledger.llm.frames import id_and_text, whole_row, whole_text
 from playledger.operators.joins import lookup_join
 from playledger.session import checkpoint, checkpoint_and_measure
 
-MAX_DOMAINS = 64
+OTHER_DOMAIN = "other"
 WHITE_SPACE = "\t\n\x0b\x0c\r"
 
 # Words of a text are not independent, so its posterior counts at most this many of them.
@@ -41,14 +41,21 @@ class DomainClassifier:
     n_features: int
 
 
-def fit_domain_classifier(labelled: DataFrame, n_features: int = 1 << 16) -> DomainClassifier:
-    """Count the hashed words of every row of ``text`` and ``domain``; null domains are ignored."""
+def fit_domain_classifier(
+    labelled: DataFrame, n_features: int = 1 << 16, max_domains: int = 64
+) -> DomainClassifier:
+    """Count the hashed words of every row of ``text`` and ``domain``; null domains are ignored.
+
+    The two numbers bound the model. Beyond ``max_domains``, the smallest are merged as ``other``.
+    """
     rows = labelled.select(F.col("domain").cast("string"), whole_text()).dropna()
     words = rows.select("domain", _words()).select("domain", _feature(n_features))
     counts = checkpoint(words.groupBy("domain", "feature").count())
-    sizes = dict(sorted(counts.groupBy("domain").sum("count").limit(MAX_DOMAINS + 1).collect()))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"there may be at most {MAX_DOMAINS} domains")
+    sizes = _largest_domains(counts, max_domains + 1)
+    if len(sizes) > max_domains:
+        named = F.when(F.col("domain").isin(list(sizes)[: max_domains - 1]), F.col("domain"))
+        counts = counts.withColumn("domain", named.otherwise(OTHER_DOMAIN))
+        sizes = _largest_domains(counts, max_domains)
     total = sum(sizes.values())
 
     def log_chance(domain: str) -> Column:
@@ -70,7 +77,7 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     """
     feature = F.when(F.col("word") != "", _feature(classifier.n_features)).alias("feature")
     words = id_and_text(docs).select("doc_id", _words()).select("doc_id", feature)
-    # At most n_features rows of MAX_DOMAINS numbers.
+    # At most n_features rows of max_domains numbers.
     scored = words.join(F.broadcast(classifier.weights), "feature", "left")
     places = range(len(classifier.domains))
     sums = scored.groupBy("doc_id").agg(
@@ -151,6 +158,11 @@ def apply_copies(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _largest_domains(counts: DataFrame, limit: int) -> dict[str, int]:
+    sizes = counts.groupBy("domain").agg(F.sum("count").alias("size"))
+    return dict(sizes.orderBy(F.desc("size"), "domain").limit(limit).collect())
+
+
 def _words() -> Column:
     """A row per run between white space, and some empty ones; never none."""
     text = F.col("text")

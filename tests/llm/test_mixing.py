@@ -33,6 +33,14 @@ def test_posteriors_are_sure_of_pure_texts_and_divided_on_mixed_ones(spark):
     assert not any(word in physical_plan(members) for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_domains_beyond_the_bound_are_merged(spark):
+    examples = [("a b c d", "big"), ("a b", "mid"), ("c", "x"), ("d", "y")]
+    labelled = rows_frame(spark, "text string, domain string", examples)
+    classifier = mixing.fit_domain_classifier(labelled, max_domains=3)
+    shares = dict(zip(classifier.domains, classifier.token_shares))
+    assert shares == {"big": 0.5, "mid": 0.25, "other": 0.25}
+
+
 def test_soft_members_reach_the_targets_in_expectation_and_when_drawn(spark):
     random = np.random.default_rng(0)
     tokens, chances = random.integers(1, 500, 4_000), random.dirichlet([2, 0.6, 0.3], 4_000)
