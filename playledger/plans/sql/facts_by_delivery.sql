@@ -1,7 +1,7 @@
 -- What apply_deliveries stores, without the id.
 WITH earlier AS (
     SELECT * FROM (
-        WITH log_lines AS (SELECT * FROM main.log_lines WHERE parse_filename(file_path) < '2025-02-03')
+        WITH log_lines AS (FROM main.log_lines WHERE parse_filename(file_path) < '2025-02-03')
         SELECT * FROM {{unseen_events}}
     )
 ),
