@@ -122,7 +122,8 @@ def _content_slot(
     """The box that the template leaves for most of the page's own text, its like, and the title.
 
     The template's other slots hold comments, teasers and adverts. There is no such box if the
-    paragraphs lie right in the page, beside the template.
+    paragraphs lie right in the page, beside the template. If all of such a page recurs, it is a
+    copy rather than a template.
     """
     boxes: list[int] = []
     for index, element in enumerate(page.elements):
@@ -139,7 +140,7 @@ def _content_slot(
     if titled is not None:
         weights[titled] *= TITLE_BONUS
     if not (best := max(weights, key=weights.get, default=0)):
-        return []
+        return [] if any(size and not no for size, no in zip(sizes, template)) else within
     slot = page.elements[best]
 
     def continues(element: Element) -> bool:

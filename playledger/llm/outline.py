@@ -87,7 +87,7 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._silent:
-            if tag == self._silent[-1]:
+            if tag in SILENT_TAGS or tag in BLOCK_TAGS:
                 self._silent.append(tag)
         elif tag in BLOCK_TAGS:
             self._end_block()
@@ -101,12 +101,13 @@ class _Reader(HTMLParser):
             self._end_block()
 
     def handle_endtag(self, tag: str) -> None:
-        if self._silent:
-            if tag == self._silent[-1]:
-                self._silent.pop()
+        if tag in self._silent:
+            while self._silent.pop() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
+            self._silent.clear()
             self._end_through(tag)
 
     def handle_data(self, data: str) -> None:

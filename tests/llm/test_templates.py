@@ -92,8 +92,9 @@ def test_versions_of_one_article_keep_their_text(spark):
             ["Title", "The whole story"],
         ),
         ("<div>" * 5_000 + "deep", ["deep"]),
+        ("<div>a<noscript><div>n</div>m</noscript><button>left open</div>b", "a b"),
     ],
-    ids=["text", "silent", "tags", "implied ends", "menu", "wrappers", "names", "deep"],
+    ids=["text", "silent", "tags", "implied ends", "menu", "wrappers", "names", "deep", "open"],
 )
 def test_markup_of_a_single_page(page, expected):
     assert blocks_of(page) == (expected.split() if isinstance(expected, str) else expected)
@@ -109,6 +110,7 @@ def test_odd_and_empty_tables(spark):
     long_text, url = prose(1, 200_000), "http://a.example/"
     cases = [(1, None, None, ""), (2, url, "", ""), (None, "::", "plain", "plain")]
     cases += [(4, url, f"<p>{long_text}", long_text), *[(5, url, "<p>twice", "twice")] * 3]
+    cases += [(n, url, f"<!-- {n} --><p>all alike", "all alike") for n in (6, 7, 8)]
     pages = with_clashing_columns(rows_frame(spark, PAGES, (case[:3] for case in cases)))
     found = extract_main_text(pages).select("page_id", "url", "text")
     assert bag(found) == bag((page_id, url, text) for page_id, url, _, text in cases)
