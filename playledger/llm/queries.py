@@ -10,7 +10,7 @@ from playledger.llm.collisions import near_duplicate_vectors
 from playledger.llm.cross_entropy import cross_entropy_difference
 from playledger.llm.packing import pack
 from playledger.llm.pieces import cut_pieces, tokenizer_file
-from playledger.llm.repetition import judge_repetition
+from playledger.llm.repetition import COUNTS, judge_repetition
 from playledger.llm.simhash import near_duplicates
 from playledger.llm.templates import extract_main_text
 from playledger.operators.joins import lookup_join
@@ -95,7 +95,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition measures, and whether the rules keep it."""
-    return judge_repetition(read_table(spark, data_dir, "documents"))
+    judged = judge_repetition(read_table(spark, data_dir, "documents"))
+    leading = ["doc_id", *COUNTS, "base_failed", "kept"]
+    return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
