@@ -9,12 +9,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -37,6 +38,15 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a chunk at a time, unless the session has its own setting.
+
+    Both sides keep buffers of several times the largest batch, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -46,6 +56,13 @@ def chunks(
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // chunk_bytes, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back, which a process that outlives its work would otherwise sit on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_chunks(
@@ -57,6 +74,7 @@ def map_chunks(
 ) -> DataFrame:
     """Apply ``function`` to :func:`chunks` of ``rows``; it returns the columns of ``ddl``."""
     schema = arrow_schema(ddl)
+    bound_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, column, chunk_bytes):
@@ -65,17 +83,17 @@ def map_chunks(
     return rows.mapInArrow(run, ddl)
 
 
-def per_text(function: Callable[[pa.StringArray], Columns], ddl: str) -> Column:
+def per_text(rows: DataFrame, function: Callable[[pa.StringArray], Columns], ddl: str) -> Column:
     """A struct of the fields that ``function`` gives for each ``text``, computed in chunks.
 
     Only the text goes to Python, so rows can be filtered on the result where they lie.
     """
     schema = arrow_schema(ddl)
+    bound_batches(rows.sparkSession)
 
     @F.arrow_udf(ddl)
-    def run(texts: pa.Array) -> pa.Array:
-        results = (function(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
-        batches = [pa.RecordBatch.from_pydict(columns, schema) for columns in results]
-        return pa.concat_batches(batches).to_struct_array()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks(pa.record_batch({"text": texts}) for texts in batches):
+            yield pa.RecordBatch.from_pydict(function(chunk["text"]), schema).to_struct_array()
 
     return run(whole_text())

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import Columns, map_chunks, per_text, whole_text
+from playledger.llm.frames import Columns, map_chunks, per_text, release_memory, whole_text
 from playledger.llm.words import ROLLING_BASE, Words, count_words, find_words, ranges
 from playledger.operators.joins import lookup_join
 from playledger.session import checkpoint
@@ -72,7 +72,9 @@ def fit_language_model(
     features = lookup_join(
         features, totals, ["label", "length"], variable_bytes=F.octet_length("label")
     ).withColumn("log_frequency", F.log(F.col("count") / F.col("total")))
-    return _as_model(_most_frequent(features, max_entries).toArrow(), longest_gram)
+    model = _as_model(_most_frequent(features, max_entries).drop("count").toArrow(), longest_gram)
+    release_memory()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,17 +84,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     in an unknown script gets the largest language and 0. A null or empty text, one without a
     letter, and any text under a model that learned nothing get ``und`` and 0.
     """
-    return docs.select("doc_id", _language(model).alias("found")).select("doc_id", "found.*")
+    identified = docs.select("doc_id", _language(docs, model).alias("found"))
+    return identified.select("doc_id", "found.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows, with all their columns, that :func:`identify_languages` scores high enough."""
-    return docs.where(_language(model)["score"] >= min_score)
+    return docs.where(_language(docs, model)["score"] >= min_score)
 
 
-def _language(model: LanguageModel) -> Column:
+def _language(docs: DataFrame, model: LanguageModel) -> Column:
     fields = "lang_pred string, score double"
-    return per_text(lambda texts: _predict(model, _letter_words(texts)), fields)
+    return per_text(docs, lambda texts: _predict(model, _letter_words(texts)), fields)
 
 
 def _letter_words(texts: pa.StringArray) -> Words:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from playledger.llm.frames import Columns, arrow_schema, chunks, id_and_text
+from playledger.llm.frames import Columns, arrow_schema, bound_batches, chunks, id_and_text
 from playledger.llm.words import ranges, split_words
 
 SEQUENCE_LENGTH = 2048
@@ -57,6 +57,7 @@ def cut_pieces(
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = arrow_schema(PIECES)
+    bound_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so a pool of threads would only spin.

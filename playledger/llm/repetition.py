@@ -77,21 +77,21 @@ def judge_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     - ``kept``: it passes the base rule and no coverage is above its limit; a tie passes.
     """
     measures = F.col("measures")
-    measured = docs.select("doc_id", _measures(limits).alias("measures"))
+    measured = docs.select("doc_id", _measures(docs, limits).alias("measures"))
     return measured.select("doc_id", "measures.*", *_verdicts(measures, limits))
 
 
 def drop_repetitive(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows, with all their columns, that :func:`judge_repetition` keeps."""
-    _, kept = _verdicts(_measures(limits), limits)
+    _, kept = _verdicts(_measures(docs, limits), limits)
     return docs.where(kept)
 
 
-def _measures(limits: Limits) -> Column:
+def _measures(docs: DataFrame, limits: Limits) -> Column:
     lengths = sorted(limits.max_gram_coverage)
     shares = ["line_coverage", *(f"gram_coverage_{n}" for n in lengths)]
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in shares]
-    return per_text(lambda texts: _measure(texts, lengths), ", ".join(fields))
+    return per_text(docs, lambda texts: _measure(texts, lengths), ", ".join(fields))
 
 
 def _verdicts(measures: Column, limits: Limits) -> tuple[Column, Column]:
