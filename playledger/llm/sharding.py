@@ -83,7 +83,9 @@ def fit_kd_tree(
 
 def assign_shards(docs: DataFrame, tree: KdTree) -> DataFrame:
     """``docs`` with the column ``shard``, which replaces any of that name."""
-    rows = docs.select(whole_row(docs), *_coordinates(tree.dimensions), F.lit(0).alias("node"))
+    rows = docs.select(whole_row(docs), *_coordinates(tree.dimensions))
+    # Always 0, but a constant key would turn the first join into a nested loop.
+    rows = rows.withColumn("node", (F.col("text_hash") % 1).cast("int"))
     for cuts in tree.levels:
         node = F.when(_is_upper(len(tree.dimensions)), F.col("upper")).otherwise(F.col("node"))
         rows = cuts.join_to(rows, "node", "left").withColumn("node", node).select(*rows.columns)
@@ -91,7 +93,7 @@ def assign_shards(docs: DataFrame, tree: KdTree) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: KdTree, folder: str) -> DataFrame:
-    """Store ``docs`` as Parquet under the new ``folder``, in ``shard=N`` subfolders, by ``doc_id``.
+    """Store ``docs`` as Parquet under the new ``folder``, as even files in ``shard=N`` folders.
 
     Returns the stored rows with ``shard`` and ``slot``, their place in it from 0; columns of those
     names are replaced. Repeated rows get a slot each. A shard can stay empty if there are few rows
@@ -99,7 +101,9 @@ def write_shards(docs: DataFrame, tree: KdTree, folder: str) -> DataFrame:
     """
     assigned = assign_shards(docs, tree).drop("slot")
     files = max(math.ceil(tree.total_bytes / FILE_BYTES), task_count(docs.sparkSession))
-    laid_out = assigned.repartitionByRange(files, "shard", "doc_id")
+    per_shard = math.ceil(files / tree.shards)
+    file = F.col("shard") * per_shard + F.pmod(F.hash("doc_id"), F.lit(per_shard))
+    laid_out = assigned.repartitionById(tree.shards * per_shard, file)
     laid_out.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(
         folder, compression="zstd"
     )
