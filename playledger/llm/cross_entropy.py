@@ -190,26 +190,28 @@ def _count_blocks(
                 [np.bincount(x.ravel(), minlength=len(block.keys)) for x in (target, block.grams)]
             )
             shards, firsts = np.unique(block.shards, return_index=True)
-            key_gaps = (np.diff(keys, prepend=0) for keys in np.split(block.keys, firsts[1:]))
+            key_gaps = np.diff(block.keys, prepend=0)
+            key_gaps[firsts] = block.keys[firsts]
             yield pa.record_batch(
                 {
                     "block": pa.repeat(batch["block"][row], len(shards)),
                     "shard": shards,
-                    "keys": list(map(_pack, key_gaps)),
-                    "counts": list(map(_pack, np.split(counts, firsts[1:]))),
+                    "keys": _pack(key_gaps, firsts),
+                    "counts": _pack(counts.ravel(), 2 * firsts),
                 }
             )
 
 
 def _total_shard(requests: pa.Table) -> pa.Table:
     """Answer each block's counts with the totals over all blocks, in the same order."""
-    keys = [np.cumsum(_unpack(packed)) for packed in requests["keys"].to_pylist()]
+    key_gaps, firsts = _unpack(requests["keys"])
+    key_gaps[firsts[1:]] -= np.add.reduceat(key_gaps, firsts)[:-1]
     counts = _unpack_counts(requests)
-    grams = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
+    grams = pa.array(np.cumsum(key_gaps)).dictionary_encode().indices.to_numpy()
     for model in counts.T:
         model[:] = np.bincount(grams, model)[grams]
-    answers = np.split(counts, np.cumsum([len(part) for part in keys])[:-1])
-    return requests.select(["block", "shard"]).append_column("counts", [list(map(_pack, answers))])
+    answers = _pack(counts.ravel(), 2 * firsts)
+    return requests.select(["block", "shard"]).append_column("counts", answers)
 
 
 def _score_block(row: pa.Table, answers: pa.Table, model: Smoothing, n_shards: int) -> pa.Table:
@@ -250,19 +252,38 @@ def _score_block(row: pa.Table, answers: pa.Table, model: Smoothing, n_shards: i
     )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers by byte plane, without the empty planes, so that a shuffle compresses them."""
-    width = max((int(numbers.max()).bit_length() + 7) // 8, 1)
-    planes = numbers.astype("<i8").reshape(-1, 1).view(np.uint8).T
-    return bytes([width]) + planes[:width].tobytes()
+def _pack(numbers: np.ndarray, firsts: np.ndarray) -> pa.BinaryArray:
+    """One value for the run that begins at each of ``firsts``, in seven bits to a byte.
 
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, : len(planes)] = planes.T
-    return numbers.view("<i8").ravel()
+    Most gaps and counts take a single byte; the top bit says that another follows.
+    """
+    sizes = np.ones(len(numbers), np.int32)
+    for bits in range(7, int(numbers.max()).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    places = np.cumsum(sizes) - sizes
+    data = np.empty(sizes.sum(), np.uint8)
+    offsets = np.append(places[firsts], len(data)).astype(np.int32)
+    while len(numbers):
+        more = numbers >= 128
+        data[places] = numbers.astype(np.uint8) | more.view(np.uint8) << 7
+        numbers, places = numbers[more] >> 7, places[more] + 1
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+
+
+def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The arguments of :func:`_pack` that would give these values."""
+    data = np.frombuffer(b"".join(packed.to_numpy()), np.uint8)
+    places = np.flatnonzero(np.append(True, data[:-1] < 128))
+    numbers = (data[places] & 127).astype(np.int64)
+    longer, step = np.flatnonzero(data[places] >= 128), 1
+    while len(longer):
+        following = data[places[longer] + step]
+        numbers[longer] |= (following & 127).astype(np.int64) << 7 * step
+        longer, step = longer[following >= 128], step + 1
+    sizes = pc.binary_length(packed).to_numpy()
+    return numbers, np.searchsorted(places, np.cumsum(sizes) - sizes)
 
 
 def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    return np.concatenate([_unpack(packed) for packed in rows["counts"].to_pylist()]).reshape(-1, 2)
+    return _unpack(rows["counts"])[0].reshape(-1, 2)
