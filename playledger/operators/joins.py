@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ MAX_HOT_KEYS = 100
 TILE_ROWS = 1024
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A sieve has this many 64-bit words, and a key sets this many bits in one of them. It lets about 1%
+# of the other keys through when it holds five million, and a third when it holds the most.
+SIEVE_WORDS = 1 << 20
+SIEVE_BITS = 3
+MAX_SIEVE_KEYS = 25_000_000
+
 
 def skew_join(
     left: DataFrame,
@@ -85,6 +92,34 @@ def salted_join(
     return skew_join(dealt, copied, [*on, SALT], how, nulls_equal=nulls_equal).drop(SALT)
 
 
+def sieved_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    words: int = SIEVE_WORDS,
+) -> DataFrame:
+    """An inner or left :func:`skew_join` that shuffles few of the left rows without a match.
+
+    The right keys are broadcast as a blocked Bloom filter (Putze et al., 2007) of at most ``words``
+    rows, however many they are. A left join reads ``left`` twice.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins can be sieved")
+    digest = F.xxhash64(*([on] if isinstance(on, str) else on))
+    word = F.shiftrightunsigned(digest, 6 * SIEVE_BITS) % words
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(SIEVE_BITS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    sieve = right.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = left.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    passed, stopped = (tested.where(test).drop("_word", "_bits") for test in (passes, ~passes))
+    joined = skew_join(passed, right, on, how)
+    return joined if how == "inner" else joined.unionByName(stopped, allowMissingColumns=True)
+
+
 class Lookup:
     """A narrow table, saved and measured, that wide rows can be joined to without moving them.
 
@@ -92,19 +127,25 @@ class Lookup:
 
     Args:
         variable_bytes: The bytes that a row holds in strings and arrays, if it has any.
+        sparse: Few of the rows will have a match, so use :func:`sieved_join` while the keys fit.
     """
 
-    def __init__(self, table: DataFrame, variable_bytes: Column | None = None):
+    def __init__(
+        self, table: DataFrame, variable_bytes: Column | None = None, *, sparse: bool = False
+    ):
         row_bytes = F.lit(8 * (len(table.columns) + 1))
         if variable_bytes is not None:
             row_bytes += F.coalesce(variable_bytes, F.lit(0))
-        self._table, measured = checkpoint_and_measure(table, size=F.sum(row_bytes))
+        self._table, measured = checkpoint_and_measure(
+            table, size=F.sum(row_bytes), keys=F.count("*")
+        )
         self.is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
+        self._is_sieved = sparse and measured["keys"] <= MAX_SIEVE_KEYS
 
     def join_to(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self._table), on if isinstance(on, str) else list(on), how)
-        return skew_join(rows, self._table, on, how)
+        return (sieved_join if self._is_sieved else skew_join)(rows, self._table, on, how)
 
 
 def lookup_join(
@@ -114,6 +155,7 @@ def lookup_join(
     how: str = "inner",
     *,
     variable_bytes: Column | None = None,
+    sparse: bool = False,
     reread: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a :class:`Lookup` that is needed only once.
@@ -121,7 +163,7 @@ def lookup_join(
     Args:
         reread: The result will be read several times, so save it if it takes a shuffle.
     """
-    lookup = Lookup(table, variable_bytes)
+    lookup = Lookup(table, variable_bytes, sparse=sparse)
     joined = lookup.join_to(rows, on, how)
     return checkpoint(joined) if reread and not lookup.is_small else joined
 
