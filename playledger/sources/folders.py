@@ -54,12 +54,16 @@ def read_song_folder(spark: SparkSession, root: str) -> DataFrame:
 def stream_log_folder(
     spark: SparkSession, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`read_log_folder`, for files as they land. The folder need not exist yet."""
+    """Like :func:`read_log_folder`, for files as they land. The folder need not exist yet.
+
+    Warns of the hidden names that it holds now; those that land later are told on the next start.
+    """
     Folder(spark, root).create()
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _raw_records(reader.text(root, recursiveFileLookup=True), root)
+    with warning_of_hidden_names(spark, root):
+        return _raw_records(reader.text(root, recursiveFileLookup=True), root)
 
 
 @contextmanager

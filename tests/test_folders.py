@@ -36,6 +36,12 @@ def test_load_warns_of_the_names_that_it_cannot_read(warehouse, tmp_path):
         assert Loader(warehouse).copy_songs(root).stored_rows == 1
 
 
+def test_stream_warns_of_the_names_that_it_cannot_read(spark, tmp_path):
+    root = write_files(tmp_path / "logs", dict.fromkeys(("a.json", "01/_b.json"), "{}"))
+    with pytest.warns(UserWarning, match=r"1 hidden names .*'01/_b.json'"):
+        assert folders.stream_log_folder(spark, root).isStreaming
+
+
 def test_song_files_come_back_whole_from_any_depth_and_odd_names(spark, tmp_path):
     root = str(tmp_path / "my songs+more")
     files = [("top.json", "{\n}\n"), ("A/year=1/C/a b+c%20.json", "😀"), ("A/B/C/D/deep.json", "x")]
