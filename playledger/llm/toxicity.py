@@ -52,9 +52,12 @@ class Bar(NamedTuple):
 # A word becomes an insult on strong evidence of its own, or on little if its stem stands out too.
 WORD_BAR, STEM_BAR, INFLECTION_BAR = Bar(10, 12), Bar(3, 12), Bar(10, 2)
 
+# A stem stands for its unlisted forms only if those are more likely toxic than not.
+MIN_STEM_STRENGTH = 0.5
+
 
 class ToxicityModel(NamedTuple):
-    """``insults`` holds each one's strength, from 0 to 1.
+    """``insults`` holds each one's strength from 0 to 1, and ``stems`` that of any other form.
 
     ``coefficients`` are those of a logistic curve: the intercept, and the factors on the logarithms
     of a text's matched weight and of its density. The defaults are a model that needs no labels.
@@ -63,6 +66,7 @@ class ToxicityModel(NamedTuple):
     insults: Mapping[str, float] = dict.fromkeys(KNOWN_INSULTS, 1.0)
     weights: Weights = Weights()
     coefficients: tuple[float, float, float] = (-4.0, 2.0, 1.5)
+    stems: Mapping[str, float] = {}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -83,14 +87,15 @@ def fit_toxicity(
     default model.
 
     Args:
-        max_terms: Bounds the model: at most this many insults are learned, the surest first.
+        max_terms: Bounds the model: it learns at most this many words and stems, the surest first.
     """
     flags = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(
         F.col("doc_id").cast("long").alias("doc_id")
     )
     flags = flags.agg(F.max(F.col("toxic").cast("int")).alias("label"))
     examples = lookup_join(id_and_text(docs), flags, "doc_id", reread=True).select("label", "text")
-    model = ToxicityModel(_learn_insults(examples, max_terms), weights)
+    insults, stems = _learn_insults(examples, max_terms)
+    model = ToxicityModel(insults, weights, stems=stems)
     rounded = [F.round(feature, 1) for feature in _features()]
     cells = _match(examples, model).groupBy(*rounded).agg(F.sum("label"), F.count("*")).collect()
     return model._replace(coefficients=_calibrate(np.array(cells), model.coefficients))
@@ -102,6 +107,10 @@ def _tokens(texts: pa.StringArray) -> Words:
     return find_words(texts, TOKEN)
 
 
+def _stems(words: pa.StringArray) -> pa.StringArray:
+    return pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
+
+
 def _look_up(words: pa.StringArray, values: Mapping[str, float], default: float) -> np.ndarray:
     places = pc.index_in(words, pa.array(list(values), pa.string())).fill_null(len(values))
     return np.array([*values.values(), default])[places.to_numpy()]
@@ -120,7 +129,8 @@ def _match(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _match_clauses(tokens: Words, model: ToxicityModel, grammar: Transducer) -> Columns:
     classes = _look_up(tokens.distinct, WORD_SYMBOLS, WORD)
-    strengths = _look_up(tokens.distinct, model.insults, 0.0)
+    listed = _look_up(tokens.distinct, model.insults, 0.0)
+    strengths = np.where(listed > 0, listed, _look_up(_stems(tokens.distinct), model.stems, 0.0))
     classes[(classes == WORD) & (strengths > 0)] = INSULT
     symbols, strengths = classes[tokens.ids], np.where(classes == INSULT, strengths, 1.0)
 
@@ -155,8 +165,10 @@ def _inside_quotation(
     return ((before - by_text[owners]) % 2 == 1) & (before < by_text[owners + 1])
 
 
-def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The known insults, and the other words that mark toxic texts.
+def _learn_insults(
+    examples: DataFrame, max_terms: int
+) -> tuple[dict[str, float], dict[str, float]]:
+    """The known insults with the other words that mark toxic texts, and the stems that do.
 
     Plain counts pick the candidates. Each is then judged by the number of different pairs of
     neighbours that it stands between, so that copies and shared passages count once.
@@ -164,7 +176,7 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     insults = dict.fromkeys(KNOWN_INSULTS, 1.0)
     counts, sizes = checkpoint_and_measure(count_words(examples, _tokens), **_by_label("count"))
     if not (sizes["toxic"] and sizes["clean"]):
-        return insults
+        return insults, {}
     prior = sizes["toxic"] / (sizes["toxic"] + sizes["clean"])
     word, stem = F.col("word"), F.substring("word", 1, STEM_LETTERS)
     is_new = (F.length(word) <= MAX_TERM_LETTERS) & ~word.isin(*WORD_SYMBOLS)
@@ -194,7 +206,21 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     # A known insult starts at full strength, and clean uses wear it down.
     for term, toxic, clean in _tally(contexts.where(word.isin(*KNOWN_INSULTS)), word).collect():
         insults[term] = (toxic + 2) / (toxic + clean + 2)
-    return insults
+    return insults, _productive_stems(_tally(inflections, word), max_terms)
+
+
+def _productive_stems(forms: DataFrame, max_terms: int) -> dict[str, float]:
+    """The stems that probably have more toxic forms than the labelled texts happen to show.
+
+    Forms that were seen once estimate those still unseen (Good, 1953). They are set against all
+    clean uses of the stem, so it drops out once its toxic forms are known or it is often harmless.
+    """
+    seen_once = F.count_if((F.col("toxic") == 1) & (F.col("clean") == 0))
+    stems = forms.groupBy(F.substring("term", 1, STEM_LETTERS).alias("stem")).agg(
+        (seen_once / (seen_once + F.sum("clean") + 1)).alias("strength")
+    )
+    strong = stems.where(F.col("strength") > MIN_STEM_STRENGTH)
+    return dict(strong.orderBy(F.desc("strength"), "stem").limit(max_terms).collect())
 
 
 def _by_label(amount: str) -> dict[str, Column]:
@@ -221,7 +247,7 @@ def _telling(counts: DataFrame, term: Column, bar: Bar, prior: float) -> DataFra
 def _contexts(chunk: pa.RecordBatch, words: pa.StringArray, stems: pa.StringArray) -> Columns:
     tokens = _tokens(chunk["text"])
     listed = pc.is_in(tokens.distinct, pa.concat_arrays([words, pa.array(KNOWN_INSULTS)]))
-    inflected = pc.is_in(pc.utf8_slice_codeunits(tokens.distinct, 0, STEM_LETTERS), stems)
+    inflected = pc.is_in(_stems(tokens.distinct), stems)
     places = np.flatnonzero(pc.or_(listed, inflected).to_numpy(zero_copy_only=False)[tokens.ids])
     keys, neighbours = tokens.keys().view(np.uint64), np.zeros(len(places), np.uint64)
     for step in (-1, 1):

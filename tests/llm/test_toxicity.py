@@ -91,6 +91,23 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert insults["trash"] < 0.1 < 0.9 < insults["grumblewort"]
 
 
+def test_unseen_forms_of_a_stem_count_unless_clean_texts_use_it_too(spark):
+    def amid(seed, words):
+        return f"{prose(seed, 20)} {words} {prose(seed + 1000, 20)}"
+
+    endings = "a e i o u en er es ig ish ly ous".split()
+    toxic = [amid(n, f"grumble{end} snarkle{end}") for n, end in enumerate(endings)]
+    toxic += [amid(n, "snarklewort") for n in range(20, 50)]
+    clean = [amid(n, "snarkbird" if n < 120 else "") for n in range(100, 400)]
+    labels = rows_frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+    assert model.stems.keys() == {"grumb"}
+
+    texts = ["You grumbleton.", "You are no grumbleton.", "You snarklewort.", "You snarkbird."]
+    weights = [row["weight"] for row in records(score_toxicity(documents(spark, texts), model))]
+    assert min(weights[0], weights[2]) > 2 and 0.2 > weights[1] > weights[3] == 0
+
+
 def test_odd_rows_and_labels(spark, large_lookups):
     docs = odd_documents(spark)
     labels = rows_frame(spark, LABELS, [(1, 1), (2, None), (None, 1), (5, 0), (7, 0), (7, 1)])
