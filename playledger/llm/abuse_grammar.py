@@ -11,17 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from playledger.llm.transducers import Transducer, compose, tabulate
+from playledger.llm.transducers import Rule, Transducer, compose, tabulate
 
-SYMBOLS = range(13)
+SYMBOLS = range(15)
 (
     WORD,
     END,
+    PAUSE,
     QUOTE,
     INSULT,
     INTENSIFIER,
     INTENT,
     VIOLENCE,
+    SPEAKER,
     ADDRESSEE,
     THIRD_PARTY,
     NEGATION,
@@ -30,12 +32,13 @@ SYMBOLS = range(13)
     ABUSE,
 ) = SYMBOLS
 
-# A token is a word with its inner apostrophes, or a mark that ends a clause or a quotation.
-TOKEN = r"""\p{L}[\p{L}\p{M}]*(?:['’]\p{L}+)*|[.!?;"“”„«»]"""
+# A token is a word with its inner apostrophes, or a mark that divides or quotes clauses.
+TOKEN = r"""\p{L}[\p{L}\p{M}]*(?:['’]\p{L}+)*|[.!?;,:"“”„«»]"""
 
 # The grammar's word classes, in English with the commonest German, French and Spanish forms.
 WORD_CLASSES = {
     END: ". ! ? ; but however although aber sondern mais pero",
+    PAUSE: ", :",
     QUOTE: '" “ ” „ « »',
     INSULT: """
         asshole assholes bastard bastards bitch clown clowns coward cretin disgusting dumb dumbass
@@ -53,6 +56,7 @@ WORD_CLASSES = {
         beat burn destroy hang hurt kill murder punch shoot stab strangle
         erschießen töten umbringen frapper tuer golpear matar
     """,
+    SPEAKER: "i i've we we've ich wir j'ai nosotros yo",
     ADDRESSEE: "you you're your yourself yourselves dich dir euch toi tu vous eres tú usted",
     THIRD_PARTY: "he he's her him she she's them they they're ihn ils lui ella ellos él",
     NEGATION: """
@@ -88,13 +92,13 @@ class Weights(NamedTuple):
 
 def build_grammar(weights: Weights = Weights()) -> Transducer:
     rules = (
-        (_insult, 0),
-        (_threat, 0),
-        (_target, (WORD, 0, 0)),
-        (_negation, 0),
-        (_reported_speech, (False, False)),
+        (_across_pauses(_insult(weights)), 0),
+        (_across_pauses(_threat(weights)), 0),
+        (_across_pauses(_target(weights)), (WORD, 0, 0)),
+        (_negation(weights), 0),
+        (_reported_speech(weights), (False, False, False)),
     )
-    return compose(*(tabulate(rule(weights), start, len(SYMBOLS)) for rule, start in rules))
+    return compose(*(tabulate(rule, start, len(SYMBOLS)) for rule, start in rules))
 
 
 def weigh_clause(grammar: Transducer, symbols: Sequence[int], strengths: Sequence[float]) -> float:
@@ -107,6 +111,11 @@ def weigh_clause(grammar: Transducer, symbols: Sequence[int], strengths: Sequenc
     return total
 
 
+def _across_pauses(rule: Rule) -> Rule:
+    """``rule`` as if the clause had no pauses, so that they use up none of its reach."""
+    return lambda state, symbol: (state, symbol, 1.0) if symbol == PAUSE else rule(state, symbol)
+
+
 def _insult(weights: Weights):
     """``INTENSIFIER? INSULT`` becomes ``ABUSE``."""
 
@@ -153,11 +162,13 @@ def _target(weights: Weights):
 
 
 def _negation(weights: Weights):
-    """``NEGATION`` weakens what follows; only plain words use up its reach."""
+    """``NEGATION`` weakens what follows, up to a pause; only plain words use up its reach."""
 
     def rule(reach, symbol):
         if symbol == NEGATION:
             return NEGATION_REACH, symbol, 1.0
+        if symbol == PAUSE:
+            return 0, symbol, 1.0
         weight = weights.negated if reach and symbol == ABUSE else 1.0
         return max(reach - (symbol == WORD), 0), symbol, weight
 
@@ -165,11 +176,15 @@ def _negation(weights: Weights):
 
 
 def _reported_speech(weights: Weights):
-    """Whatever follows a ``REPORT`` verb or stands in quotation marks is someone else's."""
+    """Whatever follows a ``REPORT`` verb or stands in quotation marks is someone else's.
+
+    After "I said" or "we told", the words are still the writer's own.
+    """
 
     def rule(state, symbol):
-        reported, quoted = state
+        reported, quoted, after_speaker = state
         weight = weights.reported if (reported or quoted) and symbol == ABUSE else 1.0
-        return (reported or symbol == REPORT, quoted != (symbol == QUOTE)), symbol, weight
+        reported = reported or (symbol == REPORT and not after_speaker)
+        return (reported, quoted != (symbol == QUOTE), symbol == SPEAKER), symbol, weight
 
     return rule

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playledger.llm.abuse_grammar import (
     END,
     INSULT,
+    PAUSE,
     QUOTE,
     TOKEN,
     VIOLENCE,
@@ -150,7 +151,7 @@ def _match_clauses(tokens: Words, model: ToxicityModel, grammar: Transducer) ->
             [1.0] * opened + strengths[tokens.ids[first:end]].tolist(),
         )
     return {
-        "n_words": tokens.per_text((symbols != END) & (symbols != QUOTE)).astype(np.int64),
+        "n_words": tokens.per_text(~np.isin(symbols, (END, PAUSE, QUOTE))).astype(np.int64),
         "n_clauses": np.bincount(owners[weights > 0], minlength=tokens.n_texts),
         "weight": np.bincount(owners, weights, tokens.n_texts).astype(np.float64),
     }

@@ -24,7 +24,14 @@ CLAUSE_WEIGHTS = {
     "Thank you\nIdiot": 1,
     "You are not an idiot.": 0.15,
     "It is not late, but you are an idiot.": 3,
+    "No, you are an idiot.": 3,
+    "It is not late, you idiot.": 3,
+    "You, sir, are an idiot.": 3,
     "She said you are an idiot.": 0.3,
+    "She said: you are an idiot.": 0.3,
+    "I said you are an idiot.": 3,
+    "She claims I said you are an idiot.": 0.3,
+    "I told you I will kill you.": 6,
     'The note read "Go away. You are an idiot." Nobody laughed.': 0.3,
     'A 12" record. You are an idiot.': 3,
     "I will kill you.": 6,
