@@ -89,7 +89,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, with all their columns, that :func:`identify_languages` scores high enough."""
+    """The rows, with all their columns, that :func:`identify_languages` scores high enough.
+
+    A model that learned nothing has no ground to reject a language, so texts with a letter stay.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(WORD))
     return docs.where(_language(docs, model)["score"] >= min_score)
 
 

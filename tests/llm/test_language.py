@@ -2,7 +2,7 @@
 
 import zlib
 
-from playledger.llm.language import fit_language_model, identify_languages
+from playledger.llm.language import drop_unidentified, fit_language_model, identify_languages
 from playledger.llm.queries import document_languages
 from tests.llm.corpus import by_id, documents, odd_documents, records, rows_frame
 
@@ -45,6 +45,12 @@ def test_model_stays_within_its_bound_and_odd_rows_get_their_results(spark):
         assert (row["score"] > 0) == has_letters
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark):
+    docs = documents(spark, ["plain words", None, "", "12 + 34", "слова"], lang=None)
+    kept = drop_unidentified(docs, fit_language_model(docs))
+    assert kept.dtypes == docs.dtypes and by_id(kept).keys() == {0, 4}
+
+
 def test_nothing_to_learn_from_or_to_identify(spark):
     model = fit_language_model(documents(spark, []))
     assert records(identify_languages(documents(spark, []), model)) == []
