@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from itertools import accumulate, compress
 
-from playledger.llm.outline import Element, Outline
+from playledger.llm.outline import Element, Outline, is_hidden
 
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
@@ -24,7 +24,6 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" describes its element without naming it.
 DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements that lay a page out, rather than structure its prose.
 BOX_TAGS = frozenset(["", "center", "div", "main", "section", "td"])
@@ -84,7 +83,7 @@ def _furniture_names(element: Element) -> set[str]:
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", labels))
         names |= FURNITURE_WORDS.intersection(map(str.lower, words))
-        if "hidden" in attributes or INVISIBLE.search(attributes.get("style") or ""):
+        if is_hidden(attributes):
             names.add("hidden")
     return names
 

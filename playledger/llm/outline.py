@@ -24,6 +24,9 @@ SILENT_TAGS = frozenset(
     "video".split()
 )
 
+# Inline elements that are silent too if they are hidden.
+PHRASE_TAGS = frozenset("a b em font i ins label small span strong sub sup time u".split())
+
 # For tags whose end may be left out: the open elements that a new one ends, and the containers
 # beyond which it does not look.
 IMPLIED_ENDS = {
@@ -36,6 +39,7 @@ IMPLIED_ENDS = {
 }
 
 DIGITS = re.compile(r"\d+")
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -74,6 +78,10 @@ def outline_page(html: str, host: str) -> Outline:
     return reader.outline
 
 
+def is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style") or ""))
+
+
 class _Reader(HTMLParser):
     def __init__(self, host: str):
         super().__init__()
@@ -87,13 +95,13 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._silent:
-            if tag in SILENT_TAGS or tag in BLOCK_TAGS:
+            if tag in SILENT_TAGS or tag in BLOCK_TAGS or tag == self._silent[0]:
                 self._silent.append(tag)
         elif tag in BLOCK_TAGS:
             self._end_block()
             self._end_implied(tag)
             self._begin(tag, dict(attributes))
-        elif tag in SILENT_TAGS:
+        elif tag in SILENT_TAGS or (tag in PHRASE_TAGS and is_hidden(dict(attributes))):
             self._silent.append(tag)
         elif tag == "a":
             self._in_link = True
@@ -109,6 +117,9 @@ class _Reader(HTMLParser):
         elif self._open_tags[tag]:
             self._silent.clear()
             self._end_through(tag)
+        elif tag in ("p", "br") and not self._silent:
+            # Browsers break the line at these two even if they close nothing.
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._silent:

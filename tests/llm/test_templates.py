@@ -100,6 +100,18 @@ def test_markup_of_a_single_page(page, expected):
     assert blocks_of(page) == (expected.split() if isinstance(expected, str) else expected)
 
 
+def test_hidden_phrases_leave_their_block():
+    page = (
+        '<p>one <span style="display: none">a <span>b</span> c</span>two<img hidden> three</p>'
+        "<p>four<a hidden>left open</p><p><span style='color: red'>five</span>"
+    )
+    assert blocks_of(page) == ["one two three", "four", "five"]
+
+
+def test_a_stray_paragraph_end_parts_blocks():
+    assert blocks_of("<p>one<div>two</div>three</p>four") == ["one", "two", "three", "four"]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_text_can_be_read(parts):
