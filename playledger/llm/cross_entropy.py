@@ -78,7 +78,7 @@ def cross_entropy_difference(
     if min_share * ((1 << ID_BITS) - FIRST_WORD) < 1:
         raise ValueError(f"min_share allows more words than {ID_BITS} bits can number")
     targets = target_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target"))
-    rows = lookup_join(id_and_text(docs), targets.distinct(), "doc_id", "left")
+    rows = lookup_join(id_and_text(docs), targets.distinct(), "doc_id", "left", sparse=True)
     rows = rows.fillna({"in_target": False})
     vocabulary = _vocabulary(rows.where("in_target"), min_share)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

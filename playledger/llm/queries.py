@@ -125,7 +125,7 @@ def mixture_draws(
     """Draw ``docs`` to the standard mixture, whose domains are learned from the labelled ones."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     grades = labels.groupBy(doc_id).agg(F.min("quality").alias("quality")).dropna()
-    labelled = lookup_join(docs.select(doc_id, "text", "lang"), grades, "doc_id")
+    labelled = lookup_join(docs.select(doc_id, "text", "lang"), grades, "doc_id", sparse=True)
     domain = F.when(F.col("quality") == 0, POOR_DOMAIN).otherwise(F.col("lang"))
     classifier = mixing.fit_domain_classifier(labelled.withColumn("domain", domain))
 

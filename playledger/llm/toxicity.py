@@ -94,7 +94,8 @@ def fit_toxicity(
         F.col("doc_id").cast("long").alias("doc_id")
     )
     flags = flags.agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    examples = lookup_join(id_and_text(docs), flags, "doc_id", reread=True).select("label", "text")
+    labelled = lookup_join(id_and_text(docs), flags, "doc_id", sparse=True, reread=True)
+    examples = labelled.select("label", "text")
     insults, stems = _learn_insults(examples, max_terms)
     model = ToxicityModel(insults, weights, stems=stems)
     rounded = [F.round(feature, 1) for feature in _features()]
