@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -40,6 +40,11 @@ IMPLIED_ENDS = {
 
 DIGITS = re.compile(r"\d+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+COMMENT_START = re.compile(r"<!--(?!-?>)")
+
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -69,8 +74,12 @@ def outline_page(html: str, host: str) -> Outline:
     """Parse any text, however malformed. Elements left open end with their parent or the page.
 
     A subtree's hash covers the host, the tags and classes from the root down, and all text below.
-    So the same line in a footer and in an article makes two different subtrees.
+    So the same line in a footer and in an article makes two different subtrees. A tag or comment in
+    which the page breaks off is left out.
     """
+    if cut_off := MARKUP_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    html = LONG_REFERENCE.sub(r"&#\1", html)
     reader = _Reader(host)
     # The standard parser rejects some marked sections, which browsers read as comments.
     reader.feed(html.replace("<![", "<!-["))
@@ -87,8 +96,9 @@ class _Reader(HTMLParser):
         super().__init__()
         self.outline = Outline([Element("", {}, -1, xxhash.xxh64_intdigest(host), 0)])
         self._open = [(0, xxhash.xxh64(host))]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._silent: list[str] = []
+        self._silent_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
         self._linked = 0
@@ -96,26 +106,28 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._silent:
             if tag in SILENT_TAGS or tag in BLOCK_TAGS or tag == self._silent[0]:
-                self._silent.append(tag)
+                self._begin_silent(tag)
         elif tag in BLOCK_TAGS:
             self._end_block()
             self._end_implied(tag)
             self._begin(tag, dict(attributes))
         elif tag in SILENT_TAGS or (tag in PHRASE_TAGS and is_hidden(dict(attributes))):
-            self._silent.append(tag)
+            self._begin_silent(tag)
         elif tag == "a":
             self._in_link = True
         elif tag in ("br", "hr"):
             self._end_block()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._silent:
-            while self._silent.pop() != tag:
-                pass
+        if self._silent and self._silent_tags[tag]:
+            while (inner := self._silent.pop()) != tag:
+                self._silent_tags[inner] -= 1
+            self._silent_tags[tag] -= 1
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
             self._silent.clear()
+            self._silent_tags.clear()
             self._end_through(tag)
         elif tag in ("p", "br") and not self._silent:
             # Browsers break the line at these two even if they close nothing.
@@ -127,15 +139,20 @@ class _Reader(HTMLParser):
             self._linked += len(data.strip()) if self._in_link else 0
 
     def close(self) -> None:
-        super().close()
+        if not COMMENT_START.match(self.rawdata):
+            super().close()
         self._end_through("")
 
+    def _begin_silent(self, tag: str) -> None:
+        self._silent.append(tag)
+        self._silent_tags[tag] += 1
+
     def _begin(self, tag: str, attributes: dict[str, str | None]) -> None:
         elements, parent = self.outline.elements, self._open[-1][0]
         step = f"{tag}.{DIGITS.sub('', attributes.get('class') or '')}" if attributes else f"{tag}."
         path_hash = xxhash.xxh64_intdigest(step, elements[parent].path_hash)
         self._open.append((len(elements), xxhash.xxh64(seed=path_hash)))
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(len(elements))
         elements.append(Element(tag, attributes, parent, path_hash, len(self.outline.blocks)))
 
     def _end_block(self) -> None:
@@ -152,14 +169,11 @@ class _Reader(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         if self._open_tags["p"]:
             self._end_through("p")
-        ended, containers = IMPLIED_ENDS.get(tag, ((), ()))
-        if any(self._open_tags[other] for other in ended):
-            for index, _ in reversed(self._open):
-                other = self.outline.elements[index].tag
-                if other in ended:
-                    self._end_through(other)
-                if other in ended or other in containers:
-                    break
+        if tag in IMPLIED_ENDS:
+            ended, containers = IMPLIED_ENDS[tag]
+            innermost = max(ended | containers, key=lambda other: self._open_tags[other][-1:])
+            if innermost in ended and self._open_tags[innermost]:
+                self._end_through(innermost)
 
     def _end_through(self, tag: str) -> None:
         self._end_block()
@@ -168,7 +182,7 @@ class _Reader(HTMLParser):
             index, digest = self._open.pop()
             element = self.outline.elements[index]
             element.end, element.subtree_hash = len(self.outline.blocks), digest.intdigest() >> 1
-            self._open_tags[element.tag] -= 1
+            self._open_tags[element.tag].pop()
             if self._open and element.end > element.first:
                 self._open[-1][1].update(digest.digest())
             if element.tag == tag:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +109,25 @@ def test_hidden_phrases_leave_their_block():
     assert blocks_of(page) == ["one two three", "four", "five"]
 
 
+@pytest.mark.parametrize("rest", ["<a href='x", "</di", "<!-- old <p>draft</p>", "<?php echo"])
+def test_markup_in_which_a_page_breaks_off_is_not_text(rest):
+    assert outline_page(f"<p>one</p><p>1 < 2 &amp{rest}", "host").blocks == ["one", "1 < 2 &"]
+
+
+def test_character_references_of_any_length_are_decoded():
+    zeros, nines = "0" * 5_000, "9" * 5_000
+    page = f"<p class='&#{nines};'>&#{zeros}65; &#{nines}; &#{zeros}; &#128512;</p>"
+    assert outline_page(page, "host").blocks == ["A \ufffd \ufffd 😀"]
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    deep = "<div>" * 20_000
+    page = f"<svg>{deep}{'</b>' * 20_000}</svg><tr><table>{deep}{'<tr>x</tr>' * 20_000}"
+    start = time.process_time()
+    assert outline_page(page, "host").blocks == ["x"] * 20_000
+    assert time.process_time() - start < 10
+
+
 def test_a_stray_paragraph_end_parts_blocks():
     assert blocks_of("<p>one<div>two</div>three</p>four") == ["one", "two", "three", "four"]
 
