@@ -21,6 +21,11 @@ BASE_WINDOW = 5
 # the limits of Rae et al. (2021), since the first occurrence counts here too.
 MAX_GRAM_COVERAGE = {2: 0.6, 3: 0.5, 4: 0.4, 5: 0.3, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.2}
 
+# Long prose repeats short n-grams by chance. That covers about half of a text with word pairs at
+# this many words, and every further word in the n-gram takes this many times as long a text.
+HALF_COVERED_WORDS = 20_000
+WORDS_FACTOR = 25.0
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The counts and the base rule, stated plainly for DuckDB.
@@ -74,7 +79,8 @@ def judge_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     - ``line_coverage`` and ``gram_coverage_<n>``: the share of word characters inside lines or
       n-grams that occur more than once. First occurrences count, and overlaps count once.
     - ``base_failed``: it is too short, as null and empty texts are, or repeats too many words.
-    - ``kept``: it passes the base rule and no coverage is above its limit; a tie passes.
+    - ``kept``: it passes the base rule and no coverage is above its limit; a tie passes. An n-gram
+      limit applies to the share that chance would leave uncovered, so books pass as articles do.
     """
     measures = F.col("measures")
     measured = docs.select("doc_id", _measures(docs, limits).alias("measures"))
@@ -100,7 +106,8 @@ def _verdicts(measures: Column, limits: Limits) -> tuple[Column, Column]:
     base_failed = (n_words < limits.min_words) | repetitive
     kept = ~base_failed & (measures["line_coverage"] <= limits.max_line_coverage)
     for n, limit in limits.max_gram_coverage.items():
-        kept &= measures[f"gram_coverage_{n}"] <= limit
+        by_chance = n_words / (n_words + HALF_COVERED_WORDS * WORDS_FACTOR ** (n - 2))
+        kept &= measures[f"gram_coverage_{n}"] <= limit + (1 - limit) * by_chance
     return base_failed.alias("base_failed"), kept.alias("kept")
 
 

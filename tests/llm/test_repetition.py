@@ -84,6 +84,15 @@ def test_verdicts(spark):
     assert verdicts == list(expected.values())
 
 
+def test_a_book_may_repeat_word_pairs_by_chance_but_long_spam_still_goes(spark):
+    ranks = range(1, 501)
+    book = random.Random(2).choices([f"w{n}" for n in ranks], [1 / n for n in ranks], k=150_000)
+    spam = (f"buy cheap pills today {n}" for n in range(30_000))
+    found = by_id(judge_repetition(documents(spark, map(" ".join, (book, spam)))))
+    assert found[0]["gram_coverage_2"] > MAX_GRAM_COVERAGE[2] and found[0]["kept"]
+    assert not found[1]["base_failed"] and not found[1]["kept"]
+
+
 def test_filter_measures_each_text_once_and_shuffles_nothing(spark):
     kept = drop_repetitive(odd_documents(spark))
     assert bag(kept.select("doc_id")) == bag([(5,), (7,), (7,), (-8,), (None,)])
