@@ -32,6 +32,7 @@ MAX_ORDER = 3
 
 BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 2_000_000
+BAND_BLOCKS = 100_000
 
 BLOCKS = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens array<int>"
 COUNTS = "block long, shard int, keys binary, counts binary"
@@ -57,6 +58,7 @@ def cross_entropy_difference(
     min_share: float = 1e-6,
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    band_blocks: int = BAND_BLOCKS,
 ) -> DataFrame:
     """Score how much more each document resembles the target documents than the whole corpus.
 
@@ -72,11 +74,14 @@ def cross_entropy_difference(
         target_ids: The ``doc_id`` of the rows of ``docs`` that show what is wanted.
         min_share: The vocabulary holds the words that make up this share of the target's words and
             occur twice, so at most ``1 / min_share`` of them. All others count as one token.
+        block_bytes, shard_tokens, band_blocks: Bound what a task holds; no score depends on them.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     if min_share * ((1 << ID_BITS) - FIRST_WORD) < 1:
         raise ValueError(f"min_share allows more words than {ID_BITS} bits can number")
+    if band_blocks < 2:
+        raise ValueError("a band needs at least two blocks")
     targets = target_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target"))
     rows = lookup_join(id_and_text(docs), targets.distinct(), "doc_id", "left", sparse=True)
     rows = rows.fillna({"in_target": False})
@@ -90,20 +95,19 @@ def cross_entropy_difference(
     )
     blocks, sizes = checkpoint_and_measure(
         encoded.withColumn("block", F.monotonically_increasing_id()),
+        blocks=F.count("*"),
         target_tokens=F.coalesce(F.sum("target_tokens"), F.lit(0)),
         background_tokens=F.coalesce(F.sum("background_tokens"), F.lit(0)),
     )
+    n_blocks = sizes.pop("blocks")
     smoothing = Smoothing(order, prior, len(vocabulary) + 2, **sizes)
     shards = max(math.ceil(smoothing.background_tokens * max(order - 1, 1) / shard_tokens), 1)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _score_block(block, totals, smoothing, shards)
 
-    totals = (
-        blocks.mapInArrow(lambda batches: _count_blocks(batches, order, shards), COUNTS)
-        .groupBy("shard")
-        .applyInArrow(_total_shard, TOTALS)
-    )
+    counts = blocks.mapInArrow(lambda batches: _count_blocks(batches, order, shards), COUNTS)
+    totals = _corpus_totals(counts, n_blocks, band_blocks)
     losses = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -202,16 +206,55 @@ def _count_blocks(
             )
 
 
+def _corpus_totals(requests: DataFrame, n_blocks: int, band_blocks: int) -> DataFrame:
+    """Answer each block's counts with the totals over all blocks, in the same order.
+
+    Every block asks for the commonest n-grams. Where that would crowd their shards, bands of blocks
+    pool their counts and ask as one, so no group has many more than ``band_blocks`` rows.
+    """
+    if n_blocks <= band_blocks:
+        return requests.groupBy("shard").applyInArrow(_total_shard, TOTALS)
+    n_bands = math.ceil(n_blocks / band_blocks)
+    band = F.pmod(F.xxhash64("block"), F.lit(n_bands))
+    bands = requests.withColumn("band", band).groupBy("shard", "band")
+    totals = _corpus_totals(bands.applyInArrow(_pool_band, COUNTS), n_bands, band_blocks)
+    return bands.cogroup(totals.groupBy("shard", "block")).applyInArrow(_answer_band, TOTALS)
+
+
 def _total_shard(requests: pa.Table) -> pa.Table:
-    """Answer each block's counts with the totals over all blocks, in the same order."""
-    key_gaps, firsts = _unpack(requests["keys"])
-    key_gaps[firsts[1:]] -= np.add.reduceat(key_gaps, firsts)[:-1]
+    keys, firsts = _unpack_keys(requests)
     counts = _unpack_counts(requests)
-    grams = pa.array(np.cumsum(key_gaps)).dictionary_encode().indices.to_numpy()
+    grams = pa.array(keys).dictionary_encode().indices.to_numpy()
     for model in counts.T:
         model[:] = np.bincount(grams, model)[grams]
-    answers = _pack(counts.ravel(), 2 * firsts)
-    return requests.select(["block", "shard"]).append_column("counts", answers)
+    return _answers(requests, counts, firsts)
+
+
+def _pool_band(requests: pa.Table) -> pa.Table:
+    """The one request that a band makes of a shard."""
+    keys, grams = np.unique(_unpack_keys(requests)[0], return_inverse=True)
+    counts, whole = np.zeros((len(keys), 2), np.int64), np.zeros(1, np.int64)
+    np.add.at(counts, grams, _unpack_counts(requests))
+    return pa.table(
+        {
+            "block": requests["band"][:1],
+            "shard": requests["shard"][:1],
+            "keys": _pack(np.diff(keys, prepend=0), whole),
+            "counts": _pack(counts.ravel(), whole),
+        }
+    )
+
+
+def _answer_band(requests: pa.Table, totals: pa.Table) -> pa.Table:
+    """Hand the answer to a band's request on to its blocks."""
+    keys, firsts = _unpack_keys(requests)
+    _, grams = np.unique(keys, return_inverse=True)
+    return _answers(requests, _unpack_counts(totals)[grams], firsts)
+
+
+def _answers(requests: pa.Table, counts: np.ndarray, firsts: np.ndarray) -> pa.Table:
+    packed = _pack(counts.ravel(), 2 * firsts)
+    return requests.select(["block", "shard"]).append_column("counts", packed)
 
 
 def _score_block(row: pa.Table, answers: pa.Table, model: Smoothing, n_shards: int) -> pa.Table:
@@ -285,5 +328,12 @@ def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(places, np.cumsum(sizes) - sizes)
 
 
+def _unpack_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows end to end, and where those of each row begin."""
+    gaps, firsts = _unpack(rows["keys"])
+    gaps[firsts[1:]] -= np.add.reduceat(gaps, firsts)[:-1]
+    return np.cumsum(gaps), firsts
+
+
 def _unpack_counts(rows: pa.Table) -> np.ndarray:
     return _unpack(rows["counts"])[0].reshape(-1, 2)

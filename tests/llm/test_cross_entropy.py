@@ -9,6 +9,7 @@ import pytest
 from playledger.llm.cross_entropy import cross_entropy_difference
 from playledger.llm.queries import document_cross_entropy
 from tests.llm.corpus import by_id, documents, odd_documents, prose, records, rows_frame
+from tests.support import physical_plan
 
 PRIOR = 5.0
 
@@ -61,6 +62,15 @@ def test_losses_equal_those_of_models_trained_without_the_document(spark, order)
         assert row["score"] == pytest.approx(losses[0] - losses[1])
 
 
+def test_pooling_blocks_in_bands_changes_no_score(spark):
+    docs = documents(spark, [prose(n, 40, "a b c") for n in range(10)])
+    target, sizes = docs.where("doc_id < 4"), {"block_bytes": 100, "shard_tokens": 200}
+    direct = cross_entropy_difference(docs, target, 3, **sizes)
+    pooled = cross_entropy_difference(docs, target, 3, **sizes, band_blocks=3)
+    assert physical_plan(pooled).count("_answer_band") == 2
+    assert by_id(pooled) == by_id(direct)
+
+
 def test_good_documents_score_lower_than_poor_ones(spark, data_dir):
     found = by_id(document_cross_entropy(spark, data_dir))
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
