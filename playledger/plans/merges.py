@@ -1,7 +1,8 @@
 """Upserts of a new delivery into the dimensions that have one row per key.
 
 Each merge is a single commit, and merging the same delivery again changes no stored value. The
-result shows every row with its ``outcome``: ``inserted``, ``updated`` or ``kept``.
+result shows every row with its ``outcome``: ``inserted``, ``updated`` or ``kept``. A stored row
+notes the table versions that inserted and last changed it, so its outcome needs no comparison.
 """
 
 from __future__ import annotations
@@ -13,30 +14,35 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import all_present
 from playledger.sources.dataset import Dataset
-from playledger.star.keyed import best_artists, best_songs, latest_sighting, user_sightings
+from playledger.star.keyed import (
+    USER_PRECEDENCE,
+    best_artists,
+    best_songs,
+    latest_sighting,
+    user_sightings,
+)
 from playledger.tables import ARTISTS, SONGS, USERS
 from playledger.warehouse import Field, TableSpec, Warehouse
 
-CURRENT_USERS = replace(
-    USERS, name="current_users", fields=(*USERS.fields, Field("last_seen", "timestamp_ntz"))
-)
-CURRENT_SONGS = replace(SONGS, name="current_songs")
-CURRENT_ARTISTS = replace(ARTISTS, name="current_artists")
+STAMPS = (Field("inserted_in", "bigint"), Field("changed_in", "bigint"))
+LAST_SEEN = Field("last_seen", "timestamp_ntz")
+
+CURRENT_USERS = replace(USERS, name="current_users", fields=(*USERS.fields, LAST_SEEN, *STAMPS))
+CURRENT_SONGS = replace(SONGS, name="current_songs", fields=(*SONGS.fields, *STAMPS))
+CURRENT_ARTISTS = replace(ARTISTS, name="current_artists", fields=(*ARTISTS.fields, *STAMPS))
 
 
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Keep each user's latest attributes; an event that arrives late never overwrites them."""
-    stored = _open(warehouse, CURRENT_USERS)
-    merged = latest_sighting(stored.unionByName(user_sightings(events)))
-    return _commit(warehouse, CURRENT_USERS, stored, merged)
+    old, new = F.col("old"), F.col("new")
+    old_rank, new_rank = (F.struct(*(row[name] for name in USER_PRECEDENCE)) for row in (old, new))
+    later = F.when(new_rank > old_rank, new).otherwise(old)
+    return _merge(warehouse, CURRENT_USERS, latest_sighting(user_sightings(events)), later)
 
 
 def upsert_songs(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
     """Let each delivered song replace the stored one whole, nulls included."""
-    stored = _open(warehouse, CURRENT_SONGS)
-    versions = _side_by_side(CURRENT_SONGS, stored, best_songs(songs))
-    merged = versions.withColumn("row", F.coalesce("new", "old")).select("song_id", "row.*")
-    return _commit(warehouse, CURRENT_SONGS, stored, merged)
+    return _merge(warehouse, CURRENT_SONGS, best_songs(songs), F.col("new"))
 
 
 def upsert_artists(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
@@ -46,20 +52,17 @@ def upsert_artists(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
     """
 
     def choose(column: str, is_informative: Column) -> Column:
-        old, new = F.col("old"), F.col("new")
-        chosen = F.when(old.isNull() | is_informative, new[column]).otherwise(old[column])
-        return chosen.alias(column)
+        old, new = F.col("old")[column], F.col("new")[column]
+        return F.when(is_informative, new).otherwise(old).alias(column)
 
-    stored = _open(warehouse, CURRENT_ARTISTS)
     located = all_present("new.latitude", "new.longitude")
-    merged = _side_by_side(CURRENT_ARTISTS, stored, best_artists(songs)).select(
-        "artist_id",
+    combined = F.struct(
         choose("name", F.col("new.name") != ""),
         choose("location", F.col("new.location") != ""),
         choose("latitude", located),
         choose("longitude", located),
     )
-    return _commit(warehouse, CURRENT_ARTISTS, stored, merged)
+    return _merge(warehouse, CURRENT_ARTISTS, best_artists(songs), combined)
 
 
 def merge_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,28 +86,33 @@ def merge_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_artists(warehouse, data.delivered_songs)
 
 
-def _open(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    warehouse.create(spec)
-    return warehouse.read(spec.name)
-
+def _merge(
+    warehouse: Warehouse, spec: TableSpec, delivered: DataFrame, when_matched: Column
+) -> DataFrame:
+    """Store the merged rows, and return them as read back with their outcome.
 
-def _side_by_side(spec: TableSpec, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each key with its ``old`` and ``new`` values as structs, null where a side lacks it."""
-    values = F.struct(*(name for name in spec.columns if name not in spec.key))
-    return old.select(*spec.key, values.alias("old")).join(
-        new.select(*spec.key, values.alias("new")), list(spec.key), "full"
+    Args:
+        when_matched: The values of a key on both sides, from the structs ``old`` and ``new``.
+    """
+    warehouse.create(spec)
+    for stamp in STAMPS:
+        warehouse.widen(spec.name, stamp.name, stamp.data_type)
+    version = warehouse.state(spec.name).version + 1
+    stamps = [stamp.name for stamp in STAMPS]
+    values = [name for name in spec.columns if name not in (*spec.key, *stamps)]
+    old, row, inserted_in, changed_in = map(F.col, ("old", "row", *stamps))
+
+    stored = warehouse.read(spec.name).select(*spec.key, F.struct(*values).alias("old"), *stamps)
+    offered = delivered.select(*spec.key, F.struct(*values).alias("new"))
+    chosen = F.when(all_present("old", "new"), when_matched).otherwise(F.coalesce("old", "new"))
+    merged = stored.join(offered, list(spec.key), "full").withColumn("row", chosen)
+    stamped = merged.select(
+        *spec.key,
+        "row.*",
+        F.when(old.isNotNull(), inserted_in).otherwise(version).alias("inserted_in"),
+        F.when(old.eqNullSafe(row), changed_in).otherwise(version).alias("changed_in"),
     )
+    warehouse.replace(spec.name, stamped, strict=True)
 
-
-def _commit(
-    warehouse: Warehouse, spec: TableSpec, before: DataFrame, merged: DataFrame
-) -> DataFrame:
-    """Store the merged rows, and tell each one's outcome by comparing the two stored versions."""
-    warehouse.replace(spec.name, merged, strict=True)
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("old").eqNullSafe(F.col("new")), "kept")
-        .otherwise("updated")
-    )
-    versions = _side_by_side(spec, before, warehouse.read(spec.name))
-    return versions.select(*spec.key, "new.*", outcome.alias("outcome"))
+    outcome = F.when(inserted_in == version, "inserted").when(changed_in == version, "updated")
+    return warehouse.read(spec.name).withColumn("outcome", outcome.otherwise("kept")).drop(*stamps)

@@ -18,6 +18,7 @@ from tests.support import (
     events_frame,
     frame,
     log_line,
+    physical_plan,
     song,
     songs_frame,
     stop_before_commit,
@@ -74,7 +75,11 @@ def test_merge_can_be_repeated(spark, warehouse, upsert, build, stored, delivere
     upsert(warehouse, build(spark, stored))
     assert bag(upsert(warehouse, build(spark, delivered))) == bag(expected)
     unchanged = [(*row[:-1], "kept") for row in expected]
-    assert bag(upsert(warehouse, build(spark, delivered))) == bag(unchanged)
+    (table,) = warehouse.tables()
+    before = bag(warehouse.read(table))
+    again = upsert(warehouse, build(spark, delivered))
+    assert bag(again) == bag(unchanged) and "Join" not in physical_plan(again)
+    assert bag(warehouse.read(table)) == before
 
 
 @pytest.fixture
