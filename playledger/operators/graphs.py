@@ -31,11 +31,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     alternating large-star and small-star steps (Kiveris et al., 2014), which need few iterations
     even for long chains and never increase the number of edges.
     """
-    edges, fingerprint = _settle(edges)
-    previous = None
-    while fingerprint["edges"] and fingerprint != previous:
-        previous = fingerprint
-        edges, fingerprint = _settle(_small_star(_large_star(edges)))
+    edges = _settle(edges)
+    while not _are_stars(edges):
+        edges = _settle(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -90,12 +88,15 @@ def page_rank(
     return scores.select(F.col("source").alias("node"), "score")
 
 
-def _settle(edges: DataFrame) -> tuple[DataFrame, dict]:
-    return checkpoint_and_measure(
-        edges.where(F.col("high") != F.col("low")).distinct(),
-        edges=F.count("*"),
-        digest=F.bit_xor(F.xxhash64("high", "low")),
-    )
+def _settle(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lesser neighbour has no other, so that this one is its root."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
