@@ -8,6 +8,9 @@ Unrelated vectors collide on a third of the directions, so counting across a who
 quadratic. The table is therefore cut by random hyperplanes into cells of bounded size, several
 times over, and collisions are counted within cells. The number of cuttings comes from the same
 recall target.
+
+What is copied to every cutting is only a sketch: the projections, rounded to a byte each. A whole
+vector follows just to those cells where its sketch collides often enough with another.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.blocks import Forest, deal_into_blocks
 from playledger.operators.graphs import component_roots
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import lookup_join, skew_join
 from playledger.session import checkpoint, checkpoint_and_count
 
 # Half the width of a window, in standard deviations of the gap of a pair at the threshold.
@@ -33,6 +36,12 @@ WINDOW_DEVIATIONS = 1.5
 # Collisions are counted for this many queries at a time, to stay within the processor's cache.
 STRIP_ROWS = 64
 
+# Projections of a unit vector are standard normal, so a byte of such steps spans four deviations.
+SKETCH_STEPS = 32
+
+BUCKET = ["width", "cutting", "cell"]
+BLOCK = [*BUCKET, "low_tile", "high_tile"]
+
 
 class SearchPlan(NamedTuple):
     threshold: float
@@ -95,41 +104,27 @@ def near_duplicate_vectors(
         & F.exists("embedding", lambda x: x != 0),
         F.lit(False),
     )
-    copies = rows.where(usable).dropDuplicates().groupBy("embedding")
+    # Exact copies are told by 128 bits of hash and searched once.
+    halves = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))
+    rows = rows.withColumn("digest", F.when(usable, F.struct(*halves)))
+    ids = checkpoint(rows.select("vec_id", "digest"))
+    copies = ids.dropna().distinct().groupBy("digest")
     classes, n_classes = checkpoint_and_count(
         copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     plan = plan_search(n_classes, threshold, recall, projections, cell_rows, seed)
+    distinct = rows.select("digest", "embedding").dropDuplicates(["digest"]).join(classes, "digest")
+    found = checkpoint(_find_links(distinct.drop("digest"), plan, tile_rows=2 * cell_rows))
 
-    def search(block: pa.Table) -> pa.Table:
-        return _search_block(block, plan)
-
-    members = classes.mapInArrow(
-        lambda batches: _with_cells(batches, plan),
-        f"embedding {kind}, node long, copies long, width int, cutting int, cell long",
-    )
-    bucket = ["width", "cutting", "cell"]
-    found = checkpoint(
-        deal_into_blocks(members, bucket, "node", tile_rows=2 * cell_rows)
-        .groupBy(*bucket, "low_tile", "high_tile")
-        .applyInArrow(search, "node long, links long, least long")
-    )
     edges = found.select(F.col("node").alias("high"), F.col("least").alias("low"))
-    results = (
-        classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(edges), "node", "left")
-        .select(
-            "embedding",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root", "node").alias("component_id"),
-        )
-    )
-    linked = skew_join(rows.where(usable), results, "embedding")
-    alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
-    return (
-        linked.select("vec_id", "n_links", "component_id")
-        .union(alone)
-        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    results = classes.join(links, "node", "left").join(component_roots(edges), "node", "left")
+    component = F.coalesce("root", "node", "vec_id")
+    return skew_join(ids, results, "digest", "left").select(
+        "vec_id",
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 
@@ -140,26 +135,65 @@ def count_collisions(
 
     If both sets are the same, the counts below the diagonal are zero or left out.
     """
-    directions = _directions(plan.seed, 0, plan.projections, queries.shape[1])
-    values, centres = directions @ others.T, directions @ queries.T
-    place = np.min_scalar_type(len(others))
+    centres = _project(queries, plan)
+    values = centres if others is queries else _project(others, plan)
+    return _count_in_windows(centres, values, plan.half_window)
+
+
+def _count_in_windows(
+    centres: np.ndarray, values: np.ndarray, half_window: float
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """:func:`count_collisions` from the projections, with a row per direction."""
+    n_queries, n_others = centres.shape[1], values.shape[1]
+    place = np.min_scalar_type(n_others)
     ranks = np.empty(values.shape, place)
     firsts, widths = np.empty((2, *centres.shape, 1), place)
     for line, order in enumerate(np.argsort(values)):
-        ranks[line, order] = np.arange(len(order))
+        ranks[line, order] = np.arange(n_others)
         ordered = values[line, order]
-        first = np.searchsorted(ordered, centres[line] - plan.half_window)
-        end = np.searchsorted(ordered, centres[line] + plan.half_window, side="right")
+        first = np.searchsorted(ordered, centres[line] - half_window)
+        end = np.searchsorted(ordered, centres[line] + half_window, side="right")
         firsts[line, :, 0], widths[line, :, 0] = first, end - first
-    for row in range(0, len(queries), STRIP_ROWS):
+    for row in range(0, n_queries, STRIP_ROWS):
         strip = slice(row, row + STRIP_ROWS)
-        column = row if others is queries else 0
-        counts = np.zeros((len(queries[strip]), len(others) - column), np.uint8)
-        for line in range(plan.projections):
+        column = row if values is centres else 0
+        counts = np.zeros((min(STRIP_ROWS, n_queries - row), n_others - column), np.uint8)
+        for line in range(len(values)):
             # Unsigned subtraction wraps around, so one comparison tests both ends of a window.
             inside = ranks[line, column:] - firsts[line, strip] < widths[line, strip]
             counts += inside.view(np.uint8)
-        yield row, column, np.triu(counts, 1) if others is queries else counts
+        yield row, column, np.triu(counts, 1) if values is centres else counts
+
+
+def _find_links(vectors: DataFrame, plan: SearchPlan, tile_rows: int) -> DataFrame:
+    """The results of :func:`_search_block` for rows of ``embedding``, ``node`` and ``copies``."""
+
+    def screen(block: pa.Table) -> pa.Table:
+        return _screen_block(block, plan)
+
+    def search(block: pa.Table) -> pa.Table:
+        return _search_block(block, plan)
+
+    fields = ", ".join(map(" ".join, vectors.dtypes))
+    sketched = vectors.mapInArrow(
+        lambda batches: _with_sketches(batches, plan),
+        f"{fields}, width int, sketch binary, cells array<long>",
+    )
+    sketched = checkpoint(sketched.withColumn("member", F.monotonically_increasing_id()))
+    cells = F.posexplode("cells").alias("cutting", "cell")
+    members = sketched.select("member", "sketch", "width", cells)
+    blocks = deal_into_blocks(members, BUCKET, "member", tile_rows)
+    suspects = blocks.groupBy(*BLOCK).applyInArrow(screen, blocks.drop("sketch").schema)
+    whole = sketched.select("member", *vectors.columns)
+    return (
+        lookup_join(whole, suspects, "member", sparse=True)
+        .groupBy(*BLOCK)
+        .applyInArrow(search, "node long, links long, least long")
+    )
+
+
+def _project(units: np.ndarray, plan: SearchPlan) -> np.ndarray:
+    return _directions(plan.seed, 0, plan.projections, units.shape[1]) @ units.T
 
 
 def _directions(seed: int, purpose: int, count: int, width: int) -> np.ndarray:
@@ -179,15 +213,41 @@ def _cells(matrix: np.ndarray, plan: SearchPlan, cuttings: int) -> np.ndarray:
     return sides @ (1 << np.arange(plan.planes))
 
 
-def _with_cells(batches: Iterator[pa.RecordBatch], plan: SearchPlan) -> Iterator[pa.RecordBatch]:
+def _with_sketches(batches: Iterator[pa.RecordBatch], plan: SearchPlan) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.append_column("width", batch["embedding"].value_lengths())
         for width in batch["width"].unique():
             alike = batch.filter(pc.equal(batch["width"], width))
-            cells = _cells(_matrix(alike["embedding"]), plan, plan.cuttings)
-            for cutting in range(plan.cuttings):
-                numbered = alike.append_column("cutting", np.full(len(alike), cutting, np.int32))
-                yield numbered.append_column("cell", cells[:, cutting])
+            matrix = _matrix(alike["embedding"])
+            values = _project(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), plan)
+            steps = np.floor(values.T * SKETCH_STEPS).clip(-128, 127).astype(np.int8)
+            alike = alike.append_column("sketch", pa.array([row.tobytes() for row in steps]))
+            yield alike.append_column("cells", pa.array(list(_cells(matrix, plan, plan.cuttings))))
+
+
+def _second_tile(block: pa.Table) -> int:
+    """Where the higher tile of a sorted block begins; 0 if the block is a tile with itself."""
+    return int(np.searchsorted(block["tile"].to_numpy(), block["high_tile"][0].as_py()))
+
+
+def _screen_block(block: pa.Table, plan: SearchPlan) -> pa.Table:
+    """The members with enough collisions for some partner, judged by their sketches.
+
+    The window is rounded up to whole steps, so every true collision is one of the sketches too.
+    """
+    block = block.sort_by("tile")
+    steps = np.frombuffer(b"".join(block["sketch"].to_numpy()), np.int8).reshape(len(block), -1)
+    centres = values = np.ascontiguousarray(steps.T, np.int16)
+    split = _second_tile(block)
+    if block["low_tile"][0] != block["high_tile"][0]:
+        centres, values = values[:, :split], values[:, split:]
+    suspect = np.zeros(len(block), bool)
+    half_window = math.ceil(plan.half_window * SKETCH_STEPS)
+    for row, column, counts in _count_in_windows(centres, values, half_window):
+        passed = counts >= max(plan.min_collisions, 1)
+        suspect[row : row + len(passed)] |= passed.any(1)
+        suspect[split + column :] |= passed.any(0)
+    return block.drop_columns("sketch").filter(suspect)
 
 
 def _search_block(block: pa.Table, plan: SearchPlan) -> pa.Table:
@@ -202,7 +262,7 @@ def _search_block(block: pa.Table, plan: SearchPlan) -> pa.Table:
     units = matrix / np.sqrt(squares)[:, None]
     nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
     cutting, low, high = (block[name][0].as_py() for name in ("cutting", "low_tile", "high_tile"))
-    split = int(np.searchsorted(block["tile"].to_numpy(), high))
+    split = _second_tile(block)
     queries, others = (units, units) if low == high else (units[:split], units[split:])
 
     earlier_cells = _cells(matrix, plan, cutting).T.copy()

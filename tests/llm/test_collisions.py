@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playledger.llm import collisions
@@ -38,6 +39,32 @@ def test_counts_are_those_of_windows_centred_on_the_query():
     assert (np.vstack(strips) == (np.abs(gaps) <= plan.half_window).sum(axis=2)).all()
 
 
+@pytest.mark.parametrize("threshold", [0.9, 0.999])
+@pytest.mark.parametrize("high_tile", [0, 1])
+def test_sketches_let_every_candidate_through_and_few_other_vectors(threshold, high_tile):
+    random = np.random.default_rng(3)
+    base = units(random.standard_normal((1800, 64)))
+    matrix = np.vstack([base, turned(random, base[:200], threshold**1.3)])
+    plan = plan_search(1, threshold, 0.995, projections=48, cell_rows=1)
+    split = 1000 * high_tile
+    sides = (matrix[:split], matrix[split:]) if split else (matrix, matrix)
+    candidates = set()
+    for row, column, counts in collisions.count_collisions(*sides, plan):
+        pairs = np.argwhere(counts >= plan.min_collisions) + (row, split + column)
+        candidates.update(pairs.ravel().tolist())
+
+    tiles = {"low_tile": 0, "high_tile": high_tile}
+    block = pa.RecordBatch.from_pylist(
+        [
+            {"member": n, "embedding": vector, "tile": high_tile * (n >= split), **tiles}
+            for n, vector in enumerate(matrix)
+        ]
+    )
+    sketched = pa.Table.from_batches(collisions._with_sketches([block], plan))
+    suspects = set(collisions._screen_block(sketched, plan)["member"].to_pylist())
+    assert candidates <= suspects and 300 < len(candidates) and len(suspects) < 500
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     base = units(random.standard_normal((1500, 64)))
