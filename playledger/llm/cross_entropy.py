@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playledger.llm.frames import Columns, id_and_text, map_chunks
 from playledger.llm.words import ROLLING_BASE, Words, count_words, split_words
 from playledger.operators.joins import lookup_join
-from playledger.session import checkpoint_and_measure
+from playledger.session import LARGE_ROWS, checkpoint_and_measure
 
 # Token ids: the edge of a document, and any word outside the vocabulary. The words follow.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
@@ -34,7 +34,7 @@ BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 2_000_000
 BAND_BLOCKS = 100_000
 
-BLOCKS = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens array<int>"
+BLOCKS = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens binary"
 COUNTS = "block long, shard int, keys binary, counts binary"
 TOTALS = "block long, shard int, counts binary"
 LOSSES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
@@ -95,6 +95,7 @@ def cross_entropy_difference(
     )
     blocks, sizes = checkpoint_and_measure(
         encoded.withColumn("block", F.monotonically_increasing_id()),
+        LARGE_ROWS,
         blocks=F.count("*"),
         target_tokens=F.coalesce(F.sum("target_tokens"), F.lit(0)),
         background_tokens=F.coalesce(F.sum("background_tokens"), F.lit(0)),
@@ -142,7 +143,7 @@ def _encode(chunk: pa.RecordBatch, vocabulary: pa.Int64Array) -> Columns:
         "doc_ids": [chunk["doc_id"].to_pylist()],
         "in_target": [in_target],
         "lengths": [lengths],
-        "tokens": [np.insert(ids, np.cumsum(lengths - 1), BOUNDARY)],
+        "tokens": _pack(np.insert(ids, np.cumsum(lengths - 1), BOUNDARY), np.zeros(1, np.int64)),
         "target_tokens": [lengths[in_target].sum()],
         "background_tokens": [lengths.sum()],
     }
@@ -162,12 +163,12 @@ class Block(NamedTuple):
 
 
 def _open_block(row: pa.RecordBatch | pa.Table, order: int, n_shards: int) -> Block:
-    tokens, lengths, in_target = (
-        row[name][0].values.to_numpy(zero_copy_only=False)
-        for name in ("tokens", "lengths", "in_target")
+    tokens, _ = _unpack(row["tokens"])
+    lengths, in_target = (
+        row[name][0].values.to_numpy(zero_copy_only=False) for name in ("lengths", "in_target")
     )
     starts = np.cumsum(lengths) - lengths
-    levels, padding = [tokens.astype(np.int64)], BOUNDARY
+    levels, padding = [tokens], BOUNDARY
     for _ in range(1, order):
         history = np.roll(levels[-1], 1)
         history[starts] = padding
@@ -314,9 +315,9 @@ def _pack(numbers: np.ndarray, firsts: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
 
 
-def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The arguments of :func:`_pack` that would give these values."""
-    data = np.frombuffer(b"".join(packed.to_numpy()), np.uint8)
+    data = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint8)
     places = np.flatnonzero(np.append(True, data[:-1] < 128))
     numbers = (data[places] & 127).astype(np.int64)
     longer, step = np.flatnonzero(data[places] >= 128), 1

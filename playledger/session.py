@@ -31,6 +31,15 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Parquet options for rows of about a megabyte or more. Spark decodes thousands of rows at once, but
+# never more than one row group, and by default Parquet weighs a group only every hundred rows.
+LARGE_ROWS = {
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
@@ -87,23 +96,28 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, folder).remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder, and go on from those files.
 
     ``DataFrame.checkpoint`` would carry the planner's size guess forward, however wrong. A written
     table has a measured size, so nothing large is broadcast on the strength of an old guess.
+
+    Args:
+        options: For the Parquet writer, such as ``LARGE_ROWS``.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "checkpoint")
-    rows.write.parquet(location)
+    rows.write.options(**(options or {})).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(
+    rows: DataFrame, options: Mapping[str, str] | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and compute the aggregate ``metrics`` in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    saved = checkpoint(rows.observe(observation, *named))
+    saved = checkpoint(rows.observe(observation, *named), options)
     return saved, observation.get
 
 

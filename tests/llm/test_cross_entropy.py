@@ -92,3 +92,12 @@ def test_odd_rows_get_finite_scores_which_are_zero_without_a_target(spark, large
 
 def test_empty_table(spark):
     assert records(cross_entropy_difference(documents(spark, []), documents(spark, []))) == []
+
+
+def test_a_long_partition_is_read_back_a_few_blocks_at_a_time(spark):
+    text = "array_join(transform(sequence(1, 50000), n -> pmod(hash(id, n), 5000)), ' ')"
+    docs = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", f"{text} AS text")
+    scored = cross_entropy_difference(docs, docs.where("doc_id < 2"), block_bytes=200_000)
+    (saved,) = map(pq.read_metadata, scored.inputFiles())
+    assert saved.num_rows == 40
+    assert max(saved.row_group(n).total_byte_size for n in range(saved.num_row_groups)) < 2 << 20
