@@ -6,16 +6,20 @@ Rows that are bound for the same place can instead travel together, column by co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ADDRESS = "_address"
 CHUNK_BYTES = 32 << 20
+BATCH_ROWS = 10_000
+TASK_ROWS = 500_000
 
 
 def to_payload(table: pa.Table) -> bytes:
@@ -43,6 +47,40 @@ def bundle(rows: DataFrame, address: Column) -> DataFrame:
     return addressed.mapInArrow(run, f"{ADDRESS} long, payload binary")
 
 
+def gather(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Bring together the rows of each ``key``, a non-null text of few values such as a date.
+
+    The rows are counted first, so they are read twice. Small groups share a task. Large ones are
+    dealt over several by ``spread_by``, and by the task that reads them in case that is constant.
+    """
+    spark = rows.sparkSession
+    counts = dict(sorted(rows.groupBy(key).count().collect()))
+    if not counts:
+        return rows
+    *before, total = accumulate(counts.values(), initial=0)
+    task_rows = min(total // spark.sparkContext.defaultParallelism + 1, TASK_ROWS)
+    shares = {
+        key: list(counts),
+        "_first_task": [count // task_rows for count in before],
+        "_tasks": [math.ceil(count / task_rows) for count in counts.values()],
+    }
+    hand = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.col("_tasks"))
+    dealt = rows.join(F.broadcast(spark.createDataFrame(pa.table(shares))), key, "left").select(
+        *rows.columns, F.coalesce(F.col("_first_task") + hand, F.lit(0)).alias(ADDRESS)
+    )
+
+    def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for payload in batch["payload"]:
+                yield from from_payload(payload).to_batches(BATCH_ROWS)
+
+    return (
+        bundle(dealt, F.col(ADDRESS))
+        .repartitionById(total // task_rows + 1, F.col(ADDRESS).cast("int"))
+        .mapInArrow(unbundle, rows.schema)
+    )
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in filter(len, batches):

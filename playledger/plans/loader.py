@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,19 +10,22 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.files import Folder
-from playledger.session import run_concurrently
+from playledger.session import is_bulky, run_concurrently, source_bytes, temporary_scratch
 from playledger.sources import folders, records
 from playledger.sources.dataset import Dataset
 from playledger.sources.manifest import EVENT_MANIFEST, Manifest
 from playledger.star.dimensions import star_rows
+from playledger.star.facts import coded_songplay_rows
 from playledger.tables import (
     ALL_TABLES,
+    SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAGING_TABLES,
     STAR_TABLES,
 )
 from playledger.warehouse import TableSpec, Warehouse, WriteReport
+from playledger.warehouse.writer import REREADABLE, ROW_BY_ROW, Transit
 
 # The star gets a bucket for this much of staged events, of which the facts keep about half.
 STAGED_BYTES_PER_BUCKET = 512 * 1024 * 1024
@@ -104,8 +106,9 @@ class Loader:
 
     def stage(self, events: DataFrame, songs: DataFrame) -> list[WriteReport]:
         """Put rows that are already typed into the staging tables."""
+        write = partial(self.write, transit=REREADABLE)
         return self._each(
-            [partial(self.write, STAGING_EVENTS, events), partial(self.write, STAGING_SONGS, songs)]
+            [partial(write, STAGING_EVENTS, events), partial(write, STAGING_SONGS, songs)]
         )
 
     def fill_star(
@@ -117,8 +120,15 @@ class Loader:
     ) -> list[WriteReport]:
         """Fill star tables from the given staging rows. None of them depends on another."""
         write = partial(self.write, marks=marks, min_buckets=buckets_for(events))
-        offers = {spec: star_rows(spec.name, events, songs) for spec in tables}
-        return self._each([partial(write, spec, rows) for spec, rows in offers.items()])
+
+        def fill(spec: TableSpec) -> WriteReport | None:
+            if spec.name != SONGPLAYS.name or not is_bulky(events):
+                return write(spec, star_rows(spec.name, events, songs))
+            with temporary_scratch(self.warehouse.spark):
+                rows, decode = coded_songplay_rows(events, songs)
+                return write(spec, rows, transit=Transit(decode=decode))
+
+        return self._each([partial(fill, spec) for spec in tables if spec.name not in self._done])
 
     def fill_star_from_staging(
         self, tables: Sequence[TableSpec] = STAR_TABLES
@@ -134,6 +144,7 @@ class Loader:
         rows: DataFrame,
         marks: Mapping[str, int] | None = None,
         min_buckets: int = 1,
+        transit: Transit = ROW_BY_ROW,
     ) -> WriteReport | None:
         """Store one table, filling its columns by position; ``None`` if an earlier attempt did."""
         if spec.name in self._done:
@@ -146,6 +157,7 @@ class Loader:
             strict=self._strict,
             marks={**self._marks, **(marks or {})},
             min_buckets=min_buckets,
+            transit=transit,
         )
 
     def _each(self, writes: Sequence[Callable[[], WriteReport | None]]) -> list[WriteReport]:
@@ -168,11 +180,7 @@ def staging_marks(warehouse: Warehouse) -> dict[str, int]:
 
 def buckets_for(events: DataFrame) -> int:
     """The power of two that suits the bytes in the files of ``events``; 1 if they have none."""
-    scans = events._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
-    # Spark gives the greatest 64-bit number for a source that it cannot measure.
-    staged_bytes = sum(size for size in sizes if size < sys.maxsize)
-    return min(1 << (staged_bytes // STAGED_BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
+    return min(1 << (source_bytes(events) // STAGED_BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
 
 
 def stored_star(data: Dataset, *tables: TableSpec) -> Warehouse:

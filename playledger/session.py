@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -31,6 +32,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# From this many bytes of input, an extra job that makes a shuffle smaller pays off.
+BULKY_BYTES = 8 << 20
+
 # Parquet options for tables that are large enough for their size to matter more than speed.
 DENSE = {"compression": "zstd"}
 
@@ -62,6 +66,18 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The bytes in the files that ``rows`` are computed from."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+    # Spark gives the greatest 64-bit number for a source that it cannot measure.
+    return sum(size for size in sizes if size < sys.maxsize)
+
+
+def is_bulky(rows: DataFrame) -> bool:
+    return source_bytes(rows) >= BULKY_BYTES
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

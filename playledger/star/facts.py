@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import hour_start
 from playledger.functions.events import all_present, is_listener, is_play
 from playledger.operators.batches import Batch
+from playledger.operators.codebook import Codebook
 from playledger.operators.joins import skew_join
 from playledger.operators.sequences import SlicedWindow
+from playledger.session import DENSE, checkpoint
 from playledger.tables import SONGPLAYS
 
 # The event columns that facts are made from.
@@ -57,6 +62,19 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     return play_side(events).join(catalog, MATCH_KEY).select(*SONGPLAYS.input_columns)
 
 
+def coded_songplay_rows(
+    events: DataFrame, songs: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """:func:`songplay_rows` with codes for locations and user agents, and the way to undo those.
+
+    The rows are saved, so that numbering them does not repeat the join.
+    """
+    repeated = ["location", "useragent"]
+    codebook = Codebook(events, repeated)
+    pairs = checkpoint(songplay_rows(codebook.encode(events, repeated), songs), DENSE)
+    return pairs, partial(codebook.decode, columns=["location", "user_agent"])
+
+
 def batch_of_plays(events: DataFrame, songs: DataFrame) -> tuple[Batch, DataFrame]:
     """The plays among a batch of events, and the part of the catalogue that they can match."""
     plays = Batch.of(events.where(is_play()).select(*FACT_INPUTS))

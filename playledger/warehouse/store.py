@@ -20,7 +20,9 @@ from playledger.warehouse.writer import (
     REJECTED_PART,
     REJECTION,
     REJECTION_TYPE,
+    ROW_BY_ROW,
     RefusedWriteError,
+    Transit,
     WriteReport,
     conform,
     part_folder,
@@ -160,6 +162,7 @@ class Warehouse:
         strict: bool = False,
         marks: Mapping[str, int] | None = None,
         min_buckets: int = 1,
+        transit: Transit = ROW_BY_ROW,
     ) -> WriteReport:
         """Add rows. An identity column continues after its stored maximum.
 
@@ -170,12 +173,13 @@ class Warehouse:
             marks: Progress notes to commit together with the rows.
             min_buckets: The buckets that this much data needs. It counts only while the table is
                 empty, and unless the warehouse has a fixed count.
+            transit: How the rows can be kept small on the way to their files.
         """
         state = self.state(table)
         if not state.folders:
             state = self._resized(state, min_buckets)
         offered = conform(rows, state.spec, columns)
-        report, folders, rejects = self._write(state, offered, state.next_id, strict)
+        report, folders, rejects = self._write(state, offered, state.next_id, strict, transit)
         self._commit(
             state,
             "append",
@@ -195,10 +199,12 @@ class Warehouse:
         strict: bool = False,
         marks: Mapping[str, int] | None = None,
         min_buckets: int = 1,
+        transit: Transit = ROW_BY_ROW,
     ) -> WriteReport:
         """Swap all rows and rejects for new ones. Takes the arguments of :meth:`append`."""
         state = self._resized(self.state(table), min_buckets)
-        report, folders, rejects = self._write(state, conform(rows, state.spec, columns), 0, strict)
+        offered = conform(rows, state.spec, columns)
+        report, folders, rejects = self._write(state, offered, 0, strict, transit)
         self._commit(
             state,
             "replace",
@@ -312,13 +318,16 @@ class Warehouse:
         rows: DataFrame,
         first_id: int,
         strict: bool = False,
+        transit: Transit = ROW_BY_ROW,
         file_rows: int | None = None,
     ) -> tuple[WriteReport, list[str], list[str]]:
         """Write uncommitted files; returns the report, the row folders and the reject folders."""
         table, write = state.spec.name, f"write-{uuid.uuid4().hex}"
         location = self.root / f"{table}/{write}"
         with temporary_scratch(self.spark):
-            report = write_files(rows, state.spec, location, state.buckets, first_id, file_rows)
+            report = write_files(
+                rows, state.spec, location, state.buckets, first_id, file_rows, transit
+            )
         folders = [f"{write}/{part}" for part in self.root.children(f"{table}/{write}")]
         self._own_folders.update(self.root / f"{table}/{name}" for name in [write, *folders])
         if strict and report.rejected_rows:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import day_of
+from playledger.operators.bundles import gather
 from playledger.operators.numbering import number_rows
 from playledger.operators.stretches import number_in_stretches
+from playledger.session import DENSE, is_bulky
 from playledger.warehouse.spec import Field, TableSpec
 
 # Null on rows that are stored; on the others it says why they are not.
@@ -25,6 +27,23 @@ WHOLE_PART = "all"
 NULL_PART = "null"
 
 
+@dataclass(frozen=True)
+class Transit:
+    """What a caller knows about its rows that lets a write shuffle fewer bytes.
+
+    Attributes:
+        rereadable: They are cheap to read twice, so those of each date can be counted and bundled.
+        decode: They hold codes in columns that the layout ignores, and this restores the values.
+    """
+
+    rereadable: bool = False
+    decode: Callable[[DataFrame], DataFrame] | None = None
+
+
+ROW_BY_ROW = Transit()
+REREADABLE = Transit(rereadable=True)
+
+
 @dataclass(frozen=True)
 class WriteReport:
     """What one write was offered. ``faults`` holds each distinct reason with its column."""
@@ -100,6 +119,7 @@ def write_files(
     buckets: int,
     first_id: int,
     file_rows: int | None = None,
+    transit: Transit = ROW_BY_ROW,
 ) -> WriteReport:
     """Write conformed rows and their rejects under the new folder ``location``.
 
@@ -117,7 +137,9 @@ def write_files(
     else:
         if needs_ids:
             rows = number_rows(rows, spec.identity, first_id, only=is_stored)
-        laid_out = _distribute(rows, spec, buckets, file_rows)
+        laid_out = _distribute(rows, spec, buckets, file_rows, transit.rereadable)
+    if transit.decode:
+        laid_out = transit.decode(laid_out)
 
     fault = F.concat_ws(" in ", f"{REJECTION}.reason", f"{REJECTION}.column_name")
     identity = F.col(spec.identity) if spec.identity else F.lit(None).cast("bigint")
@@ -132,7 +154,7 @@ def write_files(
     )
     if not spec.distribute_by:
         audited = audited.sortWithinPartitions(PART, *spec.sort_by)
-    writer = audited.write.partitionBy(PART).option("maxRecordsPerFile", file_rows or 0)
+    writer = audited.write.partitionBy(PART).options(maxRecordsPerFile=file_rows or 0, **DENSE)
     if spec.distribute_by:
         _write_buckets(rows.sparkSession, writer, spec, location, buckets)
     else:
@@ -157,7 +179,9 @@ def _bucket(spec: TableSpec, buckets: int) -> Column:
     return F.pmod(F.hash(spec.distribute_by), F.lit(buckets))
 
 
-def _distribute(rows: DataFrame, spec: TableSpec, buckets: int, file_rows: int | None) -> DataFrame:
+def _distribute(
+    rows: DataFrame, spec: TableSpec, buckets: int, file_rows: int | None, rereadable: bool
+) -> DataFrame:
     """Gather the rows of each bucket or partition, so that tasks write few and large files.
 
     A plain ``repartition`` would give the most popular artist's whole bucket to one task. Ranges
@@ -169,6 +193,8 @@ def _distribute(rows: DataFrame, spec: TableSpec, buckets: int, file_rows: int |
         return rows.repartitionByRange(*tasks, _bucket(spec, buckets), *spec.sort_by, spec.identity)
     if spec.distribute_by:
         return rows.hint("rebalance", buckets, spec.distribute_by)
+    if spec.partition_by and rereadable and is_bulky(rows):
+        return gather(rows, PART, spec.partition_by)
     if spec.partition_by:
         return rows.hint("rebalance", PART)
     return rows

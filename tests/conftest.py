@@ -102,3 +102,11 @@ def as_if_large(configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         }
     )
+
+
+@pytest.fixture
+def as_if_bulky(monkeypatch):
+    """Make every input large enough to be bundled or coded, with room for only a few codes."""
+    monkeypatch.setattr("playledger.session.BULKY_BYTES", 0)
+    monkeypatch.setattr("playledger.operators.codebook.SAMPLE", 1.0)
+    monkeypatch.setattr("playledger.operators.codebook.MAX_ENTRIES", 3)
