@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.dates import day_of
+from playledger.operators.joins import sift
 from playledger.session import checkpoint
 
 # Eight bytes each, so a broadcast never holds more than 16 MB of keys.
@@ -43,3 +44,8 @@ class Batch:
         hashes = F.broadcast(self.rows.select(F.xxhash64(*on).alias("_batch_hash")))
         in_batch = F.xxhash64(*(history_on or on)) == F.col("_batch_hash")
         return history.join(hashes, in_batch, "left_semi")
+
+    def sieve(self, history: DataFrame, on: Sequence[str]) -> DataFrame:
+        """:meth:`thin_out`, by a sieve of fixed size where the batch is too large to broadcast."""
+        thinned = self.thin_out(history, on)
+        return sift(history, self.rows, on)[0] if thinned is history else thinned

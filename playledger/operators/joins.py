@@ -92,20 +92,14 @@ def salted_join(
     return skew_join(dealt, copied, [*on, SALT], how, nulls_equal=nulls_equal).drop(SALT)
 
 
-def sieved_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    words: int = SIEVE_WORDS,
-) -> DataFrame:
-    """An inner or left :func:`skew_join` that shuffles few of the left rows without a match.
+def sift(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The left rows that may share their keys with a right row, and those that surely do not.
 
     The right keys are broadcast as a blocked Bloom filter (Putze et al., 2007) of at most ``words``
-    rows, however many they are. A left join reads ``left`` twice.
+    rows, however many they are. Null keys count as equal.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("only inner and left joins can be sieved")
     digest = F.xxhash64(*([on] if isinstance(on, str) else on))
     word = F.shiftrightunsigned(digest, 6 * SIEVE_BITS) % words
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(SIEVE_BITS))
@@ -116,6 +110,23 @@ def sieved_join(
     tested = left.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     passed, stopped = (tested.where(test).drop("_word", "_bits") for test in (passes, ~passes))
+    return passed, stopped
+
+
+def sieved_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    words: int = SIEVE_WORDS,
+) -> DataFrame:
+    """An inner or left :func:`skew_join` that shuffles few of the left rows without a match.
+
+    Those are set aside by :func:`sift`. A left join reads ``left`` twice.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins can be sieved")
+    passed, stopped = sift(left, right, on, words)
     joined = skew_join(passed, right, on, how)
     return joined if how == "inner" else joined.unionByName(stopped, allowMissingColumns=True)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import all_present
 from playledger.operators.batches import Batch
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import sieved_join, skew_join
 from playledger.operators.ranking import greatest_per_key
 from playledger.plans.loader import Loader, follows, staging_marks
 from playledger.session import checkpoint, run_concurrently, temporary_scratch
@@ -92,8 +92,12 @@ def unseen_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """The distinct events that staging lacks. Only the dates that they are from are opened."""
     delivery = Batch.of(events.distinct())
     same_days = warehouse.read(STAGING_EVENTS.name, delivery.days)
-    known = delivery.thin_out(same_days, EVENT_IDENTITY).select(*EVENT_IDENTITY).distinct()
-    return skew_join(delivery.rows, known, EVENT_IDENTITY, "left_anti", nulls_equal=True)
+    # Within a struct, nulls are equal.
+    identity = F.struct(*EVENT_IDENTITY).alias("_identity")
+    known = delivery.sieve(same_days, EVENT_IDENTITY).select(identity).distinct()
+    known = known.withColumn("_known", F.lit(True))
+    marked = sieved_join(delivery.rows.select("*", identity), known, "_identity", "left")
+    return marked.where(F.isnull("_known")).select(*events.columns)
 
 
 def unseen_songs(warehouse: Warehouse, songs: DataFrame) -> DataFrame:

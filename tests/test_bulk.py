@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators.batches import Batch
 from playledger.operators.bundles import gather
 from playledger.operators.codebook import Codebook
 from playledger.plans import incremental, lifecycle
@@ -57,3 +58,20 @@ def test_bulky_load_bundles_events_and_joins_once(spark, test_data, as_if_bulky,
 def test_repeated_bulky_load_agrees_with_its_statement(spark, awkward, as_if_bulky):
     found = lifecycle.repeat_load_append(spark, awkward).toArrow()
     assert_same_table(found, run_sql(awkward, statement("repeat_load_append")))
+
+
+def test_large_deliveries_are_sieved_and_give_the_same_facts(
+    spark, awkward, as_if_bulky, large_lookups, monkeypatch, written
+):
+    monkeypatch.setattr("playledger.operators.batches.MAX_BROADCAST_HASHES", 0)
+    found = incremental.apply_deliveries(spark, awkward).drop("songplay_id").toArrow()
+    assert_same_table(found, run_sql(awkward, statement("facts_by_delivery")))
+    _, *deliveries = plans_with(written, "useragent", "part")
+    assert len(deliveries) == 2 and all("bit_or" in plan for plan in deliveries)
+
+
+def test_history_is_thinned_out_for_a_batch_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("playledger.operators.batches.MAX_BROADCAST_HASHES", 0)
+    batch = Batch(frame(spark, "key bigint", [(1,), (None,)]), 2, frozenset())
+    history = frame(spark, "key bigint", [(n,) for n in [None, 1, *range(50)]])
+    assert bag(batch.sieve(history, ["key"])) == bag([(None,), (1,), (1,)])
