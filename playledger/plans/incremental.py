@@ -11,12 +11,12 @@ import datetime as dt
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.events import all_present
 from playledger.operators.batches import Batch
-from playledger.operators.joins import sieved_join, skew_join
+from playledger.operators.joins import lookup_join, sieved_join, skew_join
 from playledger.operators.ranking import greatest_per_key
 from playledger.plans.loader import Loader, follows, staging_marks
 from playledger.session import checkpoint, run_concurrently, temporary_scratch
@@ -154,8 +154,9 @@ def park_unmatched_plays(warehouse: Warehouse) -> None:
         else:
             plays = plays.unionByName(warehouse.read(WAITING_PLAYS.name))
     catalog = storable_songs(warehouse.read_as_of(STAGING_SONGS.name, songs_met))
-    unmatched = skew_join(plays, catalog.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
-    store(WAITING_PLAYS.name, unmatched, marks=dict(zip(map(follows, STAGING_TABLES), met)))
+    marks = dict(zip(map(follows, STAGING_TABLES), met))
+    with temporary_scratch(warehouse.spark):
+        store(WAITING_PLAYS.name, _unmatched(plays, catalog), marks=marks)
 
 
 def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +204,20 @@ def loaded_copy(data: Dataset, *tables: TableSpec) -> Warehouse:
     return warehouse
 
 
+def _text_bytes(*columns: str) -> Column:
+    return F.octet_length(F.concat_ws("", *columns))
+
+
+def _unmatched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The plays without a song. Those songs are found first, so that no other play has to move."""
+    played, listed = (rows.select(*MATCH_KEY).distinct() for rows in (plays, catalog))
+    name = F.struct(*MATCH_KEY).alias("_name")
+    missing = skew_join(played, listed, MATCH_KEY, "left_anti").select(name)
+    size = _text_bytes(*(f"_name.{column}" for column in MATCH_KEY)) + 8 * (len(MATCH_KEY) + 1)
+    named = plays.select("*", name)
+    return lookup_join(named, missing, "_name", variable_bytes=size, sparse=True).drop("_name")
+
+
 def _refuse_faults(spec: TableSpec, typed: DataFrame) -> None:
     fault = F.concat_ws(" in ", "reason", "column_name")
     if faults := dict(records.rejected(typed).groupBy(fault).count().collect()):

@@ -11,7 +11,17 @@ from playledger.sources.dataset import Dataset
 from playledger.statements import statement
 from playledger.tables import SONGPLAYS
 from tests.awkward import write_awkward_dataset
-from tests.support import assert_same_table, bag, frame, physical_plan, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    bag,
+    event,
+    frame,
+    physical_plan,
+    run_sql,
+    song,
+    tuples,
+    write_dataset,
+)
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +85,15 @@ def test_history_is_thinned_out_for_a_batch_too_large_to_broadcast(spark, monkey
     batch = Batch(frame(spark, "key bigint", [(1,), (None,)]), 2, frozenset())
     history = frame(spark, "key bigint", [(n,) for n in [None, 1, *range(50)]])
     assert bag(batch.sieve(history, ["key"])) == bag([(None,), (1,), (1,)])
+
+
+def test_only_plays_of_missing_songs_are_shuffled_to_wait(spark, tmp_path, large_lookups, written):
+    names = [("Beta", "Ann"), ("Beta", "Ann"), (None, "Ann"), ("Alpha", None), (None, None)]
+    events = [event(), *(event(song=title, artist=artist) for title, artist in names)]
+    songs = [song(), song(title=None)]
+    folder = write_dataset(tmp_path, staging_events=events, staging_songs=songs)
+    warehouse = incremental.loaded_copy(Dataset(spark, folder), SONGPLAYS)
+    incremental.park_unmatched_plays(warehouse)
+    assert bag(warehouse.read("waiting_plays").select("title", "artist_name")) == bag(names)
+    (parking,) = plans_with(written, "user_agent", "title")
+    assert "bit_or" in parking
