@@ -20,6 +20,7 @@ from playledger.warehouse.writer import (
     REJECTED_PART,
     REJECTION,
     REJECTION_TYPE,
+    REREADABLE,
     ROW_BY_ROW,
     RefusedWriteError,
     Transit,
@@ -345,7 +346,9 @@ class Warehouse:
         if not old_folders:
             return
         rows = change(self._scan(state.spec.name, old_folders, _file_schema(state.spec)))
-        _, folders, rejects = self._write(state, rows, state.next_id, file_rows=file_rows)
+        _, folders, rejects = self._write(
+            state, rows, state.next_id, transit=REREADABLE, file_rows=file_rows
+        )
         old = set(old_folders)
         self._commit(
             state,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.operators.batches import Batch
 from playledger.operators.bundles import gather
 from playledger.operators.codebook import Codebook
-from playledger.plans import incremental, lifecycle
+from playledger.plans import incremental, lifecycle, upkeep
 from playledger.sources.dataset import Dataset
 from playledger.statements import statement
 from playledger.tables import SONGPLAYS
@@ -97,3 +97,10 @@ def test_only_plays_of_missing_songs_are_shuffled_to_wait(spark, tmp_path, large
     assert bag(warehouse.read("waiting_plays").select("title", "artist_name")) == bag(names)
     (parking,) = plans_with(written, "user_agent", "title")
     assert "bit_or" in parking
+
+
+def test_bulky_erasure_rewrites_staging_in_bundles(spark, awkward, as_if_bulky, written):
+    found = upkeep.erase_closed_accounts(spark, awkward).toArrow()
+    assert_same_table(found, run_sql(awkward, statement("erase_closed_accounts")))
+    _, rewrite = plans_with(written, "useragent")
+    assert "unbundle" in rewrite and "REBALANCE" not in rewrite
