@@ -60,27 +60,20 @@ def attribute(reactions: DataFrame, plays: DataFrame) -> DataFrame:
     Both kinds go on one timeline, plays first among equals, and the latest play is carried
     forward. Reactions and plays are never paired up.
     """
-    timeline = (
-        plays.select(*SESSION, "ts", F.struct("ts", "artist", "song").alias("play"))
-        .unionByName(reactions, allowMissingColumns=True)
-        .groupBy(*SESSION, "ts", "page")
-        .agg(F.max("play").alias("play"))
-    )
-    session = SlicedWindow(SESSION, ["ts", "page"], hour_start("ts"))
-    earliest = F.col("ts") - F.make_dt_interval(mins=F.lit(REACTION_MINUTES))
-    play = F.when(F.col("latest.ts") >= earliest, F.col("latest"))
-    return (
-        session.with_last_known(timeline, "play", "latest")
-        .where(F.isnotnull("page"))
-        .select(
-            F.col("userid").alias("user_id"),
-            F.col("sessionid").alias("session_id"),
-            F.col("ts").alias("reacted_at"),
-            F.col("page").alias("reaction"),
-            play["ts"].alias("played_at"),
-            play["artist"].alias("artist"),
-            play["song"].alias("song"),
-        )
+    timeline = plays.select(*PLAY_COLUMNS).unionByName(reactions, allowMissingColumns=True)
+    session = SlicedWindow(SESSION, ["ts", "page", "artist", "song"], hour_start("ts"))
+    own_play = F.when(F.isnull("page"), F.struct("ts", "artist", "song"))
+    span = F.make_dt_interval(mins=F.lit(REACTION_MINUTES))
+    reaches = hour_start(F.col("ts") + span)
+    play = F.when(F.col("latest.ts") >= F.col("ts") - span, F.col("latest"))
+    return session.with_last_known_nearby(timeline, own_play, "latest", reaches).select(
+        F.col("userid").alias("user_id"),
+        F.col("sessionid").alias("session_id"),
+        F.col("ts").alias("reacted_at"),
+        F.col("page").alias("reaction"),
+        play["ts"].alias("played_at"),
+        play["artist"].alias("artist"),
+        play["song"].alias("song"),
     )
 
 
@@ -101,7 +94,7 @@ def _attribute_batch(batch: MicroBatch) -> None:
     stored = warehouse.read(REACTIONS.name, reaction_dates)
     earlier_plays = warehouse.read(SESSION_PLAYS.name, _with_neighbours(arrived.days, -1))
     # Sessions that the batch does not touch need only the plays their reactions already have.
-    plays = new_plays.union(arrived.thin_out(earlier_plays, SESSION).select(*PLAY_COLUMNS)).union(
+    plays = new_plays.union(arrived.sieve(earlier_plays, SESSION).select(*PLAY_COLUMNS)).union(
         stored.where(F.isnotnull("played_at")).select(
             "user_id", "session_id", "played_at", "artist", "song"
         )
