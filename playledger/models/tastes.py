@@ -2,7 +2,7 @@
 
 A taste is a probability for every artist. Expectation-maximisation alternates between sharing each
 listener out among the tastes that explain their plays, and re-estimating the tastes from their
-listeners. Both halves are a join and a sum, and the model itself stays a distributed table.
+listeners. Both halves sum along links that are tiled once, and the model stays a distributed table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.dates import wall_time
 from playledger.operators.joins import exploded, skew_join
+from playledger.operators.link_matrix import LinkMatrix
 from playledger.operators.numbering import number_rows
 from playledger.operators.ranking import top_per_group
 from playledger.session import checkpoint, checkpoint_and_measure
@@ -70,8 +71,10 @@ def learn_tastes(
     noise = (f"999 + pmod(xxhash64(artist_id, '{name}', {seed}), 999) AS {name}" for name in names)
     start = interests.select("artist_id").distinct().selectExpr("artist_id", *noise)
     model = TasteModel(start, dict.fromkeys(names, 1.0))
+    to_listeners = LinkMatrix(interests, "artist_id", "user_id", "interest")
+    to_artists = LinkMatrix(interests, "user_id", "artist_id", "interest")
     for _ in range(iterations):
-        model = _improve(model, interests)
+        model = _improve(model, to_listeners, to_artists)
     return model
 
 
@@ -117,21 +120,18 @@ def _fit_listeners(model: TasteModel, interests: DataFrame) -> DataFrame:
     )
 
 
-def _improve(model: TasteModel, interests: DataFrame) -> TasteModel:
+def _improve(model: TasteModel, to_listeners: LinkMatrix, to_artists: LinkMatrix) -> TasteModel:
     """One step of expectation-maximisation."""
     memberships = (
-        _fit_listeners(model, interests)
+        to_listeners.sums(model.log_chances())
         .withColumn("best_fit", F.array_max(F.array(*model.totals)))
         .selectExpr("user_id", *model.each(f"exp({EVIDENCE_DISCOUNT} * ({{0}} - best_fit))"))
         .withColumn("all_odds", F.expr(" + ".join(model.totals)))
-        .selectExpr("user_id", *model.each("{0} / all_odds"))
+        .selectExpr("user_id", *model.each(f"{{0}} / all_odds + {SMOOTHING / len(model.totals)}"))
     )
-    masses = model.each(f"sum(interest * ({{0}} + {SMOOTHING / len(model.totals)}))")
     return TasteModel(
         *checkpoint_and_measure(
-            skew_join(interests, memberships, "user_id")
-            .groupBy("artist_id")
-            .agg(*map(F.expr, masses)),
+            to_artists.sums(memberships).drop("n_links"),
             **{taste: F.expr(f"coalesce(sum({taste}), 1D)") for taste in model.totals},
         )
     )

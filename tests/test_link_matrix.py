@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from playledger.models import embeddings
+from playledger.models import embeddings, tastes
 from playledger.operators.link_matrix import LinkMatrix
 from tests.support import at, bag, event, facts_of, frame, physical_plan, song, tuples
 
@@ -43,3 +43,17 @@ def test_song_vectors_are_iterated_without_joining_the_links(spark, written):
     contexts = frame(spark, "song_id string, context_id string, closeness double", pairs)
     assert len(tuples(embeddings.embed_songs(contexts, dimensions=2, iterations=3))) == 3
     assert not any("Join" in physical_plan(rows) for rows in written)
+
+
+def test_tastes_follow_the_dense_update_without_joining_the_interests(spark, written):
+    dense = np.array([[1.0, 2.0, 0.0], [0.0, 0.5, 3.0]])
+    rows = [(str(user), str(artist), dense[user, artist]) for user, artist in zip(*dense.nonzero())]
+    interests = frame(spark, "user_id string, artist_id string, interest double", rows)
+    first, second = (
+        np.array([row[1:] for row in sorted(tuples(tastes.learn_tastes(interests, 2, n).masses))])
+        for n in (1, 2)
+    )
+    odds = np.exp(tastes.EVIDENCE_DISCOUNT * dense @ np.log(first / first.sum(0)))
+    shares = odds / odds.sum(1, keepdims=True) + tastes.SMOOTHING / 2
+    assert np.allclose(second, dense.T @ shares, rtol=1e-12, atol=0)
+    assert not any("Join" in physical_plan(rows) for rows in written)
