@@ -264,7 +264,7 @@ def _extend_facts(warehouse: Warehouse) -> None:
     if songs_seen < marks[follows(STAGING_SONGS)]:
         park_unmatched_plays(warehouse)
         new_songs = storable_songs(warehouse.read_appended(STAGING_SONGS.name, songs_seen))
-        recovered = warehouse.read(WAITING_PLAYS.name).join(new_songs, MATCH_KEY)
+        recovered = sieved_join(warehouse.read(WAITING_PLAYS.name), new_songs, MATCH_KEY)
         offers.append(recovered.select(*SONGPLAYS.input_columns))
     if offers:
         warehouse.append(SONGPLAYS.name, reduce(DataFrame.union, offers), marks=marks)

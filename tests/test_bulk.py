@@ -104,3 +104,10 @@ def test_bulky_erasure_rewrites_staging_in_bundles(spark, awkward, as_if_bulky,
     assert_same_table(found, run_sql(awkward, statement("erase_closed_accounts")))
     _, rewrite = plans_with(written, "useragent")
     assert "unbundle" in rewrite and "REBALANCE" not in rewrite
+
+
+def test_backfill_shuffles_only_waiting_plays_that_may_match(spark, awkward, written):
+    found = incremental.late_catalog_backfill(spark, awkward).toArrow()
+    assert_same_table(found, run_sql(awkward, statement("late_catalog_backfill")))
+    _, recovery = plans_with(written, "songplay_id")
+    assert "bit_or" in recovery
