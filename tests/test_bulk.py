@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.operators.batches import Batch
 from playledger.operators.bundles import gather
 from playledger.operators.codebook import Codebook
-from playledger.plans import incremental, lifecycle, upkeep
+from playledger.plans import incremental, lifecycle, star_tables, upkeep
 from playledger.sources.dataset import Dataset
 from playledger.statements import statement
 from playledger.tables import SONGPLAYS
@@ -111,3 +111,17 @@ def test_backfill_shuffles_only_waiting_plays_that_may_match(spark, awkward, wri
     assert_same_table(found, run_sql(awkward, statement("late_catalog_backfill")))
     _, recovery = plans_with(written, "songplay_id")
     assert "bit_or" in recovery
+
+
+def test_bulky_strict_load_joins_once_and_a_refusal_keeps_the_facts(
+    spark, tmp_path, warehouse, as_if_bulky, written
+):
+    events = [event(location="Here", useragent="0"), event(sessionid=None)]
+    folder = write_dataset(tmp_path / "data", staging_events=events, staging_songs=[song()])
+    data = Dataset(spark, folder)
+    star_tables.load_strictly(warehouse, data.events.dropna(subset="sessionid"), data.songs)
+    written.clear()
+    report = star_tables.load_strictly(warehouse, data.events, data.songs)
+    assert ("songplays", 2, 1, True, 1) in tuples(report)
+    assert tuples(warehouse.read("songplays").select("location", "user_agent")) == [("Here", "0")]
+    assert sum("NextSong" in plan for plan in plans_with(written)) == 1
