@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import hour_start, to_epoch_micros
 from playledger.functions.events import SESSION, all_present, in_listener_session, is_play
 from playledger.operators.joins import skew_join
+from playledger.operators.repeats import distinct_wide_rows
 from playledger.operators.sequences import SlicedWindow
 from playledger.session import checkpoint
 from playledger.sources.dataset import Dataset
@@ -17,8 +18,7 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     """Span, activity and first and last page of each session; repeated rows count once."""
     step = F.struct("ts", "page")
     per_artist = (
-        events.where(all_present(*SESSION, "ts"))
-        .distinct()
+        distinct_wide_rows(events.where(all_present(*SESSION, "ts")), [*SESSION, "ts"])
         .groupBy(*SESSION, F.when(is_play(), F.col("artist")).alias("played_artist"))
         .agg(
             F.min(step).alias("first_step"),

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from playledger.operators.batches import Batch
 from playledger.operators.bundles import gather
 from playledger.operators.codebook import Codebook
+from playledger.operators.repeats import distinct_wide_rows
 from playledger.plans import incremental, lifecycle, star_tables, upkeep
+from playledger.reports.sessions import session_summary
 from playledger.sources.dataset import Dataset
 from playledger.statements import statement
 from playledger.tables import SONGPLAYS
@@ -125,3 +127,14 @@ def test_bulky_strict_load_joins_once_and_a_refusal_keeps_the_facts(
     assert ("songplays", 2, 1, True, 1) in tuples(report)
     assert tuples(warehouse.read("songplays").select("location", "user_agent")) == [("Here", "0")]
     assert sum("NextSong" in plan for plan in plans_with(written)) == 1
+
+
+def test_bulky_sessions_are_shuffled_before_any_task_holds_their_rows(spark, awkward, as_if_bulky):
+    found = session_summary(spark, awkward)
+    assert "REPARTITION_BY_NUM" in physical_plan(found).split("FileScan")[0].split("Aggregate")[-1]
+    assert_same_table(found.toArrow(), run_sql(awkward, statement("session_summary")))
+
+
+def test_floods_and_single_repeats_both_count_once(spark, as_if_bulky):
+    rows = spark.range(20_000).selectExpr("nullif(least(id div 2, 900), 7) AS key", "id % 4 div 3")
+    assert bag(distinct_wide_rows(rows, ["key"])) == bag(rows.distinct())
