@@ -101,9 +101,11 @@ def test_only_plays_of_missing_songs_are_shuffled_to_wait(spark, tmp_path, large
     assert "bit_or" in parking
 
 
-def test_bulky_erasure_rewrites_staging_in_bundles(spark, awkward, as_if_bulky, written):
-    found = upkeep.erase_closed_accounts(spark, awkward).toArrow()
-    assert_same_table(found, run_sql(awkward, statement("erase_closed_accounts")))
+def test_bulky_erasure_rewrites_staging_in_bundles(spark, tmp_path, as_if_bulky, written):
+    events = [event(page="CloseAccount", ts=None), event(), event(userid="2"), event(userid=None)]
+    folder = write_dataset(tmp_path, staging_events=events, staging_songs=[song()])
+    found = upkeep.erase_closed_accounts(spark, folder).toArrow()
+    assert_same_table(found, run_sql(folder, statement("erase_closed_accounts")))
     _, rewrite = plans_with(written, "useragent")
     assert "unbundle" in rewrite and "REBALANCE" not in rewrite
 
