@@ -7,8 +7,8 @@ Rows that are bound for the same place can instead travel together, column by co
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,23 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.session import source_bytes
+
 ADDRESS = "_address"
 CHUNK_BYTES = 32 << 20
 BATCH_ROWS = 10_000
 TASK_ROWS = 500_000
 
+# A task of a join holds this many right rows, and streams the left rows of this much input.
+HELD_ROWS = 125_000
+STREAMED_BYTES = 128 << 20
+
+# A chunk that is cut into more bundles than this leaves too few rows in each to compress.
+MAX_JOIN_TASKS = 2048
+
+# Arrow and Spark agree on which values of these types are equal.
+KEY_TYPES = {"string", "int", "bigint"}
+
 
 def to_payload(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
@@ -81,6 +93,78 @@ def gather(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     )
 
 
+def bundled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[int] = ()
+) -> DataFrame:
+    """An inner join that shuffles both sides in bundles, if their keys share ``KEY_TYPES``.
+
+    ``right`` is counted first. Each task holds its share of it and streams the left rows past.
+
+    Args:
+        hot: The ``hot_keys`` of either side. Their rows take Spark's own join, which can split
+            and spill them. So do all rows if ``right`` is too large for ``MAX_JOIN_TASKS``.
+    """
+    keys = list(on)
+    plain, types = left.join(right, keys), dict(left.select(*keys).dtypes)
+    if types != dict(right.select(*keys).dtypes) or not KEY_TYPES.issuperset(types.values()):
+        return plain
+    left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(cores, source_bytes(left) // STREAMED_BYTES), MAX_JOIN_TASKS)
+    tasks = max(wanted, math.ceil(right.count() / HELD_ROWS))
+    if tasks > MAX_JOIN_TASKS:
+        return plain
+    columns, digest = plain.columns, F.xxhash64(*keys)
+    is_hot = digest.isin(list(hot))
+
+    def bundled(rows: DataFrame, is_left: bool) -> DataFrame:
+        bundles = bundle(rows.where(~is_hot), F.pmod(digest, F.lit(tasks)))
+        return bundles.withColumn("is_left", F.lit(is_left))
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = (row for batch in batches for row in zip(batch["is_left"], batch["payload"]))
+        held = None
+        for is_left, side in groupby(arrived, lambda row: row[0].as_py()):
+            rows = (batch for _, payload in side for batch in from_payload(payload).to_batches())
+            if not is_left:
+                held = pa.Table.from_batches(rows)
+            elif held is not None:
+                for pairs in _matches(_chunks(rows), held, keys):
+                    yield from pairs.select(columns).to_batches()
+
+    joined = (
+        bundled(left, True)
+        .union(bundled(right, False))
+        .repartitionById(tasks, F.col(ADDRESS).cast("int"))
+        .sortWithinPartitions("is_left")
+        .mapInArrow(pair_up, plain.schema)
+    )
+    return joined.union(left.where(is_hot).join(right.where(is_hot), keys)) if hot else joined
+
+
+def _matches(chunks: Iterable[pa.Table], held: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
+    """Each row of ``chunks`` beside each ``held`` row of its key, a batch of pairs at a time."""
+
+    def numbered_keys(table: pa.Table) -> pa.Table:
+        return table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
+
+    held = held.sort_by([(key, "ascending") for key in keys]).combine_chunks()
+    groups = numbered_keys(held).group_by(keys, use_threads=False)
+    runs = groups.aggregate([("_row", "max"), ("_row", "count")])
+    values = held.drop_columns(keys)
+    for chunk in map(pa.Table.combine_chunks, chunks):
+        found = numbered_keys(chunk).join(runs, keys, join_type="inner", use_threads=False)
+        # The pairs of one key stay together, so that they compress well wherever they go next.
+        found = found.sort_by("_row_max")
+        row, last, count = (found[name].to_numpy() for name in ("_row", "_row_max", "_row_count"))
+        reach, total = np.cumsum(count) - 1, count.sum()
+        for start in range(0, total, BATCH_ROWS):
+            pair = np.arange(start, min(start + BATCH_ROWS, total))
+            owner = np.searchsorted(reach, pair)
+            ours, theirs = chunk.take(row[owner]), values.take(last[owner] - reach[owner] + pair)
+            yield pa.table(ours.columns + theirs.columns, ours.column_names + theirs.column_names)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in filter(len, batches):

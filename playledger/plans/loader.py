@@ -123,10 +123,10 @@ class Loader:
 
         def fill(spec: TableSpec) -> WriteReport | None:
             if spec.name != SONGPLAYS.name or not is_bulky(events):
-                return write(spec, star_rows(spec.name, events, songs))
+                return write(spec, star_rows(spec.name, events, songs), transit=REREADABLE)
             with temporary_scratch(self.warehouse.spark):
                 rows, decode = coded_songplay_rows(events, songs)
-                return write(spec, rows, transit=Transit(decode=decode))
+                return write(spec, rows, transit=Transit(rereadable=True, decode=decode))
 
         return self._each([partial(fill, spec) for spec in tables if spec.name not in self._done])
 

@@ -78,6 +78,12 @@ def is_bulky(rows: DataFrame) -> bool:
     return source_bytes(rows) >= BULKY_BYTES
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark judges ``rows`` small enough to broadcast them in a join."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

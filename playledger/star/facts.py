@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from playledger.functions.dates import hour_start
 from playledger.functions.events import all_present, is_listener, is_play
 from playledger.operators.batches import Batch
+from playledger.operators.bundles import bundled_join
 from playledger.operators.codebook import Codebook
-from playledger.operators.joins import skew_join
+from playledger.operators.joins import hot_keys, skew_join
 from playledger.operators.sequences import SlicedWindow
-from playledger.session import DENSE, checkpoint
+from playledger.session import DENSE, checkpoint, is_broadcastable
 from playledger.tables import SONGPLAYS
 
 # The event columns that facts are made from.
@@ -67,12 +68,27 @@ def coded_songplay_rows(
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """:func:`songplay_rows` with codes for locations and user agents, and the way to undo those.
 
-    The rows are saved, so that numbering them does not repeat the join.
+    Plays travel in bundles to a catalogue that is too large to broadcast. The rows are saved, so
+    that checking and numbering them does not repeat the join.
     """
     repeated = ["location", "useragent"]
     codebook = Codebook(events, repeated)
-    pairs = checkpoint(songplay_rows(codebook.encode(events, repeated), songs), DENSE)
-    return pairs, partial(codebook.decode, columns=["location", "user_agent"])
+    coded = codebook.encode(events, repeated)
+    catalog = songs.select(*MATCH_KEY, *CATALOG_IDS)
+    if is_broadcastable(catalog):
+        pairs = songplay_rows(coded, songs)
+    else:
+        # With the artist leading, equal artist ids come out side by side and compress better.
+        key = ["artist_name", "title"]
+        hot = _frequent_names(events, ["artist", "song"]) + _frequent_names(songs, key)
+        pairs = bundled_join(play_side(coded), catalog, key, hot)
+    saved = checkpoint(pairs.select(*SONGPLAYS.input_columns), DENSE)
+    return saved, partial(codebook.decode, columns=["location", "user_agent"])
+
+
+def _frequent_names(rows: DataFrame, key: list[str]) -> list[int]:
+    (hashes,) = hot_keys(rows.where(all_present(*key)), key)
+    return hashes
 
 
 def batch_of_plays(events: DataFrame, songs: DataFrame) -> tuple[Batch, DataFrame]:

@@ -27,6 +27,7 @@ from playledger.warehouse.writer import (
     WriteReport,
     conform,
     part_folder,
+    refuse_faults,
     write_files,
 )
 
@@ -323,6 +324,8 @@ class Warehouse:
         file_rows: int | None = None,
     ) -> tuple[WriteReport, list[str], list[str]]:
         """Write uncommitted files; returns the report, the row folders and the reject folders."""
+        if strict and transit.rereadable:
+            refuse_faults(rows, state.spec)
         table, write = state.spec.name, f"write-{uuid.uuid4().hex}"
         location = self.root / f"{table}/{write}"
         with temporary_scratch(self.spark):

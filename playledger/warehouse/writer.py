@@ -32,7 +32,8 @@ class Transit:
     """What a caller knows about its rows that lets a write shuffle fewer bytes.
 
     Attributes:
-        rereadable: They are cheap to read twice, so those of each date can be counted and bundled.
+        rereadable: They are cheap to read twice, so those of each date can be counted and bundled,
+            and a strict write can look for faults before it moves any.
         decode: They hold codes in columns that the layout ignores, and this restores the values.
     """
 
@@ -112,6 +113,14 @@ def conform(rows: DataFrame, spec: TableSpec, columns: Sequence[str] | None = No
     return typed.withColumn(REJECTION, F.coalesce(REJECTION, *missing))
 
 
+def refuse_faults(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise :class:`RefusedWriteError` if any conformed row is faulty, without writing a file."""
+    if rows.where(F.col(REJECTION).isNotNull()).isEmpty():
+        return
+    offered, rejected, faults = rows.agg(*_tallies()).first()
+    raise RefusedWriteError(WriteReport(spec.name, offered, rejected, tuple(sorted(faults))))
+
+
 def write_files(
     rows: DataFrame,
     spec: TableSpec,
@@ -141,14 +150,11 @@ def write_files(
     if transit.decode:
         laid_out = transit.decode(laid_out)
 
-    fault = F.concat_ws(" in ", f"{REJECTION}.reason", f"{REJECTION}.column_name")
     identity = F.col(spec.identity) if spec.identity else F.lit(None).cast("bigint")
     audit = Observation()
     audited = laid_out.select(*spec.columns, REJECTION, PART).observe(
         audit,
-        F.count("*").alias("offered"),
-        F.count(REJECTION).alias("rejected"),
-        F.collect_set(F.when(~is_stored, fault)).alias("faults"),
+        *_tallies(),
         F.max(F.when(is_stored, identity)).alias("max_id"),
         F.sum(F.when(is_stored, identity.cast("decimal(38,0)"))).alias("id_sum"),
     )
@@ -168,6 +174,15 @@ def write_files(
     return report
 
 
+def _tallies() -> list[Column]:
+    fault = F.concat_ws(" in ", f"{REJECTION}.reason", f"{REJECTION}.column_name")
+    return [
+        F.count("*").alias("offered"),
+        F.count(REJECTION).alias("rejected"),
+        F.collect_set(F.when(F.col(REJECTION).isNotNull(), fault)).alias("faults"),
+    ]
+
+
 def _part(spec: TableSpec) -> Column:
     stored_part = F.lit(WHOLE_PART)
     if spec.partition_by:

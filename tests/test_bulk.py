@@ -4,14 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.batches import Batch
-from playledger.operators.bundles import gather
+from playledger.operators.bundles import bundled_join, gather
 from playledger.operators.codebook import Codebook
+from playledger.operators.joins import hot_keys
 from playledger.operators.repeats import distinct_wide_rows
 from playledger.plans import incremental, lifecycle, star_tables, upkeep
+from playledger.plans.loader import Loader
 from playledger.reports.sessions import session_summary
 from playledger.sources.dataset import Dataset
 from playledger.statements import statement
-from playledger.tables import SONGPLAYS
+from playledger.tables import SONGPLAYS, STAR_TABLES
+from playledger.warehouse import RefusedWriteError
 from tests.awkward import write_awkward_dataset
 from tests.support import (
     assert_same_table,
@@ -131,6 +134,71 @@ def test_bulky_strict_load_joins_once_and_a_refusal_keeps_the_facts(
     assert sum("NextSong" in plan for plan in plans_with(written)) == 1
 
 
+def test_refused_tables_name_their_faults_and_get_no_files(spark, tmp_path, warehouse, as_if_bulky):
+    events = [event(), event(ts=None, sessionid=None), event(userid=None)]
+    songs = [song(), song(artist_id=None)]
+    folder = write_dataset(tmp_path / "data", staging_events=events, staging_songs=songs)
+    data = Dataset(spark, folder)
+    expected = {
+        "songplays": (6, 5, ["artist_id", "start_time", "user_id"]),
+        "users": (2, 1, ["user_id"]),
+        "songs": (2, 1, ["artist_id"]),
+        "artists": (2, 1, ["artist_id"]),
+        "time": (3, 1, ["start_time"]),
+    }
+    for spec in STAR_TABLES:
+        with pytest.raises(RefusedWriteError, match=f"{spec.name} refused") as refusal:
+            Loader(warehouse, strict=True).fill_star(data.events, data.songs, [spec])
+        report = refusal.value.report
+        columns = [fault.removeprefix("required_null in ") for fault in report.faults]
+        assert (report.offered_rows, report.rejected_rows, columns) == expected[spec.name]
+        assert warehouse.retired_folders(spec.name) == []
+
+
+def test_plays_meet_a_large_catalogue_in_bundles(spark, awkward, as_if_bulky, as_if_large, written):
+    facts = star_tables.build_songplays(spark, awkward).toArrow()
+    assert_same_table(facts.drop_columns("songplay_id"), run_sql(awkward, statement("facts")))
+    (join,) = (plan for plan in plans_with(written) if "NextSong" in plan)
+    assert "pair_up" in join
+
+
+def test_bundled_join_multiplies_repeats_and_drops_nulls_and_strangers(spark):
+    names = [("a", "bc"), ("ab", "c"), ("", ""), ("é", "c"), (None, "c"), ("a", None)]
+    crowd = [("x", "y")] * 150
+
+    def side(column, keys):
+        rows = [(*key, place or None) for place, key in enumerate(keys)]
+        return frame(spark, f"a string, b string, {column} int", rows)
+
+    left, right = side("m", [*names, ("A", "bc"), *crowd]), side("n", [*names, *names, *crowd])
+    strangers = side("n", [("x", str(n)) for n in range(100)])
+    for ours, theirs in ((left, right), (left, strangers), (strangers, left.limit(1))):
+        assert bag(bundled_join(ours, theirs, ["a", "b"])) == bag(ours.join(theirs, ["a", "b"]))
+
+
+def test_bundled_join_spreads_a_hot_key_over_tasks(spark, as_if_large):
+    left = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 4 = 0, id, 0) AS key", "xxhash64(id) a")
+    right = spark.range(40_000).selectExpr("id AS key", "-id AS b")
+    (hot,) = hot_keys(left, ["key"])
+    found = tuples(bundled_join(left, right, ["key"], hot).select("*", F.spark_partition_id()))
+    assert bag(row[:3] for row in found) == bag(left.join(right, "key"))
+    assert max(bag(task for *_, task in found).values()) < 10_000
+
+
+def test_bundled_join_leaves_too_large_a_table_to_spark(spark, monkeypatch):
+    monkeypatch.setattr("playledger.operators.bundles.HELD_ROWS", 1)
+    rows = spark.range(3000)
+    joined = bundled_join(rows, rows.withColumn("b", -F.col("id")), ["id"])
+    assert "pair_up" not in physical_plan(joined)
+    assert bag(joined) == bag((n, -n) for n in range(3000))
+
+
+def test_bundled_join_compares_other_key_types_as_spark_does(spark):
+    for keys in (["int(id)", "id"], ["double('nan')"] * 2):
+        left, right = (spark.range(50).selectExpr(f"{key} AS key") for key in keys)
+        assert bundled_join(left, right, ["key"]).count() == left.join(right, "key").count()
+
+
 def test_bulky_sessions_are_shuffled_before_any_task_holds_their_rows(spark, awkward, as_if_bulky):
     found = session_summary(spark, awkward)
     assert "REPARTITION_BY_NUM" in physical_plan(found).split("FileScan")[0].split("Aggregate")[-1]
